@@ -43,6 +43,17 @@ def review_summary() -> list[Column]:
     ]
 
 
+def purchase_events(purchases: DataFrame) -> DataFrame:
+    """The purchase side of `customer_events`."""
+    return purchases.where(F.col("customer_id").isNotNull()).withColumns(
+        {
+            "occurred_at": F.col("invoice_date"),
+            "amount_spent": line_amount(),
+            "line_count": F.lit(1),
+        }
+    )
+
+
 def customer_events(
     purchases: DataFrame, classified: DataFrame, review_time: str = "review_time"
 ) -> DataFrame:
@@ -51,20 +62,13 @@ def customer_events(
     `amount_spent` and `line_count` are null for a review, `review_count` and `review_score` for a
     line. `review_time` is the column that dates a review. Other purchase columns are kept.
     """
-    lines = purchases.where(F.col("customer_id").isNotNull()).withColumns(
-        {
-            "occurred_at": F.col("invoice_date"),
-            "amount_spent": line_amount(),
-            "line_count": F.lit(1),
-        }
-    )
     reviews = with_customer(classified).select(
         "customer_id",
         F.col(review_time).cast("timestamp_ntz").alias("occurred_at"),
         F.lit(1).alias("review_count"),
         F.col("positive_review").alias("review_score"),
     )
-    return lines.unionByName(reviews, allowMissingColumns=True)
+    return purchase_events(purchases).unionByName(reviews, allowMissingColumns=True)
 
 
 def dated_events(

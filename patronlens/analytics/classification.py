@@ -63,12 +63,16 @@ def classify_by_keyword_list(
     return scored.withColumn("positive_review", (F.col("keyword_score") > 0).cast("int"))
 
 
+def with_default_keyword(keywords: DataFrame) -> DataFrame:
+    """Each distinct lower-cased `keyword` of the list, and "good" whether it is listed or not."""
+    default = keywords.sparkSession.range(1, numPartitions=1).select(F.lit(DEFAULT_KEYWORD))
+    return keywords.select(F.lower("keyword").alias("keyword")).union(default).distinct()
+
+
 def keyword_rule_accuracy(judged_reviews: DataFrame, keywords: DataFrame) -> DataFrame:
     """How well "has this token" predicts a liked review, for "good" and each praising keyword."""
     judged = judged_reviews.where(F.col("sentiment").isin(0, 1))
     liked = F.col("sentiment") == 1
-    default = judged.sparkSession.range(1, numPartitions=1).select(F.lit(DEFAULT_KEYWORD))
-    praising = keywords.where(F.col("weight") > 0).select(F.lower("keyword").alias("keyword"))
     hits = (
         judged.select("sentiment", F.explode(F.array_distinct(_tokens_or_none())).alias("keyword"))
         .groupBy("keyword")
@@ -76,8 +80,7 @@ def keyword_rule_accuracy(judged_reviews: DataFrame, keywords: DataFrame) -> Dat
     )
     totals = F.struct(F.count_if(liked).alias("liked"), F.count_if(~liked).alias("disliked"))
     outcomes = (
-        praising.union(default)
-        .distinct()
+        with_default_keyword(keywords.where(F.col("weight") > 0))
         .join(hits, "keyword", "left")
         .fillna(0)
         .withColumn("total", judged.agg(totals).scalar())

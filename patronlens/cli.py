@@ -1,0 +1,144 @@
+"""Run the batch jobs and the ready-made plans from the command line."""
+
+import argparse
+import inspect
+import logging
+import sys
+from collections.abc import Callable, Sequence
+from datetime import UTC, date, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from patronlens import schemas
+from patronlens.jobs import metric_build, purchase_load, review_load
+from patronlens.jobs.refresh import refresh
+from patronlens.plans import all_plans
+from patronlens.session import build_session
+from patronlens.sources.database import Database
+
+SOME_FILES_REJECTED = 3
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command and return the exit status."""
+    options = vars(_parser().parse_args(arguments))
+    job, rejections = options.pop("job"), options.pop("rejections")
+    logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    logging.getLogger("patronlens").setLevel(logging.INFO)
+    result = job(build_session(), **options)
+    return _report_rejected(rejections(result)) if rejections else 0
+
+
+def _run_plan(spark: SparkSession, plan: str, data_dir: str, output: str | None = None) -> None:
+    """Run a ready-made plan over a folder of tables, and show or store its result."""
+    result = all_plans()[plan](spark, data_dir)
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(truncate=60)
+
+
+def _load_deliveries(spark: SparkSession, source: str, target: str, **days: date) -> None:
+    """Classify a range of days of the delivered reviews into a table partitioned by day."""
+    review_load.load_deliveries(spark.read.schema(schemas.REVIEWS).parquet(source), target, **days)
+
+
+def _report_rejected(rejected_files: DataFrame) -> int:
+    status = 0
+    for file in rejected_files.toLocalIterator():
+        problem = f"record {file.first_bad_record} has a bad {file.first_reason}"
+        print(f"Not loaded: {file.file_name}: {problem} ({file.bad_records} bad)", file=sys.stderr)
+        status = SOME_FILES_REJECTED
+    return status
+
+
+def _instant(text: str) -> datetime:
+    instant = datetime.fromisoformat(text)
+    return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
+
+
+_ARGUMENTS = {
+    "source": {"help": "the file, folder or glob to read"},
+    "target": {"help": "the Parquet folder to write"},
+    "staging": {"help": "a folder in the staging layer"},
+    "table": {"help": "a table name, such as shop.user_purchase"},
+    "database": {"type": Database, "help": "a JDBC URL"},
+    "quarantine": {"help": "the folder that receives bad records"},
+    "staged_purchases": {"help": "the folder that export-purchases wrote"},
+    "staged_reviews": {"help": "the folder that classify-reviews wrote"},
+    "data_dir": {"help": "the folder that holds user_purchase.parquet and the other tables"},
+    "--purchase-files": {"required": True, "help": "the purchase uploads"},
+    "--review-files": {"required": True, "help": "the vendor's review files"},
+    "--purchase-table": {"required": True, "help": "the operational table to load"},
+    "--staging": {"required": True, "help": "the folder under which each run stages its files"},
+    "--metric-table": {"required": True, "help": "the warehouse table to replace"},
+    "--as-of": {"type": _instant, "help": "the insert_date, in ISO format (default: now)"},
+    "--keyword": {"help": "the token that makes a review positive (default: good)"},
+    "--load-name": {"help": "a name under which the load can be repeated without doubling"},
+    "--timestamp-format": {"help": "the pattern of invoice_date (default: yyyy-MM-dd HH:mm:ss)"},
+    "--mode": {"choices": ["errorifexists", "append"], "help": "what to do if the folder exists"},
+    "--start": {"type": date.fromisoformat, "help": "the first delivery date to load"},
+    "--end": {"type": date.fromisoformat, "help": "the last delivery date to load"},
+    "--output": {"help": "a new folder for the result as Parquet (default: show the first rows)"},
+}
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="patronlens", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def add(name: str, job: Callable, arguments: str, rejections: Callable | None = None):
+        command = commands.add_parser(
+            name,
+            help=_summary(job),
+            description=inspect.getdoc(job),
+            argument_default=argparse.SUPPRESS,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
+        for argument in arguments.split():
+            command.add_argument(argument, **_ARGUMENTS[argument])
+        command.set_defaults(job=job, rejections=rejections)
+        return command
+
+    add(
+        "refresh",
+        refresh,
+        "--purchase-files --review-files --purchase-table --staging --metric-table --as-of "
+        "--keyword --timestamp-format",
+        rejections=lambda result: result.rejected_files,
+    )
+    add(
+        "load-purchases",
+        purchase_load.load_purchase_files,
+        "source table --load-name --timestamp-format",
+        rejections=lambda rejected: rejected,
+    )
+    add(
+        "load-database",
+        purchase_load.load_files_into_database,
+        "source database table --timestamp-format",
+        rejections=lambda rejected: rejected,
+    )
+    add(
+        "load-with-quarantine",
+        purchase_load.load_with_quarantine,
+        "source table quarantine --load-name --timestamp-format",
+    )
+    add("export-purchases", purchase_load.export_purchases, "table staging --mode")
+    add("export-database", purchase_load.export_database, "database table staging --mode")
+    add("ingest-reviews", review_load.ingest_review_files, "source target --mode")
+    add("classify-reviews", review_load.stage_classified_reviews, "source staging --keyword --mode")
+    add("load-deliveries", _load_deliveries, "source target --start --end")
+    add("build-metric", metric_build.stage_metric, "staged_purchases staged_reviews staging --as-of")
+    add("publish", metric_build.publish, "staging table")
+
+    plans = all_plans()
+    run = add("run", _run_plan, "--output")
+    run.add_argument("plan", choices=plans, metavar="plan", help="one of the plans below")
+    run.add_argument("data_dir", **_ARGUMENTS["data_dir"])
+    run.epilog = "plans:\n" + "\n".join(f"  {n}: {_summary(plans[n])}" for n in sorted(plans))
+    return parser
+
+
+def _summary(function: Callable) -> str:
+    return inspect.getdoc(function).splitlines()[0]

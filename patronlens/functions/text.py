@@ -65,7 +65,7 @@ def has_unnegated_token(text: Column, word: str, negations: Sequence[str] = NEGA
     """Whether `word` occurs at least once with no negation among the two tokens before it."""
     # Two leading "-" stand in for the tokens that an occurrence at the very start lacks.
     padded = F.concat(F.lit(" - - "), token_text(text), F.lit(" "))
-    other_token = rf" (?!(?:{'|'.join(map(re.escape, negations))}) )\S++"
+    other_token = rf" (?!(?:{_any_of(negations)}) )\S++"
     return padded.rlike(f"{other_token}{other_token} {re.escape(word)} ")
 
 
@@ -83,3 +83,13 @@ def without_words(tokens: Column, words: Collection[str]) -> Column:
 def adjacent_pairs(joined_tokens: Column) -> Column:
     """Every two neighboring tokens of a `token_text`, as "first second"; overlaps included."""
     return F.regexp_extract_all(F.concat(F.lit(" "), joined_tokens), F.lit(r" (?=(\S++ \S++))"), 1)
+
+
+def mark_negated(joined_tokens: Column, negations: Sequence[str] = NEGATIONS) -> Column:
+    """In a `token_text`, replace each negation by a "!" before the two tokens that follow it."""
+    negated = rf"(?<!\S)(?:{_any_of(negations)}) (\S+)(?: (\S+))?"
+    return F.regexp_replace(joined_tokens, negated, "!$1 !$2")
+
+
+def _any_of(words: Sequence[str]) -> str:
+    return "|".join(map(re.escape, words))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from patronlens.operators.joins import Lookup
 from patronlens.sources.batch_tables import AppendTable
+from patronlens.sources.database import Database, append_purchases, extract_purchases
 from patronlens.sources.purchase_files import check_purchase_records, read_purchase_records
 from patronlens.sources.purchase_table import add_purchases, read_purchase_table
 from patronlens.sources.staging import read_purchase_csv, write_purchase_csv
@@ -33,6 +34,19 @@ def load_purchase_files(
     return rejected
 
 
+def load_files_into_database(
+    spark: SparkSession,
+    source: str,
+    database: Database,
+    table: str,
+    timestamp_format: str | None = None,
+) -> DataFrame:
+    """Like `load_purchase_files`, for a purchase table in a relational database."""
+    purchases, rejected = split_valid_files(read_purchase_records(spark, source), timestamp_format)
+    append_purchases(purchases, database, table)
+    return rejected
+
+
 def split_valid_files(
     records: DataFrame, timestamp_format: str | None = None
 ) -> tuple[DataFrame, DataFrame]:
@@ -84,3 +98,11 @@ def export_purchases(
     """Write the whole table to `staging` as CSV files with headers, and return what they hold."""
     write_purchase_csv(read_purchase_table(spark, table), staging, mode)
     return read_purchase_csv(spark, staging)
+
+
+def export_database(
+    spark: SparkSession, database: Database, table: str, staging: str, mode: str = "errorifexists"
+) -> DataFrame:
+    """Like `export_purchases`, for a purchase table in a relational database."""
+    write_purchase_csv(extract_purchases(spark, database, table), staging, mode)
+    return read_purchase_csv(spark, staging)

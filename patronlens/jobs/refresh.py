@@ -5,6 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from patronlens.analytics.classification import DEFAULT_KEYWORD
 from patronlens.jobs.metric_build import publish, stage_metric
 from patronlens.jobs.purchase_load import export_purchases, load_purchase_files
 from patronlens.jobs.review_load import stage_classified_reviews
@@ -30,6 +31,8 @@ def refresh(
     staging: str,
     metric_table: str,
     as_of: datetime | None = None,
+    keyword: str = DEFAULT_KEYWORD,
+    timestamp_format: str | None = None,
 ) -> RefreshResult:
     """Load, export, classify, combine and publish.
 
@@ -40,8 +43,10 @@ def refresh(
     run = f"{staging.rstrip('/')}/{unique_name('run')}"
     purchases, reviews, metric = (f"{run}/{name}" for name in ("purchases", "reviews", "metric"))
 
-    rejected_files = load_purchase_files(spark, purchase_files, purchase_table, _LOAD_NAME)
+    rejected_files = load_purchase_files(
+        spark, purchase_files, purchase_table, _LOAD_NAME, timestamp_format
+    )
     export_purchases(spark, purchase_table, purchases)
-    stage_classified_reviews(spark, review_files, reviews)
+    stage_classified_reviews(spark, review_files, reviews, keyword)
     stage_metric(spark, purchases, reviews, metric, as_of)
     return RefreshResult(publish(spark, metric, metric_table), rejected_files)

@@ -1,6 +1,6 @@
 """Joins of many rows to a lookup table, where one key may own a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +15,8 @@ DEFAULT_BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 
 _BYTES_PER_FIELD = 16
 
+Joiner = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -44,9 +46,16 @@ class Lookup:
 
     def join_onto(self, frame: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
         """`frame` joined to the lookup; `how` is inner, left, left_semi or left_anti."""
+        return self.joiner(frame, keys, how)(self.rows)
+
+    def joiner(self, frame: DataFrame, keys: Sequence[str], how: str = "inner") -> Joiner:
+        """A function that joins `frame` to any table that is no larger than this lookup.
+
+        It serves iterations, where the lookup's values change but its keys and size do not.
+        """
         if self.broadcastable:
-            return frame.join(F.broadcast(self.rows), list(keys), how)
-        return _salted_join(frame, self.rows, list(keys), how)
+            return lambda lookup: frame.join(F.broadcast(lookup), list(keys), how)
+        return _salted_joiner(frame, list(keys), how)
 
 
 def _row_bytes(frame: DataFrame) -> Column:
@@ -58,19 +67,24 @@ def _row_bytes(frame: DataFrame) -> Column:
     return sum(variable_parts, F.lit(_BYTES_PER_FIELD * len(frame.columns)).cast("bigint"))
 
 
-def _salted_join(frame: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
-    hot_keys = F.broadcast(_hot_keys(frame, keys))
+def _salted_joiner(frame: DataFrame, keys: list[str], how: str) -> Joiner:
+    hot_keys = _hot_keys(frame, keys)
     salt_count = F.coalesce("_salt_count", F.lit(1))
 
     def with_salt(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.withColumn("_key_hash", F.xxhash64(*keys)).join(hot_keys, "_key_hash", "left")
+        hashed = side.withColumn("_key_hash", F.xxhash64(*keys))
+        marked = hashed.join(F.broadcast(hot_keys), "_key_hash", "left")
         return marked.select(*side.columns, salt.alias("_salt"))
 
-    # Identical rows must part too, so the salt comes from a row's position. Storing the salted
-    # rows fixes those positions, which a task that is run again might otherwise deal differently.
-    dealt = materialize(with_salt(frame, F.monotonically_increasing_id() % salt_count))
-    copied = with_salt(lookup, F.explode(F.sequence(F.lit(0).cast("bigint"), salt_count - 1)))
-    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+    # A salt taken from the row itself is the same when a lost task runs again. Exact copies of a
+    # row share it; adaptive execution splits their partition, as both sides are freshly shuffled.
+    dealt = with_salt(frame, F.pmod(F.xxhash64(*frame.columns), salt_count))
+    every_salt = F.explode(F.sequence(F.lit(0).cast("bigint"), salt_count - 1))
+
+    def join(lookup: DataFrame) -> DataFrame:
+        return dealt.join(with_salt(lookup, every_salt), [*keys, "_salt"], how).drop("_salt")
+
+    return join
 
 
 def _hot_keys(frame: DataFrame, keys: list[str]) -> DataFrame:

@@ -22,7 +22,7 @@ _RUNAWAY_LINES = 100_000
 
 
 def read_csv_records(spark: SparkSession, location: str) -> DataFrame:
-    """Every record of the files at `location`, headers too; empty lines are skipped.
+    """Every record of the files at or below `location`, headers too; empty lines are skipped.
 
     The columns are `file_name` (the full path), `delivery_date` (the day the file was last
     written), `record_no` (from 1 in each file) and `record_text` (without its line end).
@@ -30,7 +30,7 @@ def read_csv_records(spark: SparkSession, location: str) -> DataFrame:
     limit = int(spark.conf.get(WHOLE_FILE_LIMIT_SETTING, str(DEFAULT_WHOLE_FILE_LIMIT_BYTES)))
     is_small = F.col("_metadata.file_size") <= limit
     records = records_of_files(read_whole_files(spark.read, location, is_small))
-    lines = spark.read.text(location, lineSep="\n").where(~is_small)
+    lines = spark.read.text(location, lineSep="\n", recursiveFileLookup=True).where(~is_small)
     return records if lines.isEmpty() else records.unionByName(_records_of_lines(lines))
 
 
@@ -38,7 +38,7 @@ def read_whole_files(
     reader: DataFrameReader | DataStreamReader, location: str, wanted: Column | None = None
 ) -> DataFrame:
     """One row per file, with its `file_name`, `delivery_date` and `file_text`."""
-    files = reader.text(location, wholetext=True)
+    files = reader.text(location, wholetext=True, recursiveFileLookup=True)
     if wanted is not None:
         files = files.where(wanted)
     text = F.ltrim("value", F.lit(_BYTE_ORDER_MARK))
