@@ -5,6 +5,7 @@ separates tokens, accented letters and markup included.
 """
 
 import re
+import string
 from collections.abc import Collection, Sequence
 
 from pyspark.ml.feature import StopWordsRemover
@@ -19,6 +20,10 @@ NEGATIONS = ("not", "no", "never", "t")
 _KELVIN_SIGN = "\N{KELVIN SIGN}"
 _DOTTED_CAPITAL_I = "\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}"
 
+# Any run of separators but a lone space. Java tests listed characters faster than it tests `\W`.
+_SEPARATOR = f"[^{string.ascii_letters}{string.digits}_]"
+_IRREGULAR_GAP = f"{_SEPARATOR}(?:{_SEPARATOR}++|(?<! ))"
+
 
 def is_token(word: str) -> bool:
     """Whether tokenizing can ever produce `word`."""
@@ -32,7 +37,7 @@ def token_text(text: Column) -> Column:
     """
     letters = F.replace(text, F.lit(_KELVIN_SIGN), F.lit("k"))
     letters = F.replace(letters, F.lit(_DOTTED_CAPITAL_I), F.lit("i "))
-    return F.lower(F.trim(F.regexp_replace(letters, r"\W+", " ")))
+    return F.lower(F.trim(F.regexp_replace(letters, _IRREGULAR_GAP, " ")))
 
 
 def tokenize(text: Column, separator: str | None = None) -> Column:

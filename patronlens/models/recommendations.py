@@ -8,13 +8,10 @@ from patronlens.analytics.sales import products_bought, sales_with
 from patronlens.operators.cooccurrence import frequent_pairs
 from patronlens.operators.execution import shuffled_for_fan_out
 from patronlens.operators.joins import Lookup
-from patronlens.operators.ranking import top_per_key
-from patronlens.operators.running import with_running
+from patronlens.operators.ranking import top_per_key, with_position
 from patronlens.workspace import materialize
 
 _MIN_BASKETS_PER_RULE = 3
-# Products with equally many buyers are numbered in this many separate blocks.
-_TIE_BLOCKS = 64
 _RANKS_PER_ROW = 10_000
 
 
@@ -91,12 +88,8 @@ def _popular_products_for(owned: DataFrame, suggested: DataFrame, count: int) ->
 
 def _popularity_ranks(owned: DataFrame) -> DataFrame:
     """Number the products from 1 by falling count of buyers."""
-    products = owned.groupBy("stock_code").agg(
-        (-F.count("*")).alias("unpopularity"), F.lit(1).alias("position")
-    )
-    block = F.struct("unpopularity", F.pmod(F.xxhash64("stock_code"), _TIE_BLOCKS))
-    numbered = with_running(products, ["position"], keys=[], order=["stock_code"], block=block)
-    return numbered.select("stock_code", F.col("running_position").alias("rank"))
+    buyers = owned.groupBy("stock_code").count()
+    return with_position(buyers, [F.desc("count"), "stock_code"], "rank").drop("count")
 
 
 def _best(scores: DataFrame, count: int) -> DataFrame:

@@ -1,8 +1,8 @@
 """Approximate nearest neighbors among sets, by Jaccard similarity.
 
-The owners of each item are lined up by a MinHash signature of their sets, which tends to put
-similar sets side by side, and those next to each other are compared exactly. One such ordering
-yields one candidate per input row, however popular an item is.
+The sets are sorted by a MinHash signature, which tends to bring similar ones together, and cut into
+blocks of equal size. One matrix product per block finds each set's best matches in it. An ordering
+thus costs the same for every set, however popular its items are and however many sets are alike.
 
 How many orderings are enough depends on the data, so it is measured, not fixed: the true neighbors
 of a small control group are found exactly, and orderings are added until the search does well
@@ -10,126 +10,196 @@ enough for that group.
 """
 
 import logging
+from collections.abc import Callable
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronlens.functions.numbers import sum_or_zero
 from patronlens.operators.execution import shuffled_for_fan_out
 from patronlens.operators.joins import Lookup
-from patronlens.operators.ranking import top_per_key
+from patronlens.operators.ranking import top_per_key, with_position
 from patronlens.workspace import materialize
 
 log = logging.getLogger(__name__)
 
 _CONTROL_GROUP_SIZE = 128
-_MINHASH_COUNT = 16
-# The owners of a popular item are lined up in separate groups of about this many.
-_OWNERS_PER_LINE = 1_000_000
+_ORDERINGS_PER_PASS = 6
+_SIGNATURE_LENGTH = 5
+_ITEMS_PER_MATRIX = 2048
+_ITEMS_PER_PORTION = 10_000
+
+_MATCHES = "owner bigint, neighbor bigint, similarity double, is_exact boolean"
 
 
 def nearest_sets(
-    members: DataFrame, neighbor_count: int, min_size: int = 1, quality: float = 0.85
+    members: DataFrame,
+    neighbor_count: int,
+    min_size: int = 1,
+    *,
+    quality: float = 0.86,
+    block_size: int = 512,
+    sketch_size: int = 4096,
 ) -> DataFrame:
     """Per `owner`, up to `neighbor_count` other sets by `rank`, with their exact `similarity`.
 
-    `members` has two columns, a set's owner and an item, and no repeats. Sets of fewer than
+    `members` has two columns, a set's numeric owner and an item, and no repeats. Sets of fewer than
     `min_size` items take no part. The similarities found add up to about `quality` or more of what
     the true nearest neighbors would give.
+
+    A set of more than `sketch_size` items is never gathered. It enters the blocks as a sketch, and
+    the matches that this suggests are then counted over the whole sets by a join.
     """
     if not 0 <= quality < 1:
         raise ValueError("quality must be at least 0 and below 1.")
-    members = _with_set_sizes(members.toDF("owner", "item"), min_size)
-    control_group = Lookup.of(
-        members.select("owner").distinct().orderBy(F.xxhash64("owner")).limit(_CONTROL_GROUP_SIZE)
-    )
-    attainable = _total(_best(_exact_similarities(members, control_group), neighbor_count))
+    members = materialize(members.toDF("owner", "item"))
+    sizes = members.groupBy("owner").agg(F.count("*").alias("size"))
+    sizes = Lookup.of(sizes.where(F.col("size") >= min_size))
+    members = sizes.join_onto(members, ["owner"])
+    has_sketches = not sizes.rows.where(F.col("size") > sketch_size).isEmpty()
+
+    control_group = sizes.rows.orderBy(F.xxhash64("owner")).take(_CONTROL_GROUP_SIZE)
+    is_control = F.col("owner").isin([row.owner for row in control_group])
+    attainable = _total(_best(_all_similarities(members, is_control), neighbor_count))
 
     found = None
-    for attempt in count():
-        orderings = range(2**attempt - 1, 2 ** (attempt + 1) - 1)
-        compared = _similarities(_adjacent_owners(members, orderings), members)
+    for seed in count():
+        matches = (
+            _in_blocks(_sketches(members, sketch_size, seed), block_size)
+            .groupBy("ordering", "block")
+            .applyInArrow(_block_matcher(neighbor_count), _MATCHES)
+        )
+        matches = _recounted(matches, members) if has_sketches else matches.drop("is_exact")
         if found is not None:
-            compared = compared.unionByName(found.drop("rank")).distinct()
-        found = materialize(_best(compared, neighbor_count))
-        attained = _total(control_group.join_onto(found, ["owner"], "left_semi"))
-        log.info("%d orderings found %.2f of %.2f.", orderings.stop, attained, attainable)
+            matches = matches.unionByName(found.drop("rank"))
+        found = materialize(_best(matches.repartition("owner").distinct(), neighbor_count))
+        attained = _total(found.where(is_control))
+        log.info("Pass %d has found %.2f of %.2f.", seed + 1, attained, attainable)
         if attained >= quality * attainable:
             return found
 
 
-def _with_set_sizes(members: DataFrame, min_size: int) -> DataFrame:
-    members = materialize(members)
-    sizes = members.groupBy("owner").agg(F.count("*").alias("size"))
-    return Lookup.of(sizes.where(F.col("size") >= min_size)).join_onto(members, ["owner"])
-
-
-def _adjacent_owners(members: DataFrame, orderings: range) -> DataFrame:
-    """The distinct pairs that stand side by side in some item's line, the `small` set first."""
-    ordered = members.withColumn("ordering", F.explode(F.lit(list(orderings))))
-    minhashes = (F.min(F.xxhash64("ordering", F.lit(i), "item")) for i in range(_MINHASH_COUNT))
-    signatures = ordered.groupBy("owner", "ordering").agg(F.array(*minhashes).alias("signature"))
-    line_counts = members.groupBy("item").agg(F.ceil(F.count("*") / _OWNERS_PER_LINE).alias("lines"))
-    ordered = Lookup.of(signatures).join_onto(ordered, ["owner", "ordering"])
-    ordered = Lookup.of(line_counts).join_onto(ordered, ["item"])
-
-    # Each item sorts by its own part of the signature, so an owner meets new sets in every line.
-    first = F.xxhash64("item") % _MINHASH_COUNT
-    keys = (F.get("signature", F.pmod(first + i, _MINHASH_COUNT).cast("int")) for i in range(2))
-    lot = F.xxhash64("ordering", "item", "owner")
-    line = Window.partitionBy("ordering", "item", F.pmod(lot, "lines")).orderBy(*keys, lot)
-    this = F.struct("size", "owner")
-    return (
-        ordered.withColumn("next", F.lead(this).over(line))
-        .where(F.col("next").isNotNull())
-        .select(F.least(this, "next").alias("small"), F.greatest(this, "next").alias("large"))
-        .select(
-            F.col("small.owner").alias("small"),
-            F.col("large.owner").alias("large"),
-            (F.col("small.size") + F.col("large.size")).alias("both_sizes"),
+def _sketches(members: DataFrame, sketch_size: int, seed: int) -> DataFrame:
+    """Per set, one signature for each ordering, and the share `rate` of its `items`.
+
+    Every set keeps the items that come first in the same random order, so of the items that two
+    sets share, their sketches share the lesser of the two rates.
+    """
+    rate = F.least(F.lit(1.0), sketch_size / F.col("size"))
+    is_kept = F.pmod("hash", F.lit(2**52)) < rate * 2**52
+
+    def signature(ordering: int) -> Column:
+        hashes = (F.hash(F.lit(ordering), F.lit(i), "hash") for i in range(_SIGNATURE_LENGTH))
+        return F.struct(*map(F.min, hashes))
+
+    return materialize(
+        members.withColumn("hash", F.xxhash64(F.lit(seed), "item"))
+        .groupBy("owner", "size")
+        .agg(
+            F.collect_list(F.when(is_kept, F.col("item"))).alias("items"),
+            F.array(*map(signature, range(_ORDERINGS_PER_PASS))).alias("signatures"),
         )
-        .distinct()
+        .withColumn("rate", rate)
+    )
+
+
+def _in_blocks(sketches: DataFrame, block_size: int) -> DataFrame:
+    """A copy of each sketch for every `ordering`, with its `block` in that ordering."""
+    entries = sketches.select("owner", F.posexplode("signatures").alias("ordering", "signature"))
+    places = with_position(entries, ["ordering", "signature", "owner"], "position").select(
+        "owner", "ordering", F.ceil(F.col("position") / block_size).alias("block")
     )
+    copies = places.join(sketches.drop("signatures").hint("shuffle_merge"), "owner")
+    return shuffled_for_fan_out(copies, "ordering", "block")
+
+
+def _block_matcher(neighbor_count: int) -> Callable[[pa.Table], pa.Table]:
+    # A closure travels with the task, so the executors need not have this package installed.
+    def best_matches(block: pa.Table) -> pa.Table:
+        block = block.sort_by("owner")
+        owners, sizes, rates = (block[name].to_numpy() for name in ("owner", "size", "rate"))
+        items = block["items"].combine_chunks()
+        rows = items.value_parent_indices().to_numpy()
+        codes = items.flatten().dictionary_encode().indices.to_numpy()
+        in_several = np.bincount(codes)[codes] > 1
+        rows, columns = rows[in_several], np.unique(codes[in_several], return_inverse=True)[1]
+
+        shared = np.zeros((len(owners), len(owners)))
+        matrices, columns = np.divmod(columns, _ITEMS_PER_MATRIX)
+        for matrix in np.unique(matrices):
+            here = matrices == matrix
+            holds = np.zeros((len(owners), columns[here].max() + 1), np.float32)
+            holds[rows[here], columns[here]] = 1
+            shared += holds @ holds.T
+        np.fill_diagonal(shared, 0)
+        shared = np.minimum(shared / np.minimum.outer(rates, rates), np.minimum.outer(sizes, sizes))
+        similarity = shared / (np.add.outer(sizes, sizes) - shared)
+
+        remaining = similarity.copy()
+        for _ in range(neighbor_count):
+            remaining[np.arange(len(owners)), remaining.argmax(axis=1)] = 0
+        this, other = np.nonzero(remaining != similarity)
+        return pa.table(
+            {
+                "owner": owners[this].astype(np.int64),
+                "neighbor": owners[other].astype(np.int64),
+                "similarity": similarity[this, other],
+                "is_exact": (rates[this] == 1) & (rates[other] == 1),
+            }
+        )
 
+    return best_matches
 
-def _similarities(pairs: DataFrame, members: DataFrame) -> DataFrame:
-    """Each pair's exact similarity, in both directions.
 
-    The items of the smaller set are looked up in the larger one, so that a huge set is neither
-    gathered nor copied to its partners.
+def _recounted(matches: DataFrame, members: DataFrame) -> DataFrame:
+    """The matches, with each estimated similarity replaced by the exact one.
+
+    The items of the smaller set are looked up in the larger one, so a huge set is not copied to
+    its partners.
     """
-    small_items = members.select(F.col("owner").alias("small"), "item")
-    large_items = members.select(F.col("owner").alias("large"), "item")
-    shared = (
-        shuffled_for_fan_out(pairs, "small")
-        .join(small_items, "small")
-        .join(large_items, ["large", "item"], "left_semi")
-        .groupBy("small", "large", "both_sizes")
-        .count()
+    matches = materialize(matches)
+    sizes = members.select("owner", "size").distinct()
+    this, other = F.struct("size", "owner"), F.struct("neighbor_size", "neighbor")
+    pairs = (
+        matches.where(~F.col("is_exact"))
+        .join(sizes, "owner")
+        .join(_as_neighbors(sizes), "neighbor")
+        .select(
+            F.when(this < other, F.col("owner")).otherwise(F.col("neighbor")).alias("owner"),
+            F.when(this < other, F.col("neighbor")).otherwise(F.col("owner")).alias("neighbor"),
+        )
+        .distinct()
     )
+    wanted = Lookup.of(Lookup.of(pairs).join_onto(members, ["owner"]))
+    counted = _jaccard(wanted.join_onto(_as_neighbors(members), ["neighbor", "item"]))
     directions = (
         F.struct(F.col(owner).alias("owner"), F.col(neighbor).alias("neighbor"))
-        for owner, neighbor in (("small", "large"), ("large", "small"))
-    )
-    return shared.select(F.inline(F.array(*directions)), _jaccard())
-
-
-def _exact_similarities(members: DataFrame, owners: Lookup) -> DataFrame:
-    """The similarity of each of a fixed number of `owners` to every set that overlaps theirs."""
-    theirs = Lookup.of(owners.join_onto(members, ["owner"], "left_semi"))
-    others = members.withColumnsRenamed({"owner": "neighbor", "size": "neighbor_size"})
-    return (
-        theirs.join_onto(shuffled_for_fan_out(others, "neighbor"), ["item"])
-        .where(F.col("owner") != F.col("neighbor"))
-        .groupBy("owner", "neighbor", (F.col("size") + F.col("neighbor_size")).alias("both_sizes"))
-        .count()
-        .select("owner", "neighbor", _jaccard())
+        for owner, neighbor in (("owner", "neighbor"), ("neighbor", "owner"))
     )
+    exact = matches.where("is_exact").drop("is_exact")
+    return exact.unionByName(counted.select(F.inline(F.array(*directions)), "similarity"))
+
+
+def _all_similarities(members: DataFrame, is_control: Column) -> DataFrame:
+    """The similarity of each set of the control group to every set that overlaps it."""
+    # Only a huge set is divided, so that nearly every count is finished within its task.
+    portion = F.pmod(F.hash("item"), F.ceil(F.col("neighbor_size") / _ITEMS_PER_PORTION))
+    others = shuffled_for_fan_out(_as_neighbors(members), "neighbor", portion)
+    overlaps = Lookup.of(members.where(is_control)).join_onto(others, ["item"])
+    return _jaccard(overlaps.where(F.col("owner") != F.col("neighbor")))
+
+
+def _as_neighbors(frame: DataFrame) -> DataFrame:
+    return frame.withColumnsRenamed({"owner": "neighbor", "size": "neighbor_size"})
 
 
-def _jaccard() -> Column:
-    return (F.col("count") / (F.col("both_sizes") - F.col("count"))).alias("similarity")
+def _jaccard(shared_items: DataFrame) -> DataFrame:
+    shared = F.count("*")
+    either = F.first(F.col("size") + F.col("neighbor_size")) - shared
+    return shared_items.groupBy("owner", "neighbor").agg((shared / either).alias("similarity"))
 
 
 def _best(similarities: DataFrame, neighbor_count: int) -> DataFrame:

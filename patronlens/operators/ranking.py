@@ -1,15 +1,31 @@
 """Exact ranks, bands and medians of large tables, computed from counts of distinct values."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronlens.operators.running import with_running
+from patronlens.workspace import materialize
 
 # Values within about 1.6% of each other are sorted together. Every 38-digit decimal then falls
 # into one of fewer than 12,000 blocks, however many rows there are.
 _BLOCKS_PER_NATURAL_LOG = 64
+# `monotonically_increasing_id` counts a partition's rows in this many bits, below its number.
+_ROW_BITS = 33
+
+
+def with_position(frame: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Number all rows from 1 along `order`, which should leave no ties, in the column `name`.
+
+    The rows are sorted in parallel, and only the size of each sorted partition is collected.
+    """
+    in_order = materialize(frame.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+    partition = F.shiftright(name, _ROW_BITS).cast("int")
+    sizes = dict(in_order.groupBy(partition).count().collect())
+    firsts = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=1)
+    return in_order.withColumn(name, F.lit(list(firsts))[partition] + F.col(name) % 2**_ROW_BITS)
 
 
 def magnitude_block(value: Column) -> Column:
