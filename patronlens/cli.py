@@ -23,9 +23,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     options = vars(_parser().parse_args(arguments))
     job, rejections = options.pop("job"), options.pop("rejections")
+    settings = dict(options.pop("conf"))
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("patronlens").setLevel(logging.INFO)
-    result = job(build_session(), **options)
+    result = job(build_session(settings=settings), **options)
     return _report_rejected(rejections(result)) if rejections else 0
 
 
@@ -38,9 +39,9 @@ def _run_plan(spark: SparkSession, plan: str, data_dir: str, output: str | None
         result.show(truncate=60)
 
 
-def _load_deliveries(spark: SparkSession, source: str, target: str, **days: date) -> None:
+def _load_deliveries(spark: SparkSession, source: str, table: str, **days: date) -> None:
     """Classify a range of days of the delivered reviews into a table partitioned by day."""
-    review_load.load_deliveries(spark.read.schema(schemas.REVIEWS).parquet(source), target, **days)
+    review_load.load_deliveries(spark.read.schema(schemas.REVIEWS).parquet(source), table, **days)
 
 
 def _report_rejected(rejected_files: DataFrame) -> int:
@@ -52,6 +53,11 @@ def _report_rejected(rejected_files: DataFrame) -> int:
     return status
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 def _instant(text: str) -> datetime:
     instant = datetime.fromisoformat(text)
     return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
@@ -85,6 +91,14 @@ _ARGUMENTS = {
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="patronlens", description=__doc__)
+    parser.add_argument(
+        "--conf",
+        action="append",
+        default=[],
+        type=_setting,
+        metavar="NAME=VALUE",
+        help="a Spark setting; may be repeated",
+    )
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(name: str, job: Callable, arguments: str, rejections: Callable | None = None):
@@ -128,7 +142,7 @@ def _parser() -> argparse.ArgumentParser:
     add("export-database", purchase_load.export_database, "database table staging --mode")
     add("ingest-reviews", review_load.ingest_review_files, "source target --mode")
     add("classify-reviews", review_load.stage_classified_reviews, "source staging --keyword --mode")
-    add("load-deliveries", _load_deliveries, "source target --start --end")
+    add("load-deliveries", _load_deliveries, "source table --start --end")
     add("build-metric", metric_build.stage_metric, "staged_purchases staged_reviews staging --as-of")
     add("publish", metric_build.publish, "staging table")
 

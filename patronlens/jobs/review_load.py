@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from patronlens.analytics.classification import DEFAULT_KEYWORD, classify_reviews, mentions_keyword
 from patronlens.operators.execution import shuffle_partitions
+from patronlens.sources.catalog import PartitionedTable
 from patronlens.sources.filesystem import matching_paths
 from patronlens.sources.review_files import read_review_files
 from patronlens.sources.staging import stage_parquet
 from patronlens.workspace import materialize
 
-_DAILY_TABLE = "review_id bigint, cid string, positive_review int, delivery_date date"
-
 
 def ingest_review_files(
     spark: SparkSession, source: str, target: str, mode: str = "errorifexists"
@@ -35,36 +34,34 @@ def stage_classified_reviews(
 
 
 def load_deliveries(
-    reviews: DataFrame, target: str, start: date = date.min, end: date = date.max
+    reviews: DataFrame, table: str, start: date = date.min, end: date = date.max
 ) -> None:
     """Classify the deliveries from `start` through `end` and make them those days' contents.
 
-    The table at `target` has one partition per delivery date. Days outside the range are not
-    touched, so any range can be rerun or backfilled.
+    `table` has one partition per delivery date and is created if need be. Days outside the range
+    are not touched, so any range can be rerun or backfilled. A run that is stopped leaves each day
+    wholly old or wholly new.
     """
+    spark = reviews.sparkSession
     delivered = reviews.where(F.col("delivery_date").between(str(start), str(end)))
     classified = materialize(
         classify_reviews(delivered).select("review_id", "cid", "positive_review", "delivery_date")
     )
-    _empty_withdrawn_days(classified, target, start, end)
+    stored = PartitionedTable.create_if_missing(
+        spark, table, classified.schema.toNullable().toDDL(), "delivery_date"
+    )
+    folder = stored.new_folder()
     # Ranges give an ordinary day one file and share a very large day among many tasks.
-    by_day = classified.repartitionByRange(shuffle_partitions(reviews), "delivery_date", "review_id")
-    writer = by_day.write.partitionBy("delivery_date").option("partitionOverwriteMode", "dynamic")
-    writer.parquet(target, "overwrite")
+    numbered = classified.withColumn("row_no", F.monotonically_increasing_id())
+    by_day = numbered.repartitionByRange(shuffle_partitions(reviews), "delivery_date", "row_no")
+    by_day.drop("row_no").write.partitionBy("delivery_date").parquet(folder)
 
+    days = {path.rpartition("=")[2]: path for path in matching_paths(spark, f"{folder}/*=*")}
+    stored.attach(days)
+    in_range = (day for day in stored.partition_values() if start <= date.fromisoformat(day) <= end)
+    stored.detach([day for day in in_range if day not in days])
 
-def read_deliveries(spark: SparkSession, target: str) -> DataFrame:
-    """The table that `load_deliveries` keeps."""
-    stored = spark.read.schema(_DAILY_TABLE).parquet(target)
-    return stored.select("delivery_date", "review_id", "cid", "positive_review")
 
-
-def _empty_withdrawn_days(classified: DataFrame, target: str, start: date, end: date) -> None:
-    """Replace the stored days of the range that no longer have rows; Spark would skip them."""
-    folders = matching_paths(classified.sparkSession, f"{target}/delivery_date=*")
-    stored = {date.fromisoformat(folder.rpartition("=")[2]): folder for folder in folders}
-    in_range = {day for day in stored if start <= day <= end}
-    if in_range:
-        delivered = classified.agg(F.collect_set("delivery_date")).first()[0]
-        for day in in_range - set(delivered):
-            classified.drop("delivery_date").limit(0).write.parquet(stored[day], "overwrite")
+def read_deliveries(spark: SparkSession, table: str) -> DataFrame:
+    """The table that `load_deliveries` keeps."""
+    return spark.table(table).select("delivery_date", "review_id", "cid", "positive_review")

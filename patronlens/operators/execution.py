@@ -20,11 +20,16 @@ def across_all_cores(scan: DataFrame) -> DataFrame:
     Meant for scans that heavy text work follows. A large input is returned as it is.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.isStreaming or 2 * scan.rdd.getNumPartitions() > cores:
+    if scan.isStreaming or 2 * split_count(scan) > cores:
         return scan
     return scan.repartition(cores)
 
 
+def split_count(scan: DataFrame) -> int:
+    """The number of tasks in which a file scan will run."""
+    return scan.rdd.getNumPartitions()
+
+
 def shuffled_for_fan_out(frame: DataFrame, *keys: Column | str) -> DataFrame:
     """Partition by `keys` ahead of a step that produces far more than it reads.
 

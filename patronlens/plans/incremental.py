@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from patronlens.analytics import activity
 from patronlens.jobs import merges
 from patronlens.jobs.review_load import load_deliveries, read_deliveries
-from patronlens.plans.common import EVENT_TOTALS, EVENTS, REVIEWS, purchases_and_reviews
+from patronlens.plans.common import EVENT_TOTALS, EVENTS, REVIEWS, new_table, purchases_and_reviews
 from patronlens.sources.dataset import Dataset
 from patronlens.sources.purchase_files import read_purchase_records
 from patronlens.sources.staging import stage_parquet
@@ -29,11 +29,11 @@ def _batches(time_column: str) -> dict[str, Column]:
 
 def review_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The classified table after a backfill, a load of the days since, and a rerun of November."""
-    reviews, target = Dataset(spark, data_dir).reviews(), new_folder(spark, "classified")
-    load_deliveries(reviews, target, end=_END_OF_NOVEMBER)
-    load_deliveries(reviews, target, start=_DECEMBER)
-    load_deliveries(reviews, target, _NOVEMBER, _END_OF_NOVEMBER)
-    return read_deliveries(spark, target)
+    reviews, table = Dataset(spark, data_dir).reviews(), new_table(spark, "classified_review")
+    load_deliveries(reviews, table, end=_END_OF_NOVEMBER)
+    load_deliveries(reviews, table, start=_DECEMBER)
+    load_deliveries(reviews, table, _NOVEMBER, _END_OF_NOVEMBER)
+    return read_deliveries(spark, table)
 
 
 REVIEW_DAILY_LOAD_SQL = f"""

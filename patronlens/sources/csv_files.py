@@ -11,6 +11,7 @@ from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
 from patronlens.functions import csv
+from patronlens.operators.execution import split_count
 
 WHOLE_FILE_LIMIT_SETTING = "spark.patronlens.wholeFileLimitBytes"
 DEFAULT_WHOLE_FILE_LIMIT_BYTES = 32 * 1024 * 1024
@@ -29,20 +30,18 @@ def read_csv_records(spark: SparkSession, location: str) -> DataFrame:
     """
     limit = int(spark.conf.get(WHOLE_FILE_LIMIT_SETTING, str(DEFAULT_WHOLE_FILE_LIMIT_BYTES)))
     is_small = F.col("_metadata.file_size") <= limit
-    records = records_of_files(read_whole_files(spark.read, location, is_small))
+    files = _whole_texts(spark.read, location)
+    records = records_of_files(_as_file_rows(files.where(is_small)))
+    # The size test prunes the listing, so this opens no file and mostly spares a second listing.
+    if split_count(files.where(~is_small)) == 0:
+        return records
     lines = spark.read.text(location, lineSep="\n", recursiveFileLookup=True).where(~is_small)
-    return records if lines.isEmpty() else records.unionByName(_records_of_lines(lines))
+    return records.unionByName(_records_of_lines(lines))
 
 
-def read_whole_files(
-    reader: DataFrameReader | DataStreamReader, location: str, wanted: Column | None = None
-) -> DataFrame:
+def read_whole_files(reader: DataFrameReader | DataStreamReader, location: str) -> DataFrame:
     """One row per file, with its `file_name`, `delivery_date` and `file_text`."""
-    files = reader.text(location, wholetext=True, recursiveFileLookup=True)
-    if wanted is not None:
-        files = files.where(wanted)
-    text = F.ltrim("value", F.lit(_BYTE_ORDER_MARK))
-    return files.select(*_file_columns(), text.alias("file_text"))
+    return _as_file_rows(_whole_texts(reader, location))
 
 
 def records_of_files(files: DataFrame) -> DataFrame:
@@ -55,6 +54,15 @@ def records_of_files(files: DataFrame) -> DataFrame:
     )
 
 
+def _whole_texts(reader: DataFrameReader | DataStreamReader, location: str) -> DataFrame:
+    return reader.text(location, wholetext=True, recursiveFileLookup=True)
+
+
+def _as_file_rows(whole_texts: DataFrame) -> DataFrame:
+    text = F.ltrim("value", F.lit(_BYTE_ORDER_MARK))
+    return whole_texts.select(*_file_columns(), text.alias("file_text"))
+
+
 def _file_columns() -> list[Column]:
     return [
         F.col("_metadata.file_path").alias("file_name"),

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from patronlens import schemas
 from patronlens.sources.csv_files import read_whole_files, records_of_files
-from patronlens.sources.filesystem import holds_parquet
+from patronlens.sources.filesystem import any_path_matches, holds_parquet
 
 
 def stream_purchases(spark: SparkSession, location: str, max_files: int | None = None) -> DataFrame:
@@ -40,6 +40,8 @@ def stream_csv_records(
 def _stream_parquet(
     spark: SparkSession, location: str, schema: StructType | str, max_files: int | None
 ) -> DataFrame:
+    if not any_path_matches(spark, location):
+        raise FileNotFoundError(f"There is nothing to stream at {location}.")
     # A stream refuses the path of a single file, but accepts a pattern that matches only that file.
     parent, separator, name = location.rstrip("/").rpartition("/")
     pattern = f"{parent}{separator}{{{name}}}" if name.endswith(".parquet") else location

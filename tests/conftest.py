@@ -8,6 +8,9 @@ import pytest
 from patronlens.session import build_session
 from tests import made_up_shop
 
+# Thousands of tiny jobs run faster without the JVM's optimizing compiler.
+_QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,8 +20,9 @@ def spark(tmp_path_factory):
         "patronlens-tests",
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Duser.timezone={zone}",
+            "spark.driver.memory": "1500m",
+            "spark.buffer.pageSize": "1m",
+            "spark.driver.extraJavaOptions": f"-Duser.timezone={zone} {_QUICK_START}",
             "spark.sql.session.timeZone": zone,
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
