@@ -5,8 +5,11 @@ from pathlib import Path
 
 import pytest
 
+from patronlens.operators.joins import BROADCAST_LIMIT_SETTING
 from patronlens.session import build_session
+from patronlens.workspace import unique_name
 from tests import made_up_shop
+from tests.helpers import session_settings
 
 # Thousands of tiny jobs run faster without the JVM's optimizing compiler.
 _QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseParallelGC"
@@ -25,6 +28,7 @@ def spark(tmp_path_factory):
             "spark.driver.extraJavaOptions": f"-Duser.timezone={zone} {_QUICK_START}",
             "spark.sql.session.timeZone": zone,
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.maxMetadataStringLength": "1000",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.log.level": "OFF",
@@ -34,6 +38,20 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def nothing_broadcast(spark):
+    """Run as if every table that grows with the data were too large to broadcast."""
+    limits = {BROADCAST_LIMIT_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, limits):
+        yield
+
+
+@pytest.fixture
+def table():
+    """The name of a table in a namespace that does not exist yet."""
+    return f"{unique_name('shop')}.stored"
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """A realistic sample of the shop's tables."""

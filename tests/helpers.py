@@ -1,12 +1,36 @@
-"""Ways to compare results and to vary the session."""
+"""Ways to build inputs, to compare results and to vary the session."""
 
+import io
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
+from decimal import Decimal
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def frame_of(spark, rows, schema):
+    """A DataFrame of tuples. It is built through Arrow, so reading it starts no Python worker."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def write_files(folder, texts):
+    """Write each text, with its line ends as they are, under its name; returns the folder."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, text in texts.items():
+        (folder / name).write_bytes(text.encode())
+    return str(folder)
+
+
+def files_below(folder):
+    """The paths of all files at any depth."""
+    return {path for path in Path(folder).rglob("*") if path.is_file()}
 
 
 def run_sql(sql, data_dir):
@@ -42,11 +66,11 @@ def assert_matches_sql(frame, sql, data_dir):
     assert_same_rows(actual, expected)
 
 
-def executed_plan(frame):
-    """The physical plan that ran for the DataFrame, as text."""
-    frame.collect()
-    plan = frame._jdf.queryExecution().executedPlan().toString()
-    return plan.partition("\n+- == Initial Plan ==")[0]
+def physical_plan(frame):
+    """The plan with which Spark sets out to compute the DataFrame, as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain()
+    return text.getvalue()
 
 
 @contextmanager
@@ -75,6 +99,7 @@ def _in_utc(value):
 
 
 def _sort_key(row):
+    row = [value.as_integer_ratio() if isinstance(value, Decimal) else value for value in row]
     exact = ["" if isinstance(value, float) else repr(value) for value in row]
     return exact, [float(f"{value:.9g}") for value in row if isinstance(value, float)]
 

@@ -73,6 +73,17 @@ BAD_FIELDS = [
 ]
 
 
+def line(customer_id=1, quantity=1, price="1", *, time=None, product="A", invoice="1", detail=None):
+    """A purchase line of which a test states only what matters to it."""
+    unit_price = None if price is None else Decimal(price)
+    return (invoice, product, detail, quantity, time, unit_price, customer_id, "Avel")
+
+
+def review(review_id=1, cid="1", text="good", *, time=None, delivered=date(2021, 6, 1)):
+    """A delivered review of which a test states only what matters to it."""
+    return (review_id, cid, text, time, delivered)
+
+
 def write(folder, tables):
     """Store every table in `folder`; those that are not given are empty."""
     for name in COLUMNS:

@@ -1,15 +1,36 @@
 """Every plan that has SQL returns exactly what that SQL states."""
 
+import re
+
 import pytest
 
 from patronlens.plans import all_plans, sql_of
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, physical_plan
 
 STATED_PLANS = [pytest.param(plan, id=name) for name, plan in all_plans().items() if sql_of(plan)]
+# The plans that join differently once a table is too large to broadcast.
+PLANS_WITH_LOOKUPS = [
+    "basket_pairs",
+    "customer_top_terms",
+    "price_outliers",
+    "product_buyer_sentiment",
+    "product_families",
+    "purchase_bulk_load",
+    "return_matching",
+    "review_phrases",
+]
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("plan", STATED_PLANS)
 def test_plan_matches_its_sql(spark, request, plan, tables):
     data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(plan(spark, data_dir), sql_of(plan), data_dir)
+    result = plan(spark, data_dir)
+    assert not re.search("EvalPython|CartesianProduct|NestedLoopJoin", physical_plan(result))
+    assert_matches_sql(result, sql_of(plan), data_dir)
+
+
+@pytest.mark.parametrize("name", PLANS_WITH_LOOKUPS)
+def test_plan_matches_its_sql_without_broadcasts(spark, awkward_dir, nothing_broadcast, name):
+    plan = all_plans()[name]
+    assert_matches_sql(plan(spark, awkward_dir), sql_of(plan), awkward_dir)
