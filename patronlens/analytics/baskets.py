@@ -17,8 +17,8 @@ from patronlens.operators.neighbors import nearest_sets
 
 def invoice_baskets(purchases: DataFrame) -> Baskets:
     """The baskets of all invoices that sold a product."""
-    sales = sales_with(purchases, "invoice_number", "stock_code")
-    return Baskets.of(sales, "invoice_number", "stock_code")
+    line = ("invoice_number", "stock_code")
+    return Baskets.of(sales_with(purchases, *line).select(*line))
 
 
 def basket_pairs(purchases: DataFrame, min_baskets: int = 3) -> DataFrame:
@@ -67,7 +67,7 @@ def product_families(
         shared * min_overlap.denominator >= either * min_overlap.numerator
     )
     families = connected_components(links.select("item_a", "item_b"))
-    products = baskets.items.select(F.col("item").alias("node")).distinct()
+    products = baskets.rows().select(F.col("item").alias("node")).distinct()
     return products.join(families, "node", "left").select(
         F.col("node").alias("stock_code"),
         F.coalesce("component", "node").alias("family_code"),

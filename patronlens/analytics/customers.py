@@ -11,6 +11,7 @@ from patronlens.functions.numbers import as_double, ratio, sum_or_zero
 from patronlens.functions.times import month_start, since_epoch
 from patronlens.operators.ranking import magnitude_block, top_per_key, value_ranks, with_bands
 from patronlens.operators.running import with_running
+from patronlens.operators.skew import salted_join
 from patronlens.workspace import materialize
 
 _REVIEW_MEASURES = ("review_count", "review_score", "positive_share")
@@ -86,7 +87,7 @@ def spend_concentration(purchases: DataFrame) -> DataFrame:
         block=magnitude_block(F.col("descending")),
     )
     total = customers.agg(F.sum(spend)).scalar()
-    return customers.join(from_the_top, "amount_spent").select(
+    return salted_join(customers, from_the_top, ["amount_spent"]).select(
         "customer_id",
         as_double("amount_spent"),
         (F.col("running_ties") - F.col("ties") + 1).alias("spend_rank"),
@@ -212,7 +213,7 @@ def _with_mean_ranks(customers: DataFrame, measures: list[str]) -> DataFrame:
     """Per customer, each measure as a double and its `<measure>_rank`, ties taking their mean."""
     doubles = customers.select("customer_id", *map(as_double, measures))
     stacked = doubles.unpivot("customer_id", measures, "measure", "value")
-    ranked = stacked.join(value_ranks(stacked, "value", ["measure"]), ["measure", "value"])
+    ranked = salted_join(stacked, value_ranks(stacked, "value", ["measure"]), ["measure", "value"])
     mean_rank = F.col("below") + (F.col("ties") + 1) / 2
 
     def pick(measure: str, value: Column) -> Column:

@@ -10,15 +10,20 @@ from patronlens.functions.customers import customer_named_by
 from patronlens.functions.money import is_return, is_sale, line_amount
 from patronlens.functions.numbers import as_double
 from patronlens.functions.times import whole_seconds
+from patronlens.operators.joins import prefiltered
 from patronlens.operators.timeline import with_latest_event, with_range_totals
 
+_REVIEW_COLUMNS = ["review_id", "customer_id", "review_time", "positive_review"]
+
 
 def match_returns(purchases: DataFrame) -> DataFrame:
     """Each returned line with the customer's latest sale of that product up to then, if any."""
+    own_columns = ["invoice_number", "stock_code", "customer_id", "invoice_date", "quantity"]
+    returned, keys = purchases.where(is_return()).select(own_columns), ["customer_id", "stock_code"]
     returns = with_latest_event(
-        purchases.where(is_return()),
-        purchases.where(is_sale()),
-        keys=["customer_id", "stock_code"],
+        returned,
+        prefiltered(purchases.where(is_sale()), returned, keys),
+        keys=keys,
         row_time="invoice_date",
         event_time="invoice_date",
         details=["invoice_number", "quantity"],
@@ -26,11 +31,7 @@ def match_returns(purchases: DataFrame) -> DataFrame:
     )
     returned_at, sold_at = F.col("invoice_date"), F.col("sale.invoice_date")
     return returns.select(
-        "invoice_number",
-        "stock_code",
-        "customer_id",
-        "invoice_date",
-        "quantity",
+        *own_columns,
         F.col("sale.invoice_number").alias("sale_invoice_number"),
         sold_at.alias("sale_date"),
         F.col("sale.quantity").alias("sale_quantity"),
@@ -40,8 +41,9 @@ def match_returns(purchases: DataFrame) -> DataFrame:
 
 def review_last_purchase(purchases: DataFrame, classified: DataFrame) -> DataFrame:
     """Every review with its author's latest sale at or before the time of writing, if any."""
+    named = classified.withColumn("customer_id", customer_named_by(F.col("cid")))
     reviews = with_latest_event(
-        classified.withColumn("customer_id", customer_named_by(F.col("cid"))),
+        named.select(_REVIEW_COLUMNS),
         purchases.where(is_sale()),
         keys=["customer_id"],
         row_time="review_time",
@@ -50,10 +52,7 @@ def review_last_purchase(purchases: DataFrame, classified: DataFrame) -> DataFra
         name="sale",
     )
     return reviews.select(
-        "review_id",
-        "customer_id",
-        "review_time",
-        "positive_review",
+        *_REVIEW_COLUMNS,
         "sale.invoice_number",
         "sale.invoice_date",
         whole_seconds(F.col("review_time") - F.col("sale.invoice_date")).alias("seconds_since"),
@@ -69,18 +68,11 @@ def spend_around_reviews(
     """
     now = timedelta(0)
     reviews = with_range_totals(
-        with_customer(classified).where(F.col("review_time").isNotNull()),
+        with_customer(classified).where(F.col("review_time").isNotNull()).select(_REVIEW_COLUMNS),
         purchases.withColumn("amount", line_amount()),
         keys=["customer_id"],
         row_time="review_time",
         event_time="invoice_date",
         totals={"spend_before": ("amount", -span, now), "spend_after": ("amount", now, span)},
     )
-    return reviews.select(
-        "review_id",
-        "customer_id",
-        "review_time",
-        "positive_review",
-        as_double("spend_before"),
-        as_double("spend_after"),
-    )
+    return reviews.select(*_REVIEW_COLUMNS, as_double("spend_before"), as_double("spend_after"))

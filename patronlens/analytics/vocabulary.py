@@ -49,7 +49,7 @@ def remove_stop_words(reviews: DataFrame, words: Collection[str] | None = None)
 
 def term_counts(classified: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Per token, its uses, its reviews and how much likelier these are to be positive than any."""
-    in_positive_review = F.col("per_review") & (F.col("positive_review") == 1)
+    in_positive_review = F.col("is_first") & (F.col("positive_review") == 1)
     counts = (
         _uses(classified, review_tokens(), "token")
         .groupBy("token")
@@ -71,7 +71,7 @@ def phrases(reviews: DataFrame, stop_words: DataFrame, min_occurrences: int = 5)
         .where(F.col("occurrences") >= min_occurrences)
         .withColumns({"first_token": words[0], "second_token": words[1]})
     )
-    result = without_stop_words(frequent, stop_words, "first_token", "second_token")
+    result = materialize(without_stop_words(frequent, stop_words, "first_token", "second_token"))
 
     tokens = reviews.select(F.explode(review_tokens()).alias("token"))
     token_uses = Lookup.of(tokens.groupBy("token").count())
@@ -112,22 +112,15 @@ def customer_top_terms(reviews: DataFrame, stop_words: DataFrame, count: int = 5
 
 
 def _uses(reviews: DataFrame, terms: Column, name: str) -> DataFrame:
-    """A row for each use of a term, and one more, marked `per_review`, for each review with it.
+    """A row for each use of a term, which says whether it `is_first` in its review.
 
-    Counting each kind gives uses and reviews in one aggregation, though reviews have no key.
+    That gives uses and reviews in one aggregation, although reviews have no key.
     """
-    distinct_terms = F.array_distinct("all_terms")
-    listed = with_computed_once(
-        with_computed_once(reviews, all_terms=terms),
-        distinct_count=F.size(distinct_terms),
-        terms=F.concat(distinct_terms, "all_terms"),
-    )
+    listed = with_computed_once(reviews, terms=F.sort_array(terms))
     uses = listed.select("*", F.posexplode("terms").alias("position", name))
-    return uses.withColumn("per_review", F.col("position") < F.col("distinct_count"))
+    previous = F.get("terms", F.col("position") - 1)
+    return uses.withColumn("is_first", ~previous.eqNullSafe(F.col(name)))
 
 
 def _use_counts() -> list[Column]:
-    return [
-        F.count_if(~F.col("per_review")).alias("occurrences"),
-        F.count_if("per_review").alias("review_count"),
-    ]
+    return [F.count("*").alias("occurrences"), F.count_if("is_first").alias("review_count")]

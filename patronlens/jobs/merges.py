@@ -11,6 +11,7 @@ from patronlens.analytics.classification import classify_reviews
 from patronlens.analytics.metric import MEASURES
 from patronlens.functions.money import MONEY
 from patronlens.operators.running import with_running
+from patronlens.operators.skew import HotKeys
 from patronlens.schemas import CSV_RECORDS
 from patronlens.sources.batch_tables import AppendTable, KeyedTable
 from patronlens.sources.purchase_files import without_headers
@@ -37,7 +38,7 @@ def merge_customer_totals(
         old, new = F.col(f"stored.{measure}"), F.col(f"added.{measure}")
         return F.coalesce(old + new, old, new).alias(measure)
 
-    both = added.join(table.read().alias("stored"), "customer_id", "left")
+    both = added.join(table.read_for(added, table.key).alias("stored"), table.key, "left")
     table.upsert(both.select("customer_id", *map(total, MEASURES)), batch)
 
 
@@ -61,7 +62,9 @@ def upsert_reviews(reviews: DataFrame, location: str) -> None:
     arrived = reviews.groupBy("review_id").agg(
         F.max(version).alias("arrived"), F.min("delivery_date").alias("first_arrived")
     )
-    stored = table.read().select("review_id", version.alias("stored"), "first_delivered")
+    stored = table.read_for(arrived, table.key).select(
+        "review_id", version.alias("stored"), "first_delivered"
+    )
     is_news = (
         F.col("stored").isNull()
         | (F.col("arrived") > F.col("stored"))
@@ -90,16 +93,18 @@ def merge_uploads(records: DataFrame, location: str) -> None:
     must be merged whole.
     """
     table = landing_table(records.sparkSession, location)
+    body, same_record = without_headers(records), ["file_name", "record_text"]
+    stretch = F.floor(F.col("record_no") / _RECORDS_PER_BLOCK)
     numbered = with_running(
-        without_headers(records).withColumn("copies", F.lit(1)),
+        body.withColumn("copies", F.lit(1)),
         ["copies"],
-        keys=["file_name", "record_text"],
+        keys=same_record,
         order=["record_no"],
-        block=F.floor(F.col("record_no") / _RECORDS_PER_BLOCK),
+        block=F.when(HotKeys.of(body, same_record).is_hot(), stretch),
     ).withColumnRenamed("running_copies", "occurrence")
 
     copy = ["record_text", "occurrence"]
     others = records.drop("file_name", "record_text").columns
     earliest = numbered.groupBy(copy).agg(F.min(F.struct("file_name", *others)).alias("origin"))
-    unseen = earliest.join(table.read(), copy, "left_anti")
+    unseen = earliest.join(table.read_for(body, ["record_text"]), copy, "left_anti")
     table.append(unseen.select(*copy, "origin.*"), unique_name("uploads"))

@@ -8,7 +8,11 @@ from pyspark.sql import functions as F
 from patronlens.operators.joins import Lookup
 from patronlens.sources.batch_tables import AppendTable
 from patronlens.sources.database import Database, append_purchases, extract_purchases
-from patronlens.sources.purchase_files import check_purchase_records, read_purchase_records
+from patronlens.sources.purchase_files import (
+    check_purchase_records,
+    parse_valid_records,
+    read_purchase_records,
+)
 from patronlens.sources.purchase_table import add_purchases, read_purchase_table
 from patronlens.sources.staging import read_purchase_csv, write_purchase_csv
 from patronlens.workspace import unique_name
@@ -66,7 +70,7 @@ def split_valid_files(
     if rejected.row_count:
         log.warning("%d files hold bad records and failed to load.", rejected.row_count)
     accepted = rejected.join_onto(records, ["file_name"], "left_anti")
-    return check_purchase_records(accepted, timestamp_format), rejected.rows
+    return parse_valid_records(accepted, timestamp_format), rejected.rows
 
 
 def load_with_quarantine(

@@ -1,6 +1,8 @@
 """Estimate how positive silent buyers would be, from the reviewers who buy the same products."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronlens.analytics.activity import reviews_per_customer
@@ -9,8 +11,6 @@ from patronlens.functions.numbers import ratio, sum_or_zero
 from patronlens.operators.joins import Lookup
 from patronlens.workspace import materialize
 
-_STEPS_PER_CHECKPOINT = 4
-
 
 def inferred_customer_sentiment(
     purchases: DataFrame, classified: DataFrame, damping: float = 0.85, tolerance: float = 1e-9
@@ -19,64 +19,75 @@ def inferred_customer_sentiment(
 
     A product's value is the mean share of its buyers. An estimate is `damping` times the mean value
     of the buyer's products, and for the rest the mean of all observed shares. These equations have
-    one solution, which repeated substitution approaches until it is within `tolerance`.
+    one solution, which is found to within `tolerance`.
     """
+    if not 0 <= damping < 1:
+        raise ValueError("damping must be at least 0 and below 1.")
     links = materialize(products_bought(purchases))
     shares = reviews_per_customer(classified).select(
         "customer_id", ratio("review_score", "review_count").alias("share")
     )
-    customers = Lookup.of(links.select("customer_id").distinct().join(shares, "customer_id", "left"))
+    buyers = Lookup.of(links.select("customer_id").distinct().join(shares, "customer_id", "left"))
     is_observed = F.col("share").isNotNull()
-    prior = customers.rows.agg(F.coalesce(F.avg("share"), F.lit(0.5))).first()[0]
+    prior = buyers.rows.agg(F.coalesce(F.avg("share"), F.lit(0.5))).first()[0]
 
-    links = customers.join_onto(links, ["customer_id"])
+    # From here on a share is counted from the prior, which takes the constant out of the equations.
+    links = buyers.join_onto(links, ["customer_id"])
     products = Lookup.of(
         links.groupBy("stock_code").agg(
-            F.count("*").alias("buyers"),
-            F.count_if(~is_observed).alias("silent_buyers"),
-            sum_or_zero("share").alias("observed_total"),
+            (damping / F.count("*")).alias("reach"),
+            sum_or_zero(F.col("share") - prior).alias("observed_total"),
         )
     )
     silent_links = materialize(
         products.join_onto(links.where(~is_observed).drop("share"), ["stock_code"])
     )
-    with_shares = customers.joiner(silent_links, ["customer_id"])
-    with_values = products.joiner(silent_links.select("customer_id", "stock_code"), ["stock_code"])
+    with_buyer_values = buyers.joiner(silent_links, ["customer_id"])
+    with_product_values = products.joiner(silent_links, ["stock_code"])
 
-    def step(estimates: DataFrame) -> DataFrame:
-        value = (F.first("observed_total") + F.sum("share")) / F.first("buyers")
-        values = with_shares(estimates).groupBy("stock_code").agg(value.alias("value"))
-        share = (1 - damping) * prior + damping * F.avg("value")
-        return with_values(values).groupBy("customer_id").agg(share.alias("share"))
-
-    estimates = customers.rows.where(~is_observed).withColumn("share", F.lit(prior))
-    shrinkage = (damping * _most_silent_surroundings(silent_links)) ** _STEPS_PER_CHECKPOINT
-    error_bound = 1.0
-    while error_bound > tolerance:
-        previous = estimates
-        for _ in range(_STEPS_PER_CHECKPOINT):
-            estimates = step(estimates)
-        estimates = materialize(estimates)
-        error_bound = shrinkage * min(
-            error_bound, _largest_change(previous, estimates) / (1 - shrinkage)
-        )
+    def passed_on(values: DataFrame) -> DataFrame:
+        totals = with_buyer_values(values).groupBy("stock_code").agg(F.sum("value").alias("total"))
+        received = F.avg(F.col("reach") * F.col("total")).alias("received")
+        return with_product_values(totals).groupBy("customer_id").agg(received)
 
-    observed = customers.rows.where(is_observed).withColumn("observed", F.lit(True))
-    return observed.unionByName(estimates.withColumn("observed", F.lit(False))).select(
-        "customer_id", "observed", F.col("share").alias("positive_share")
+    equations = silent_links.groupBy("customer_id").agg(
+        F.count("*").alias("weight"),
+        F.avg(F.col("reach") * F.col("observed_total")).alias("constant"),
     )
+    estimates = _solve(equations, passed_on, max_residual=tolerance * (1 - damping))
+    observed = buyers.rows.where(is_observed).select(
+        "customer_id", F.lit(True).alias("observed"), F.col("share").alias("positive_share")
+    )
+    return observed.union(estimates.select("customer_id", F.lit(False), F.col("solution") + prior))
 
 
-def _most_silent_surroundings(silent_links: DataFrame) -> float:
-    """The greatest weight that any estimate gives to other estimates rather than to observations.
+def _solve(
+    equations: DataFrame, passed_on: Callable[[DataFrame], DataFrame], max_residual: float
+) -> DataFrame:
+    """The `solution` of x = `constant` + passed_on(x), by conjugate gradients.
 
-    Times the damping, it bounds the part of the error that survives a step.
+    The method applies because the map is symmetric once each customer has the `weight` of their
+    number of products. It needs far fewer passes over the purchases than repeated substitution.
     """
-    weight = F.avg(F.col("silent_buyers") / F.col("buyers")).alias("weight")
-    return silent_links.groupBy("customer_id").agg(weight).agg(F.max("weight")).first()[0] or 0.0
+    solution, residual, direction = map(F.col, ("solution", "residual", "direction"))
+    image = direction - F.col("received")
 
+    def dot(one: Column, other: Column) -> Column:
+        return F.sum(F.col("weight") * one * other)
 
-def _largest_change(before: DataFrame, after: DataFrame) -> float:
-    change = (F.max("share") - F.min("share")).alias("change")
-    changes = before.unionByName(after).groupBy("customer_id").agg(change)
-    return changes.agg(F.max("change")).first()[0] or 0.0
+    progress = [dot(residual, residual), F.bool_or(F.abs(residual) > max_residual)]
+    state = materialize(equations).withColumns(
+        {"solution": F.lit(0.0), "residual": F.col("constant"), "direction": F.col("constant")}
+    )
+    norm, is_unsolved = state.agg(*progress).first()
+    while is_unsolved:
+        received = passed_on(state.select("customer_id", direction.alias("value")))
+        state = materialize(state.drop("received").join(received, "customer_id"))
+        step = norm / state.agg(dot(direction, image)).first()[0]
+        state = state.withColumns(
+            {"solution": solution + step * direction, "residual": residual - step * image}
+        )
+        previous_norm = norm
+        norm, is_unsolved = state.agg(*progress).first()
+        state = state.withColumn("direction", residual + norm / previous_norm * direction)
+    return state

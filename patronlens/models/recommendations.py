@@ -9,6 +9,7 @@ from patronlens.operators.cooccurrence import frequent_pairs
 from patronlens.operators.execution import shuffled_for_fan_out
 from patronlens.operators.joins import Lookup
 from patronlens.operators.ranking import top_per_key, with_position
+from patronlens.operators.skew import HotKeys
 from patronlens.workspace import materialize
 
 _MIN_BASKETS_PER_RULE = 3
@@ -16,7 +17,7 @@ _RANKS_PER_ROW = 10_000
 
 
 def recommend_products(
-    history: DataFrame, count: int = 10, min_confidence: float = 0.05
+    history: DataFrame, count: int = 10, min_confidence: float = 0.1
 ) -> DataFrame:
     """For each buyer in the purchase `history`, `count` products that they have not bought.
 
@@ -25,7 +26,7 @@ def recommend_products(
     """
     history = sales_with(history, "customer_id", "stock_code")
     owned = materialize(products_bought(history))
-    suggested = materialize(_best(_scores(owned, _rules(history, min_confidence)), count))
+    suggested = materialize(_suggestions(owned, _rules(history, min_confidence), count))
     fillers = _popular_products_for(owned, suggested, count)
     return _best(suggested.drop("product_rank").unionByName(fillers), count).select(
         "customer_id", "product_rank", "stock_code"
@@ -33,7 +34,10 @@ def recommend_products(
 
 
 def _rules(history: DataFrame, min_confidence: float) -> Lookup:
-    """The `confidence` that a basket with `stock_code` also holds `companion`."""
+    """The `confidence` that a basket with `stock_code` also holds `companion`.
+
+    Every companion also leads to itself, with no confidence, which shows who already owns it.
+    """
     directions = (
         F.struct(
             F.col(f"item_{given}").alias("stock_code"),
@@ -43,18 +47,32 @@ def _rules(history: DataFrame, min_confidence: float) -> Lookup:
         for given, then in ("ab", "ba")
     )
     pairs = frequent_pairs(invoice_baskets(history), _MIN_BASKETS_PER_RULE)
-    rules = pairs.select(F.inline(F.array(*directions)))
-    return Lookup.of(rules.where(F.col("confidence") >= min_confidence))
+    rules = pairs.select(F.inline(F.array(*directions))).where(F.col("confidence") >= min_confidence)
+    to_itself = rules.select(F.col("companion").alias("stock_code"), "companion").distinct()
+    return Lookup.of(rules.unionByName(to_itself, allowMissingColumns=True))
+
+
+def _suggestions(owned: DataFrame, rules: Lookup, count: int) -> DataFrame:
+    """Each customer's best-scoring products.
+
+    An ordinary customer's scores are summed and ranked in one task. If the rules are broadcast
+    they already arise there, and Spark skips the second shuffle.
+    """
+    is_hot = HotKeys.of(owned, ["customer_id"]).is_hot()
+    ordinary = shuffled_for_fan_out(owned.where(~is_hot), "customer_id")
+    together = shuffled_for_fan_out(rules.join_onto(ordinary, ["stock_code"]), "customer_id")
+    spread_out = rules.join_onto(owned.where(is_hot), ["stock_code"])
+    return _best(_scores(together), count).unionByName(_best(_scores(spread_out), count))
 
 
-def _scores(owned: DataFrame, rules: Lookup) -> DataFrame:
+def _scores(applied_rules: DataFrame) -> DataFrame:
     # Whole millionths add up the same in any order, so ties break alike in every run.
     score = F.sum((F.col("confidence") * 1e6).cast("bigint"))
     return (
-        rules.join_onto(shuffled_for_fan_out(owned, "customer_id"), ["stock_code"])
-        .groupBy("customer_id", F.col("companion").alias("stock_code"))
-        .agg(score.alias("score"))
-        .join(owned, ["customer_id", "stock_code"], "left_anti")
+        applied_rules.groupBy("customer_id", "companion")
+        .agg(score.alias("score"), F.bool_or(F.col("confidence").isNull()).alias("is_owned"))
+        .where(~F.col("is_owned"))
+        .select("customer_id", F.col("companion").alias("stock_code"), "score")
     )
 
 

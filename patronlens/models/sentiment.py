@@ -1,6 +1,7 @@
 """Sentiment learned from hand judgements. Rows marked `holdout` are used only to test."""
 
 import logging
+from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -20,12 +21,44 @@ log = logging.getLogger(__name__)
 # The model is sent to every task, so its vocabulary is bounded: the most used terms are kept.
 _MAX_TERMS = 2**18
 _MIN_REVIEWS_PER_TERM = 5
+# Each step reads all training rows, and holdout accuracy stops rising well before this many.
+_TRAINING_STEPS = 20
 
 
-def train_sentiment_model(judged_reviews: DataFrame, location: str) -> float | None:
-    """Fit a logistic regression on the terms of the judged reviews and save it at `location`.
+@dataclass(frozen=True)
+class SentimentModel:
+    """A logistic regression on the terms of a review."""
 
-    Returns the saved model's accuracy on the judged holdout rows, or None if there are none.
+    fitted: PipelineModel
+
+    @classmethod
+    def load(cls, location: str) -> "SentimentModel":
+        """The model that `train_sentiment_model` saved."""
+        return cls(PipelineModel.load(location))
+
+    def score(self, reviews: DataFrame) -> DataFrame:
+        """Add the `probability` of a liked review, and the `positive_review` that it implies.
+
+        The result can stand in for keyword-classified reviews anywhere.
+        """
+        probability = vector_to_array("probability")[1]
+        return self.fitted.transform(reviews.select("*", _terms())).select(
+            *reviews.columns,
+            probability.alias("probability"),
+            (probability >= 0.5).cast("int").alias("positive_review"),
+        )
+
+    def holdout_accuracy(self, judged_reviews: DataFrame) -> float | None:
+        """The share of the judged holdout rows that it labels rightly; None if there are none."""
+        tested = self.score(judged_reviews.where(F.col("holdout") & _is_judged()))
+        is_right = F.col("positive_review") == F.col("sentiment")
+        return tested.agg(F.avg(is_right.cast("int"))).first()[0]
+
+
+def train_sentiment_model(judged_reviews: DataFrame, location: str) -> SentimentModel:
+    """Fit a model to the judged reviews, save it at `location` and log its holdout accuracy.
+
+    What is tested and returned is the saved model, loaded again as later runs will load it.
     """
     examples = _training_rows(judged_reviews).select("sentiment", "review_str")
     # A few empty reviews of either sentiment act as a prior, so that any sample can be fitted.
@@ -39,40 +72,26 @@ def train_sentiment_model(judged_reviews: DataFrame, location: str) -> float | N
             minDF=_MIN_REVIEWS_PER_TERM,
             vocabSize=_MAX_TERMS,
         ),
-        LogisticRegression(labelCol="sentiment", regParam=0.005, standardization=False, tol=1e-4),
+        LogisticRegression(
+            labelCol="sentiment", regParam=0.005, standardization=False, maxIter=_TRAINING_STEPS
+        ),
     ]
-    model = Pipeline(stages=stages).fit(materialize(examples.select("sentiment", _terms())))
-    model.save(location)
+    Pipeline(stages=stages).fit(materialize(examples.select("sentiment", _terms()))).save(location)
 
-    tested = score_reviews(judged_reviews.where(F.col("holdout") & _is_judged()), location)
-    is_right = F.col("positive_review") == F.col("sentiment")
-    accuracy = tested.agg(F.avg(is_right.cast("int"))).first()[0]
+    model = SentimentModel.load(location)
+    accuracy = model.holdout_accuracy(judged_reviews)
     log.info("The sentiment model at %s has a holdout accuracy of %s.", location, accuracy)
-    return accuracy
-
-
-def score_reviews(reviews: DataFrame, location: str) -> DataFrame:
-    """Add the saved model's `probability` of a liked review, and the `positive_review` it implies.
-
-    The result can stand in for keyword-classified reviews anywhere.
-    """
-    scored = PipelineModel.load(location).transform(reviews.select("*", _terms()))
-    probability = vector_to_array("probability")[1]
-    return scored.select(
-        *reviews.columns,
-        probability.alias("probability"),
-        (probability >= 0.5).cast("int").alias("positive_review"),
-    )
+    return model
 
 
-def learned_and_keyword_scores(classified: DataFrame, location: str) -> DataFrame:
-    """Per `cid`, the positive reviews by the keyword and by the saved model, and where they differ.
+def learned_and_keyword_scores(classified: DataFrame, model: SentimentModel) -> DataFrame:
+    """Per `cid`, the positive reviews by the keyword and by the model, and where they differ.
 
     As in the metric, reviews without a `cid` add to their group's scores but not to its count.
     """
     by_keyword = classified.withColumnRenamed("positive_review", "by_keyword")
     return (
-        score_reviews(by_keyword, location)
+        model.score(by_keyword)
         .groupBy("cid")
         .agg(
             F.count("cid").alias("review_count"),

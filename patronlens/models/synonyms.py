@@ -32,18 +32,22 @@ def keyword_synonyms(
     those that are keywords already. Stop words serve as context but are never suggested, and a
     context counts once it has occurred `min_together` times with a word.
     """
-    listed = with_default_keyword(keywords)
+    listed, weight = with_default_keyword(keywords), F.col("weight")
     weights = materialize(_context_weights(reviews, min_together))
-    of_keywords = weights.join(listed, F.col("token") == F.col("keyword")).select(
-        "keyword", "context", F.col("weight").alias("keyword_weight")
+    lengths = materialize(weights.groupBy("token").agg(F.sqrt(F.sum(weight**2)).alias("length")))
+    keyword_lengths = Lookup.of(lengths.join(listed, F.col("token") == F.col("keyword")))
+    of_keywords = keyword_lengths.join_onto(weights, ["token"]).select(
+        "keyword", "context", (weight / F.col("length")).alias("keyword_weight")
     )
-    similarities = (
+    overlaps = (
         Lookup.of(of_keywords)
         .join_onto(without_stop_words(weights, stop_words, "token"), ["context"])
         .where(F.col("token") != F.col("keyword"))
         .groupBy("keyword", "token")
-        .agg(F.round(F.sum(F.col("weight") * F.col("keyword_weight")), 9).alias("similarity"))
+        .agg(F.sum(weight * F.col("keyword_weight")).alias("overlap"))
     )
+    cosine = F.round(F.col("overlap") / F.col("length"), 9)
+    similarities = overlaps.join(lengths, "token").withColumn("similarity", cosine)
     order = [F.desc("similarity"), "token"]
     best = top_per_key(similarities, count, keys=["keyword"], order=order, rank="synonym_rank")
     known = listed.select(F.col("keyword").alias("token"), F.lit(True).alias("is_listed"))
@@ -55,7 +59,7 @@ def keyword_synonyms(
 
 
 def _context_weights(reviews: DataFrame, min_together: int) -> DataFrame:
-    """The `weight` of each `context` for each `token`, scaled to unit length per token."""
+    """The `weight` of each `context` for each `token`, where that is above 0."""
     counts = materialize(_context_counts(reviews).where(F.col("count") >= min_together))
     total = counts.agg(F.sum("count")).scalar()
     weighted = counts
@@ -63,11 +67,7 @@ def _context_weights(reviews: DataFrame, min_together: int) -> DataFrame:
         totals = counts.groupBy(key).agg(F.sum("count").alias(f"{key}_total"))
         weighted = Lookup.of(totals).join_onto(weighted, [key])
     information = F.log(F.col("count") / F.col("token_total") * total / F.col("context_total"))
-    weighted = weighted.withColumn("weight", information).where(F.col("weight") > 0)
-
-    lengths = weighted.groupBy("token").agg(F.sqrt(F.sum(F.pow("weight", 2))).alias("length"))
-    unit_weight = (F.col("weight") / F.col("length")).alias("weight")
-    return Lookup.of(lengths).join_onto(weighted, ["token"]).select("token", "context", unit_weight)
+    return weighted.select("token", "context", information.alias("weight")).where("weight > 0")
 
 
 def _context_counts(reviews: DataFrame) -> DataFrame:

@@ -29,12 +29,10 @@ def customer_topics(reviews: DataFrame, stop_words: DataFrame, topic_count: int
     `topic_terms` names a topic by its weightiest terms. A review without any of the model's terms
     says nothing about its author, and a customer with only such reviews has no rows.
     """
-    documents = materialize(
-        reviews.where(F.col("review_str").isNotNull()).select(
-            customer_named_by(F.col("cid")).alias("customer_id"), review_tokens().alias("tokens")
-        )
+    documents = reviews.where(F.col("review_str").isNotNull()).select(
+        customer_named_by(F.col("cid")).alias("customer_id"), review_tokens().alias("tokens")
     )
-    review_count = documents.count()
+    review_count = reviews.count()
     vocabulary = _vocabulary(documents, stop_words, review_count)
     if not vocabulary:
         return reviews.sparkSession.createDataFrame([], _TOPIC_MIX)

@@ -1,11 +1,10 @@
 """Exact counts of the baskets that items share, for baskets of any size.
 
-The input has one row per `basket` and `item`. No basket is ever joined with itself:
-
-* Items that are too rare to reach the threshold leave first.
-* The very largest baskets are never expanded. Being fewer than the threshold, they cannot make a
-  pair frequent alone, so they are only consulted, as one bit each, for the pairs found elsewhere.
-* Any other large basket is cut into tiles of bounded size, which go to different tasks.
+* An ordinary basket, of bounded size, is one sorted array. Each item takes the items after it to
+  the task that counts its partners, so pairs that stay below the threshold are never shuffled.
+* Giant baskets are not expanded. Being fewer than the threshold, they cannot make a pair frequent
+  alone, so they are only consulted, as one bit each, for the pairs that were found elsewhere.
+* Any other large basket loses its rare items, and its work is shared among many tasks.
 """
 
 from dataclasses import dataclass
@@ -14,59 +13,76 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronlens.operators.execution import shuffled_for_fan_out
+from patronlens.functions.numbers import sum_or_zero
+from patronlens.operators.execution import shuffle_partitions, shuffled_for_fan_out
 from patronlens.operators.joins import Lookup
 from patronlens.workspace import materialize
 
-TILE_SIZE = 256
-
 _BITS_PER_MASK = 63
 
 
 @dataclass(frozen=True)
 class Baskets:
-    """Distinct `basket` and `item` rows, computed once, with the number of baskets."""
+    """The distinct items of each basket, computed once.
 
-    items: DataFrame
+    In `parts`, an ordinary `basket` is one row with its sorted `items`. A basket of more than
+    `array_limit` lines is large, and has one row for each `lone_item` instead.
+    """
+
+    parts: DataFrame
+    array_limit: int
     count: int
-    largest_size: int
+    large_count: int
+    total_size: int
 
     @classmethod
-    def of(cls, frame: DataFrame, basket: Column | str, item: str) -> "Baskets":
-        """The baskets in a table whose `basket` and `item` values are not null."""
-        items = materialize(frame.select(basket, item).toDF("basket", "item").distinct())
-        count, largest = _sizes(items).agg(F.count("*"), F.max("size")).first()
-        return cls(items, count, largest or 0)
+    def of(cls, lines: DataFrame, array_limit: int = 1024) -> "Baskets":
+        """The baskets in two columns, a basket and an item, without nulls but with any repeats."""
+        lines = lines.toDF("basket", "item")
+        large = Lookup.of(_sizes(lines).where(F.col("size") > array_limit))
+        lone_item = F.when(F.col("size").isNotNull(), F.col("item")).alias("lone_item")
+        parts = materialize(
+            large.join_onto(lines, ["basket"], "left")
+            .groupBy("basket", lone_item)
+            .agg(F.sort_array(F.collect_set("item")).alias("items"))
+        )
+        ordinary, size = parts.agg(F.count_if(~_is_large()), sum_or_zero(F.size("items"))).first()
+        return cls(parts, array_limit, ordinary + large.row_count, large.row_count, size)
 
+    def rows(self) -> DataFrame:
+        """Each `basket` with each of its `item`s, once."""
+        return _exploded(self.parts)
 
-def frequent_pairs(baskets: Baskets, min_count: int, tile_size: int = TILE_SIZE) -> DataFrame:
+    def giants(self, min_count: int) -> list:
+        """Fewer than `min_count` baskets, each with more pairs than all baskets have items."""
+        if not self.large_count:
+            return []
+        sizes = _sizes(self.parts.where(_is_large())).where(F.col("size") ** 2 > self.total_size)
+        largest = sizes.orderBy(F.desc("size"), "basket").take(min(min_count - 1, _BITS_PER_MASK))
+        return [row.basket for row in largest]
+
+
+def frequent_pairs(baskets: Baskets, min_count: int) -> DataFrame:
     """Each `item_a` < `item_b` that are `shared` by at least `min_count` baskets.
 
     `count_a` and `count_b` are the numbers of baskets that hold each of the two.
     """
-    oversized = _sizes(baskets.items).where(F.col("size") > tile_size)
-    room = min(min_count - 1, _BITS_PER_MASK)
-    largest = []
-    if baskets.largest_size > tile_size:
-        largest = [row.basket for row in oversized.orderBy(F.desc("size"), "basket").take(room + 1)]
-    set_aside = largest[:room]
-
-    frequent_items = Lookup.of(_item_counts(baskets.items, set_aside, min_count))
-    expanded = frequent_items.join_onto(
-        baskets.items.where(~F.col("basket").isin(set_aside)), ["item"], "left_semi"
-    )
-    if len(largest) > room:
-        pairs = _pairs_by_tile(expanded, Lookup.of(oversized), tile_size)
-    else:
-        pairs = _pairs_within(_sorted_items(expanded, "basket"))
-
-    counts = pairs.groupBy("item_a", "item_b").count()
-    counts = counts.where(F.col("count") + len(set_aside) >= min_count)
+    giants = baskets.giants(min_count)
+    items = _frequent_items(baskets, min_count, giants)
+    partners = _with_later_items(baskets.parts.where(~_is_large()).drop("lone_item"))
+    if baskets.large_count > len(giants):
+        large = _exploded(baskets.parts.where(_is_large() & ~F.col("basket").isin(giants)))
+        pruned = materialize(items.join_onto(large, ["item"], "left_semi"))
+        partners = partners.unionByName(_with_later_chunks(pruned, baskets.array_limit))
+
+    fair_share = baskets.total_size / shuffle_partitions(partners)
+    hot_items = [row.item for row in items.rows.where(F.col("count") > fair_share).collect()]
+    pairs = materialize(_pair_counts(partners, hot_items, min_count - len(giants)))
     for side in "ab":
         renamed = (F.col(name).alias(f"{name}_{side}") for name in ("item", "count", "mask"))
-        counts = frequent_items.select(*renamed).join_onto(counts, [f"item_{side}"])
+        pairs = items.select(*renamed).join_onto(pairs, [f"item_{side}"])
     shared = F.col("count") + F.bit_count(F.col("mask_a").bitwiseAND(F.col("mask_b")))
-    result = counts.select("item_a", "item_b", shared.alias("shared"), "count_a", "count_b")
+    result = pairs.select("item_a", "item_b", shared.alias("shared"), "count_a", "count_b")
     return result.where(F.col("shared") >= min_count)
 
 
@@ -80,87 +96,101 @@ def frequent_itemsets(baskets: Baskets, min_count: int, max_size: int) -> DataFr
     A basket is gathered only after it has been cut down to frequent items. With `min_count` a share
     s of all baskets there are at most (mean basket size) / s of these, whatever the data's size.
     """
-    pairs = frequent_pairs(baskets, min_count)
-    frequent = materialize(
-        pairs.select(F.array("item_a").alias("prefix"), F.col("item_b").alias("item"))
-    )
-    paired_items = frequent.select(F.explode(F.array_append("prefix", F.col("item"))).alias("item"))
-    items = Lookup.of(paired_items.distinct()).join_onto(baskets.items, ["item"], "left_semi")
-    no_items = F.slice("items", 1, 0)
-    occurrences = _grown(_sorted_items(items, "basket").withColumn("prefix", no_items))
+    pruned = _frequent_items(baskets, min_count).join_onto(baskets.rows(), ["item"], "left_semi")
+    gathered = materialize(_sorted_items(pruned, "basket").where(F.size("items") >= 3))
+    occurrences = _grown(gathered.withColumn("prefix", F.slice("items", 1, 0)))
+
+    # Pairs only prune, so it does no harm to assume that every giant holds every pair.
+    giants = baskets.giants(min_count)
+    outside_giants = occurrences.where(~F.col("basket").isin(giants))
+    extensions = _extensions(outside_giants, min_count - len(giants))
 
     levels = []
     for _ in range(3, max_size + 1):
-        extensions = Lookup.of(frequent.groupBy("prefix").agg(F.collect_list("item").alias("next")))
         promising = extensions.join_onto(occurrences, ["prefix"])
-        occurrences = _grown(promising.withColumn("items", F.array_intersect("items", "next")))
-        frequent = materialize(
-            occurrences.select("prefix", F.explode("items").alias("item"))
-            .groupBy("prefix", "item")
-            .agg(F.count("*").alias("shared"))
-            .where(F.col("shared") >= min_count)
-        )
-        levels.append(frequent)
+        occurrences = _grown(promising.withColumn("items", F.array_intersect("items", "next.item")))
+        extensions = _extensions(occurrences, min_count)
+        levels.append(extensions.rows.select("prefix", F.inline("next")))
+        if not extensions.row_count:
+            break
     itemset = F.array_append("prefix", F.col("item")).alias("itemset")
     return reduce(DataFrame.union, levels).select(itemset, "shared")
 
 
-def _sizes(items: DataFrame) -> DataFrame:
-    return items.groupBy("basket").agg(F.count("*").alias("size"))
+def _is_large() -> Column:
+    return F.col("lone_item").isNotNull()
 
 
-def _item_counts(items: DataFrame, set_aside: list, min_count: int) -> DataFrame:
-    """Each frequent item's `count` of baskets, and a `mask` of the set-aside baskets that hold it."""
-    bits = (F.when(F.col("basket") == basket, 1 << i) for i, basket in enumerate(set_aside))
-    mask = F.bit_or(F.coalesce(*bits, F.lit(0)).cast("bigint"))
-    counts = items.groupBy("item").agg(F.count("*").alias("count"), mask.alias("mask"))
-    return counts.where(F.col("count") >= min_count)
+def _sizes(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("basket").agg(F.count("*").alias("size"))
+
+
+def _exploded(parts: DataFrame) -> DataFrame:
+    return parts.select("basket", F.explode("items").alias("item"))
 
 
-def _sorted_items(items: DataFrame, *keys: str) -> DataFrame:
-    groups = shuffled_for_fan_out(items, *keys).groupBy(*keys)
+def _sorted_items(rows: DataFrame, *keys: str) -> DataFrame:
+    groups = shuffled_for_fan_out(rows, *keys).groupBy(*keys)
     return groups.agg(F.sort_array(F.collect_list("item")).alias("items"))
 
 
-def _later_items() -> Column:
-    return F.slice("items", F.col("position") + 2, F.size("items"))
+def _frequent_items(baskets: Baskets, min_count: int, giants: list | tuple = ()) -> Lookup:
+    """Each frequent `item` with its `count` of baskets and a `mask` of the giants that hold it."""
+    bits = (F.when(F.col("basket") == giant, 1 << i) for i, giant in enumerate(giants))
+    mask = F.bit_or(F.coalesce(*bits, F.lit(0)).cast("bigint"))
+    counts = baskets.rows().groupBy("item").agg(F.count("*").alias("count"), mask.alias("mask"))
+    return Lookup.of(counts.where(F.col("count") >= min_count))
 
 
-def _pairs_within(groups: DataFrame) -> DataFrame:
-    firsts = groups.select("items", F.posexplode("items").alias("position", "item_a"))
-    return firsts.select("item_a", F.explode(_later_items()).alias("item_b"))
+def _with_later_items(arrays: DataFrame) -> DataFrame:
+    """A row for each `item` but the last of the sorted `items`, keeping those that follow it."""
+    chosen = arrays.select("*", F.posexplode("items").alias("position", "item"))
+    later = F.slice("items", F.col("position") + 2, F.size("items"))
+    has_later = F.col("position") + 1 < F.size("items")
+    return chosen.where(has_later).withColumn("items", later).drop("position")
 
 
-def _pairs_by_tile(items: DataFrame, oversized: Lookup, tile_size: int) -> DataFrame:
-    """Deal each oversized basket into chunks, and pair these off two at a time."""
-    chunk_count = F.coalesce(F.ceil(F.col("size") / tile_size), F.lit(1))
-    dealt = oversized.join_onto(items, ["basket"], "left").withColumns(
-        {"chunk_count": chunk_count, "chunk": F.pmod(F.xxhash64("item"), chunk_count)}
-    )
-    chunks = _sorted_items(dealt, "basket", "chunk_count", "chunk")
+def _with_later_chunks(rows: DataFrame, chunk_size: int) -> DataFrame:
+    """Like `_with_later_items` for large baskets, whose `items` come a chunk at a time."""
+    chunk = F.pmod(F.xxhash64("item"), F.ceil(F.col("size") / chunk_size))
+    dealt = Lookup.of(_sizes(rows)).join_onto(rows, ["basket"]).withColumn("chunk", chunk)
+    chunks = Lookup.of(_sorted_items(dealt, "basket", "chunk").drop("chunk"))
+    offered = chunks.join_onto(shuffled_for_fan_out(rows, "basket", "item"), ["basket"])
+    return offered.withColumn("items", F.filter("items", lambda other: other > F.col("item")))
 
-    other = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("chunk_count") - 1))
-    halves = (
-        chunks.withColumn("other", other)
-        .where(F.col("other") != F.col("chunk"))
-        .withColumns({"low": F.least("chunk", "other"), "high": F.greatest("chunk", "other")})
-    )
-    tiles = (
-        shuffled_for_fan_out(halves, "basket", "low", "high")
-        .groupBy("basket", "low", "high")
-        .agg(F.collect_list("items").alias("halves"))
+
+def _pair_counts(partners: DataFrame, hot_items: list, min_count: int) -> DataFrame:
+    """The pairs with a `count` of at least `min_count`. A hot item is counted in several tasks."""
+    is_hot, is_frequent = F.col("item_a").isin(hot_items), F.col("count") >= min_count
+    salt = F.when(is_hot, F.pmod(F.hash("basket"), F.lit(shuffle_partitions(partners))))
+    salted = partners.withColumnRenamed("item", "item_a").select(
+        "item_a", "items", F.hash("item_a", salt).alias("salted_key")
     )
-    across = (
-        tiles.select(F.get("halves", 1).alias("ys"), F.explode(F.get("halves", 0)).alias("x"))
-        .select("x", F.explode("ys").alias("y"))
-        .select(F.least("x", "y").alias("item_a"), F.greatest("x", "y").alias("item_b"))
+    return (
+        shuffled_for_fan_out(salted, "salted_key")
+        .withColumn("item_b", F.explode("items"))
+        .groupBy("salted_key", "item_a", "item_b")
+        .count()
+        .where(is_frequent | is_hot)
+        .groupBy("item_a", "item_b")
+        .agg(F.sum("count").alias("count"))
+        .where(is_frequent)
     )
-    return _pairs_within(chunks).unionByName(across)
 
 
 def _grown(occurrences: DataFrame) -> DataFrame:
     """Move each of the `items` but the last onto the `prefix`, keeping the items that follow it."""
-    chosen = occurrences.select("prefix", "items", F.posexplode("items").alias("position", "item"))
-    return chosen.where(F.col("position") + 1 < F.size("items")).select(
-        F.array_append("prefix", F.col("item")).alias("prefix"), _later_items().alias("items")
+    longer = F.array_append("prefix", F.col("item")).alias("prefix")
+    return _with_later_items(occurrences).select("basket", longer, "items")
+
+
+def _extensions(occurrences: DataFrame, min_count: int) -> Lookup:
+    """Per `prefix`, the `next` items with which it is `shared` by at least `min_count` baskets."""
+    return Lookup.of(
+        occurrences.select("prefix", F.explode("items").alias("item"))
+        .groupBy("prefix", "item")
+        .agg(F.count("*").alias("shared"))
+        .where(F.col("shared") >= min_count)
+        .groupBy("prefix")
+        .agg(F.collect_list(F.struct("item", "shared")).alias("next"))
     )

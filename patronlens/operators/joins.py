@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
-from patronlens.operators.execution import shuffle_partitions
+from patronlens.operators.skew import HotKeys
 from patronlens.workspace import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.patronlens.broadcastLimitBytes"
@@ -45,7 +45,10 @@ class Lookup:
         return replace(self, rows=self.rows.select(*columns))
 
     def join_onto(self, frame: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-        """`frame` joined to the lookup; `how` is inner, left, left_semi or left_anti."""
+        """`frame` joined to the lookup; `how` is inner, left, left_semi or left_anti.
+
+        A salted join first counts the keys of `frame`, so a costly one should be materialized.
+        """
         return self.joiner(frame, keys, how)(self.rows)
 
     def joiner(self, frame: DataFrame, keys: Sequence[str], how: str = "inner") -> Joiner:
@@ -55,7 +58,24 @@ class Lookup:
         """
         if self.broadcastable:
             return lambda lookup: frame.join(F.broadcast(lookup), list(keys), how)
-        return _salted_joiner(frame, list(keys), how)
+        hot_keys = HotKeys.of(frame, keys)
+        # Without the hint Spark might trust a low estimate and broadcast the lookup after all.
+        return lambda lookup: hot_keys.join(frame, lookup.hint("merge"), how)
+
+
+def prefiltered(frame: DataFrame, partner: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`frame`, thinned out ahead of a join to a `partner` that may be far smaller.
+
+    While the hashes of the partner's keys can be broadcast, the rows that match none of them leave
+    before any shuffle. Otherwise all rows stay.
+    """
+    key_hash = F.xxhash64(*keys).alias("_key_hash")
+    comparable = partner.select(*keys).to(frame.select(*keys).schema.toNullable())
+    wanted = Lookup.of(comparable.select(key_hash).distinct())
+    if not wanted.broadcastable:
+        return frame
+    hashed = frame.select("*", key_hash)
+    return wanted.join_onto(hashed, ["_key_hash"], "left_semi").drop("_key_hash")
 
 
 def _row_bytes(frame: DataFrame) -> Column:
@@ -65,31 +85,3 @@ def _row_bytes(frame: DataFrame) -> Column:
         if isinstance(field.dataType, StringType | ArrayType)
     )
     return sum(variable_parts, F.lit(_BYTES_PER_FIELD * len(frame.columns)).cast("bigint"))
-
-
-def _salted_joiner(frame: DataFrame, keys: list[str], how: str) -> Joiner:
-    hot_keys = _hot_keys(frame, keys)
-    salt_count = F.coalesce("_salt_count", F.lit(1))
-
-    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
-        hashed = side.withColumn("_key_hash", F.xxhash64(*keys))
-        marked = hashed.join(F.broadcast(hot_keys), "_key_hash", "left")
-        return marked.select(*side.columns, salt.alias("_salt"))
-
-    # A salt taken from the row itself is the same when a lost task runs again. Exact copies of a
-    # row share it; adaptive execution splits their partition, as both sides are freshly shuffled.
-    dealt = with_salt(frame, F.pmod(F.xxhash64(*frame.columns), salt_count))
-    every_salt = F.explode(F.sequence(F.lit(0).cast("bigint"), salt_count - 1))
-
-    def join(lookup: DataFrame) -> DataFrame:
-        return dealt.join(with_salt(lookup, every_salt), [*keys, "_salt"], how).drop("_salt")
-
-    return join
-
-
-def _hot_keys(frame: DataFrame, keys: list[str]) -> DataFrame:
-    """Hashes of the keys that overfill a shuffle partition; fewer than there are partitions."""
-    counts = frame.groupBy(F.xxhash64(*keys).alias("_key_hash")).count()
-    fair_share = counts.agg(F.sum("count")).scalar() / shuffle_partitions(frame)
-    salts = counts.select("_key_hash", F.ceil(F.col("count") / fair_share).alias("_salt_count"))
-    return materialize(salts.where(F.col("_salt_count") > 1))

@@ -21,14 +21,16 @@ def with_running(
     stretches that are sorted separately, each behind one opening row that carries everything
     before it. Only those opening rows, one per block, are ever in a window over a whole key.
 
-    `block` must never decrease along `order`, and `combine` must be associative, like sum or max.
+    `block` must never decrease along `order`. It may be null for all rows of a key that is short
+    enough to need no cutting. `combine` must be associative, like sum or max.
     """
     blocked = frame.withColumn("_block", block)
     earlier_blocks = (
         Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     )
     openings = (
-        blocked.groupBy(*keys, "_block")
+        blocked.where(F.col("_block").isNotNull())
+        .groupBy(*keys, "_block")
         .agg(*(combine(value).alias(value) for value in values))
         .withColumns({value: combine(value).over(earlier_blocks) for value in values})
         .withColumn("_is_row", F.lit(False))

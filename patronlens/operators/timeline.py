@@ -1,8 +1,8 @@
 """As-of and range joins that never pair each row with each event of its key.
 
 Both operators reduce their inputs to distinct instants, lay these on one timeline per key and read
-the answer off a running aggregate. The cost is linear in the rows, and the timeline of a busy key
-is worked on week by week in separate tasks.
+the answer off a running aggregate. The cost is linear in the rows, and the timeline of a hot key
+is worked on hour by hour in separate tasks.
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from patronlens.functions.times import period_number
 from patronlens.operators.running import with_running
+from patronlens.operators.skew import HotKeys, salted_join
 
-_BLOCK_LENGTH = timedelta(days=7)
+_BLOCK_LENGTH = timedelta(hours=1)
 
 
 def with_latest_event(
@@ -33,19 +34,21 @@ def with_latest_event(
     win, compared in order with null least. Null keys and times match nothing.
     """
     happened = _instants(events, keys, event_time, F.struct(event_time, *details).alias(name))
-    asked = _instants(rows, keys, row_time)
-    timeline = (
-        happened.unionByName(asked, allowMissingColumns=True)
-        .groupBy(*keys, "_at", F.col(name).isNull().alias("_asked"))
-        .agg(F.max(name).alias(name))
-    )
+    instants = happened.unionByName(_instants(rows, keys, row_time), allowMissingColumns=True)
+    hot_keys = HotKeys.of(instants, keys)
+    is_asked = F.col(name).isNull().alias("_asked")
     answers = with_running(
-        timeline, [name], keys=keys, order=["_at", "_asked"], block=_block(), combine=F.max
+        instants.groupBy(*keys, "_at", is_asked).agg(F.max(name).alias(name)),
+        [name],
+        keys=keys,
+        order=["_at", "_asked"],
+        block=_block(hot_keys),
+        combine=F.max,
     ).where("_asked")
     latest = answers.select(
         *keys, F.col("_at").alias(row_time), F.col(f"running_{name}").alias(name)
     )
-    return rows.join(latest, [*keys, row_time], "left")
+    return _with_answers(rows, latest, hot_keys, row_time)
 
 
 def with_range_totals(
@@ -67,15 +70,17 @@ def with_range_totals(
     values = sorted({value for value, _, _ in totals.values()})
     edges = sorted({edge for _, start, end in totals.values() for edge in (start, end)})
     asked = _instants(rows, keys, row_time, F.explode(F.lit(edges)).alias("_edge"))
+    instants = _instants(events, keys, event_time, *values).unionByName(
+        asked.withColumn("_at", F.col("_at") + F.col("_edge")), allowMissingColumns=True
+    )
+    hot_keys = HotKeys.of(instants, keys)
     timeline = (
-        _instants(events, keys, event_time, *values)
-        .unionByName(asked.withColumn("_at", F.col("_at") + F.col("_edge")), True)
-        .groupBy(*keys, "_at", "_edge")
+        instants.groupBy(*keys, "_at", "_edge")
         .agg(*(F.sum(value).alias(value) for value in values))
         .withColumn("_happened", F.col("_edge").isNull())
     )
     answers = with_running(
-        timeline, values, keys=keys, order=["_at", "_happened"], block=_block()
+        timeline, values, keys=keys, order=["_at", "_happened"], block=_block(hot_keys)
     ).where(~F.col("_happened"))
 
     def total_before(value: str, edge: timedelta) -> Column:
@@ -87,12 +92,20 @@ def with_range_totals(
             for name, (value, start, end) in totals.items()
         )
     )
-    return rows.join(sums, [*keys, row_time], "left")
+    return _with_answers(rows, sums, hot_keys, row_time)
 
 
 def _instants(frame: DataFrame, keys: Sequence[str], time: str, *others: Column | str) -> DataFrame:
     return frame.dropna(subset=[*keys, time]).select(*keys, F.col(time).alias("_at"), *others)
 
 
-def _block() -> Column:
-    return period_number(F.col("_at"), _BLOCK_LENGTH)
+def _block(hot_keys: HotKeys) -> Column:
+    return F.when(hot_keys.is_hot(), period_number(F.col("_at"), _BLOCK_LENGTH))
+
+
+def _with_answers(rows: DataFrame, answers: DataFrame, hot_keys: HotKeys, time: str) -> DataFrame:
+    """Join back the answer for each instant. Only a hot key can have a hot instant."""
+    instant = [*hot_keys.keys, time]
+    if hot_keys:
+        return salted_join(rows, answers, instant, "left")
+    return rows.join(answers, instant, "left")

@@ -27,18 +27,17 @@ CUTOFF = date(2021, 10, 1)
 
 def sentiment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holdout reviews as scored by a sentiment model that was trained, saved and loaded again."""
-    judged, location = Dataset(spark, data_dir).judged_reviews(), new_folder(spark, "model")
-    sentiment.train_sentiment_model(judged, location)
-    scored = sentiment.score_reviews(judged.where("holdout"), location)
-    return scored.select("label_id", "probability", "positive_review")
+    judged = Dataset(spark, data_dir).judged_reviews()
+    model = sentiment.train_sentiment_model(judged, new_folder(spark, "model"))
+    return model.score(judged.where("holdout")).select("label_id", "probability", "positive_review")
 
 
 def learned_review_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published table of each `cid`'s positive reviews, by a trained model and by the keyword."""
-    data, location = Dataset(spark, data_dir), new_folder(spark, "model")
-    sentiment.train_sentiment_model(data.judged_reviews(), location)
+    data = Dataset(spark, data_dir)
+    model = sentiment.train_sentiment_model(data.judged_reviews(), new_folder(spark, "model"))
     classified = classify_reviews(across_all_cores(data.reviews()))
-    scores = sentiment.learned_and_keyword_scores(classified, location)
+    scores = sentiment.learned_and_keyword_scores(classified, model)
     return replace_table(scores, new_table(spark, "learned_review_score"))
 
 

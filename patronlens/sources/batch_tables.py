@@ -6,6 +6,7 @@ by its name. No file is ever rewritten or removed. A table must have one writer
 """
 
 import re
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from patronlens.operators.joins import prefiltered
 from patronlens.sources.filesystem import any_path_matches, matching_paths
 from patronlens.workspace import materialize, unique_name
 
@@ -25,12 +27,20 @@ class _Commit(NamedTuple):
     folder: str
 
 
-class _BatchTable:
+class _BatchTable(ABC):
     def __init__(self, spark: SparkSession, location: str, schema: StructType | str):
         self.spark = spark
         self.location = location.rstrip("/")
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The table's rows."""
+
+    def read_for(self, batch_rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """At least the rows that share `keys` with a batch, so that joining it shuffles few more."""
+        return self.read() if self.is_new() else prefiltered(self.read(), batch_rows, keys)
+
     def holds(self, batch: str | int) -> bool:
         """Whether the batch has been stored."""
         return bool(self._commits(_checked(batch)))
@@ -52,7 +62,9 @@ class _BatchTable:
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
 
     def _scan(self, commits: Sequence[_Commit], schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*(commit.folder for commit in commits))
+        rows = self.spark.read.schema(schema).parquet(*(commit.folder for commit in commits))
+        # The limit tells the optimizer that there are no rows, so it drops any join to them.
+        return rows if commits else rows.limit(0)
 
 
 class AppendTable(_BatchTable):

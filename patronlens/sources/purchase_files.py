@@ -1,5 +1,7 @@
 """Purchase uploads: CSV files with a header, whose fields are the table's columns by position."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,39 +37,46 @@ def check_purchase_records(records: DataFrame, timestamp_format: str | None = No
     whose text is too long, unreadable or out of range. An unquoted empty field is a valid null.
     Headers are dropped.
     """
-    fields = _with_fields(without_headers(records))
-    texts = F.struct(
-        *(csv.field_text(F.get("fields", i)).alias(name) for i, name in enumerate(PURCHASES.names))
-    )
-    values = {
-        field.name: csv.parse_value(F.col("texts")[field.name], field.dataType, timestamp_format)
-        for field in PURCHASES
-    }
-    parsed = with_computed_once(fields.withColumn("texts", texts).drop("fields"), **values)
-
+    texts = _with_texts(without_headers(records), csv.field_text)
+    parsed = with_computed_once(texts, **_values(timestamp_format))
     reason = F.when(~csv.is_well_formed(F.col("record_text"), len(PURCHASES)), BAD_SHAPE)
     for name in PURCHASES.names:
         reason = reason.when(_breaks_column_type(name), name)
     return with_computed_once(parsed, reason=reason).drop("texts")
 
 
+def parse_valid_records(records: DataFrame, timestamp_format: str | None = None) -> DataFrame:
+    """The purchases in records that `check_purchase_records` has already accepted."""
+    texts = _with_texts(without_headers(records), csv.field_text)
+    return texts.withColumns(_values(timestamp_format)).select(PURCHASES.names)
+
+
 def scan_purchase_records(records: DataFrame, timestamp_format: str | None = None) -> DataFrame:
     """Read purchases leniently: a missing, empty or unreadable field is null and its row stays.
 
     Surplus fields, headers and empty records are dropped, and text may have any length.
     """
-    fields = _with_fields(without_headers(records).where(F.col("record_text") != ""))
-    texts = (csv.nonempty_field_text(F.get("fields", i)) for i in range(len(PURCHASES)))
-    return fields.select(
-        *(
-            csv.parse_value(text, field.dataType, timestamp_format).alias(field.name)
-            for text, field in zip(texts, PURCHASES, strict=True)
-        )
-    )
-
-
-def _with_fields(records: DataFrame) -> DataFrame:
-    return with_computed_once(records, fields=csv.split_fields(F.col("record_text")))
+    body = without_headers(records).where(F.col("record_text") != "")
+    texts = _with_texts(body, csv.nonempty_field_text)
+    return texts.withColumns(_values(timestamp_format)).select(PURCHASES.names)
+
+
+def _with_texts(records: DataFrame, text_of: Callable[[Column], Column]) -> DataFrame:
+    """Add the struct `texts`, with the text of each column's field.
+
+    Splitting, unquoting and converting stay separate steps. As one expression they compile to a
+    method so long that the JVM only interprets it, which is four times slower.
+    """
+    fields = with_computed_once(records, fields=csv.split_fields(F.col("record_text")))
+    texts = (text_of(F.get("fields", i)).alias(name) for i, name in enumerate(PURCHASES.names))
+    return with_computed_once(fields, texts=F.struct(*texts)).drop("fields")
+
+
+def _values(timestamp_format: str | None) -> dict[str, Column]:
+    return {
+        field.name: csv.parse_value(F.col("texts")[field.name], field.dataType, timestamp_format)
+        for field in PURCHASES
+    }
 
 
 def _breaks_column_type(name: str) -> Column:

@@ -56,7 +56,8 @@ def start_review_links(
         if table.is_new():
             table.upsert(_links(arrived, arrived, span), batch)
             return
-        nearby = materialize(_events_near(event_log.read(), arrived, span))
+        logged = event_log.read_for(arrived, ["customer_id"])
+        nearby = materialize(_events_near(logged, arrived, span))
         table.upsert(_links(nearby.where("is_affected"), nearby, span), batch)
 
     sales = sales_with(purchases, "customer_id").select(

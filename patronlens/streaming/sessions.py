@@ -44,7 +44,8 @@ def start_customer_sessions(
             table.upsert(_merged(_fragments(events, gap), gap), batch)
             return
         fragments = materialize(_fragments(events, gap))
-        reopened = materialize(_sessions_near(table.read(), fragments, gap))
+        stored = table.read_for(fragments, ["customer_id"])
+        reopened = materialize(_sessions_near(stored, fragments, gap))
         table.upsert(_merged(fragments.unionByName(reopened), gap), batch, removed=reopened)
 
     events = dated_events(purchases, classified).select(

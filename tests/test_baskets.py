@@ -30,10 +30,12 @@ def subset_counts(sets, size):
 
 @pytest.mark.parametrize("large_baskets", [0, 2, 6])
 def test_pairs_are_counted_exactly_whatever_the_baskets_sizes(spark, large_baskets):
-    sets = random_sets([1, 2, 3, 5, 8] * 12 + [30] * large_baskets, 40)
+    sets = random_sets([1, 2, 3, 5, 7] * 12 + [30] * large_baskets, 40)
+    sets += [{20, item % 45} for item in range(120)]
     uses = Counter(item for items in sets for item in items)
+    with_repeats = [[*items] * (1 if number % 10 else 5) for number, items in enumerate(sets)]
     assert_same_rows(
-        frequent_pairs(Baskets.of(as_rows(spark, sets), "owner", "item"), 3, tile_size=8),
+        frequent_pairs(Baskets.of(as_rows(spark, with_repeats), array_limit=8), 3),
         [(a, b, n, uses[a], uses[b]) for (a, b), n in subset_counts(sets, 2).items() if n >= 3],
     )
 
@@ -41,15 +43,15 @@ def test_pairs_are_counted_exactly_whatever_the_baskets_sizes(spark, large_baske
 def test_a_giant_basket_counts_without_being_expanded(spark):
     # Every item is frequent, so expanding the first basket would make 1.8 billion pairs.
     basket = F.explode(F.array(F.lit(-1), F.expr("id div 2 * 2"), F.expr("id div 2 * 2 + 1")))
-    baskets = Baskets.of(spark.range(60_000).withColumn("basket", basket), "basket", "id")
+    baskets = Baskets.of(spark.range(60_000).select(basket, "id"))
     assert_same_rows(frequent_pairs(baskets, 3), [(n, n + 1, 3, 3, 3) for n in range(0, 60_000, 2)])
 
 
 def test_itemsets_stop_at_the_greatest_size_asked_for(spark):
-    sets = random_sets([1, 3, 5, 7] * 15, 14) + [range(12)] * 4
+    sets = random_sets([1, 3, 5, 7] * 15, 14) + [range(12)] * 3 + [range(25)]
     counts = subset_counts(sets, 3) + subset_counts(sets, 4)
     assert_same_rows(
-        frequent_itemsets(Baskets.of(as_rows(spark, sets), "owner", "item"), 5, max_size=4),
+        frequent_itemsets(Baskets.of(as_rows(spark, sets), array_limit=8), 5, max_size=4),
         [(list(subset), n) for subset, n in counts.items() if n >= 5],
     )
 

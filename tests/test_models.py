@@ -67,15 +67,15 @@ def test_the_sentiment_model_labels_most_holdout_reviews_rightly(spark, sample_d
 def test_holdout_rows_and_letter_case_do_not_shape_the_model(spark, awkward_dir, tmp_path):
     judged = Dataset(spark, awkward_dir).judged_reviews()
     shouted = judged.withColumn("review_str", F.translate("review_str", "dglotu", "DGLOTU"))
-    with_holdout, without = str(tmp_path / "with"), str(tmp_path / "without")
 
-    accuracy = sentiment.train_sentiment_model(judged, with_holdout)
-    assert sentiment.train_sentiment_model(judged.where("NOT holdout"), without) is None
+    model = sentiment.train_sentiment_model(judged, str(tmp_path / "all"))
+    blind = sentiment.train_sentiment_model(judged.where("NOT holdout"), str(tmp_path / "blind"))
 
-    scored = sentiment.score_reviews(judged, with_holdout).drop("review_str")
-    assert_same_rows(scored, sentiment.score_reviews(shouted, without).drop("review_str"))
+    scored = model.score(judged).drop("review_str")
+    assert_same_rows(scored, blind.score(shouted).drop("review_str"))
     tested = scored.where("holdout AND sentiment IS NOT NULL").collect()
-    assert accuracy == pytest.approx(np.mean([r.sentiment == r.positive_review for r in tested]))
+    accuracy = np.mean([row.sentiment == row.positive_review for row in tested])
+    assert model.holdout_accuracy(judged) == pytest.approx(accuracy)
 
 
 def test_the_learned_score_sees_through_negation(spark, tmp_path):

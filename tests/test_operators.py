@@ -9,9 +9,10 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from patronlens.operators.joins import BROADCAST_LIMIT_SETTING, Lookup
+from patronlens.operators.joins import BROADCAST_LIMIT_SETTING, Lookup, prefiltered
 from patronlens.operators.ranking import exact_medians, value_ranks, with_bands, with_position
 from patronlens.operators.running import with_running
+from patronlens.operators.skew import HotKeys
 from patronlens.operators.timeline import with_latest_event, with_range_totals
 from tests.helpers import assert_same_rows, frame_of, session_settings
 
@@ -52,8 +53,10 @@ def test_a_salted_join_equals_a_plain_one(spark, nothing_broadcast, how):
     assert_same_rows(Lookup.of(names).join_onto(rows, ["key"], how), rows.join(names, "key", how))
 
 
-def test_a_salted_join_spreads_a_hot_key(spark, nothing_broadcast):
-    rows = spark.range(60_000).withColumn("key", F.expr("if(id % 3 = 0, 0, id)"))
+@pytest.mark.parametrize("columns", [["key", "id"], ["key"]], ids=["distinct rows", "exact copies"])
+def test_a_salted_join_spreads_a_hot_key(spark, nothing_broadcast, columns):
+    numbers = spark.range(60_000, numPartitions=64)
+    rows = numbers.withColumn("key", F.expr("if(id % 3 = 0, 0, id)")).select(columns)
     settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "48"}
     with session_settings(spark, settings):
         joined = Lookup.of(spark.range(60_000).toDF("key")).join_onto(rows, ["key"])
@@ -61,6 +64,18 @@ def test_a_salted_join_spreads_a_hot_key(spark, nothing_broadcast):
     assert sum(sizes) == 60_000 and max(sizes) < 6_000
 
 
+def test_only_a_key_with_more_than_its_share_is_hot(spark):
+    rows = frame_of(spark, keyed_rows(1, 500), "key int")
+    assert_same_rows(rows.where(HotKeys.of(rows, ["key"]).is_hot()).distinct(), [(0,)])
+
+
+def test_prefiltering_drops_rows_only_while_the_partner_is_small(spark):
+    rows, partner = spark.range(100), frame_of(spark, [(3,), (3,), (None,), (200,)], "id int")
+    assert_same_rows(prefiltered(rows, partner, ["id"]), [(3,)])
+    with session_settings(spark, {BROADCAST_LIMIT_SETTING: "10"}):
+        assert_same_rows(prefiltered(rows, partner, ["id"]), rows)
+
+
 def test_running_totals_carry_over_from_block_to_block(spark):
     rows = [(*row, place) for place, row in enumerate(keyed_rows(2, 400, some_number))]
     running = with_running(
