@@ -5,7 +5,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from patronlens.operators.skew import HotKeys
 from patronlens.workspace import materialize
@@ -82,6 +82,6 @@ def _row_bytes(frame: DataFrame) -> Column:
     variable_parts = (
         F.zeroifnull(F.octet_length(F.col(field.name).cast("string")))
         for field in frame.schema
-        if isinstance(field.dataType, StringType | ArrayType)
+        if isinstance(field.dataType, StringType | BinaryType | ArrayType | MapType | StructType)
     )
     return sum(variable_parts, F.lit(_BYTES_PER_FIELD * len(frame.columns)).cast("bigint"))

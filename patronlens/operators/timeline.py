@@ -42,7 +42,7 @@ def with_latest_event(
         [name],
         keys=keys,
         order=["_at", "_asked"],
-        block=_block(hot_keys),
+        block=time_block(F.col("_at"), hot_keys),
         combine=F.max,
     ).where("_asked")
     latest = answers.select(
@@ -80,7 +80,11 @@ def with_range_totals(
         .withColumn("_happened", F.col("_edge").isNull())
     )
     answers = with_running(
-        timeline, values, keys=keys, order=["_at", "_happened"], block=_block(hot_keys)
+        timeline,
+        values,
+        keys=keys,
+        order=["_at", "_happened"],
+        block=time_block(F.col("_at"), hot_keys),
     ).where(~F.col("_happened"))
 
     def total_before(value: str, edge: timedelta) -> Column:
@@ -95,12 +99,13 @@ def with_range_totals(
     return _with_answers(rows, sums, hot_keys, row_time)
 
 
-def _instants(frame: DataFrame, keys: Sequence[str], time: str, *others: Column | str) -> DataFrame:
-    return frame.dropna(subset=[*keys, time]).select(*keys, F.col(time).alias("_at"), *others)
+def time_block(time: Column, hot_keys: HotKeys) -> Column:
+    """A block for `with_running` that cuts the timelines of hot keys and leaves the others whole."""
+    return F.when(hot_keys.is_hot(), period_number(time, _BLOCK_LENGTH))
 
 
-def _block(hot_keys: HotKeys) -> Column:
-    return F.when(hot_keys.is_hot(), period_number(F.col("_at"), _BLOCK_LENGTH))
+def _instants(frame: DataFrame, keys: Sequence[str], time: str, *others: Column | str) -> DataFrame:
+    return frame.dropna(subset=[*keys, time]).select(*keys, F.col(time).alias("_at"), *others)
 
 
 def _with_answers(rows: DataFrame, answers: DataFrame, hot_keys: HotKeys, time: str) -> DataFrame:

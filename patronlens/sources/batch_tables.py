@@ -7,7 +7,7 @@ by its name. No file is ever rewritten or removed. A table must have one writer
 
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,28 +43,31 @@ class _BatchTable(ABC):
 
     def holds(self, batch: str | int) -> bool:
         """Whether the batch has been stored."""
-        return bool(self._commits(_checked(batch)))
+        return any(self._commits(_checked(batch)))
 
     def is_new(self) -> bool:
         """Whether no batch has been stored yet."""
-        return not any_path_matches(self.spark, f"{self.location}/{1:010d}~*/_SUCCESS")
+        return not any(self._commits())
 
-    def _commits(self, batch_pattern: str = "*") -> list[_Commit]:
-        commits = []
-        for marker in matching_paths(self.spark, f"{self.location}/*~{batch_pattern}/_SUCCESS"):
-            folder = marker.removesuffix("/_SUCCESS")
-            number, kind, _attempt, _batch = folder.rpartition("/")[2].split("~")
-            commits.append(_Commit(int(number), kind, folder))
-        return commits
+    def _commits(self, batch_pattern: str = "*") -> Iterator[_Commit]:
+        """The finished writes, newest first. Older ones are looked at only when asked for."""
+        for folder in matching_paths(self.spark, f"{self.location}/*~{batch_pattern}"):
+            if any_path_matches(self.spark, f"{folder}/_SUCCESS"):
+                number, kind, _attempt, _batch = folder.rpartition("/")[2].split("~")
+                yield _Commit(int(number), kind, folder)
+
+    def _next_number(self) -> int:
+        return next((commit.number + 1 for commit in self._commits()), 1)
 
     def _write(self, rows: DataFrame, number: int, kind: str, batch: str | int) -> None:
         folder = f"{self.location}/{number:010d}~{kind}~{unique_name('try')}~{_checked(batch)}"
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
 
-    def _scan(self, commits: Sequence[_Commit], schema: StructType) -> DataFrame:
-        rows = self.spark.read.schema(schema).parquet(*(commit.folder for commit in commits))
+    def _scan(self, commits: Iterable[_Commit], schema: StructType) -> DataFrame:
+        folders = [commit.folder for commit in commits]
+        rows = self.spark.read.schema(schema).parquet(*folders)
         # The limit tells the optimizer that there are no rows, so it drops any join to them.
-        return rows if commits else rows.limit(0)
+        return rows if folders else rows.limit(0)
 
 
 class AppendTable(_BatchTable):
@@ -81,7 +84,7 @@ class AppendTable(_BatchTable):
     def append(self, rows: DataFrame, batch: str | int) -> None:
         """Add the rows, unless the batch has been stored before."""
         if not self.holds(batch):
-            self._write(rows.to(self.schema), _next_number(self._commits()), _ROWS, batch)
+            self._write(rows.to(self.schema), self._next_number(), _ROWS, batch)
 
 
 class KeyedTable(_BatchTable):
@@ -106,7 +109,7 @@ class KeyedTable(_BatchTable):
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        return self._read(_since_last_snapshot(self._commits()))
+        return self._read(self._since_last_snapshot())
 
     def upsert(self, rows: DataFrame, batch: str | int, removed: DataFrame | None = None) -> None:
         """Insert or replace `rows`, one per key, unless the batch has been stored before.
@@ -115,8 +118,7 @@ class KeyedTable(_BatchTable):
         """
         if self.holds(batch):
             return
-        commits = _since_last_snapshot(self._commits())
-        number = _next_number(commits)
+        commits, number = self._since_last_snapshot(), self._next_number()
         rows = rows.to(self.schema)
         if not commits:
             self._write(rows, number, _SNAPSHOT, batch)
@@ -132,6 +134,15 @@ class KeyedTable(_BatchTable):
         else:
             self._write(changes, number, _CHANGES, batch)
 
+    def _since_last_snapshot(self) -> list[_Commit]:
+        """The latest snapshot, followed by the changes made to it."""
+        commits = []
+        for commit in self._commits():
+            commits.insert(0, commit)
+            if commit.kind == _SNAPSHOT:
+                break
+        return commits
+
     def _read(self, commits: Sequence[_Commit]) -> DataFrame:
         snapshot = self._scan(commits[:1], self.schema)
         if len(commits) <= 1:
@@ -152,12 +163,3 @@ def _checked(batch: str | int) -> str:
     if not re.fullmatch(r"[A-Za-z0-9_.-]+", str(batch)):
         raise ValueError(f"The batch name {batch!r} must be letters, digits, '_', '.' and '-'.")
     return str(batch)
-
-
-def _next_number(commits: Sequence[_Commit]) -> int:
-    return commits[-1].number + 1 if commits else 1
-
-
-def _since_last_snapshot(commits: Sequence[_Commit]) -> Sequence[_Commit]:
-    snapshots = [i for i, commit in enumerate(commits) if commit.kind == _SNAPSHOT]
-    return commits[snapshots[-1] :] if snapshots else []

@@ -1,11 +1,13 @@
 """Questions about paths on any file system that Spark can read."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
-def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The files and folders that match a glob pattern, sorted."""
-    return sorted(status.getPath().toString() for status in _glob(spark, pattern))
+def matching_paths(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The files and folders that match a glob pattern, from the last by name to the first."""
+    return (status.getPath().toString() for status in reversed(_glob(spark, pattern)))
 
 
 def any_path_matches(spark: SparkSession, pattern: str) -> bool:

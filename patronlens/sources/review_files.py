@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronlens.functions import csv
-from patronlens.operators.execution import with_computed_once
+from patronlens.operators.execution import shuffled_for_fan_out, split_count, with_computed_once
 from patronlens.operators.joins import Lookup
 from patronlens.schemas import CSV_FILES
 from patronlens.sources.csv_files import read_csv_records, records_of_files
@@ -20,16 +20,19 @@ def read_review_files(spark: SparkSession, location: str) -> DataFrame:
     the fields' exact text. Empty and missing fields are null, as is a column that a header lacks;
     other columns and surplus fields are ignored.
     """
-    if holds_parquet(spark, location):
-        return reviews_of_files(spark.read.schema(CSV_FILES).parquet(location))
-    return reviews_of_records(read_csv_records(spark, location))
+    if not holds_parquet(spark, location):
+        return reviews_of_records(read_csv_records(spark, location))
+    archive = spark.read.schema(CSV_FILES).parquet(location)
+    records = _records_with_positions(archive)
+    if split_count(archive) <= spark.sparkContext.defaultParallelism:
+        # With no more tasks than cores, the one that holds the largest file would set the pace.
+        records = shuffled_for_fan_out(records, "file_name", "record_no")
+    return _reviews(records)
 
 
 def reviews_of_files(files: DataFrame) -> DataFrame:
-    """The reviews in rows that each hold a whole `file_text`. Needs no shuffle and suits streams."""
-    header = csv.without_line_end(csv.first_record(F.col("file_text")))
-    with_positions = with_computed_once(files, positions=_field_positions(header))
-    return _reviews(records_of_files(with_positions))
+    """The reviews in rows that each hold a whole `file_text`. This also works on a stream."""
+    return _reviews(_records_with_positions(files))
 
 
 def reviews_of_records(records: DataFrame) -> DataFrame:
@@ -40,6 +43,11 @@ def reviews_of_records(records: DataFrame) -> DataFrame:
     return _reviews(Lookup.of(headers).join_onto(records, ["file_name"]))
 
 
+def _records_with_positions(files: DataFrame) -> DataFrame:
+    header = csv.without_line_end(csv.first_record(F.col("file_text")))
+    return records_of_files(with_computed_once(files, positions=_field_positions(header)))
+
+
 def _field_positions(header: Column) -> Column:
     """The index of each review field in the header, or -1."""
     names = F.transform(csv.split_fields(header), csv.field_text)

@@ -1,25 +1,30 @@
 """The moments at which a customer's running spend first reaches given amounts.
 
-A late line or return can move or withdraw a milestone, so the job keeps a ledger of spend per
-customer and instant, and works out anew the customers whom a batch can affect.
+A late line or return can move or withdraw a milestone. So the job logs the spend per customer and
+instant, and keeps each customer's balance. A batch winds its customers' balances back to their
+earliest new line and replays only what follows it.
 """
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from patronlens.functions.money import MONEY, line_amount
-from patronlens.functions.times import month_start
 from patronlens.operators.joins import Lookup
 from patronlens.operators.running import with_running
-from patronlens.sources.batch_tables import AppendTable, KeyedTable
+from patronlens.operators.skew import HotKeys
+from patronlens.operators.timeline import time_block
+from patronlens.sources.batch_tables import KeyedTable
+from patronlens.streaming.event_log import EventLog
 from patronlens.streaming.sinks import start_batches
+from patronlens.workspace import materialize
 
 MILESTONES = (1_000, 10_000, 100_000)
 
-_LEDGER = f"customer_id bigint, invoice_date timestamp_ntz, amount {MONEY}"
+_CUSTOMER = ["customer_id"]
 
 
 def milestones_table(spark: SparkSession, location: str) -> KeyedTable:
@@ -35,55 +40,68 @@ def start_spend_milestones(
     milestones: Sequence[int] = MILESTONES,
 ) -> StreamingQuery:
     """Keep one row per customer and milestone reached, with the time and their spend by then."""
-    table = milestones_table(purchases.sparkSession, location)
-    ledger = AppendTable(purchases.sparkSession, f"{location}/ledger", _LEDGER)
+    if min(milestones) <= 0:
+        raise ValueError("Milestones must be above 0.")
+    spark = purchases.sparkSession
+    table = milestones_table(spark, location)
+    ledger = EventLog(spark, f"{location}/ledger", f"amount {MONEY}")
+    balances = KeyedTable(
+        spark, f"{location}/balances", f"customer_id bigint, amount {MONEY}", _CUSTOMER
+    )
 
     def store(lines: DataFrame, batch: int) -> None:
-        ledger.append(_per_instant(lines), batch)
+        arrived = ledger.append(_per_instant(lines), batch)
+        _add_to_balances(balances, arrived, batch)
         if table.is_new():
-            table.upsert(_milestones_reached(ledger.read_batch(batch), milestones), batch)
+            table.upsert(_milestones_reached(arrived, milestones), batch)
             return
-        stored = table.read()
-        affected = Lookup.of(_affected_customers(ledger.read_batch(batch), stored, max(milestones)))
-        history = _per_instant(affected.join_onto(ledger.read(), ["customer_id"], "left_semi"))
-        outdated = affected.join_onto(stored, ["customer_id"], "left_semi")
-        table.upsert(_milestones_reached(history, milestones), batch, removed=outdated)
-
-    lines = purchases.select("customer_id", "invoice_date", line_amount().alias("amount")).dropna()
-    return start_batches(lines, table, store, interval)
+        starts = Lookup.of(arrived.groupBy(_CUSTOMER).agg(F.min("occurred_at").alias("start")))
+        spend = _spend_from(starts, ledger.since(arrived), balances.read())
+        stored = starts.join_onto(table.read(), _CUSTOMER)
+        is_settled = F.col("reached_at") < F.col("start")
+        reached = _milestones_reached(spend, milestones)
+        unsettled = reached.join(stored.where(is_settled), table.key, "left_anti")
+        table.upsert(unsettled, batch, removed=stored.where(~is_settled))
+
+    lines = purchases.select(
+        "customer_id", F.col("invoice_date").alias("occurred_at"), line_amount().alias("amount")
+    )
+    return start_batches(lines.dropna(), table, store, interval)
 
 
 def _per_instant(lines: DataFrame) -> DataFrame:
-    return lines.groupBy("customer_id", "invoice_date").agg(F.sum("amount").alias("amount"))
+    return lines.groupBy("customer_id", "occurred_at").agg(F.sum("amount").alias("amount"))
 
 
-def _affected_customers(arrived: DataFrame, stored: DataFrame, last_milestone: int) -> DataFrame:
-    """The batch's customers, except those who had reached every milestone before its lines."""
-    earliest = arrived.groupBy("customer_id").agg(F.min("invoice_date").alias("earliest"))
-    finished = stored.where(F.col("milestone") == last_milestone)
-    return (
-        earliest.join(finished, "customer_id", "left")
-        .where(F.col("reached_at").isNull() | (F.col("reached_at") >= F.col("earliest")))
-        .select("customer_id")
+def _add_to_balances(balances: KeyedTable, arrived: DataFrame, batch: int) -> None:
+    added = arrived.groupBy(_CUSTOMER).agg(F.sum("amount").alias("added"))
+    both = added.join(balances.read_for(arrived, _CUSTOMER), _CUSTOMER, "left")
+    balances.upsert(both.withColumn("amount", F.zeroifnull("amount") + F.col("added")), batch)
+
+
+def _spend_from(starts: Lookup, logged: DataFrame, balances: DataFrame) -> DataFrame:
+    """Each customer's spend per instant from their `start`, behind one row for all before it."""
+    recent = starts.join_onto(logged, _CUSTOMER).where(F.col("occurred_at") >= F.col("start"))
+    undone = recent.drop("occurred_at").withColumn("amount", -F.col("amount"))
+    opening = (
+        starts.join_onto(balances, _CUSTOMER)
+        .unionByName(undone)
+        .withColumn("occurred_at", F.col("start") - timedelta.resolution)
     )
+    return materialize(_per_instant(opening.unionByName(recent)))
 
 
 def _milestones_reached(spend: DataFrame, milestones: Sequence[int]) -> DataFrame:
     """The milestones in a table with one `amount` per customer and instant."""
-    running = with_running(
-        spend,
-        ["amount"],
-        keys=["customer_id"],
-        order=["invoice_date"],
-        block=month_start(F.col("invoice_date")),
-    )
+    block = time_block(F.col("occurred_at"), HotKeys.of(spend, _CUSTOMER))
+    running = with_running(spend, ["amount"], keys=_CUSTOMER, order=["occurred_at"], block=block)
     total, milestone = F.col("running_amount"), F.col("milestone")
     return (
         running.withColumn("milestone", F.explode(F.lit(list(milestones))))
         .where((total >= milestone) & (total - F.col("amount") < milestone))
         .groupBy("customer_id", "milestone")
         .agg(
-            F.min("invoice_date").alias("reached_at"),
-            F.min_by(total, "invoice_date").alias("amount_spent"),
+            F.min("occurred_at").alias("reached_at"),
+            F.min_by(total, "occurred_at").alias("amount_spent"),
         )
     )

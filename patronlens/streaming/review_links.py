@@ -15,16 +15,15 @@ from patronlens.analytics.activity import with_customer
 from patronlens.analytics.sales import sales_with
 from patronlens.functions.money import MONEY, line_amount
 from patronlens.functions.times import period_number
+from patronlens.operators.joins import Lookup
 from patronlens.operators.timeline import with_range_totals
-from patronlens.sources.batch_tables import AppendTable, KeyedTable
+from patronlens.sources.batch_tables import KeyedTable
+from patronlens.streaming.event_log import EventLog
 from patronlens.streaming.sinks import start_batches
 from patronlens.workspace import materialize
 
 # A row with a `review_id` is a review; one without totals the lines of that instant.
-_EVENT_LOG = (
-    "customer_id bigint, occurred_at timestamp_ntz, review_id bigint, "
-    f"lines bigint, priced_lines bigint, amount {MONEY}"
-)
+_LOGGED_COLUMNS = f"review_id bigint, lines bigint, priced_lines bigint, amount {MONEY}"
 
 
 def review_links_table(spark: SparkSession, location: str) -> KeyedTable:
@@ -48,16 +47,14 @@ def start_review_links(
     Either side may arrive first. A resent review counts once, and one without sales has no row.
     """
     table = review_links_table(purchases.sparkSession, location)
-    event_log = AppendTable(purchases.sparkSession, f"{location}/events", _EVENT_LOG)
+    event_log = EventLog(purchases.sparkSession, f"{location}/events", _LOGGED_COLUMNS)
 
     def store(events: DataFrame, batch: int) -> None:
-        event_log.append(_per_instant(events).sortWithinPartitions("occurred_at"), batch)
-        arrived = event_log.read_batch(batch)
+        arrived = event_log.append(_per_instant(events), batch)
         if table.is_new():
             table.upsert(_links(arrived, arrived, span), batch)
             return
-        logged = event_log.read_for(arrived, ["customer_id"])
-        nearby = materialize(_events_near(logged, arrived, span))
+        nearby = materialize(_events_near(event_log.since(arrived, 2 * span), arrived, span))
         table.upsert(_links(nearby.where("is_affected"), nearby, span), batch)
 
     sales = sales_with(purchases, "customer_id").select(
@@ -84,18 +81,13 @@ def _events_near(logged: DataFrame, arrived: DataFrame, span: timedelta) -> Data
     A review `is_affected` in the period of an arrival and in the next. The period before is
     included because its lines count for those reviews.
     """
-    time = F.col("occurred_at")
-    period = period_number(time, span)
-    periods = (
+    period = period_number(F.col("occurred_at"), span)
+    periods = Lookup.of(
         arrived.withColumn("step", F.explode(F.lit([-1, 0, 1])))
         .groupBy("customer_id", (period + F.col("step")).alias("period"))
         .agg(F.bool_or(F.col("step") >= 0).alias("is_affected"))
     )
-    # These bounds reach the Parquet scan, which skips the parts of the log that lie outside them.
-    earliest = arrived.agg(F.min(time) - 2 * span).scalar()
-    latest = arrived.agg(F.max(time) + 2 * span).scalar()
-    in_reach = logged.where(time.between(earliest, latest))
-    return in_reach.withColumn("period", period).join(periods, ["customer_id", "period"])
+    return periods.join_onto(logged.withColumn("period", period), ["customer_id", "period"])
 
 
 def _links(reviews_from: DataFrame, lines_from: DataFrame, span: timedelta) -> DataFrame:

@@ -1,6 +1,7 @@
 """Streaming jobs reach the same table in any order of arrival, across restarts and replays."""
 
 import random
+from datetime import datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -79,6 +80,19 @@ def test_a_crash_between_a_jobs_log_and_its_table_is_repaired(
     assert_matches_sql(plan(spark, arrived), sql_of(plan), arrived)
 
 
+def test_a_late_line_moves_or_withdraws_only_the_milestones_after_it(spark, tmp_path, stored):
+    def milestones_after(*days_and_amounts):
+        lines = [made_up_shop.line(7, n, time=datetime(2021, 6, day)) for day, n in days_and_amounts]
+        path = tmp_path / "user_purchase.parquet" / f"{days_and_amounts[0][0]}.parquet"
+        made_up_shop.write_rows(path, "user_purchase", lines)
+        rows = streams.stream_spend_milestones(spark, str(tmp_path)).collect()
+        return {row.milestone: (row.reached_at.day, row.amount_spent) for row in rows}
+
+    assert milestones_after((1, 1500), (20, 9000)) == {1000: (1, 1500), 10_000: (20, 10_500)}
+    assert milestones_after((10, -600)) == {1000: (1, 1500)}
+    assert milestones_after((15, 9100)) == {1000: (1, 1500), 10_000: (15, 10_000)}
+
+
 def test_a_crash_between_quarantine_and_table_doubles_neither(spark, tmp_path, monkeypatch):
     # The last record is cut off on purpose.
     uploads = write_files(tmp_path / "in", {"a.csv": "header\n1,A,,2,,1.5,7,\n2,A"})
