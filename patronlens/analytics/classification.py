@@ -6,17 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronlens.functions import text
-from patronlens.functions.numbers import ratio, sum_or_zero
-from patronlens.operators.execution import with_computed_once
-from patronlens.operators.joins import Lookup
-from patronlens.operators.word_lists import keyword_weights, without_stop_words
-from patronlens.workspace import materialize
+from patronlens.functions.numbers import ratio
+from patronlens.operators.word_lists import (
+    INLINE_KEYWORD_LIMIT,
+    keyword_weights,
+    with_keyword_scores,
+)
 
 DEFAULT_KEYWORD = "good"
 
-# A keyword list of up to this many entries is compiled into the query; a longer one is joined.
-INLINE_KEYWORD_LIMIT = 500
-
 
 def mentions_keyword(
     keyword: str = DEFAULT_KEYWORD, stop_words: Collection[str] = (), separator: str | None = None
@@ -53,14 +51,9 @@ def classify_by_keyword_list(
 
     A keyword that is also a stop word never matches. A score above 0 is positive.
     """
-    weights = without_stop_words(keyword_weights(keywords), stop_words, "keyword")
-    tokenized = reviews.select("review_id", "cid", _tokens_or_none().alias("tokens"))
-    entries = weights.limit(inline_limit + 1).collect()
-    if len(entries) <= inline_limit:
-        scored = _score_in_place(tokenized, dict(entries))
-    else:
-        scored = _score_by_join(tokenized, weights)
-    return scored.withColumn("positive_review", (F.col("keyword_score") > 0).cast("int"))
+    tokenized = reviews.select("review_id", "cid", _tokens_or_empty().alias("tokens"))
+    scored = with_keyword_scores(tokenized, keyword_weights(keywords, stop_words), inline_limit)
+    return classify_reviews(scored.drop("tokens"), F.col("keyword_score") > 0)
 
 
 def with_default_keyword(keywords: DataFrame) -> DataFrame:
@@ -74,7 +67,7 @@ def keyword_rule_accuracy(judged_reviews: DataFrame, keywords: DataFrame) -> Dat
     judged = judged_reviews.where(F.col("sentiment").isin(0, 1))
     liked = F.col("sentiment") == 1
     hits = (
-        judged.select("sentiment", F.explode(F.array_distinct(_tokens_or_none())).alias("keyword"))
+        judged.select("sentiment", F.explode(F.array_distinct(_tokens_or_empty())).alias("keyword"))
         .groupBy("keyword")
         .agg(F.count_if(liked).alias("liked"), F.count_if(~liked).alias("disliked"))
     )
@@ -108,31 +101,5 @@ def negated_keyword_audit(reviews: DataFrame, keyword: str = DEFAULT_KEYWORD) ->
     )
 
 
-def _tokens_or_none() -> Column:
+def _tokens_or_empty() -> Column:
     return text.tokenize(F.coalesce("review_str", F.lit("")))
-
-
-def _score_in_place(tokenized: DataFrame, weights: dict[str, int]) -> DataFrame:
-    keywords = F.lit(list(weights)).cast("array<string>")
-    weight_of = F.map_from_arrays(keywords, F.lit(list(weights.values())).cast("array<bigint>"))
-    matched = with_computed_once(tokenized, found=F.array_intersect(keywords, "tokens"))
-    score = F.aggregate("found", F.lit(0).cast("bigint"), lambda total, k: total + weight_of[k])
-    return matched.select(
-        "review_id", "cid", F.size("found").alias("keyword_count"), score.alias("keyword_score")
-    )
-
-
-def _score_by_join(tokenized: DataFrame, weights: DataFrame) -> DataFrame:
-    # Reviews have no key, so each row gets a number, which is stored to survive task retries.
-    numbered = materialize(tokenized.withColumn("row_no", F.monotonically_increasing_id()))
-    tokens = numbered.withColumn("keyword", F.explode_outer(F.array_distinct("tokens")))
-    return (
-        Lookup.of(weights)
-        .join_onto(tokens.drop("tokens"), ["keyword"], "left")
-        .groupBy("row_no", "review_id", "cid")
-        .agg(
-            F.count("weight").cast("int").alias("keyword_count"),
-            sum_or_zero("weight").alias("keyword_score"),
-        )
-        .drop("row_no")
-    )

@@ -22,5 +22,6 @@ def whole_seconds(interval: Column) -> Column:
 
 
 def period_number(time: Column, length: timedelta) -> Column:
-    """Which of the consecutive periods of `length` since the epoch holds `time`."""
-    return F.floor(since_epoch(time).cast("decimal(18,6)") / length.total_seconds())
+    """Which of the consecutive periods of `length` since the start of year 1 holds `time`."""
+    elapsed = time - F.expr("TIMESTAMP_NTZ '0001-01-01 00:00:00'")
+    return F.call_function("div", elapsed, F.lit(length))

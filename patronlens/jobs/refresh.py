@@ -32,6 +32,7 @@ def refresh(
     metric_table: str,
     as_of: datetime | None = None,
     keyword: str = DEFAULT_KEYWORD,
+    model: str | None = None,
     timestamp_format: str | None = None,
 ) -> RefreshResult:
     """Load, export, classify, combine and publish.
@@ -47,6 +48,6 @@ def refresh(
         spark, purchase_files, purchase_table, _LOAD_NAME, timestamp_format
     )
     export_purchases(spark, purchase_table, purchases)
-    stage_classified_reviews(spark, review_files, reviews, keyword)
+    stage_classified_reviews(spark, review_files, reviews, keyword, model)
     stage_metric(spark, purchases, reviews, metric, as_of)
     return RefreshResult(publish(spark, metric, metric_table), rejected_files)

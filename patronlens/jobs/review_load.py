@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronlens.analytics.classification import DEFAULT_KEYWORD, classify_reviews, mentions_keyword
+from patronlens.models.sentiment import SentimentModel
 from patronlens.operators.execution import shuffle_partitions
 from patronlens.sources.catalog import PartitionedTable
 from patronlens.sources.filesystem import matching_paths
@@ -26,10 +27,18 @@ def stage_classified_reviews(
     source: str,
     staging: str,
     keyword: str = DEFAULT_KEYWORD,
+    model: str | None = None,
     mode: str = "errorifexists",
 ) -> DataFrame:
-    """Label the reviews at `source` by `keyword`, and stage their `cid` and `positive_review`."""
-    classified = classify_reviews(read_review_files(spark, source), mentions_keyword(keyword))
+    """Label the reviews at `source` by `keyword`, and stage their `cid` and `positive_review`.
+
+    If `model` is the location of a saved sentiment model, that labels them instead.
+    """
+    reviews = read_review_files(spark, source)
+    if model:
+        classified = SentimentModel.load(model).score(reviews)
+    else:
+        classified = classify_reviews(reviews, mentions_keyword(keyword))
     return stage_parquet(classified.select("cid", "positive_review"), staging, mode)
 
 

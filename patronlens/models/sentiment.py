@@ -103,7 +103,7 @@ def learned_and_keyword_scores(classified: DataFrame, model: SentimentModel) ->
     )
 
 
-def keyword_weights(
+def learn_keyword_weights(
     judged_reviews: DataFrame, stop_words: DataFrame, min_reviews: int = _MIN_REVIEWS_PER_TERM
 ) -> DataFrame:
     """Per token, the log of how much likelier a liked review is to hold it than a disliked one.

@@ -3,6 +3,9 @@
 A word is described by the words around it, each weighted by positive pointwise mutual information,
 and two words are as similar as the cosine of their descriptions (Levy, Goldberg and Dagan, 2015).
 Unlike word2vec this takes only counts and joins, so no machine has to hold the vocabulary.
+
+Opposites have the same surroundings. They are told apart by whether the rest of their reviews
+praises or blames (after Turney and Littman, 2003).
 """
 
 from pyspark.sql import DataFrame
@@ -13,10 +16,12 @@ from patronlens.analytics.vocabulary import review_tokens
 from patronlens.operators.execution import with_computed_once
 from patronlens.operators.joins import Lookup
 from patronlens.operators.ranking import top_per_key
-from patronlens.operators.word_lists import without_stop_words
+from patronlens.operators.word_lists import keyword_weights, with_keyword_scores, without_stop_words
 from patronlens.workspace import materialize
 
 _CONTEXT_OFFSETS = (-2, -1, 1, 2)
+# A word leans to praise or blame once its reviews are this many standard errors from the average.
+_LEANING_THRESHOLD = 3
 
 
 def keyword_synonyms(
@@ -28,39 +33,56 @@ def keyword_synonyms(
 ) -> DataFrame:
     """For "good" and each listed keyword that reviews use, the `count` most similarly used tokens.
 
-    Opposites are used alike too, so these are suggestions for a person to weigh. `is_listed` marks
-    those that are keywords already. Stop words serve as context but are never suggested, and a
-    context counts once it has occurred `min_together` times with a word.
+    A token's `leaning` is 1 for praise, -1 for blame or 0, and one that leans against the keyword
+    is left out. `is_listed` marks those that are keywords already. Stop words serve only as
+    context, and a context counts once it has occurred `min_together` times with a word.
     """
-    listed, weight = with_default_keyword(keywords), F.col("weight")
-    weights = materialize(_context_weights(reviews, min_together))
-    lengths = materialize(weights.groupBy("token").agg(F.sqrt(F.sum(weight**2)).alias("length")))
-    keyword_lengths = Lookup.of(lengths.join(listed, F.col("token") == F.col("keyword")))
-    of_keywords = keyword_lengths.join_onto(weights, ["token"]).select(
-        "keyword", "context", (weight / F.col("length")).alias("keyword_weight")
+    tokenized = with_computed_once(reviews, tokens=review_tokens()).select("tokens").dropna()
+    listed = without_stop_words(with_default_keyword(keywords), stop_words, "keyword")
+    descriptions = without_stop_words(_context_weights(tokenized, min_together), stop_words, "token")
+    words = materialize(
+        _leanings(tokenized, keyword_weights(keywords, stop_words)).join(
+            listed, F.col("token") == F.col("keyword"), "left"
+        )
+    )
+    is_listed = F.col("keyword").isNotNull()
+    of_keywords = words.where(is_listed).select("keyword", F.col("leaning").alias("wanted_leaning"))
+    similar = _similarities(materialize(descriptions), listed).join(
+        words.select("token", "leaning", is_listed.alias("is_listed")), "token"
     )
-    overlaps = (
+    candidates = (
         Lookup.of(of_keywords)
-        .join_onto(without_stop_words(weights, stop_words, "token"), ["context"])
-        .where(F.col("token") != F.col("keyword"))
-        .groupBy("keyword", "token")
-        .agg(F.sum(weight * F.col("keyword_weight")).alias("overlap"))
+        .join_onto(similar, ["keyword"])
+        .where(F.col("leaning") * F.col("wanted_leaning") >= 0)
     )
-    cosine = F.round(F.col("overlap") / F.col("length"), 9)
-    similarities = overlaps.join(lengths, "token").withColumn("similarity", cosine)
     order = [F.desc("similarity"), "token"]
-    best = top_per_key(similarities, count, keys=["keyword"], order=order, rank="synonym_rank")
-    known = listed.select(F.col("keyword").alias("token"), F.lit(True).alias("is_listed"))
+    best = top_per_key(candidates, count, keys=["keyword"], order=order, rank="synonym_rank")
+    return best.select("keyword", "synonym_rank", "token", "similarity", "leaning", "is_listed")
+
+
+def _similarities(descriptions: DataFrame, listed: DataFrame) -> DataFrame:
+    """The `similarity` of each `keyword` to every other `token` with which it shares a context."""
+    weight = F.col("weight")
+    lengths = descriptions.groupBy("token").agg(F.sqrt(F.sum(weight**2)).alias("length"))
+    of_keywords = Lookup.of(
+        descriptions.join(listed, F.col("token") == F.col("keyword"))
+        .join(lengths, "token")
+        .select("keyword", "context", (weight / F.col("length")).alias("keyword_weight"))
+    )
+    cosine = F.round(F.col("overlap") / F.col("length"), 9)
     return (
-        best.join(known, "token", "left")
-        .fillna({"is_listed": False})
-        .select("keyword", "synonym_rank", "token", "similarity", "is_listed")
+        of_keywords.join_onto(descriptions, ["context"])
+        .where(F.col("token") != F.col("keyword"))
+        .groupBy("keyword", "token")
+        .agg(F.sum(weight * F.col("keyword_weight")).alias("overlap"))
+        .join(lengths, "token")
+        .select("keyword", "token", cosine.alias("similarity"))
     )
 
 
-def _context_weights(reviews: DataFrame, min_together: int) -> DataFrame:
+def _context_weights(tokenized: DataFrame, min_together: int) -> DataFrame:
     """The `weight` of each `context` for each `token`, where that is above 0."""
-    counts = materialize(_context_counts(reviews).where(F.col("count") >= min_together))
+    counts = materialize(_context_counts(tokenized).where(F.col("count") >= min_together))
     total = counts.agg(F.sum("count")).scalar()
     weighted = counts
     for key in ("token", "context"):
@@ -70,16 +92,35 @@ def _context_weights(reviews: DataFrame, min_together: int) -> DataFrame:
     return weighted.select("token", "context", information.alias("weight")).where("weight > 0")
 
 
-def _context_counts(reviews: DataFrame) -> DataFrame:
-    """How often each token has each `context`: another token at a given distance, like "-1 very"."""
-    uses = with_computed_once(reviews, tokens=review_tokens()).select(
-        "tokens", F.posexplode("tokens").alias("position", "token")
-    )
+def _context_counts(tokenized: DataFrame) -> DataFrame:
+    """How often each token has each `context`: a token at a given distance, like "-1 very"."""
     neighbor = F.get("tokens", F.col("position") + F.col("offset")).alias("neighbor")
     return (
-        uses.withColumn("offset", F.explode(F.lit(list(_CONTEXT_OFFSETS))))
+        tokenized.select("tokens", F.posexplode("tokens").alias("position", "token"))
+        .withColumn("offset", F.explode(F.lit(list(_CONTEXT_OFFSETS))))
         .groupBy("token", "offset", neighbor)
         .count()
         .where(F.col("neighbor").isNotNull())
         .select("token", F.concat_ws(" ", "offset", "neighbor").alias("context"), "count")
     )
+
+
+def _leanings(tokenized: DataFrame, weights: DataFrame) -> DataFrame:
+    """Each `token`'s `leaning`: that of its listed weight, or else that of its reviews' scores."""
+    score, reviews = F.col("keyword_score"), F.col("reviews")
+    moments = materialize(
+        with_keyword_scores(tokenized, weights)
+        .select(score, F.explode(F.array_distinct("tokens")).alias("token"))
+        .groupBy("token")
+        .agg(F.count("*"), F.avg(score), F.avg(score**2))
+        .toDF("token", "reviews", "mean", "mean_square")
+    )
+    mean, mean_square = (F.sum(reviews * F.col(m)) / F.sum(reviews) for m in ("mean", "mean_square"))
+    excess = F.col("mean") - moments.agg(mean).scalar()
+    standard_error = F.sqrt(moments.agg(mean_square - mean**2).scalar() / reviews)
+    # Less praise than usual is not yet blame, so the excess must have the sign of the mean itself.
+    is_clear = excess * F.signum("mean") > _LEANING_THRESHOLD * standard_error
+    learned = F.when(is_clear, excess).otherwise(0)
+    return moments.join(weights, F.col("token") == F.col("keyword"), "left").select(
+        "token", F.signum(F.coalesce("weight", learned)).cast("int").alias("leaning")
+    )

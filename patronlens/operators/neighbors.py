@@ -27,7 +27,7 @@ from patronlens.workspace import materialize
 log = logging.getLogger(__name__)
 
 _CONTROL_GROUP_SIZE = 128
-_ORDERINGS_PER_PASS = 6
+_ORDERINGS_PER_PASS = 4
 _SIGNATURE_LENGTH = 5
 _ITEMS_PER_MATRIX = 2048
 _ITEMS_PER_PORTION = 10_000

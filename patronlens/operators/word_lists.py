@@ -1,8 +1,16 @@
-"""Hand-kept word lists, brought into the form in which they are compared with tokens."""
+"""Match tokens against hand-kept lists of stop words and weighted keywords."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from patronlens.functions.numbers import sum_or_zero
+from patronlens.operators.execution import with_computed_once
+from patronlens.operators.joins import Lookup
+from patronlens.workspace import materialize
+
+# A keyword list of up to this many entries is compiled into the query; a longer one is joined.
+INLINE_KEYWORD_LIMIT = 500
+
 
 def without_stop_words(frame: DataFrame, stop_words: DataFrame, *token_columns: str) -> DataFrame:
     """The rows in which none of the token columns holds a word of the list, in any case.
@@ -15,10 +23,51 @@ def without_stop_words(frame: DataFrame, stop_words: DataFrame, *token_columns:
     return frame
 
 
-def keyword_weights(keywords: DataFrame) -> DataFrame:
-    """One row per lower-cased `keyword` with its greatest `weight`; null weights are ignored."""
-    return (
+def keyword_weights(keywords: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """Each lower-cased `keyword` that is no stop word, with its greatest non-null `weight`."""
+    weights = (
         keywords.where(F.col("weight").isNotNull())
         .groupBy(F.lower("keyword").alias("keyword"))
         .agg(F.max("weight").alias("weight"))
     )
+    return without_stop_words(weights, stop_words, "keyword")
+
+
+def with_keyword_scores(
+    frame: DataFrame, weights: DataFrame, inline_limit: int = INLINE_KEYWORD_LIMIT
+) -> DataFrame:
+    """Add the `keyword_count` of distinct keywords among a row's `tokens`, which must not be null.
+
+    `keyword_score` is the sum of their weights.
+    """
+    entries = weights.limit(inline_limit + 1).collect()
+    if len(entries) <= inline_limit:
+        return _score_in_place(frame, dict(entries))
+    return _score_by_join(frame, weights)
+
+
+def _score_in_place(frame: DataFrame, weights: dict[str, int]) -> DataFrame:
+    keywords = F.lit(list(weights)).cast("array<string>")
+    weight_of = F.map_from_arrays(keywords, F.lit(list(weights.values())).cast("array<bigint>"))
+    score = F.aggregate("found", F.lit(0).cast("bigint"), lambda total, k: total + weight_of[k])
+    return (
+        with_computed_once(frame, found=F.array_intersect(keywords, "tokens"))
+        .withColumns({"keyword_count": F.size("found"), "keyword_score": score})
+        .drop("found")
+    )
+
+
+def _score_by_join(frame: DataFrame, weights: DataFrame) -> DataFrame:
+    # The rows have no key, so each gets a number, which is stored to survive task retries.
+    numbered = materialize(frame.withColumn("row_no", F.monotonically_increasing_id()))
+    tokens = numbered.select("row_no", F.explode_outer(F.array_distinct("tokens")).alias("keyword"))
+    scores = (
+        Lookup.of(weights)
+        .join_onto(tokens, ["keyword"], "left")
+        .groupBy("row_no")
+        .agg(
+            F.count("weight").cast("int").alias("keyword_count"),
+            sum_or_zero("weight").alias("keyword_score"),
+        )
+    )
+    return numbered.join(scores, "row_no").drop("row_no")

@@ -44,7 +44,7 @@ def learned_review_score(spark: SparkSession, data_dir: str) -> DataFrame:
 def learned_keyword_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that signal praise or blame according to the hand judgements."""
     data = Dataset(spark, data_dir)
-    return sentiment.keyword_weights(data.judged_reviews(), data.stop_words())
+    return sentiment.learn_keyword_weights(data.judged_reviews(), data.stop_words())
 
 
 LEARNED_KEYWORD_WEIGHTS_SQL = f"""

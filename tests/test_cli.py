@@ -4,9 +4,14 @@ from datetime import UTC, datetime
 
 import pytest
 
+from patronlens.analytics.activity import with_spend_as_double
 from patronlens.cli import SOME_FILES_REJECTED, main
-from patronlens.plans import all_plans
-from tests.helpers import assert_same_rows, write_files
+from patronlens.cli.commands import COMMANDS
+from patronlens.jobs import merges
+from patronlens.plans import all_plans, incremental, streams
+from patronlens.streaming import totals
+from tests import made_up_shop
+from tests.helpers import assert_matches_sql, assert_same_rows, write_files
 
 
 def test_the_steps_can_be_run_one_by_one(spark, table, tmp_path, capsys):
@@ -28,6 +33,38 @@ def test_the_steps_can_be_run_one_by_one(spark, table, tmp_path, capsys):
     assert_same_rows(spark.table(f"{table}_metric"), [(7, 3.0, 2, 1, as_of)])
 
 
+def test_a_trained_model_can_take_the_place_of_the_keyword(spark, tmp_path):
+    judgements = [("superb", 1), ("not good", 0)] * 20
+    judged = tmp_path / "judged.parquet"
+    rows = [(number, *judgement, False) for number, judgement in enumerate(judgements)]
+    made_up_shop.write_rows(judged, "labeled_review", rows)
+    deliveries = write_files(tmp_path / "in", {"a.csv": "cid,review_str\n1,Superb\n2,not good"})
+    model, staging = str(tmp_path / "model"), str(tmp_path / "staged")
+
+    assert main(["train-sentiment", str(judged), model]) == 0
+    assert main(["classify-reviews", deliveries, staging, "--model", model]) == 0
+    assert_same_rows(spark.read.parquet(staging), [("1", 1), ("2", 0)])
+
+
+def test_totals_can_be_kept_by_merging_or_by_streaming(spark, awkward_dir, tmp_path):
+    inputs = [f"{awkward_dir}/{name}.parquet" for name in ("user_purchase", "movie_review")]
+    merged, streamed = str(tmp_path / "merged"), str(tmp_path / "streamed")
+
+    assert main(["merge-totals", *inputs, merged, "backlog"]) == 0
+    assert main(["stream-metric", *inputs, streamed, "--max-files", "1"]) == 0
+
+    by_merging = with_spend_as_double(merges.customer_totals_table(spark, merged).read())
+    assert_matches_sql(by_merging, incremental.METRIC_INCREMENTAL_MERGE_SQL, awkward_dir)
+    by_streaming = totals.behavior_metric_table(spark, streamed).read()
+    assert_matches_sql(by_streaming, streams.STREAM_BEHAVIOR_METRIC_SQL, awkward_dir)
+
+
+@pytest.mark.parametrize("name", [name for name in COMMANDS if name.startswith("stream-")])
+def test_a_stream_can_start_before_anything_has_arrived(spark, tmp_path, name):
+    positional = [argument for argument in COMMANDS[name].arguments.split() if argument[0] != "-"]
+    assert main([name, *(write_files(tmp_path / folder, {}) for folder in positional)]) == 0
+
+
 def test_a_plan_can_be_stored(spark, awkward_dir, tmp_path):
     output = str(tmp_path / "stats")
     assert main(["run", "review_stats", awkward_dir, "--output", output]) == 0

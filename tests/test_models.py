@@ -112,6 +112,21 @@ def test_words_in_the_same_surroundings_are_suggested_as_synonyms(spark, tmp_pat
     )
 
 
+def test_a_word_that_keeps_the_opposite_company_is_no_synonym(spark, tmp_path):
+    rng = random.Random(1)
+    moods = [["good", "fine", "superb"], ["bad", "dull", "awful"]]
+    texts = [" ".join(f"It was {w} to me." for w in rng.choices(mood, k=3)) for mood in moods * 150]
+    tables = {
+        "movie_review": [made_up_shop.review(text=text) for text in texts],
+        "review_keywords": [("good", 1), ("bad", -1)],
+    }
+    found = learning.keyword_synonyms(spark, made_up_shop.write(tmp_path, tables))
+    assert_same_rows(
+        found.select("keyword", "token", "leaning"),
+        [("good", "fine", 1), ("good", "superb", 1), ("bad", "dull", -1), ("bad", "awful", -1)],
+    )
+
+
 def test_topics_recover_the_themes_that_customers_write_about(spark, tmp_path):
     rng = random.Random(2)
     themes = ["space", "crime", "sport", "music", "ocean"]
