@@ -1,9 +1,13 @@
-"""Estimates from summaries of bounded size that tasks build separately and Spark then merges."""
+"""Estimates from summaries of bounded size that tasks build separately and Spark then merges.
+
+Merging takes two steps. In one step, a single task would get every scan task's sketch of a month or
+a country, which adds up to many gigabytes on a large table.
+"""
 
 from collections.abc import Sequence
 from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from patronlens.analytics.activity import dated_events
@@ -15,18 +19,21 @@ from patronlens.operators.word_lists import without_stop_words
 
 # 2**14 registers or samples give a standard error of about 0.8%.
 _SKETCH_SIZE_LOG2 = 14
-# A quantile's rank is off by at most one part in this many.
-_QUANTILE_ACCURACY = 10_000
+# A quantile's rank is within 0.0007 of the one asked for, 99 times in 100.
+_QUANTILE_SKETCH_SIZE = 4096
 # A count among the frequent terms is off by at most 3.5 parts in this many of the month's tokens.
 _TRACKED_TERMS = 10_000
+_SKETCHES_PER_MERGE = 512
 
 
 def daily_customer_sketches(purchases: DataFrame, classified: DataFrame) -> DataFrame:
     """Per `activity_date`, a HyperLogLog `sketch` of its customers, of a few kilobytes at most."""
+    day = F.col("occurred_at").cast("date").alias("activity_date")
     return (
-        dated_events(purchases, classified)
-        .groupBy(F.col("occurred_at").cast("date").alias("activity_date"))
+        _for_first_merge(dated_events(purchases, classified), day)
         .agg(F.hll_sketch_agg("customer_id", _SKETCH_SIZE_LOG2).alias("sketch"))
+        .groupBy("activity_date")
+        .agg(F.hll_union_agg("sketch").alias("sketch"))
     )
 
 
@@ -58,13 +65,15 @@ def buyer_reviewer_overlap(purchases: DataFrame, classified: DataFrame) -> DataF
 
     buyers, reviewers = F.theta_sketch_estimate("buyers"), F.theta_sketch_estimate("reviewers")
     both = F.theta_sketch_estimate(F.theta_intersection("buyers", "reviewers"))
+    month = month_start(F.col("occurred_at")).alias("month_start")
     return (
-        dated_events(purchases.where(is_sale()), classified)
-        .groupBy(month_start(F.col("occurred_at")).alias("month_start"))
+        _for_first_merge(dated_events(purchases.where(is_sale()), classified), month)
         .agg(
             customers_with("line_count").alias("buyers"),
             customers_with("review_count").alias("reviewers"),
         )
+        .groupBy("month_start")
+        .agg(*(F.theta_union_agg(n, _SKETCH_SIZE_LOG2).alias(n) for n in ("buyers", "reviewers")))
         .select(
             "month_start",
             buyers.alias("buyer_count"),
@@ -76,13 +85,16 @@ def buyer_reviewer_overlap(purchases: DataFrame, classified: DataFrame) -> DataF
 
 def spend_quantiles(purchases: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Per country, the number of lines with an amount and `p<n>`, about their n-th percentile."""
-    quantiles = F.percentile_approx("amount", [p / 100 for p in percents], _QUANTILE_ACCURACY)
+    amounts = purchases.select("country", as_double(line_amount()).alias("amount"))
+    quantiles = F.kll_sketch_get_quantile_double("sketch", F.lit([p / 100 for p in percents]))
     return (
-        purchases.select("country", as_double(line_amount()).alias("amount"))
-        .where(F.col("amount").isNotNull())
+        _for_first_merge(amounts.where(F.col("amount").isNotNull()), "country")
+        .agg(F.kll_sketch_agg_double("amount", _QUANTILE_SKETCH_SIZE).alias("sketch"))
         .groupBy("country")
-        .agg(
-            F.count("*").alias("line_count"),
+        .agg(F.kll_merge_agg_double("sketch", _QUANTILE_SKETCH_SIZE).alias("sketch"))
+        .select(
+            "country",
+            F.kll_sketch_get_n_double("sketch").alias("line_count"),
             *(quantiles[i].alias(f"p{percent}") for i, percent in enumerate(percents)),
         )
     )
@@ -99,12 +111,21 @@ def frequent_terms(reviews: DataFrame, stop_words: DataFrame, share: float = 0.0
         month_start(F.col("delivery_date")).alias("month_start"),
         F.explode(review_tokens()).alias("token"),
     )
-    leaders = F.expr(f"approx_top_k(token, {ceil(1 / (0.8 * share))}, {_TRACKED_TERMS})")
+    sketch = F.expr(f"approx_top_k_accumulate(token, {_TRACKED_TERMS})")
+    merged = f"approx_top_k_combine(sketch, {_TRACKED_TERMS})"
+    leaders = F.expr(f"approx_top_k_estimate({merged}, {ceil(1 / (0.8 * share))})")
     return (
-        without_stop_words(tokens, stop_words, "token")
+        _for_first_merge(without_stop_words(tokens, stop_words, "token"), "month_start")
+        .agg(F.count("*").alias("token_count"), sketch.alias("sketch"))
         .groupBy("month_start")
-        .agg(F.count("*").alias("token_count"), leaders.alias("leaders"))
+        .agg(F.sum("token_count").alias("token_count"), leaders.alias("leaders"))
         .select("month_start", "token_count", F.inline("leaders").alias("token", "occurrences"))
         .where(F.col("occurrences") >= cut * F.col("token_count"))
         .drop("token_count")
     )
+
+
+def _for_first_merge(rows: DataFrame, key: Column | str) -> GroupedData:
+    """Group by `key` and by batches of tasks, so that no group merges more than so many sketches."""
+    task_batch = F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE)
+    return rows.withColumn("task_batch", task_batch).groupBy(key, "task_batch")

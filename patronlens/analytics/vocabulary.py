@@ -34,10 +34,10 @@ def tokenize_reviews(reviews: DataFrame) -> DataFrame:
 
 def remove_stop_words(reviews: DataFrame, words: Collection[str] | None = None) -> DataFrame:
     """Each review's tokens without `words`, by default the English stop list, joined by spaces."""
-    kept = text.without_words(F.col("tokens"), text.default_stop_words() if words is None else words)
+    words = text.default_stop_words() if words is None else words
     return (
         with_computed_once(reviews, tokens=review_tokens())
-        .withColumn("kept", kept)
+        .withColumn("kept", text.without_words(F.col("tokens"), words))
         .select(
             "review_id",
             "cid",

@@ -52,7 +52,7 @@ _ARGUMENTS = {
     "--mode": {"choices": ["errorifexists", "append"], "help": "what to do if the folder exists"},
     "--start": {"type": date.fromisoformat, "help": "the first delivery date to load"},
     "--end": {"type": date.fromisoformat, "help": "the last delivery date to load"},
-    "--interval": {"help": "keep running at this pace, such as '1 minute' (default: catch up, stop)"},
+    "--interval": {"help": "keep running at this pace, like '1 minute' (default: just catch up)"},
     "--max-files": {"type": int, "help": "the most files to take from each input per batch"},
     "--output": {"help": "a new folder for the result as Parquet (default: show the first rows)"},
 }

@@ -27,7 +27,7 @@ _SMOOTHING_DAYS = 30
 
 
 def churn_prediction(purchases: DataFrame, classified: DataFrame, cutoff: date) -> DataFrame:
-    """Per earlier buyer, the chance that they buy nothing next quarter, and whether they `churned`."""
+    """Per earlier buyer, the chance of buying nothing next quarter, and whether they `churned`."""
     events = customer_events(sales_with(purchases, "invoice_date"), classified, "delivery_date")
     reviews, positive = (_past_total(measure) for measure in ("review_count", "review_score"))
     features = [*_purchase_features(), F.log1p(reviews), (positive + 1) / (reviews + 2)]

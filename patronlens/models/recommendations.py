@@ -47,7 +47,8 @@ def _rules(history: DataFrame, min_confidence: float) -> Lookup:
         for given, then in ("ab", "ba")
     )
     pairs = frequent_pairs(invoice_baskets(history), _MIN_BASKETS_PER_RULE)
-    rules = pairs.select(F.inline(F.array(*directions))).where(F.col("confidence") >= min_confidence)
+    rules = pairs.select(F.inline(F.array(*directions)))
+    rules = rules.where(F.col("confidence") >= min_confidence)
     to_itself = rules.select(F.col("companion").alias("stock_code"), "companion").distinct()
     return Lookup.of(rules.unionByName(to_itself, allowMissingColumns=True))
 

@@ -46,7 +46,7 @@ def customer_segments(
 
 
 def _standardized(customers: DataFrame) -> DataFrame:
-    """Each customer's `features`, shifted and scaled to mean 0 and deviation 1, or 0 if constant."""
+    """Each customer's `features`, brought to mean 0 and deviation 1, or 0 if constant."""
     moments = customers.agg(
         *(F.array(F.avg(f), F.when(F.min(f) < F.max(f), F.stddev_pop(f))) for f in _FEATURES)
     ).first()

@@ -39,7 +39,8 @@ def keyword_synonyms(
     """
     tokenized = with_computed_once(reviews, tokens=review_tokens()).select("tokens").dropna()
     listed = without_stop_words(with_default_keyword(keywords), stop_words, "keyword")
-    descriptions = without_stop_words(_context_weights(tokenized, min_together), stop_words, "token")
+    contexts = _context_weights(tokenized, min_together)
+    descriptions = materialize(without_stop_words(contexts, stop_words, "token"))
     words = materialize(
         _leanings(tokenized, keyword_weights(keywords, stop_words)).join(
             listed, F.col("token") == F.col("keyword"), "left"
@@ -47,7 +48,7 @@ def keyword_synonyms(
     )
     is_listed = F.col("keyword").isNotNull()
     of_keywords = words.where(is_listed).select("keyword", F.col("leaning").alias("wanted_leaning"))
-    similar = _similarities(materialize(descriptions), listed).join(
+    similar = _similarities(descriptions, listed).join(
         words.select("token", "leaning", is_listed.alias("is_listed")), "token"
     )
     candidates = (
@@ -115,7 +116,8 @@ def _leanings(tokenized: DataFrame, weights: DataFrame) -> DataFrame:
         .agg(F.count("*"), F.avg(score), F.avg(score**2))
         .toDF("token", "reviews", "mean", "mean_square")
     )
-    mean, mean_square = (F.sum(reviews * F.col(m)) / F.sum(reviews) for m in ("mean", "mean_square"))
+    mean = F.sum(reviews * F.col("mean")) / F.sum(reviews)
+    mean_square = F.sum(reviews * F.col("mean_square")) / F.sum(reviews)
     excess = F.col("mean") - moments.agg(mean).scalar()
     standard_error = F.sqrt(moments.agg(mean_square - mean**2).scalar() / reviews)
     # Less praise than usual is not yet blame, so the excess must have the sign of the mean itself.

@@ -43,14 +43,15 @@ class HotKeys:
         """
         if not self:
             return frame.join(other, list(self.keys), how)
-        hashes, tasks = (F.lit(list(side)) for side in zip(*self.tasks_by_hash.items(), strict=True))
-        needed = F.map_from_arrays(hashes.cast("array<bigint>"), tasks)[F.xxhash64(*self.keys)]
-        salt_count = F.when(self.is_hot(), needed).otherwise(1)
+        hashes = F.lit(list(self.tasks_by_hash)).cast("array<bigint>")
+        tasks = F.map_from_arrays(hashes, F.lit(list(self.tasks_by_hash.values())))
+        salt_count = F.when(self.is_hot(), tasks[F.xxhash64(*self.keys)]).otherwise(1)
         # Unlike a random salt, this one is the same when a lost task runs again. The partition
         # tells exact copies of a row apart.
         salt = F.pmod(F.hash(F.spark_partition_id(), *frame.columns), salt_count)
         copies = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salt_count - 1)))
-        return frame.withColumn("_salt", salt).join(copies, [*self.keys, "_salt"], how).drop("_salt")
+        dealt = frame.withColumn("_salt", salt)
+        return dealt.join(copies, [*self.keys, "_salt"], how).drop("_salt")
 
 
 def salted_join(

@@ -100,7 +100,7 @@ def with_range_totals(
 
 
 def time_block(time: Column, hot_keys: HotKeys) -> Column:
-    """A block for `with_running` that cuts the timelines of hot keys and leaves the others whole."""
+    """A block for `with_running` that cuts the timelines of hot keys and leaves others whole."""
     return F.when(hot_keys.is_hot(), period_number(time, _BLOCK_LENGTH))
 
 

@@ -11,16 +11,14 @@ from patronlens.functions import money
 from patronlens.functions.numbers import as_double
 from patronlens.jobs.metric_build import publish, stage_metric
 from patronlens.jobs.refresh import refresh
-from patronlens.plans.common import (
+from patronlens.plans.common import RUN_INSTANT, new_table, purchases_and_reviews
+from patronlens.plans.sql_parts import (
     AMOUNT,
     LINES,
     NAMED_CUSTOMER,
     POSITIVE,
     PURCHASE_RECORDS,
-    RUN_INSTANT,
     VENDOR_REVIEWS,
-    new_table,
-    purchases_and_reviews,
 )
 from patronlens.sources.dataset import Dataset
 from patronlens.sources.staging import read_parquet_files, stage_parquet, write_purchase_csv
@@ -82,7 +80,7 @@ REVIEW_STATS_SQL = f"WITH {_METRIC} SELECT * FROM stats"
 
 
 def behavior_outer_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The metric's rows with the `cid` behind each, and with the ids of customers who only review."""
+    """The metric's rows with the `cid` behind each and the ids of customers who only review."""
     purchases, classified = purchases_and_reviews(Dataset(spark, data_dir))
     spend, stats = metric.spend_per_customer(purchases), metric.review_stats(classified)
     return metric.join_behavior(spend, stats, keep_reviewer_ids=True).select(

@@ -1,4 +1,4 @@
-"""What several plans, and the SQL beside them, have in common."""
+"""What several plans have in common."""
 
 from datetime import UTC, datetime
 
@@ -29,117 +29,3 @@ def new_table(spark: SparkSession, name: str) -> str:
 def with_price_as_double(purchases: DataFrame) -> DataFrame:
     """Finish a result by turning its exact `unit_price` into a double."""
     return purchases.withColumn("unit_price", as_double("unit_price"))
-
-
-# DuckDB lower-cases the dotted capital I (304) without its combining dot.
-TOKENS = "regexp_extract_all(lower(replace(review_str, chr(304), 'i ')), '[a-z0-9_]+')"
-
-POSITIVE = f"coalesce(list_contains({TOKENS}, 'good'), false)::INT"
-
-NAMED_CUSTOMER = (
-    "try_cast(regexp_extract(cid, '^[[:space:]]*([+-]?[0-9]+)[[:space:]]*$', 1) AS BIGINT)"
-)
-
-AMOUNT = "quantity * unit_price::DECIMAL(28, 3)"
-
-STOP_LIST = "(SELECT lower(word) FROM stop_words)"
-
-PURCHASE_COLUMNS = """
-    invoice_number, stock_code, detail, quantity, invoice_date,
-    unit_price::DOUBLE AS unit_price, customer_id, country"""
-
-LINES = f"lines AS (SELECT *, {AMOUNT} AS amount FROM user_purchase)"
-
-REVIEWS = f"""
-reviews AS (
-    SELECT *, {TOKENS} AS tokens, {POSITIVE} AS positive_review, {NAMED_CUSTOMER} AS customer_id
-    FROM movie_review
-)"""
-
-REVIEWERS = f"""{REVIEWS},
-reviewers AS (
-    SELECT customer_id, count(*) AS review_count, sum(positive_review)::BIGINT AS review_score
-    FROM reviews WHERE customer_id IS NOT NULL GROUP BY ALL
-)"""
-
-EVENTS = f"""{LINES}, {REVIEWS},
-events AS (
-    SELECT * FROM (
-        SELECT customer_id, invoice_date AS occurred_at, invoice_date::DATE AS known_on, amount,
-               1 AS line, NULL::INT AS review, NULL::INT AS positive
-        FROM lines
-        UNION ALL
-        SELECT customer_id, review_time, delivery_date, NULL, NULL, 1, positive_review FROM reviews
-    ) WHERE customer_id IS NOT NULL
-)"""
-
-EVENT_TOTALS = """
-    sum(amount)::DOUBLE AS amount_spent, sum(review)::BIGINT AS review_count,
-    sum(positive)::BIGINT AS review_score"""
-
-_QUOTED = '"(?:[^"]|"")*"'
-
-_FIELD_TEXTS = f"""
-    list_transform(
-        regexp_extract_all(record_text || ',', '((?:{_QUOTED})?[^,]*),', 1),
-        lambda f: CASE WHEN f LIKE '"%"' THEN replace(f[2:-2], '""', '"') ELSE nullif(f, '') END
-    )"""
-
-PURCHASE_RECORDS = rf"""
-split_records AS (SELECT *, {_FIELD_TEXTS} AS f FROM purchase_csv WHERE record_no <> 1),
-typed_records AS (
-    SELECT *, f[1] AS invoice_number, f[2] AS stock_code, f[3] AS detail, f[8] AS country,
-        CASE WHEN regexp_full_match(f[4], '[+-]?\d+') THEN try_cast(f[4] AS INT) END AS quantity,
-        CASE WHEN regexp_full_match(f[5], '\d\d\d\d-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d')
-              AND f[5] NOT LIKE '0000%'
-             THEN try_cast(f[5] AS TIMESTAMP) END AS invoice_date,
-        CASE WHEN regexp_full_match(f[6], '[+-]?(\d+\.?\d*|\.\d+)')
-             THEN try_cast(try_cast(f[6] AS DECIMAL(18, 3)) AS DECIMAL(8, 3)) END AS unit_price,
-        CASE WHEN regexp_full_match(f[7], '[+-]?\d+')
-             THEN try_cast(f[7] AS BIGINT) END AS customer_id
-    FROM split_records
-),
-checked_records AS (
-    SELECT *, CASE
-        WHEN NOT regexp_full_match(record_text || ',', '(({_QUOTED}|[^",\r\n]*),){{8}}')
-            THEN 'shape'
-        WHEN length(invoice_number) > 10 THEN 'invoice_number'
-        WHEN length(stock_code) > 20 THEN 'stock_code'
-        WHEN length(detail) > 1000 THEN 'detail'
-        WHEN f[4] IS NOT NULL AND quantity IS NULL THEN 'quantity'
-        WHEN f[5] IS NOT NULL AND invoice_date IS NULL THEN 'invoice_date'
-        WHEN f[6] IS NOT NULL AND unit_price IS NULL THEN 'unit_price'
-        WHEN f[7] IS NOT NULL AND customer_id IS NULL THEN 'customer_id'
-        WHEN length(country) > 20 THEN 'country'
-    END AS reason
-    FROM typed_records
-),
-accepted_records AS (
-    SELECT * FROM checked_records QUALIFY count(reason) OVER (PARTITION BY file_name) = 0
-)"""
-
-_ANY_FIELD = rf"(?:{_QUOTED})?[^,\n]*"
-
-VENDOR_REVIEWS = rf"""
-vendor_files AS (
-    SELECT file_name, delivery_date, list_transform(
-        list_filter(
-            list_transform(
-                regexp_extract_all(file_text || chr(10), '({_ANY_FIELD}(?:,{_ANY_FIELD})*)\n', 1),
-                lambda line: regexp_replace(line, '\r$', '')
-            ),
-            lambda line: line <> ''
-        ),
-        lambda record_text: {_FIELD_TEXTS}
-    ) AS records
-    FROM review_csv
-),
-vendor_reviews AS (
-    SELECT file_name, delivery_date,
-           nullif(fields[list_position(header, 'cid')], '') AS cid,
-           nullif(fields[list_position(header, 'review_str')], '') AS review_str
-    FROM (
-        SELECT file_name, delivery_date, records[1] AS header, unnest(records[2:]) AS fields
-        FROM vendor_files
-    )
-)"""

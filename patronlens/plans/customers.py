@@ -3,14 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from patronlens.analytics import activity, customers, timelines
-from patronlens.plans.common import (
-    EVENTS,
-    LINES,
-    REVIEWERS,
-    REVIEWS,
-    new_table,
-    purchases_and_reviews,
-)
+from patronlens.plans.common import new_table, purchases_and_reviews
+from patronlens.plans.sql_parts import EVENTS, LINES, REVIEWERS, REVIEWS
 from patronlens.sources.catalog import replace_table
 from patronlens.sources.dataset import Dataset
 
@@ -133,7 +127,8 @@ SPEND_SENTIMENT_CORRELATION_SQL = f"""
 WITH {_SPENDERS}, {REVIEWERS},
 measures(measure) AS (VALUES ('review_count'), ('review_score'), ('positive_share')),
 pairs AS (
-    SELECT spend::DOUBLE AS x, unnest(['review_count', 'review_score', 'positive_share']) AS measure,
+    SELECT spend::DOUBLE AS x,
+           unnest(['review_count', 'review_score', 'positive_share']) AS measure,
            unnest([review_count, review_score, review_score / review_count]) AS y
     FROM spenders JOIN reviewers USING (customer_id)
 ),
@@ -169,7 +164,7 @@ GROUP BY cohort_month, months_since, cohort_size
 
 
 def customer_rolling_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's measures over the trailing 30 days, for every day on which they are active."""
+    """Each customer's measures over the trailing 30 days, for each of their active days."""
     return activity.rolling_activity(*purchases_and_reviews(Dataset(spark, data_dir)))
 
 

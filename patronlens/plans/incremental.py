@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from patronlens.analytics import activity
 from patronlens.jobs import merges
 from patronlens.jobs.review_load import load_deliveries, read_deliveries
-from patronlens.plans.common import EVENT_TOTALS, EVENTS, REVIEWS, new_table, purchases_and_reviews
+from patronlens.plans.common import new_table, purchases_and_reviews
+from patronlens.plans.sql_parts import EVENT_TOTALS, EVENTS, REVIEWS
 from patronlens.sources.dataset import Dataset
 from patronlens.sources.purchase_files import read_purchase_records
 from patronlens.sources.staging import stage_parquet

@@ -16,7 +16,8 @@ from patronlens.models import (
     topics,
 )
 from patronlens.operators.execution import across_all_cores
-from patronlens.plans.common import STOP_LIST, TOKENS, new_table, purchases_and_reviews
+from patronlens.plans.common import new_table, purchases_and_reviews
+from patronlens.plans.sql_parts import STOP_LIST, TOKENS
 from patronlens.sources.catalog import replace_table
 from patronlens.sources.dataset import Dataset
 from patronlens.workspace import new_folder
@@ -26,14 +27,14 @@ CUTOFF = date(2021, 10, 1)
 
 
 def sentiment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The holdout reviews as scored by a sentiment model that was trained, saved and loaded again."""
+    """The holdout reviews as scored by a model that was trained, saved and loaded again."""
     judged = Dataset(spark, data_dir).judged_reviews()
     model = sentiment.train_sentiment_model(judged, new_folder(spark, "model"))
     return model.score(judged.where("holdout")).select("label_id", "probability", "positive_review")
 
 
 def learned_review_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published table of each `cid`'s positive reviews, by a trained model and by the keyword."""
+    """The published table of each `cid`'s positive reviews, by a model and by the keyword."""
     data = Dataset(spark, data_dir)
     model = sentiment.train_sentiment_model(data.judged_reviews(), new_folder(spark, "model"))
     classified = classify_reviews(across_all_cores(data.reviews()))

@@ -4,14 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patronlens.jobs import purchase_load, review_load
 from patronlens.operators.execution import across_all_cores
-from patronlens.plans.common import (
-    POSITIVE,
-    PURCHASE_COLUMNS,
-    PURCHASE_RECORDS,
-    VENDOR_REVIEWS,
-    new_table,
-    with_price_as_double,
-)
+from patronlens.plans.common import new_table, with_price_as_double
+from patronlens.plans.sql_parts import POSITIVE, PURCHASE_COLUMNS, PURCHASE_RECORDS, VENDOR_REVIEWS
 from patronlens.sources import database
 from patronlens.sources.dataset import Dataset
 from patronlens.sources.purchase_files import read_purchase_records, scan_purchase_records

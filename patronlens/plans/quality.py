@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from patronlens.analytics import quality
-from patronlens.plans.common import AMOUNT, PURCHASE_COLUMNS, REVIEWS
+from patronlens.plans.sql_parts import AMOUNT, PURCHASE_COLUMNS, REVIEWS
 from patronlens.schemas import PURCHASE_TEXT_LIMITS, PURCHASES
 from patronlens.sources.dataset import Dataset
 

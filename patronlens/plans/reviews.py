@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patronlens.analytics import classification, vocabulary
 from patronlens.operators.execution import across_all_cores
-from patronlens.plans.common import REVIEWS, STOP_LIST, TOKENS
+from patronlens.plans.sql_parts import REVIEWS, STOP_LIST, TOKENS
 from patronlens.sources.dataset import Dataset
 
 _TOKEN_USES = f"""{REVIEWS},

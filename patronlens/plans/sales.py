@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from patronlens.analytics import sales, timelines
-from patronlens.plans.common import LINES, REVIEWERS, purchases_and_reviews
+from patronlens.plans.common import purchases_and_reviews
+from patronlens.plans.sql_parts import LINES, REVIEWERS
 from patronlens.sources.dataset import Dataset
 
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patronlens.analytics.activity import with_spend_as_double
 from patronlens.analytics.classification import classify_reviews
-from patronlens.plans.common import (
+from patronlens.plans.common import with_price_as_double
+from patronlens.plans.sql_parts import (
     EVENT_TOTALS,
     EVENTS,
     LINES,
@@ -13,7 +14,6 @@ from patronlens.plans.common import (
     PURCHASE_RECORDS,
     REVIEWS,
     VENDOR_REVIEWS,
-    with_price_as_double,
 )
 from patronlens.sources.dataset import Dataset
 from patronlens.streaming import ingest, milestones, review_links, sessions, sources, totals

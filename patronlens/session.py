@@ -16,6 +16,8 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Tokens are ASCII before their case is folded, so no JVM need spend seconds on loading ICU.
     "spark.sql.icu.caseMappings.enabled": "false",
+    # Streams and iterations repeat more stages than the default of 100 compiled classes covers.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

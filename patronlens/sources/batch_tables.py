@@ -38,7 +38,7 @@ class _BatchTable(ABC):
         """The table's rows."""
 
     def read_for(self, batch_rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """At least the rows that share `keys` with a batch, so that joining it shuffles few more."""
+        """The rows that share `keys` with a batch and, unless the batch is small, all others."""
         return self.read() if self.is_new() else prefiltered(self.read(), batch_rows, keys)
 
     def holds(self, batch: str | int) -> bool:

@@ -159,8 +159,9 @@ def _with_quoting_state(pieces: DataFrame, sequence: WindowSpec) -> DataFrame:
     if_closed = (F.col("flips") - F.zeroifnull("settled_at")) % 2 == 1
     if_open = if_closed != F.col("settled_at").isNull()
     at_start = F.struct(F.lit(False).alias("if_closed"), F.lit(True).alias("if_open"))
+    after = F.struct(if_closed.alias("if_closed"), if_open.alias("if_open"))
     return (
-        counted.withColumn("after", F.struct(if_closed.alias("if_closed"), if_open.alias("if_open")))
+        counted.withColumn("after", after)
         .withColumn("before", F.coalesce(F.lag("after").over(sequence), at_start))
         .drop("flips", "settled_at")
     )

@@ -22,7 +22,7 @@ def start_batches(
     store: Callable[[DataFrame, int], None],
     interval: str | None,
 ) -> StreamingQuery:
-    """Hand the new or changed rows of each micro-batch to `store`, whose last write is to `table`."""
+    """Hand each batch's new or changed rows to `store`, whose last write must be to `table`."""
 
     def store_once(rows: DataFrame, batch: int) -> None:
         if table.holds(batch):

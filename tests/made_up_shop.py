@@ -113,7 +113,7 @@ def awkward_tables(seed=1):
         "purchase_csv": _purchase_records(rng),
         "review_csv": [_review_file(rng, number) for number in range(16)],
         "labeled_review": [
-            (number, _text(rng), _or_null(rng, [0, 1]), rng.random() < 0.25) for number in range(200)
+            (n, _text(rng), _or_null(rng, [0, 1]), rng.random() < 0.25) for n in range(200)
         ],
         "stop_words": [("the",), ("The",), ("MOVIE",), ("no",), ("wasn't",)],
         "review_keywords": [

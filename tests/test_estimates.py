@@ -6,8 +6,10 @@ from datetime import datetime, timedelta
 
 import pytest
 
+from patronlens.analytics import sketches
 from patronlens.plans import estimates
-from patronlens.plans.common import EVENTS, LINES, REVIEWS, STOP_LIST
+from patronlens.plans.sql_parts import EVENTS, LINES, REVIEWS, STOP_LIST
+from patronlens.sources.dataset import Dataset
 from tests import made_up_shop
 from tests.helpers import rows_of, run_sql
 
@@ -29,8 +31,8 @@ def crowded_dir(tmp_path_factory):
             for _ in range(90_000)
         ],
         "movie_review": [
-            made_up_shop.review(n, str(rng.randrange(50_000, 150_000)), some_text(), time=some_time())
-            for n in range(60_000)
+            made_up_shop.review(cid=str(customer), text=some_text(), time=some_time())
+            for customer in rng.choices(range(50_000, 150_000), k=60_000)
         ],
         "stop_words": [("W1",)],
     }
@@ -42,6 +44,15 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(autouse=True)
+def several_merges(monkeypatch):
+    """Have eight tasks build sketches, which are then merged three at a time."""
+    for name in ("purchases", "reviews"):
+        read = getattr(Dataset, name)
+        monkeypatch.setattr(Dataset, name, lambda data, read=read: read(data).repartition(8))
+    monkeypatch.setattr(sketches, "_SKETCHES_PER_MERGE", 3)
+
+
 def by_key(result, key_length=1):
     return {row[:key_length]: row[key_length:] for row in rows_of(result)}
 

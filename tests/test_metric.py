@@ -11,7 +11,7 @@ from patronlens.schemas import PURCHASES, REVIEWS
 from tests.helpers import assert_same_rows, frame_of, rows_of, session_settings
 from tests.made_up_shop import line, review
 
-LINES = [line(7, 6, "2.55"), line(8, 3, "2"), line(8, -1, "2"), line(9, 1, None), line(None, 1, "5")]
+LINES = [line(7, 6, "2.55"), line(8, 3, "2"), line(8, -1, "2"), line(9, 1, None), line(None, 5)]
 TEXTS_BY_CID = [
     ("7", "NOT GOOD"),
     ("7", "goodness"),

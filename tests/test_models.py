@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from patronlens.models import outlook, sentiment
 from patronlens.plans import learning
-from patronlens.plans.common import EVENTS, LINES, REVIEWERS, purchases_and_reviews
+from patronlens.plans.common import purchases_and_reviews
 from patronlens.plans.learning import CUTOFF
+from patronlens.plans.sql_parts import EVENTS, LINES, REVIEWERS
 from patronlens.sources.dataset import Dataset
 from tests import made_up_shop
 from tests.helpers import assert_same_rows, rows_of, run_sql
@@ -136,7 +137,7 @@ def test_topics_recover_the_themes_that_customers_write_about(spark, tmp_path):
         return made_up_shop.review(cid=str(customer), text=f"The {' '.join(words)}")
 
     reviews = [review_by(n % 50) for n in range(1500)]
-    reviews += [made_up_shop.review(cid=cid, text=text) for cid in ("99", None) for text in ("", None)]
+    reviews += [made_up_shop.review(1, cid, text) for cid in ("99", None) for text in ("", None)]
     mixes = learning.review_topics(spark, made_up_shop.write(tmp_path, {"movie_review": reviews}))
 
     total, on_theme = Counter(), Counter()
@@ -261,15 +262,18 @@ def test_nothing_from_the_cutoff_on_shapes_a_prediction(spark, sample_dir):
 def test_recommendations_are_new_and_beat_the_best_sellers(spark, data_dir):
     bought = f"""
         WITH {SALES}
-        SELECT DISTINCT customer_id, stock_code, is_history FROM sales WHERE stock_code IS NOT NULL"""
+        SELECT DISTINCT customer_id, stock_code, is_history
+        FROM sales WHERE stock_code IS NOT NULL"""
     owned, later = defaultdict(set), defaultdict(set)
     for customer, product, is_history in rows_of(run_sql(bought, data_dir)):
         (owned if is_history else later)[customer].add(product)
     buyers = Counter(product for products in owned.values() for product in products)
     best_sellers = sorted(buyers, key=lambda product: (-buyers[product], product))
 
+    recommended = learning.product_recommendations(spark, data_dir)
+
     lists = defaultdict(list)
-    for customer, rank, product in sorted(rows_of(learning.product_recommendations(spark, data_dir))):
+    for customer, rank, product in sorted(rows_of(recommended)):
         lists[customer].append(product)
         assert rank == len(lists[customer])
 

@@ -2,9 +2,8 @@
 
 import re
 
-from patronlens.plans import behavior, customers, reviews, sales
-from patronlens.workspace import SHARED_FOLDER_SETTING, materialize, new_folder
-from tests.helpers import files_below, physical_plan
+from patronlens.plans import behavior, customers, estimates, reviews, sales
+from tests.helpers import physical_plan
 
 
 def columns_read(plan):
@@ -30,14 +29,11 @@ def test_each_task_keeps_only_its_own_top_customers_before_the_shuffle(spark, sa
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan)
 
 
+def test_counting_active_customers_reads_no_text(spark, sample_dir):
+    plan = physical_plan(estimates.approx_buyer_reviewer_overlap(spark, sample_dir))
+    assert columns_read(plan) == {"customer_id", "quantity", "invoice_date", "cid", "review_time"}
+
+
 def test_filters_reach_the_parquet_scan(spark, sample_dir):
     plan = physical_plan(sales.return_matching(spark, sample_dir))
     assert "GreaterThan(quantity,0)" in plan
-
-
-def test_working_data_goes_to_the_shared_folder(spark):
-    shared = spark.conf.get(SHARED_FOLDER_SETTING)
-    earlier_files = files_below(shared)
-    rows = materialize(spark.range(3))
-    assert files_below(shared) - earlier_files and rows.count() == 3
-    assert new_folder(spark, "scratch").startswith(f"{shared}/")

@@ -44,7 +44,7 @@ def deliver(folder, start, end):
 
 
 def forget_last_batch(stored):
-    """Leave things as a crash would that comes after the table's write but before Spark's commit."""
+    """Leave things as a crash between the table's write and Spark's commit would."""
     [commits] = stored.glob("*/_checkpoint/commits")
     last = max(int(path.name) for path in commits.glob("[0-9]*"))
     for name in (str(last), f".{last}.crc"):
@@ -82,7 +82,7 @@ def test_a_crash_between_a_jobs_log_and_its_table_is_repaired(
 
 def test_a_late_line_moves_or_withdraws_only_the_milestones_after_it(spark, tmp_path, stored):
     def milestones_after(*days_and_amounts):
-        lines = [made_up_shop.line(7, n, time=datetime(2021, 6, day)) for day, n in days_and_amounts]
+        lines = [made_up_shop.line(7, n, time=datetime(2021, 6, d)) for d, n in days_and_amounts]
         path = tmp_path / "user_purchase.parquet" / f"{days_and_amounts[0][0]}.parquet"
         made_up_shop.write_rows(path, "user_purchase", lines)
         rows = streams.stream_spend_milestones(spark, str(tmp_path)).collect()
