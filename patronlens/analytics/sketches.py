@@ -126,6 +126,6 @@ def frequent_terms(reviews: DataFrame, stop_words: DataFrame, share: float = 0.0
 
 
 def _for_first_merge(rows: DataFrame, key: Column | str) -> GroupedData:
-    """Group by `key` and by batches of tasks, so that no group merges more than so many sketches."""
+    """Group by `key` and by batches of tasks, which bounds the sketches that a group merges."""
     task_batch = F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE)
     return rows.withColumn("task_batch", task_batch).groupBy(key, "task_batch")

@@ -96,5 +96,10 @@ def mark_negated(joined_tokens: Column, negations: Sequence[str] = NEGATIONS) ->
     return F.regexp_replace(joined_tokens, negated, "!$1 !$2")
 
 
+def digest(text: Column) -> Column:
+    """32 bytes that stand for the whole text where it is only compared; null for null text."""
+    return F.unhex(F.sha2(text, 256))
+
+
 def _any_of(words: Sequence[str]) -> str:
     return "|".join(map(re.escape, words))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from patronlens.analytics.activity import customer_events, customer_totals
 from patronlens.analytics.classification import classify_reviews
 from patronlens.analytics.metric import MEASURES
+from patronlens.analytics.resends import review_version
 from patronlens.functions.money import MONEY
 from patronlens.operators.running import with_running
 from patronlens.operators.skew import HotKeys
@@ -58,7 +59,7 @@ def upsert_reviews(reviews: DataFrame, location: str) -> None:
     come in any order, and one that comes again changes nothing.
     """
     table = latest_reviews_table(reviews.sparkSession, location)
-    version = F.struct("delivery_date", "review_str", "cid")
+    version = review_version()
     arrived = reviews.groupBy("review_id").agg(
         F.max(version).alias("arrived"), F.min("delivery_date").alias("first_arrived")
     )

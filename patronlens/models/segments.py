@@ -37,7 +37,8 @@ def customer_segments(
 
     @inheritable_thread_target(points.sparkSession)
     def fit(seed: int) -> KMeansModel:
-        clustering = KMeans(k=segment_count, seed=seed, maxIter=100, tol=0.01)
+        # The default solver fails when there are fewer distinct points than segments.
+        clustering = KMeans(k=segment_count, seed=seed, maxIter=100, tol=0.01, solver="row")
         return clustering.setPredictionCol("segment").fit(points)
 
     with ThreadPoolExecutor(restarts) as pool:

@@ -34,6 +34,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     nodes = merges[0].rows
     for merge in merges[1:]:
         nodes = _relabeled(nodes, "target", merge)
+        if merge is merges[-1] or not merge.broadcastable:
+            nodes = materialize(nodes)
     components = nodes.groupBy("target").agg(
         F.min("node").alias("component"), F.count("*").alias("component_size")
     )

@@ -9,7 +9,7 @@ from patronlens.analytics import activity
 from patronlens.jobs import merges
 from patronlens.jobs.review_load import load_deliveries, read_deliveries
 from patronlens.plans.common import new_table, purchases_and_reviews
-from patronlens.plans.sql_parts import EVENT_TOTALS, EVENTS, REVIEWS
+from patronlens.plans.sql_parts import EVENT_TOTALS, EVENTS, IS_CURRENT_VERSION, REVIEWS
 from patronlens.sources.dataset import Dataset
 from patronlens.sources.purchase_files import read_purchase_records
 from patronlens.sources.staging import stage_parquet
@@ -56,10 +56,7 @@ WITH {REVIEWS}
 SELECT review_id, cid, positive_review, delivery_date,
        min(delivery_date) OVER (PARTITION BY review_id) AS first_delivered
 FROM reviews
-QUALIFY 1 = row_number() OVER (
-    PARTITION BY review_id
-    ORDER BY delivery_date DESC, review_str DESC NULLS LAST, cid DESC NULLS LAST
-)
+QUALIFY {IS_CURRENT_VERSION}
 """
 
 

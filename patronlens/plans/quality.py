@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patronlens.analytics import quality
-from patronlens.plans.sql_parts import AMOUNT, PURCHASE_COLUMNS, REVIEWS
+from patronlens.analytics import quality, resends
+from patronlens.analytics.classification import classify_reviews
+from patronlens.plans.sql_parts import AMOUNT, IS_CURRENT_VERSION, LINES, PURCHASE_COLUMNS, REVIEWS
 from patronlens.schemas import PURCHASE_TEXT_LIMITS, PURCHASES
 from patronlens.sources.dataset import Dataset
+from patronlens.sources.purchase_files import read_purchase_records, without_headers
 
 
 def purchase_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,3 +109,67 @@ SELECT delivery_date, count(review_id) AS row_count,
 FROM calendar LEFT JOIN delivered USING (delivery_date)
 GROUP BY delivery_date
 """
+
+
+def metric_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers whose measures would change if each line and review counted only once."""
+    data = Dataset(spark, data_dir)
+    return resends.metric_without_repeats(data.purchases(), data.reviews())
+
+
+METRIC_WITHOUT_REPEATS_SQL = f"""
+WITH {LINES}, {REVIEWS},
+counted(customer_id, amount, review, positive, once) AS (
+    SELECT customer_id, amount, NULL, NULL,
+           1 = row_number() OVER (PARTITION BY {", ".join(PURCHASES.names)})
+    FROM lines
+    UNION ALL
+    SELECT customer_id, NULL, 1, positive_review, {IS_CURRENT_VERSION} FROM reviews
+)
+SELECT customer_id, if(bool_or(once), 'changed', 'removed') AS change_type,
+       sum(amount)::DOUBLE AS old_amount_spent,
+       (sum(amount) FILTER (once))::DOUBLE AS new_amount_spent,
+       sum(review)::BIGINT AS old_review_count,
+       (sum(review) FILTER (once))::BIGINT AS new_review_count,
+       sum(positive)::BIGINT AS old_review_score,
+       (sum(positive) FILTER (once))::BIGINT AS new_review_score
+FROM counted WHERE customer_id IS NOT NULL GROUP BY customer_id
+HAVING sum(amount) FILTER (NOT once) <> 0 OR count(review) FILTER (NOT once) > 0
+"""
+
+
+def review_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reviews that were edited, and whether that changed their label or their author."""
+    return resends.review_edits(classify_reviews(Dataset(spark, data_dir).reviews()))
+
+
+REVIEW_EDITS_SQL = f"""
+WITH {REVIEWS}
+SELECT review_id, count(DISTINCT (cid, review_str)) AS version_count, count(*) AS delivery_count,
+       min(arrived) AS first_delivered, max(arrived) AS last_edited,
+       count(DISTINCT positive_review) > 1 AS label_changed,
+       count(DISTINCT [cid]) > 1 AS cid_changed
+FROM (
+    SELECT *, min(delivery_date) OVER (PARTITION BY review_id, cid, review_str) AS arrived
+    FROM reviews
+)
+GROUP BY review_id HAVING version_count > 1
+"""
+
+
+def purchase_upload_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which purchase uploads resend records of which earlier ones, and how many."""
+    records = read_purchase_records(spark, Dataset(spark, data_dir).location("purchase_csv"))
+    return resends.upload_overlaps(without_headers(records))
+
+
+PURCHASE_UPLOAD_OVERLAPS_SQL = """
+SELECT file_name, first_file, count(*) AS resent_count, record_count,
+       resent_count / record_count AS resent_share
+FROM (
+    SELECT file_name, min(file_name) OVER (PARTITION BY record_text) AS first_file,
+           count(*) OVER (PARTITION BY file_name) AS record_count
+    FROM purchase_csv WHERE record_no <> 1
+)
+WHERE first_file <> file_name GROUP BY file_name, first_file, record_count
+"""

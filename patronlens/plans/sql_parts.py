@@ -11,6 +11,11 @@ NAMED_CUSTOMER = (
 
 AMOUNT = "quantity * unit_price::DECIMAL(28, 3)"
 
+IS_CURRENT_VERSION = """1 = row_number() OVER (
+    PARTITION BY review_id
+    ORDER BY delivery_date DESC, review_str DESC NULLS LAST, cid DESC NULLS LAST
+)"""
+
 STOP_LIST = "(SELECT lower(word) FROM stop_words)"
 
 PURCHASE_COLUMNS = """

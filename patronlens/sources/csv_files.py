@@ -1,25 +1,22 @@
 """Raw CSV files as a table of records, however large a single file is.
 
 Quoted fields can hold line breaks, and for such files Spark's CSV reader uses one task per file.
-Here a small file is cut into records in place. A large one is read line by line in parallel splits,
-and the lines are put together again from the quoting state that each split hands to the next.
+Here a small file is cut into records in place, and a large one is read in parallel splits.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
 from patronlens.functions import csv
 from patronlens.operators.execution import split_count
+from patronlens.sources.csv_splits import records_of_lines
 
 WHOLE_FILE_LIMIT_SETTING = "spark.patronlens.wholeFileLimitBytes"
 DEFAULT_WHOLE_FILE_LIMIT_BYTES = 32 * 1024 * 1024
 
-_SPLIT = ("file_name", "split_start")
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
-# A split with this many lines and no start of a record lies behind a quote that was left open.
-_RUNAWAY_LINES = 100_000
 
 
 def read_csv_records(spark: SparkSession, location: str) -> DataFrame:
@@ -36,7 +33,9 @@ def read_csv_records(spark: SparkSession, location: str) -> DataFrame:
     if split_count(files.where(~is_small)) == 0:
         return records
     lines = spark.read.text(location, lineSep="\n", recursiveFileLookup=True).where(~is_small)
-    return records.unionByName(_records_of_lines(lines))
+    split_start = F.col("_metadata.file_block_start").alias("split_start")
+    lines = lines.select(*_file_columns(), split_start, F.col("value").alias("line"))
+    return records.unionByName(records_of_lines(lines))
 
 
 def read_whole_files(reader: DataFrameReader | DataStreamReader, location: str) -> DataFrame:
@@ -68,104 +67,3 @@ def _file_columns() -> list[Column]:
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_modification_time").cast("date").alias("delivery_date"),
     ]
-
-
-def _records_of_lines(text_lines: DataFrame) -> DataFrame:
-    # A split is always read from its start, so a repeated task numbers its lines the same way.
-    lines = text_lines.select(
-        *_file_columns(),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("position"),
-        F.col("value").alias("line"),
-    )
-    numbered = _with_record_numbers(lines)
-    pieces = F.sort_array(F.collect_list(F.struct("split_start", "position", "line")))
-    joined = (
-        numbered.where(~F.col("stands_alone"))
-        .groupBy("file_name", "delivery_date", "record_no", "portion")
-        .agg(F.array_join(pieces["line"], "\n").alias("line"))
-    )
-    columns = ["file_name", "delivery_date", "record_no", "line"]
-    records = numbered.where("stands_alone").select(columns).unionByName(joined.select(columns))
-    text = csv.without_line_end(F.col("line"))
-    return records.withColumn("record_text", text).drop("line").where(F.col("record_text") != "")
-
-
-def _with_record_numbers(lines: DataFrame) -> DataFrame:
-    """Add the `record_no` of each line, and whether the line `stands_alone` as that record."""
-    in_split = _up_to_here(Window.partitionBy(*_SPLIT).orderBy("position"))
-    line = F.col("line")
-    has_quote = line.contains('"')
-    lines = lines.withColumns(
-        {
-            "opens": has_quote & csv.ends_inside_quotes(line),
-            "stays_open": ~has_quote | csv.ends_inside_quotes(F.concat(F.lit('"'), line)),
-            "has_content": ~line.isin("", "\r"),
-        }
-    )
-    lines = _with_quoting_state(lines, Window.partitionBy(*_SPLIT).orderBy("position"))
-    lines = lines.join(_split_entries(lines), list(_SPLIT))
-    continues = F.when(F.col("entered_open"), F.col("before.if_open")).otherwise(
-        F.col("before.if_closed")
-    )
-    started = F.count_if(~continues & F.col("has_content")).over(in_split)
-    return lines.withColumns(
-        {
-            "record_no": F.col("records_before") + started,
-            "stands_alone": ~continues & ~F.col("opens"),
-        }
-    )
-
-
-def _split_entries(lines: DataFrame) -> DataFrame:
-    """For each split, whether it is `entered_open` inside quotes and the `records_before` it.
-
-    `portion` changes at every split that a runaway quote covers, so such a record comes out in
-    several malformed parts instead of gathering the rest of its file in one task.
-    """
-    has_content = F.col("has_content")
-    splits = lines.groupBy(*_SPLIT).agg(
-        F.max_by("after.if_closed", "position").alias("opens"),
-        F.max_by("after.if_open", "position").alias("stays_open"),
-        F.count_if(has_content & ~F.col("before.if_closed")).alias("starts_if_closed"),
-        F.count_if(has_content & ~F.col("before.if_open")).alias("starts_if_open"),
-        F.count("*").alias("line_count"),
-    )
-    in_file = Window.partitionBy("file_name").orderBy("split_start")
-    entered_open = F.col("before.if_closed")
-    starts = F.when(entered_open, F.col("starts_if_open")).otherwise(F.col("starts_if_closed"))
-    is_runaway = (starts == 0) & (F.col("line_count") >= _RUNAWAY_LINES)
-    return _with_quoting_state(splits, in_file).select(
-        *_SPLIT,
-        entered_open.alias("entered_open"),
-        (F.sum(starts).over(_up_to_here(in_file)) - starts).alias("records_before"),
-        F.count_if(is_runaway).over(_up_to_here(in_file)).alias("portion"),
-    )
-
-
-def _with_quoting_state(pieces: DataFrame, sequence: WindowSpec) -> DataFrame:
-    """Add whether a quote is open `before` and `after` each piece of text in a sequence.
-
-    A piece says whether it ends inside quotes when begun outside (`opens`) and when begun inside
-    (`stays_open`). Where the two agree it settles the state; otherwise it flips or keeps it. Both
-    new columns give the answer `if_closed` and `if_open` at the start of the sequence.
-    """
-    so_far = _up_to_here(sequence)
-    opens = F.col("opens").cast("int")
-    settles = F.col("opens") == F.col("stays_open")
-    counted = pieces.withColumn("flips", F.sum(opens).over(so_far)).withColumn(
-        "settled_at", F.max(F.when(settles, F.col("flips") - opens)).over(so_far)
-    )
-    if_closed = (F.col("flips") - F.zeroifnull("settled_at")) % 2 == 1
-    if_open = if_closed != F.col("settled_at").isNull()
-    at_start = F.struct(F.lit(False).alias("if_closed"), F.lit(True).alias("if_open"))
-    after = F.struct(if_closed.alias("if_closed"), if_open.alias("if_open"))
-    return (
-        counted.withColumn("after", after)
-        .withColumn("before", F.coalesce(F.lag("after").over(sequence), at_start))
-        .drop("flips", "settled_at")
-    )
-
-
-def _up_to_here(sequence: WindowSpec) -> WindowSpec:
-    return sequence.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from patronlens.analytics.classification import classify_reviews
+from patronlens.functions.text import digest
 from patronlens.operators.execution import across_all_cores
 from patronlens.schemas import CSV_RECORDS, PURCHASES
 from patronlens.sources.batch_tables import AppendTable
@@ -70,6 +71,6 @@ def start_resend_filter(
     # In a stream the current time is that of the batch, and stays the same if it is replayed.
     stamped = classify_reviews(reviews).withColumn("batch_time", F.current_timestamp())
     versions = stamped.groupBy(
-        "review_id", "cid", "positive_review", F.unhex(F.sha2("review_str", 256)).alias("digest")
+        "review_id", "cid", "positive_review", digest(F.col("review_str")).alias("digest")
     ).agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
     return start_batches(versions.where("is_new"), table, table.append, interval)

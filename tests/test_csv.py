@@ -10,6 +10,7 @@ from decimal import Decimal
 import pytest
 
 from patronlens.schemas import PURCHASES
+from patronlens.sources import csv_splits
 from patronlens.sources.csv_files import WHOLE_FILE_LIMIT_SETTING, read_csv_records
 from patronlens.sources.purchase_files import (
     check_purchase_records,
@@ -22,7 +23,12 @@ from tests.helpers import assert_same_rows, frame_of, session_settings, write_fi
 from tests.made_up_shop import line
 
 VALID = dict(zip(PURCHASES.names, "1,A,mug,2,2022-01-14 09:05:00,2.55,7,Avel".split(",")))
-IN_SMALL_SPLITS = {WHOLE_FILE_LIMIT_SETTING: "100", "spark.sql.files.maxPartitionBytes": "700"}
+IN_SMALL_SPLITS = {
+    WHOLE_FILE_LIMIT_SETTING: "100",
+    "spark.sql.files.maxPartitionBytes": "700",
+    "spark.sql.files.openCostInBytes": "1",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+}
 
 
 def record(**fields):
@@ -136,6 +142,14 @@ def test_splitting_changes_no_record_even_where_quoting_is_broken(spark, tmp_pat
         assert_same_rows(read_csv_records(spark, folder), whole)
 
 
+def test_a_quote_that_never_closes_does_not_gather_the_whole_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_splits, "_RUNAWAY_LINES", 10)
+    folder = write_files(tmp_path, {"torn.csv": 'header\n1,"open\n' + "2,plain\n" * 1000})
+    with session_settings(spark, IN_SMALL_SPLITS):
+        parts = [row.record_text for row in read_csv_records(spark, folder).collect()]
+    assert "".join(parts).count("2,plain") == 1000 and max(map(len, parts)) < 1500
+
+
 def test_every_value_survives_an_export(spark, tmp_path):
     rng = random.Random(7)
     details = [None, "", " ", "NULL", "\\N", '"', '""', "\r", "a\rb", "\r\n", "\n", "\\", "#", "\0"]

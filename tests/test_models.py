@@ -207,6 +207,16 @@ def test_customers_who_are_all_alike_share_a_segment(spark, tmp_path):
     assert_same_rows(learning.customer_segments(spark, alike), [(0, 0), (1, 0), (2, 0)])
 
 
+def test_two_kinds_of_customers_make_two_segments(spark, tmp_path):
+    tables = {
+        "user_purchase": [made_up_shop.line(1), made_up_shop.line(2)],
+        "movie_review": [made_up_shop.review(cid="3")],
+    }
+    segments = learning.customer_segments(spark, made_up_shop.write(tmp_path, tables))
+    segment_of = dict(segments.collect())
+    assert segment_of[1] == segment_of[2] != segment_of[3]
+
+
 @on_realistic_and_awkward_tables
 def test_customers_who_leave_were_given_higher_chances(spark, data_dir):
     outcomes = f"""
