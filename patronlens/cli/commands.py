@@ -104,11 +104,11 @@ COMMANDS = {
     "load-with-quarantine": Command(
         purchase_load.load_with_quarantine, "source table quarantine --load-name --timestamp-format"
     ),
-    "export-purchases": Command(purchase_load.export_purchases, "table staging --mode"),
-    "export-database": Command(purchase_load.export_database, "database table staging --mode"),
-    "ingest-reviews": Command(review_load.ingest_review_files, "source target --mode"),
+    "export-purchases": Command(purchase_load.export_purchases, "table staging --append"),
+    "export-database": Command(purchase_load.export_database, "database table staging --append"),
+    "ingest-reviews": Command(review_load.ingest_review_files, "source target --append"),
     "classify-reviews": Command(
-        review_load.stage_classified_reviews, "source staging --keyword --model --mode"
+        review_load.stage_classified_reviews, "source staging --keyword --model --append"
     ),
     "build-metric": Command(
         metric_build.stage_metric, "staged_purchases staged_reviews staging --as-of"

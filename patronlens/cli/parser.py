@@ -49,7 +49,7 @@ _ARGUMENTS = {
     "--model": {"help": "a model saved by train-sentiment, to label in place of the keyword"},
     "--load-name": {"help": "a name under which the load can be repeated without doubling"},
     "--timestamp-format": {"help": "the pattern of invoice_date (default: yyyy-MM-dd HH:mm:ss)"},
-    "--mode": {"choices": ["errorifexists", "append"], "help": "what to do if the folder exists"},
+    "--append": {"action": "store_true", "help": "add to the folder if it exists (default: fail)"},
     "--start": {"type": date.fromisoformat, "help": "the first delivery date to load"},
     "--end": {"type": date.fromisoformat, "help": "the last delivery date to load"},
     "--interval": {"help": "keep running at this pace, like '1 minute' (default: just catch up)"},

@@ -17,7 +17,7 @@ def stage_metric(
     staged_reviews: str,
     staging: str,
     as_of: datetime | None = None,
-    mode: str = "errorifexists",
+    append: bool = False,
 ) -> DataFrame:
     """Combine exported purchases and classified reviews into the metric, and stage it as Parquet.
 
@@ -25,7 +25,7 @@ def stage_metric(
     """
     purchases = read_purchase_csv(spark, staged_purchases)
     classified = spark.read.schema(_CLASSIFIED_REVIEWS).parquet(staged_reviews)
-    return stage_parquet(user_behavior_metric(purchases, classified, as_of), staging, mode)
+    return stage_parquet(user_behavior_metric(purchases, classified, as_of), staging, append)
 
 
 def publish(spark: SparkSession, staging: str, table: str) -> DataFrame:

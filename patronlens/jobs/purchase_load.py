@@ -97,16 +97,16 @@ def load_with_quarantine(
 
 
 def export_purchases(
-    spark: SparkSession, table: str, staging: str, mode: str = "errorifexists"
+    spark: SparkSession, table: str, staging: str, append: bool = False
 ) -> DataFrame:
     """Write the whole table to `staging` as CSV files with headers, and return what they hold."""
-    write_purchase_csv(read_purchase_table(spark, table), staging, mode)
+    write_purchase_csv(read_purchase_table(spark, table), staging, append)
     return read_purchase_csv(spark, staging)
 
 
 def export_database(
-    spark: SparkSession, database: Database, table: str, staging: str, mode: str = "errorifexists"
+    spark: SparkSession, database: Database, table: str, staging: str, append: bool = False
 ) -> DataFrame:
     """Like `export_purchases`, for a purchase table in a relational database."""
-    write_purchase_csv(extract_purchases(spark, database, table), staging, mode)
+    write_purchase_csv(extract_purchases(spark, database, table), staging, append)
     return read_purchase_csv(spark, staging)

@@ -16,10 +16,10 @@ from patronlens.workspace import materialize
 
 
 def ingest_review_files(
-    spark: SparkSession, source: str, target: str, mode: str = "errorifexists"
+    spark: SparkSession, source: str, target: str, append: bool = False
 ) -> DataFrame:
     """Store the reviews at `source` with their text intact, so they can be classified again."""
-    return stage_parquet(read_review_files(spark, source), target, mode)
+    return stage_parquet(read_review_files(spark, source), target, append)
 
 
 def stage_classified_reviews(
@@ -28,7 +28,7 @@ def stage_classified_reviews(
     staging: str,
     keyword: str = DEFAULT_KEYWORD,
     model: str | None = None,
-    mode: str = "errorifexists",
+    append: bool = False,
 ) -> DataFrame:
     """Label the reviews at `source` by `keyword`, and stage their `cid` and `positive_review`.
 
@@ -39,7 +39,7 @@ def stage_classified_reviews(
         classified = SentimentModel.load(model).score(reviews)
     else:
         classified = classify_reviews(reviews, mentions_keyword(keyword))
-    return stage_parquet(classified.select("cid", "positive_review"), staging, mode)
+    return stage_parquet(classified.select("cid", "positive_review"), staging, append)
 
 
 def load_deliveries(

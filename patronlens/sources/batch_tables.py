@@ -7,7 +7,7 @@ by its name. No file is ever rewritten or removed. A table must have one writer
 
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,8 +63,7 @@ class _BatchTable(ABC):
         folder = f"{self.location}/{number:010d}~{kind}~{unique_name('try')}~{_checked(batch)}"
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
 
-    def _scan(self, commits: Iterable[_Commit], schema: StructType) -> DataFrame:
-        folders = [commit.folder for commit in commits]
+    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         rows = self.spark.read.schema(schema).parquet(*folders)
         # The limit tells the optimizer that there are no rows, so it drops any join to them.
         return rows if folders else rows.limit(0)
@@ -75,11 +74,12 @@ class AppendTable(_BatchTable):
 
     def read(self) -> DataFrame:
         """The rows of all stored batches."""
-        return self._scan(self._commits(), self.schema)
+        markers = matching_paths(self.spark, f"{self.location}/*~*/_SUCCESS")
+        return self._scan([marker.removesuffix("/_SUCCESS") for marker in markers], self.schema)
 
     def read_batch(self, batch: str | int) -> DataFrame:
         """The rows of one stored batch."""
-        return self._scan(self._commits(_checked(batch)), self.schema)
+        return self._scan([commit.folder for commit in self._commits(_checked(batch))], self.schema)
 
     def append(self, rows: DataFrame, batch: str | int) -> None:
         """Add the rows, unless the batch has been stored before."""
@@ -118,9 +118,9 @@ class KeyedTable(_BatchTable):
         """
         if self.holds(batch):
             return
-        commits, number = self._since_last_snapshot(), self._next_number()
+        folders, number = self._since_last_snapshot(), self._next_number()
         rows = rows.to(self.schema)
-        if not commits:
+        if not folders:
             self._write(rows, number, _SNAPSHOT, batch)
             return
         changes = rows.withColumn("_present", F.lit(True))
@@ -128,27 +128,27 @@ class KeyedTable(_BatchTable):
             removals = removed.select(*self.key, F.lit(False).alias("_present"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
         changes = changes.withColumn("_commit", F.lit(number).cast("bigint"))
-        if len(commits) > self.changes_per_snapshot:
-            snapshot = self._overlay(self._read(commits), materialize(changes))
+        if len(folders) > self.changes_per_snapshot:
+            snapshot = self._overlay(self._read(folders), materialize(changes))
             self._write(snapshot, number, _SNAPSHOT, batch)
         else:
             self._write(changes, number, _CHANGES, batch)
 
-    def _since_last_snapshot(self) -> list[_Commit]:
-        """The latest snapshot, followed by the changes made to it."""
-        commits = []
+    def _since_last_snapshot(self) -> list[str]:
+        """The folder of the latest snapshot, followed by those of the changes made to it."""
+        folders = []
         for commit in self._commits():
-            commits.insert(0, commit)
+            folders.insert(0, commit.folder)
             if commit.kind == _SNAPSHOT:
                 break
-        return commits
+        return folders
 
-    def _read(self, commits: Sequence[_Commit]) -> DataFrame:
-        snapshot = self._scan(commits[:1], self.schema)
-        if len(commits) <= 1:
+    def _read(self, folders: Sequence[str]) -> DataFrame:
+        snapshot = self._scan(folders[:1], self.schema)
+        if len(folders) <= 1:
             return snapshot
         schema = StructType(list(self.schema)).add("_present", "boolean").add("_commit", "long")
-        return self._overlay(snapshot, self._scan(commits[1:], schema))
+        return self._overlay(snapshot, self._scan(folders[1:], schema))
 
     def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         newest = F.max_by(F.struct(*self.schema.names, "_present"), F.struct("_commit", "_present"))

@@ -4,6 +4,8 @@ Quoted fields can hold line breaks, and for such files Spark's CSV reader uses o
 Here a small file is cut into records in place, and a large one is read in parallel splits.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
@@ -19,23 +21,37 @@ DEFAULT_WHOLE_FILE_LIMIT_BYTES = 32 * 1024 * 1024
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
-def read_csv_records(spark: SparkSession, location: str) -> DataFrame:
-    """Every record of the files at or below `location`, headers too; empty lines are skipped.
+class CsvFiles(NamedTuple):
+    """The `small_files` of a location, one row each, and the records of any large ones."""
 
-    The columns are `file_name` (the full path), `delivery_date` (the day the file was last
-    written), `record_no` (from 1 in each file) and `record_text` (without its line end).
-    """
+    small_files: DataFrame
+    records_of_large_files: DataFrame | None
+
+
+def read_csv_files(spark: SparkSession, location: str) -> CsvFiles:
+    """Read each file at or below `location` in the way that suits its size."""
     limit = int(spark.conf.get(WHOLE_FILE_LIMIT_SETTING, str(DEFAULT_WHOLE_FILE_LIMIT_BYTES)))
     is_small = F.col("_metadata.file_size") <= limit
     files = _whole_texts(spark.read, location)
-    records = records_of_files(_as_file_rows(files.where(is_small)))
+    small_files = _as_file_rows(files.where(is_small))
     # The size test prunes the listing, so this opens no file and mostly spares a second listing.
     if split_count(files.where(~is_small)) == 0:
-        return records
+        return CsvFiles(small_files, None)
     lines = spark.read.text(location, lineSep="\n", recursiveFileLookup=True).where(~is_small)
     split_start = F.col("_metadata.file_block_start").alias("split_start")
     lines = lines.select(*_file_columns(), split_start, F.col("value").alias("line"))
-    return records.unionByName(records_of_lines(lines))
+    return CsvFiles(small_files, records_of_lines(lines))
+
+
+def read_csv_records(spark: SparkSession, location: str) -> DataFrame:
+    """Every record of the files at or below `location`, headers too; empty lines are skipped.
+
+    The columns are `file_name` (the full path), `delivery_date` (the day the file was last
+    written), `record_no` (from 1 in each file) and `record_text` (without its line end).
+    """
+    small_files, of_large_files = read_csv_files(spark, location)
+    records = records_of_files(small_files)
+    return records if of_large_files is None else records.unionByName(of_large_files)
 
 
 def read_whole_files(reader: DataFrameReader | DataStreamReader, location: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Questions about paths on any file system that Spark can read."""
+"""Paths on any file system that Spark can read."""
 
 from collections.abc import Iterator
 
@@ -21,7 +21,17 @@ def holds_parquet(spark: SparkSession, location: str) -> bool:
     return location.endswith(".parquet") or any_path_matches(spark, f"{location}/*.parquet")
 
 
+def make_folder(spark: SparkSession, location: str) -> None:
+    """Create a folder and its parents unless they exist."""
+    file_system, path = _resolve(spark, location)
+    file_system.mkdirs(path)
+
+
 def _glob(spark: SparkSession, pattern: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    file_system, path = _resolve(spark, pattern)
     return file_system.globStatus(path) or []
+
+
+def _resolve(spark: SparkSession, location: str):
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -7,7 +7,7 @@ from patronlens.functions import csv
 from patronlens.operators.execution import shuffled_for_fan_out, split_count, with_computed_once
 from patronlens.operators.joins import Lookup
 from patronlens.schemas import CSV_FILES
-from patronlens.sources.csv_files import read_csv_records, records_of_files
+from patronlens.sources.csv_files import read_csv_files, records_of_files
 from patronlens.sources.filesystem import holds_parquet
 
 REVIEW_FIELDS = ("cid", "review_str")
@@ -20,14 +20,11 @@ def read_review_files(spark: SparkSession, location: str) -> DataFrame:
     the fields' exact text. Empty and missing fields are null, as is a column that a header lacks;
     other columns and surplus fields are ignored.
     """
-    if not holds_parquet(spark, location):
-        return reviews_of_records(read_csv_records(spark, location))
-    archive = spark.read.schema(CSV_FILES).parquet(location)
-    records = _records_with_positions(archive)
-    if split_count(archive) <= spark.sparkContext.defaultParallelism:
-        # With no more tasks than cores, the one that holds the largest file would set the pace.
-        records = shuffled_for_fan_out(records, "file_name", "record_no")
-    return _reviews(records)
+    if holds_parquet(spark, location):
+        return _reviews_of_archive(spark.read.schema(CSV_FILES).parquet(location))
+    small_files, large_records = read_csv_files(spark, location)
+    reviews = reviews_of_files(small_files)
+    return reviews if large_records is None else reviews.union(_reviews_of_records(large_records))
 
 
 def reviews_of_files(files: DataFrame) -> DataFrame:
@@ -35,7 +32,15 @@ def reviews_of_files(files: DataFrame) -> DataFrame:
     return _reviews(_records_with_positions(files))
 
 
-def reviews_of_records(records: DataFrame) -> DataFrame:
+def _reviews_of_archive(archive: DataFrame) -> DataFrame:
+    records = _records_with_positions(archive)
+    if split_count(archive) <= archive.sparkSession.sparkContext.defaultParallelism:
+        # With no more tasks than cores, the one that holds the largest file would set the pace.
+        records = shuffled_for_fan_out(records, "file_name", "record_no")
+    return _reviews(records)
+
+
+def _reviews_of_records(records: DataFrame) -> DataFrame:
     """The reviews in a table of records, where one file's records may lie in many tasks."""
     headers = records.where(F.col("record_no") == 1).select(
         "file_name", _field_positions(F.col("record_text")).alias("positions")

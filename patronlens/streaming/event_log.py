@@ -12,7 +12,7 @@ class EventLog:
     """Events with a `customer_id`, the time they `occurred_at`, and further `columns`.
 
     Each is stored with its `day`, because Spark skips Parquet data by a date but not by a zone-less
-    time. What a batch reads thus depends on how late its events are, not on how old the log is.
+    time. Of the files before a batch's earliest event, only the footers are then read.
     """
 
     def __init__(self, spark: SparkSession, location: str, columns: str):

@@ -30,7 +30,8 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.maxMetadataStringLength": "1000",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            # The space shows up any path that is confused with its URI.
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared folder")),
             "spark.log.level": "OFF",
         },
     )

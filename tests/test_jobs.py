@@ -103,6 +103,12 @@ def test_staging_into_an_existing_folder_fails_and_changes_nothing(
         assert files_below(tmp_path) == staged
 
 
+def test_staging_can_add_to_a_folder_on_request(spark, deliveries, tmp_path):
+    for row_count in (2, 4):
+        staged = stage_classified_reviews(spark, deliveries, str(tmp_path / "staged"), append=True)
+        assert staged.count() == row_count
+
+
 def test_publishing_replaces_the_table_with_the_parquet_files_alone(spark, table, tmp_path):
     for name, row_count in (("old", 5), ("new", 2)):
         spark.range(row_count).write.parquet(str(tmp_path / name))

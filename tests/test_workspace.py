@@ -1,9 +1,12 @@
 """Working data goes where every executor can reach it."""
 
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 
+from patronlens.plans.common import new_table
+from patronlens.sources.catalog import replace_table
 from patronlens.sources.database import embedded_database
 from patronlens.workspace import SHARED_FOLDER_SETTING, materialize, new_folder
 from tests.helpers import files_below
@@ -26,6 +29,11 @@ def test_working_data_goes_to_the_shared_folder(spark):
     assert new_folder(spark, "scratch").startswith(f"{shared}/")
 
 
+def test_the_tables_of_plans_lie_in_the_shared_folder(spark):
+    replace_table(spark.range(3), new_table(spark, "numbers"))
+    assert any(Path(spark.conf.get(SHARED_FOLDER_SETTING)).glob("*/numbers/*/*.parquet"))
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder(cluster):
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
         new_folder(cluster, "scratch")
