@@ -1,5 +1,6 @@
 """Exact ranks, bands and medians of large tables, computed from counts of distinct values."""
 
+import sys
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -79,17 +80,16 @@ def with_bands(frame: DataFrame, band_count: int, **measures: Column) -> DataFra
 def exact_medians(frame: DataFrame, value: str, keys: Sequence[str]) -> DataFrame:
     """One row per key with the `median` of its non-null values, of the middle two their mean.
 
-    Rows are counted per distinct value first, so a key costs only as much as it has distinct
-    values. That suits prices and other values that repeat.
+    Each key's balance opens at minus its number of rows and gains two for every row, in order of
+    value. The middle is where it passes 0.
     """
+    count, balance = F.col("count"), F.col("running_gain")
     counts = frame.where(F.col(value).isNotNull()).groupBy(*keys, value).count()
-    ordered = Window.partitionBy(*keys).orderBy(value)
-    through = F.sum("count").over(ordered)
-    total = F.sum("count").over(
-        ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    )
-    in_middle = (2 * through >= total) & (2 * (through - F.col("count")) <= total)
-    middle = counts.withColumn("in_middle", in_middle).where("in_middle")
+    openings = counts.groupBy(*keys).agg((-F.sum(count)).alias("gain"))
+    gains = counts.withColumn("gain", 2 * count).unionByName(openings, allowMissingColumns=True)
+    block = magnitude_block(F.coalesce(F.col(value).cast("double"), F.lit(-sys.float_info.max)))
+    running = with_running(gains, ["gain"], keys=keys, order=[value], block=block)
+    middle = running.where((balance >= 0) & (balance <= F.col("gain")))
     return middle.groupBy(*keys).agg(F.avg(value).alias("median"))
 
 
