@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from patronlens.operators.execution import shuffle_partitions
 
@@ -21,9 +22,13 @@ class HotKeys:
     tasks_by_hash: Mapping[int, int]
 
     @classmethod
-    def of(cls, frame: DataFrame, keys: Sequence[str]) -> "HotKeys":
-        """Count the keys of `frame`. No other column is read, and only hashes are shuffled."""
-        counts = frame.groupBy(F.xxhash64(*keys).alias("hash")).count()
+    def of(cls, frame: DataFrame, keys: Sequence[str], rows: str | None = None) -> "HotKeys":
+        """Count the keys of `frame`. No other column is read, and only hashes are shuffled.
+
+        Where `frame` already holds counts, `rows` names their column.
+        """
+        count = F.sum(rows) if rows else F.count("*")
+        counts = frame.groupBy(F.xxhash64(*keys).alias("hash")).agg(count.alias("count"))
         fair_share = counts.agg(F.ceil(F.sum("count") / shuffle_partitions(frame))).scalar()
         tasks = counts.select("hash", F.ceil(F.col("count") / fair_share).alias("tasks"))
         return cls(keys, dict(tasks.where(F.col("tasks") > 1).collect()))
@@ -48,7 +53,8 @@ class HotKeys:
         salt_count = F.when(self.is_hot(), tasks[F.xxhash64(*self.keys)]).otherwise(1)
         # Unlike a random salt, this one is the same when a lost task runs again. The partition
         # tells exact copies of a row apart.
-        salt = F.pmod(F.hash(F.spark_partition_id(), *frame.columns), salt_count)
+        plain = [field.name for field in frame.schema if isinstance(field.dataType, AtomicType)]
+        salt = F.pmod(F.hash(F.spark_partition_id(), *plain), salt_count)
         copies = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salt_count - 1)))
         dealt = frame.withColumn("_salt", salt)
         return dealt.join(copies, [*self.keys, "_salt"], how).drop("_salt")

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, which also receives Spark's checkpoints."""
@@ -34,6 +36,18 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute `frame` now and keep its rows in the shared folder, cutting its lineage."""
+    """Compute `frame` now and keep its rows in the shared folder, cutting its lineage.
+
+    Nothing can need the shuffles that led there afterwards, so Spark is told to free them at once.
+    A job of many steps then holds on disk only the shuffles of one.
+    """
+    settings = frame.sparkSession.conf
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    before = settings.get(_SHUFFLE_CLEANUP_SETTING)
+    settings.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        # A DataFrame takes the setting when it is made.
+        self_cleaning = frame.select("*")
+    finally:
+        settings.set(_SHUFFLE_CLEANUP_SETTING, before)
+    return self_cleaning.checkpoint()
