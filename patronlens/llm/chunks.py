@@ -1,53 +1,52 @@
 """Run NumPy and Arrow code over texts, a bounded chunk of whole texts at a time."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from patronlens.llm.arrays import offsets_of, run_starts
+
 Batches = Iterator[pa.RecordBatch]
-Columns = Mapping[str, np.ndarray | pa.Array]
 
-_CHUNK_BYTES = 2**20
+# Work on characters is fastest while it fits the processor's cache. Work on words gains from a
+# larger chunk, in which more of them repeat.
+CHARACTER_CHUNK_BYTES = 2**18
+WORD_CHUNK_BYTES = 2**22
+
 # Every row counts for this much more than its text, which bounds the rows of a chunk as well.
 _ROW_BYTES = 256
 _ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_ARROW_BATCH_BYTES = 8 * 2**20
+_ARROW_BATCH_BYTES = 7 * 2**20
 
 
-def map_batches(
-    frame: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str
-) -> DataFrame:
-    """`mapInArrow` for rows that may be large.
-
-    Spark's default batches take several times 64 MiB outside the heap on their way to Python, so a
-    session that has not chosen a size is given a smaller one.
-    """
-    settings = frame.sparkSession.conf
-    if settings.get(_ARROW_BATCH_SETTING, None) is None:
-        settings.set(_ARROW_BATCH_SETTING, str(_ARROW_BATCH_BYTES))
-    return frame.mapInArrow(function, schema)
+def apply_to_texts(
+    compute: Callable[[pa.Array], pa.Array], text: Column, result_type: str, chunk_bytes: int
+) -> Column:
+    """The column that `compute` makes of the texts, in which it sees a null one as empty."""
+    _prefer_small_batches(SparkSession.active())
 
+    @F.arrow_udf(result_type)
+    def in_chunks(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays(list(map(compute, text_chunks(texts.fill_null(""), chunk_bytes))))
 
-def map_texts(frame: DataFrame, compute: Callable[[pa.Array], Columns], schema: str) -> DataFrame:
-    """Replace the non-null `text` of each row by the columns that `compute` makes of it."""
-    kept = frame.drop("text").schema
-    names = kept.fieldNames()
+    return in_chunks(text)
 
-    def run(batches: Batches) -> Batches:
-        for chunk in chunks_of(batches):
-            yield pa.record_batch({name: chunk[name] for name in names} | compute(chunk["text"]))
 
-    return map_batches(frame, run, StructType([*kept, *StructType.fromDDL(schema)]))
+def map_batches(
+    frame: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str
+) -> DataFrame:
+    """`mapInArrow` for rows that may be large."""
+    _prefer_small_batches(frame.sparkSession)
+    return frame.mapInArrow(function, schema)
 
 
-def chunks_of(batches: Iterable[pa.RecordBatch], size: int = _CHUNK_BYTES) -> Batches:
-    """The batches cut between rows, into about `size` bytes of `text` each."""
+def chunks_of(batches: Iterable[pa.RecordBatch], size: int) -> Batches:
+    """The batches cut between rows, into about `size` bytes of their non-null `text` each."""
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).to_numpy() + _ROW_BYTES
         firsts = run_starts(offsets_of(sizes)[:-1] // size)
@@ -55,53 +54,15 @@ def chunks_of(batches: Iterable[pa.RecordBatch], size: int = _CHUNK_BYTES) -> Ba
             yield batch.slice(first, end - first)
 
 
-def offsets_of(sizes: np.ndarray) -> np.ndarray:
-    """Where each of several consecutive stretches starts, and where the last one ends."""
-    return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
-
-
-def owners_of(sizes: np.ndarray) -> np.ndarray:
-    """For each element of several consecutive stretches, the number of its stretch."""
-    return np.repeat(np.arange(len(sizes)), sizes)
-
-
-def run_starts(values: np.ndarray) -> np.ndarray:
-    """Where each run of equal values starts."""
-    opens = np.ones(len(values), bool)
-    np.not_equal(values[1:], values[:-1], out=opens[1:])
-    return np.flatnonzero(opens)
+def text_chunks(texts: pa.Array | pa.ChunkedArray, size: int) -> Iterator[pa.Array]:
+    """Non-null `texts` in chunks of about `size` bytes."""
+    return (chunk["text"] for chunk in chunks_of(pa.table({"text": texts}).to_batches(), size))
 
 
-def count_distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct values in ascending order, and how often each occurs."""
-    values = np.sort(values)
-    starts = run_starts(values)
-    return values[starts], np.diff(starts, append=len(values))
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Give a session that has not chosen a size for Arrow batches a smaller one than the default.
 
-
-def code_points(text: str) -> np.ndarray:
-    """The characters of `text` as numbers."""
-    return np.frombuffer(text.encode("utf-32-le"), "<u4")
-
-
-@dataclass(frozen=True)
-class Words:
-    """The words of several texts, split at ASCII white space and numbered by a shared vocabulary.
-
-    Costly work on a word is then done once, on `vocabulary`, and spread by indexing with `codes`.
+    That is 64 MiB, and takes several times as much outside the heap on its way to Python.
     """
-
-    vocabulary: pa.Array
-    codes: np.ndarray
-    counts: np.ndarray
-
-    @classmethod
-    def of(cls, texts: pa.Array) -> "Words":
-        """Split `texts`, none of which may be null."""
-        parts = pc.ascii_split_whitespace(texts)
-        encoded = parts.flatten().dictionary_encode()
-        codes, counts = encoded.indices.to_numpy(), parts.value_lengths().to_numpy()
-        blanks = np.flatnonzero(codes == pc.index(encoded.dictionary, "").as_py())
-        owners = np.searchsorted(offsets_of(counts), blanks, side="right") - 1
-        counts = counts - np.bincount(owners, minlength=len(counts))
-        return cls(encoded.dictionary, np.delete(codes, blanks), counts)
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, str(_ARROW_BATCH_BYTES))

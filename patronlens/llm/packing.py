@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronlens.llm.chunks import offsets_of
+from patronlens.llm.arrays import offsets_of
 from patronlens.operators.ranking import with_position
 from patronlens.workspace import materialize, unique_name
 

@@ -12,14 +12,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from patronlens.llm.chunks import Batches, Words, chunks_of, map_batches, offsets_of
+from patronlens.llm.arrays import Words, lists_of
+from patronlens.llm.chunks import WORD_CHUNK_BYTES, Batches, chunks_of, map_batches
 from patronlens.llm.corpus import ids_and_texts
 
 ID_TYPE = np.dtype("<u4")
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _PIECE_TYPES = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
-_CHUNK_BYTES = 4 * 2**20
 _REMEMBERED_WORDS = 400_000
 _WORDS_PER_CALL = 2048
 # Normalizers that never let one word change another.
@@ -57,7 +57,7 @@ def token_pieces(
 
     def run(batches: Batches) -> Batches:
         encoder = None
-        for chunk in chunks_of(batches, _CHUNK_BYTES):
+        for chunk in chunks_of(batches, WORD_CHUNK_BYTES):
             encoder = encoder or encoder_type(definition)
             encoded = zip(chunk["doc_id"].to_pylist(), encoder.encode(chunk["text"]))
             rows = [row for doc_id, ids in encoded for row in pieces_of(doc_id, ids + ending)]
@@ -124,8 +124,7 @@ class _WordEncoder(_TextEncoder):
         # Frequent words turn up early, so the latest are the ones to forget.
         while len(self.known) > _REMEMBERED_WORDS:
             self.known.popitem()
-        by_text = pa.LargeListArray.from_arrays(offsets_of(words.counts), ids.take(words.codes))
-        return pc.binary_join(by_text, b"").to_pylist()
+        return pc.binary_join(lists_of(ids.take(words.codes), words.counts), b"").to_pylist()
 
     def _learn(self, words: list[str]) -> None:
         encoding = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
