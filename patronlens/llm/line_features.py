@@ -20,14 +20,13 @@ class Lines:
     """The lines of several texts that are not blank.
 
     Text i has `counts[i]` of them. Each has its `numbers` entry, counting all of its text's lines
-    from 0, its `lengths` entry in characters, and a row of `features`: its own measures, then those
-    of the line before and of the line after it, which are zero where there is none.
+    from 0, its `lengths` entry in characters, and a row of `measures`.
     """
 
     counts: np.ndarray
     numbers: np.ndarray
     lengths: np.ndarray
-    features: np.ndarray
+    measures: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array) -> "Lines":
@@ -39,17 +38,25 @@ class Lines:
         lines, lengths, owners = lines.take(filled), lengths[filled], owners_of(sizes)[filled]
 
         measures = [np.ones(len(lines)), *_of_characters(lines, lengths), *_of_words(lines)]
-        own = np.column_stack(measures).astype(np.float32)
-        before = np.roll(own, 1, axis=0) * (np.diff(owners, prepend=-1) == 0)[:, None]
-        after = np.roll(own, -1, axis=0) * (np.diff(owners, append=-1) == 0)[:, None]
         return cls(
             counts=np.bincount(owners, minlength=len(texts)),
             numbers=filled - offsets_of(sizes)[owners],
             lengths=lengths,
-            features=np.hstack([own, before, after]),
+            measures=np.column_stack(measures).astype(np.float32),
         )
 
 
+def with_neighbors(measures: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Each line's measures, then those of the line before and of the line after it.
+
+    The lines form consecutive chains of `sizes`, and beyond a chain's ends all measures are zero.
+    """
+    owners = owners_of(sizes)
+    before = np.roll(measures, 1, axis=0) * (np.diff(owners, prepend=-1) == 0)[:, None]
+    after = np.roll(measures, -1, axis=0) * (np.diff(owners, append=-1) == 0)[:, None]
+    return np.hstack([measures, before, after])
+
+
 def _kind_of(char: str) -> int:
     if unicodedata.category(char)[0] in "LM":
         return _CAPITAL if char.isupper() else _LETTER

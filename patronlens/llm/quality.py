@@ -5,8 +5,8 @@ line and of its two neighbors and from the labels beside it. Forward-backward gi
 chance of being good, and a document's quality is their mean, weighted by the lines' lengths.
 
 Judgements are of whole documents, so in training a line takes its document's label. Chains in which
-the label never changes would teach that it cannot. Training chains are therefore cut from the
-shuffled documents laid end to end, and good and bad stretches meet in them.
+the label never changes would teach that it cannot. So the field also trains on chains spliced from
+short stretches of different documents, in which good and bad lines meet.
 """
 
 from dataclasses import dataclass
@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 
 from patronlens.llm.arrays import lists_of, offsets_of, owners_of, structs_of
 from patronlens.llm.chunks import CHARACTER_CHUNK_BYTES, apply_to_texts, chunks_of
-from patronlens.llm.line_features import Lines
+from patronlens.llm.line_features import Lines, with_neighbors
 from patronlens.llm.training import SampleBound, labelled_sample, minimize
 
-_CHAIN_LINES = 32
+_SPLICED_CHAIN_LINES, _STRETCH_LINES = 12, 3
 _CHUNK_BYTES = 4 * CHARACTER_CHUNK_BYTES
 
 
@@ -61,7 +61,7 @@ class QualityModel:
         return lists_of(structs_of(line=lines.numbers, good=self._good(lines)), lines.counts)
 
     def _good(self, lines: Lines) -> np.ndarray:
-        emissions = np.einsum("lf,f->l", lines.features, self.weights)
+        emissions = np.einsum("lf,f", with_neighbors(lines.measures, lines.counts), self.weights)
         return forward_backward(emissions, self.transitions, lines.counts).good
 
 
@@ -81,18 +81,27 @@ def train_quality_model(
     """
     judged = labels.where(F.col("label").isin(0, 1))
     sample = labelled_sample(documents, judged, bound, balanced=False).toArrow().sort_by("key")
-    features, truths = [Lines.of(pa.array([], pa.string())).features], [np.zeros(0, np.intp)]
+    none = Lines.of(pa.array([], pa.string()))
+    parts = [(none.measures, none.numbers, none.counts)]
     for chunk in chunks_of(sample.to_batches(), _CHUNK_BYTES):
         lines = Lines.of(chunk["text"])
         owners = owners_of(lines.counts)
         strides = -(-lines.counts // lines_per_document)
         chosen = (np.arange(len(owners)) - offsets_of(lines.counts)[owners]) % strides[owners] == 0
-        features.append(lines.features[chosen])
-        truths.append(chunk["label"].to_numpy()[owners[chosen]].astype(np.intp))
-    return _fit(np.vstack(features, dtype=float), np.concatenate(truths), l2)
+        truths = chunk["label"].to_numpy()[owners[chosen]].astype(np.intp)
+        parts.append((lines.measures[chosen], truths, np.bincount(owners[chosen])))
+    measures, truths, sizes = map(np.concatenate, zip(*parts))
 
+    numbers = np.arange(len(truths))
+    stretch_ranks = np.random.default_rng(0).permutation(len(truths))[numbers // _STRETCH_LINES]
+    order = np.concatenate([numbers, np.argsort(stretch_ranks, kind="stable")])
+    sizes = np.concatenate([sizes, np.bincount(numbers // _SPLICED_CHAIN_LINES)])
+    return _fit(with_neighbors(measures[order], sizes).astype(float), truths[order], sizes, l2)
 
-def forward_backward(emissions: np.ndarray, transitions: np.ndarray, sizes: np.ndarray) -> Marginals:
+
+def forward_backward(
+    emissions: np.ndarray, transitions: np.ndarray, sizes: np.ndarray
+) -> Marginals:
     """Exact inference in consecutive chains of `sizes` lines, which all advance in step.
 
     `emissions` holds each line's score for the label 1; that for 0 is zero.
@@ -122,10 +131,9 @@ def forward_backward(emissions: np.ndarray, transitions: np.ndarray, sizes: np.n
     return Marginals(np.exp(forward[:, 1] + backward[:, 1] - totals), pairs, totals[lasts].sum())
 
 
-def _fit(features: np.ndarray, truths: np.ndarray, l2: float) -> QualityModel:
+def _fit(features: np.ndarray, truths: np.ndarray, sizes: np.ndarray, l2: float) -> QualityModel:
     """Maximize the penalized conditional likelihood of the lines' labels."""
-    sizes = np.bincount(np.arange(len(truths)) // _CHAIN_LINES)
-    later = np.flatnonzero(np.arange(len(truths)) % _CHAIN_LINES)
+    later = np.flatnonzero(np.diff(owners_of(sizes), prepend=-1) == 0)
     true_pairs = np.bincount(2 * truths[later - 1] + truths[later], minlength=4)
     observed = np.concatenate([truths @ features, true_pairs])
 
