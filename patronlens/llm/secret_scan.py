@@ -7,6 +7,7 @@ the corpus-wide false-discovery thresholds and once for the spans, and are never
 A span is a struct of `kind`, `start` and `end`, in code points from 0 with the end excluded.
 """
 
+import codecs
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -74,7 +75,8 @@ def redacted(text: Column, spans: Column, mask: str = "[SECRET]") -> Column:
     def spliced(wide_text: Column, reached: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
             part = F.substring(wide_text, 4 * start + 1, 4 * (end - start))
-            return F.decode(part, "UTF-32")
+            # The decoder swallows a leading byte order mark, which must not be one of the text's.
+            return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), part), "UTF-32")
 
         def up_to(span: Column, index: Column) -> Column:
             opens = span["start"] >= reached[index]
