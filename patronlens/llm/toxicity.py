@@ -8,8 +8,9 @@
    weighs each term on its own, and takes in terms that no voter knows.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +28,10 @@ from patronlens.workspace import materialize
 MOST_VOTERS = 22
 
 _FEATURES = "array<struct<index bigint, value double>>"
-# The likelihood-ratio statistic that a term must reach; chance does so once in 250,000 terms.
-_LEAST_EVIDENCE = 20
-_SURE_PRECISION, _LIKELY_PRECISION = 0.9, 0.6
+# The likelihood-ratio statistic that a term must reach; chance does so once in 10,000 terms.
+_LEAST_EVIDENCE = 14
+# The least precision of the terms in each mined lexicon.
+_MINED_LEXICONS = {"sure_terms": 0.9, "likely_terms": 0.6, "suspect_terms": 0.3}
 
 
 @dataclass(frozen=True)
@@ -87,7 +89,7 @@ def train_toxicity_model(
     )
 
     sample = labelled_sample(documents, weak_labels, bound, balanced=True)
-    terms = pa.array(sorted(_telling_terms(sample)), pa.string())
+    terms = _telling_terms(sample)
     return ToxicityModel(voters, label_model, terms, _fit_classifier(sample, terms, voters, l2))
 
 
@@ -118,46 +120,66 @@ def _with_summaries(voters: Sequence[Voter]) -> tuple[Voter, ...]:
 def _mined_lexicons(sample: DataFrame, given: Sequence[Voter]) -> list[Lexicon]:
     """The terms that mark the toxic ones among the texts on which the given lexicons are silent."""
     unexplained = sample.where(_ballot([Lexicon("given", _abusive_terms(given))]) == 0)
-    precisions = _telling_terms(materialize(unexplained.withColumn("target", F.col("label"))))
-
-    def lexicon(name: str, stems: bool, least_precision: float) -> Lexicon:
-        precise = (term for term, precision in precisions.items() if precision >= least_precision)
-        return Lexicon(name, tuple(sorted(t for t in precise if t.endswith("*") == stems)))
-
+    unexplained = materialize(unexplained.withColumn("target", F.col("label")))
+    terms = _telling_terms(unexplained)
+    examples = _examples(unexplained, terms, ())
     return [
-        lexicon("sure_words", False, _SURE_PRECISION),
-        lexicon("sure_stems", True, _SURE_PRECISION),
-        lexicon("likely_words", False, _LIKELY_PRECISION),
-        lexicon("likely_stems", True, _LIKELY_PRECISION),
+        Lexicon(name, tuple(terms[term].as_py() for term in _cover(examples, len(terms), least)))
+        for name, least in _MINED_LEXICONS.items()
     ]
 
 
-def _telling_terms(sample: DataFrame) -> dict[str, float]:
-    """The terms that go with a high `target` beyond chance, each with its precision."""
+def _cover(examples: "_Examples", term_count: int, least_precision: float) -> Iterator[int]:
+    """One after another, the precise terms that say most about the texts not yet accounted for.
+
+    The rare words of one much-copied toxic text look telling too, but not once a true term has
+    accounted for its copies.
+    """
+    matrix, targets, weights = examples
+    is_term = matrix.columns < term_count
+    rows, terms = matrix.rows[is_term], matrix.columns[is_term]
+    is_open = np.ones(len(targets), bool)
+    while len(rows) and 0 < (base_rate := targets[is_open].mean()) < 1:
+        texts, toxic, mass, toxic_mass = (
+            np.bincount(terms, addend[rows]) + 1e-9
+            for addend in (np.ones(len(targets)), targets, weights, targets * weights)
+        )
+        evidence = _evidence(toxic, texts, base_rate, np.log)
+        evidence *= (toxic_mass >= least_precision * mass) & (toxic > base_rate * texts)
+        if evidence.max() < _LEAST_EVIDENCE:
+            return
+        yield int(evidence.argmax())
+        is_open[rows[terms == evidence.argmax()]] = False
+        rows, terms = rows[is_open[rows]], terms[is_open[rows]]
+
+
+def _evidence(toxic, texts, base_rate: float, log: Callable):
+    """The likelihood-ratio statistic of `toxic` among `texts`; for columns or for arrays."""
+    cases = ((toxic, base_rate), (texts - toxic, 1 - base_rate))
+    return 2 * sum(observed * log((observed + 1e-9) / (texts * rate)) for observed, rate in cases)
+
+
+def _telling_terms(sample: DataFrame) -> pa.Array:
+    """The terms that go with a high `target` beyond chance, in order."""
     base_rate = sample.agg(F.avg("target")).first()[0] or 0
     if not 0 < base_rate < 1:
-        return {}
+        return pa.array([], pa.string())
 
     def count(batches: Batches) -> Batches:
         for chunk in chunks_of(batches, WORD_CHUNK_BYTES // 4):
             index = TermIndex(chunk["text"])
             terms = index.terms.unique()
             owners, found, _ = index.counts(terms)
-            target, weight = (chunk[name].to_numpy()[owners] for name in ("target", "weight"))
-            addends = {"texts": None, "toxic": target, "mass": weight, "toxic_mass": target * weight}
-            sums = {k: np.bincount(found, v, len(terms)).astype(float) for k, v in addends.items()}
-            yield pa.record_batch({"term": terms} | sums)
+            toxic = np.bincount(found, chunk["target"].to_numpy()[owners]).astype(float)
+            yield pa.record_batch({"term": terms, "texts": np.bincount(found), "toxic": toxic})
 
-    def surprise(observed: Column, rate: float) -> Column:
-        return F.when(observed > 0, observed * F.log(observed / F.col("texts") / rate)).otherwise(0)
-
-    schema = "term string, texts double, toxic double, mass double, toxic_mass double"
-    partial = map_batches(sample.select("text", "target", "weight"), count, schema)
-    totals = partial.groupBy("term").agg(*(F.sum(name).alias(name) for name in partial.columns[1:]))
+    schema = "term string, texts bigint, toxic double"
+    partial = map_batches(sample.select("text", "target"), count, schema)
+    totals = partial.groupBy("term").agg(*(F.sum(name).alias(name) for name in ("texts", "toxic")))
     texts, toxic = F.col("texts"), F.col("toxic")
-    evidence = 2 * (surprise(toxic, base_rate) + surprise(texts - toxic, 1 - base_rate))
-    telling = totals.where((toxic > base_rate * texts) & (evidence >= _LEAST_EVIDENCE))
-    return dict(telling.select("term", F.col("toxic_mass") / F.col("mass")).collect())
+    is_evident = _evidence(toxic, texts, base_rate, F.log) >= _LEAST_EVIDENCE
+    telling = totals.where((toxic > base_rate * texts) & is_evident)
+    return telling.toArrow()["term"].combine_chunks().sort()
 
 
 def _fit_label_model(ballots: DataFrame, voters: Sequence[Voter]) -> tuple[LabelModel, DataFrame]:
@@ -205,17 +227,27 @@ class _SparseRows:
         return np.bincount(self.rows, self.values * weights[self.columns], self.row_count)
 
 
+class _Examples(NamedTuple):
+    features: _SparseRows
+    targets: np.ndarray
+    weights: np.ndarray
+
+
+def _examples(sample: DataFrame, terms: pa.Array, voters: Sequence[Voter]) -> _Examples:
+    features = apply_to_texts(
+        lambda texts: _features(texts, terms, voters), F.col("text"), _FEATURES, WORD_CHUNK_BYTES
+    )
+    rows = sample.select("key", "target", "weight", features.alias("features")).toArrow()
+    rows = rows.sort_by("key")
+    matrix = _SparseRows(rows["features"].combine_chunks())
+    return _Examples(matrix, rows["target"].to_numpy(), rows["weight"].to_numpy())
+
+
 def _fit_classifier(
     sample: DataFrame, terms: pa.Array, voters: Sequence[Voter], l2: float
 ) -> np.ndarray:
     """The weights that minimize the penalized cross-entropy to the soft `target`."""
-    features = apply_to_texts(
-        lambda texts: _features(texts, terms, voters), F.col("text"), _FEATURES, WORD_CHUNK_BYTES
-    )
-    examples = sample.select("key", "target", "weight", features.alias("features")).toArrow()
-    examples = examples.sort_by("key")
-    matrix = _SparseRows(examples["features"].combine_chunks())
-    targets, importance = examples["target"].to_numpy(), examples["weight"].to_numpy()
+    matrix, targets, importance = _examples(sample, terms, voters)
     importance = importance / importance.min(initial=np.inf)
 
     def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:

@@ -112,4 +112,4 @@ class TermIndex:
             hits = np.bincount(self.owners[matching], minlength=len(self.texts))
             return (hits >= voter.least) & (hits <= voter.most)
 
-        return np.column_stack([fires(voter) for voter in voters])
+        return np.array(list(map(fires, voters)), bool).reshape(len(voters), len(self.texts)).T
