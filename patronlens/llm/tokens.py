@@ -3,7 +3,7 @@
 import json
 import os
 from collections.abc import Iterator
-from itertools import islice, pairwise
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -20,8 +20,10 @@ ID_TYPE = np.dtype("<u4")
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _PIECE_TYPES = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
-_REMEMBERED_WORDS = 400_000
-_WORDS_PER_CALL = 2048
+_REMEMBERED_WORDS = 500_000
+_WORDS_PER_CALL = 256
+# A rare word that is put between others, so that their ids can be told apart.
+_DIVIDER = "^"
 # Normalizers that never let one word change another.
 _WORDWISE_NORMALIZERS = {"NFC", "NFD", "NFKC", "NFKD", "Lowercase", "StripAccents"}
 _SPACE_FOLDING = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
@@ -101,33 +103,42 @@ class _TextEncoder:
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text."""
-        return [
-            np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE).tobytes()
-            for text in texts.to_pylist()
-        ]
+        return [self._ids_of(text).tobytes() for text in texts.to_pylist()]
+
+    def _ids_of(self, text: str) -> np.ndarray:
+        [encoding] = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, ID_TYPE)
 
 
 class _WordEncoder(_TextEncoder):
-    """Gives the same ids many times faster, by encoding a word only when it is first seen."""
+    """Gives the same ids several times faster, by encoding a word only when it is first seen."""
 
     def __init__(self, definition: str):
         super().__init__(definition)
-        self.known: dict[str, bytes] = {}
+        self.divider_ids = self._ids_of(_DIVIDER)
+        self.known = pa.record_batch([[], []], pa.schema({"word": pa.string(), "ids": pa.binary()}))
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         words = Words.of(texts)
-        vocabulary = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
-        new = iter([word for word in vocabulary if word not in self.known])
-        while some := list(islice(new, _WORDS_PER_CALL)):
-            self._learn(some)
-        ids = pa.array(list(map(self.known.__getitem__, vocabulary)), pa.binary())
+        rows = np.array(pc.index_in(words.vocabulary, self.known["word"]).fill_null(-1))
+        new = words.vocabulary.filter(rows < 0)
+        rows[rows < 0] = len(self.known) + np.arange(len(new))
+        learned = pa.record_batch([new, list(self._each_alone(new))], self.known.schema)
+        known = pa.concat_batches([self.known, learned])
         # Frequent words turn up early, so the latest are the ones to forget.
-        while len(self.known) > _REMEMBERED_WORDS:
-            self.known.popitem()
-        return pc.binary_join(lists_of(ids.take(words.codes), words.counts), b"").to_pylist()
-
-    def _learn(self, words: list[str]) -> None:
-        encoding = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, ID_TYPE).tobytes()
-        cuts = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * ID_TYPE.itemsize
-        self.known.update(zip(words, (ids[first:end] for first, end in pairwise(cuts.tolist()))))
+        self.known = known.slice(0, _REMEMBERED_WORDS)
+        ids = known["ids"].take(rows).take(words.codes)
+        return pc.binary_join(lists_of(ids, words.counts), b"").to_pylist()
+
+    def _each_alone(self, words: pa.Array) -> Iterator[bytes]:
+        """The ids of each word. One call takes many, unless one of them holds the divider."""
+        words = words.to_numpy(zero_copy_only=False)
+        for first in range(0, len(words), _WORDS_PER_CALL):
+            some = words[first : first + _WORDS_PER_CALL]
+            ids = self._ids_of(f" {_DIVIDER} ".join(some))
+            dividers = np.flatnonzero(np.isin(ids, self.divider_ids)).tolist()
+            if len(dividers) == len(some) - 1:
+                parts = (ids[after + 1 : end] for after, end in pairwise([-1, *dividers, len(ids)]))
+            else:
+                parts = map(self._ids_of, some)
+            yield from (part.tobytes() for part in parts)
