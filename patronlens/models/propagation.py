@@ -1,6 +1,7 @@
 """Estimate how positive silent buyers would be, from the reviewers who buy the same products."""
 
 from collections.abc import Callable
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from patronlens.analytics.activity import reviews_per_customer
 from patronlens.analytics.sales import products_bought
 from patronlens.functions.numbers import ratio, sum_or_zero
 from patronlens.operators.joins import Lookup
-from patronlens.workspace import materialize
+from patronlens.workspace import materialize, materialize_step
 
 
 def inferred_customer_sentiment(
@@ -80,9 +81,11 @@ def _solve(
         {"solution": F.lit(0.0), "residual": F.col("constant"), "direction": F.col("constant")}
     )
     norm, is_unsolved = state.agg(*progress).first()
+    step_numbers = count()
     while is_unsolved:
         received = passed_on(state.select("customer_id", direction.alias("value")))
-        state = materialize(state.drop("received").join(received, "customer_id"))
+        state = state.drop("received").join(received, "customer_id")
+        state = materialize_step(state, next(step_numbers))
         step = norm / state.agg(dot(direction, image)).first()[0]
         state = state.withColumns(
             {"solution": solution + step * direction, "residual": residual - step * image}

@@ -2,7 +2,8 @@
 
 In each pass every node merges into whichever of itself and its neighbors comes first in a
 pseudo-random order. The graph shrinks by a constant share per pass, so even a long chain takes
-only logarithmically many, and no component is ever gathered in one place.
+only logarithmically many, and no component is ever gathered in one place. The first pass goes by
+the nodes' own order, which settles at once any star around its least node.
 """
 
 from itertools import count
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronlens.operators.joins import Lookup
-from patronlens.workspace import materialize
+from patronlens.workspace import materialize, materialize_step
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -22,7 +23,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = edges.toDF("a", "b")
     merges = []
     for seed in count():
-        edges = materialize(edges)
+        edges = materialize_step(edges, seed)
         if merges and edges.isEmpty():
             break
         merges.append(Lookup.of(_merge_targets(edges, seed)))
@@ -43,7 +44,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    ranks = {end: F.xxhash64(F.lit(seed), end) for end in "ab"}
+    ranks = {end: F.xxhash64(F.lit(seed), end) if seed else F.col(end) for end in "ab"}
     first_end = F.when(ranks["a"] <= ranks["b"], F.col("a")).otherwise(F.col("b"))
     return (
         edges.withColumn("node", F.explode(F.array("a", "b")))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEPS_PER_TABLE = 4
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -51,3 +52,17 @@ def materialize(frame: DataFrame) -> DataFrame:
     finally:
         settings.set(_SHUFFLE_CLEANUP_SETTING, before)
     return self_cleaning.checkpoint()
+
+
+def materialize_step(frame: DataFrame, step: int) -> DataFrame:
+    """`materialize` for the state of an iteration, whose steps count from 0.
+
+    Spark's size estimate passes through a checkpoint, and every step's joins multiply its digits,
+    until planning takes longer than the work. So now and then the state is written as a Parquet
+    table instead, of which Spark knows the true size.
+    """
+    if step % _STEPS_PER_TABLE:
+        return materialize(frame)
+    folder = new_folder(frame.sparkSession, "step")
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
