@@ -3,6 +3,9 @@
 Nothing from the cutoff on may shape a prediction. So a model learns from the customers as they
 stood one quarter earlier, whose next quarter is already known, and is then applied to the
 customers as they stand at the cutoff. The real outcome is returned alongside, for evaluation.
+
+Where the known outcomes are all alike, or there are none, nothing can be fitted and everyone gets
+the same prediction.
 """
 
 from datetime import date
@@ -20,8 +23,6 @@ from patronlens.workspace import materialize
 
 _MONTHS_AHEAD = 3
 _REGULARIZATION = 0.01
-# With fewer customers to learn from, everyone is predicted their average.
-_MIN_TRAINING_CUSTOMERS = 20
 # Added to a customer's age, so that one purchase yesterday does not read as one a day.
 _SMOOTHING_DAYS = 30
 
@@ -36,7 +37,7 @@ def churn_prediction(purchases: DataFrame, classified: DataFrame, cutoff: date)
     training, current = _snapshots(daily, cutoff, features, churned.cast("int"))
 
     count, churners = training.agg(F.count("*"), sum_or_zero("outcome")).first()
-    if count >= _MIN_TRAINING_CUSTOMERS and 0 < churners < count:
+    if 0 < churners < count:
         model = LogisticRegression(labelCol="outcome", regParam=_REGULARIZATION).fit(training)
         current, probability = model.transform(current), vector_to_array("probability")[1]
     else:
@@ -57,8 +58,8 @@ def spend_forecast(purchases: DataFrame, cutoff: date) -> DataFrame:
     training, current = _snapshots(daily, cutoff, _purchase_features(), spend)
 
     training = training.withColumn("label", F.log1p("outcome"))
-    count, mean, spread = training.agg(F.count("*"), F.avg("label"), F.stddev("label")).first()
-    if count >= _MIN_TRAINING_CUSTOMERS and spread > 0:
+    mean, varies = training.agg(F.avg("label"), F.min("label") < F.max("label")).first()
+    if varies:
         current = LinearRegression(regParam=_REGULARIZATION).fit(training).transform(current)
     else:
         current = current.withColumn("prediction", F.lit(mean or 0.0))

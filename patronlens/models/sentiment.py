@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,11 +18,11 @@ from patronlens.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-# The model is sent to every task, so its vocabulary is bounded: the most used terms are kept.
-_MAX_TERMS = 2**18
-_MIN_REVIEWS_PER_TERM = 5
-# Each step reads all training rows, and holdout accuracy stops rising well before this many.
-_TRAINING_STEPS = 20
+# The model is sent to every task. Hashing bounds its size without leaving out any term.
+_BUCKETS = 2**18
+_MIN_REVIEWS_PER_KEYWORD = 5
+# Training ends when a step gains less than this share of the loss, however many steps that takes.
+_TOLERANCE = 1e-3
 
 
 @dataclass(frozen=True)
@@ -61,19 +61,17 @@ def train_sentiment_model(judged_reviews: DataFrame, location: str) -> Sentiment
     What is tested and returned is the saved model, loaded again as later runs will load it.
     """
     examples = _training_rows(judged_reviews).select("sentiment", "review_str")
-    # A few empty reviews of either sentiment act as a prior, so that any sample can be fitted.
-    prior = examples.sparkSession.range(2 * _MIN_REVIEWS_PER_TERM, numPartitions=1)
+    # An empty review of either sentiment acts as a prior, so that any sample can be fitted.
+    prior = examples.sparkSession.range(2, numPartitions=1)
     examples = examples.union(prior.select(F.col("id") % 2, F.lit("")))
     stages = [
-        CountVectorizer(
-            inputCol="terms",
-            outputCol="features",
-            binary=True,
-            minDF=_MIN_REVIEWS_PER_TERM,
-            vocabSize=_MAX_TERMS,
-        ),
+        HashingTF(inputCol="terms", outputCol="features", binary=True, numFeatures=_BUCKETS),
         LogisticRegression(
-            labelCol="sentiment", regParam=0.005, standardization=False, maxIter=_TRAINING_STEPS
+            labelCol="sentiment",
+            regParam=0.005,
+            standardization=False,
+            tol=_TOLERANCE,
+            maxIter=2**31 - 1,
         ),
     ]
     Pipeline(stages=stages).fit(materialize(examples.select("sentiment", _terms()))).save(location)
@@ -104,7 +102,7 @@ def learned_and_keyword_scores(classified: DataFrame, model: SentimentModel) ->
 
 
 def learn_keyword_weights(
-    judged_reviews: DataFrame, stop_words: DataFrame, min_reviews: int = _MIN_REVIEWS_PER_TERM
+    judged_reviews: DataFrame, stop_words: DataFrame, min_reviews: int = _MIN_REVIEWS_PER_KEYWORD
 ) -> DataFrame:
     """Per token, the log of how much likelier a liked review is to hold it than a disliked one.
 

@@ -1,73 +1,91 @@
-"""What reviews are about, by latent Dirichlet allocation."""
+"""What reviews are about, by latent Dirichlet allocation.
 
+Every review takes part in every training step, with all of its terms. The model stays bounded
+because terms are hashed into a fixed number of buckets.
+"""
+
+import numpy as np
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import ElementwiseProduct, HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronlens.analytics.vocabulary import review_tokens
+from patronlens.functions import text
 from patronlens.functions.customers import customer_named_by
-from patronlens.operators.word_lists import without_stop_words
 from patronlens.workspace import materialize
 
-# The model is sent to every task, so its vocabulary is bounded: the most used terms are kept.
-_MAX_TERMS = 2**14
-_MIN_REVIEWS_PER_TERM = 5
-# A term that more than this share of the reviews use says how they are written, not what about.
-_MAX_SHARE_PER_TERM = 0.05
+_BUCKETS = 2**15
+# A term in more than this share of the reviews says how they are written rather than what about.
+# It counts for less, by the square of the excess.
+_COMMON_SHARE = 0.05
 _TERMS_PER_LABEL = 6
-_TRAINING_STEPS = 25
-_REVIEWS_PER_STEP = 4_000
-
-_TOPIC_MIX = "customer_id bigint, topic int, topic_terms string, share double"
 
 
-def customer_topics(reviews: DataFrame, stop_words: DataFrame, topic_count: int = 10) -> DataFrame:
+def customer_topics(
+    reviews: DataFrame, stop_words: DataFrame, topic_count: int = 10, passes: int = 12
+) -> DataFrame:
     """Per reviewing customer and `topic`, its mean `share` in their reviews; these add up to 1.
 
-    `topic_terms` names a topic by its weightiest terms. A review without any of the model's terms
-    says nothing about its author, and a customer with only such reviews has no rows.
+    `topic_terms` names a topic by its weightiest terms. A term is a token that has a letter and is
+    no stop word. A review without any says nothing, and a customer with only such reviews gets the
+    mean mix of the others, or equal shares if there are none.
     """
-    documents = reviews.where(F.col("review_str").isNotNull()).select(
-        customer_named_by(F.col("cid")).alias("customer_id"), review_tokens().alias("tokens")
+    stop_list = stop_words.agg(F.collect_set(F.lower("word"))).scalar()
+    tokens = F.array_except(text.tokenize(F.coalesce("review_str", F.lit(""))), stop_list)
+    documents = materialize(
+        reviews.withColumn("tokens", tokens).select(
+            customer_named_by(F.col("cid")).alias("customer_id"),
+            F.filter("tokens", lambda token: token.rlike("[a-z]")).alias("terms"),
+        )
     )
-    review_count = reviews.count()
-    vocabulary = _vocabulary(documents, stop_words, review_count)
-    if not vocabulary:
-        return reviews.sparkSession.createDataFrame([], _TOPIC_MIX)
 
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features")
-    vectors = materialize(counter.transform(documents).drop("tokens"))
-    model = LDA(
-        k=topic_count,
-        seed=1,
-        maxIter=_TRAINING_STEPS,
-        subsamplingRate=min(1.0, max(_REVIEWS_PER_STEP / review_count, 1 / _TRAINING_STEPS)),
-        learningOffset=1.0,
-    ).fit(vectors)
+    hasher = HashingTF(numFeatures=_BUCKETS, inputCol="terms", outputCol="counts")
+    names, uses = _bucket_names_and_uses(documents, hasher)
+    if not names:
+        nothing = documents.select("customer_id", F.lit(None).cast("array<double>").alias("mix"))
+        return _mean_mixes(nothing, [""] * topic_count)
 
+    excess = np.maximum(uses / (_COMMON_SHARE * documents.count()), 1)
+    damper = ElementwiseProduct(scalingVec=excess**-2, inputCol="counts", outputCol="features")
+    vectors = damper.transform(hasher.transform(documents))
+    lda = LDA(k=topic_count, seed=1, maxIter=passes, subsamplingRate=1.0, learningOffset=1e-3)
+    model = lda.fit(vectors)
+
+    used = np.array(sorted(names))
     labels = [
-        " ".join(vocabulary[term] for term in weights.argsort()[::-1][:_TERMS_PER_LABEL])
-        for weights in model.topicsMatrix().toArray().T
+        " ".join(names[bucket] for bucket in used[np.argsort(-weights)[:_TERMS_PER_LABEL]])
+        for weights in model.topicsMatrix().toArray()[used].T
     ]
-    shares = F.posexplode(vector_to_array("topicDistribution")).alias("topic", "share")
-    return (
-        model.transform(vectors.where(F.col("customer_id").isNotNull()))
-        .select("customer_id", shares)
-        .where(F.col("share") > 0)
-        .groupBy("customer_id", "topic")
-        .agg(F.lit(labels)[F.col("topic")].alias("topic_terms"), F.avg("share").alias("share"))
+    mix = F.when(F.size("terms") > 0, vector_to_array("topicDistribution"))
+    return _mean_mixes(model.transform(vectors).select("customer_id", mix.alias("mix")), labels)
+
+
+def _bucket_names_and_uses(documents: DataFrame, hasher: HashingTF) -> tuple[dict, np.ndarray]:
+    """The most used term of each bucket that has any, and how often every bucket is used."""
+    terms = documents.select(F.explode("terms").alias("term")).groupBy("term").count()
+    hashed = hasher.transform(terms.withColumn("terms", F.array("term")))
+    buckets = hashed.groupBy(F.unwrap_udt("counts")["indices"][0].alias("bucket")).agg(
+        F.max(F.struct("count", "term"))["term"].alias("name"), F.sum("count").alias("uses")
     )
+    found, uses = buckets.toArrow().to_pydict(), np.zeros(_BUCKETS)
+    uses[found["bucket"]] = found["uses"]
+    return dict(zip(found["bucket"], found["name"])), uses
 
 
-def _vocabulary(documents: DataFrame, stop_words: DataFrame, review_count: int) -> list[str]:
-    terms = (
-        documents.select(F.explode(F.array_distinct("tokens")).alias("token"))
-        .groupBy("token")
-        .count()
-        .where(F.col("count").between(_MIN_REVIEWS_PER_TERM, _MAX_SHARE_PER_TERM * review_count))
-        .where(F.col("token").rlike("[a-z]"))
+def _mean_mixes(mixes: DataFrame, labels: list[str]) -> DataFrame:
+    unknown = F.array_repeat(F.lit(None), len(labels))
+    shares = materialize(
+        mixes.where(F.col("customer_id").isNotNull())
+        .select("customer_id", F.posexplode(F.coalesce("mix", unknown)).alias("topic", "share"))
+        .groupBy("customer_id", "topic")
+        .agg(F.avg("share").alias("share"))
+    )
+    means = dict(shares.groupBy("topic").agg(F.avg("share")).dropna().collect())
+    overall = F.lit([means.get(topic, 1 / len(labels)) for topic in range(len(labels))])
+    return shares.select(
+        "customer_id",
+        "topic",
+        F.lit(labels)[F.col("topic")].alias("topic_terms"),
+        F.coalesce("share", overall[F.col("topic")]).alias("share"),
     )
-    most_used = without_stop_words(terms, stop_words, "token").orderBy(F.desc("count"), "token")
-    return [row.token for row in most_used.take(_MAX_TERMS)]

@@ -4,21 +4,21 @@ The sets are sorted by a MinHash signature, which tends to bring similar ones to
 blocks of equal size. One matrix product per block finds each set's best matches in it. An ordering
 thus costs the same for every set, however popular its items are and however many sets are alike.
 
+Every set is compared with all others of its block, exactly and with all of its items.
+
 How many orderings are enough depends on the data, so it is measured, not fixed: the true neighbors
-of a small control group are found exactly, and orderings are added until the search does well
-enough for that group.
+of a random control group are found exactly, and orderings are added until that group shows, beyond
+its sampling error, that the search does well enough.
 """
 
 import logging
 from collections.abc import Callable
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronlens.functions.numbers import sum_or_zero
 from patronlens.operators.execution import shuffled_for_fan_out
 from patronlens.operators.joins import Lookup
 from patronlens.operators.ranking import top_per_key, with_position
@@ -26,13 +26,14 @@ from patronlens.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-_CONTROL_GROUP_SIZE = 128
+_CONTROL_GROUP_SIZE = 256
+_STANDARD_ERRORS = 3
 _ORDERINGS_PER_PASS = 4
 _SIGNATURE_LENGTH = 5
 _ITEMS_PER_MATRIX = 2048
 _ITEMS_PER_PORTION = 10_000
 
-_MATCHES = "owner bigint, neighbor bigint, similarity double, is_exact boolean"
+_MATCHES = "owner bigint, neighbor bigint, similarity double"
 
 
 def nearest_sets(
@@ -41,17 +42,18 @@ def nearest_sets(
     min_size: int = 1,
     *,
     quality: float = 0.86,
+    most_passes: int = 32,
     block_size: int = 512,
-    sketch_size: int = 4096,
+    gather_limit: int = 4096,
 ) -> DataFrame:
     """Per `owner`, up to `neighbor_count` other sets by `rank`, with their exact `similarity`.
 
     `members` has two columns, a set's numeric owner and an item, and no repeats. Sets of fewer than
     `min_size` items take no part. The similarities found add up to about `quality` or more of what
-    the true nearest neighbors would give.
+    the true nearest neighbors would give; a warning is logged if `most_passes` do not get there.
 
-    A set of more than `sketch_size` items is never gathered. It enters the blocks as a sketch, and
-    the matches that this suggests are then counted over the whole sets by a join.
+    A set of more than `gather_limit` items is never gathered in one row, but counted against its
+    block by a join. The limit changes no result.
     """
     if not 0 <= quality < 1:
         raise ValueError("quality must be at least 0 and below 1.")
@@ -59,37 +61,43 @@ def nearest_sets(
     sizes = members.groupBy("owner").agg(F.count("*").alias("size"))
     sizes = Lookup.of(sizes.where(F.col("size") >= min_size))
     members = sizes.join_onto(members, ["owner"])
-    has_sketches = not sizes.rows.where(F.col("size") > sketch_size).isEmpty()
+    has_huge_sets = not sizes.rows.where(F.col("size") > gather_limit).isEmpty()
 
     control_group = sizes.rows.orderBy(F.xxhash64("owner")).take(_CONTROL_GROUP_SIZE)
     is_control = F.col("owner").isin([row.owner for row in control_group])
-    attainable = _total(_best(_all_similarities(members, is_control), neighbor_count))
+    attainable = _totals(_best(_all_similarities(members, is_control), neighbor_count))
 
     found = None
-    for seed in count():
+    for seed in range(most_passes):
         matches = (
-            _in_blocks(_sketches(members, sketch_size, seed), block_size)
+            _in_blocks(_signed_sets(members, gather_limit, seed), block_size)
             .groupBy("ordering", "block")
             .applyInArrow(_block_matcher(neighbor_count), _MATCHES)
         )
-        matches = _recounted(matches, members) if has_sketches else matches.drop("is_exact")
+        if has_huge_sets:
+            matches = _with_huge_sets_counted(matches, members)
         if found is not None:
             matches = matches.unionByName(found.drop("rank"))
         found = materialize(_best(matches.repartition("owner").distinct(), neighbor_count))
-        attained = _total(found.where(is_control))
-        log.info("Pass %d has found %.2f of %.2f.", seed + 1, attained, attainable)
-        if attained >= quality * attainable:
+        attained = _totals(found.where(is_control))
+        surplus = [attained.get(owner, 0) - quality * best for owner, best in attainable.items()]
+        if _is_surely_positive(surplus, len(control_group) / max(sizes.row_count, 1)):
             return found
+    log.warning("%d passes did not reach the quality %.2f.", most_passes, quality)
+    return found
 
 
-def _sketches(members: DataFrame, sketch_size: int, seed: int) -> DataFrame:
-    """Per set, one signature for each ordering, and the share `rate` of its `items`.
+def _is_surely_positive(sample: list[float], sampled_share: float) -> bool:
+    """Whether the values that the sample was drawn from add up to 0 or more."""
+    if not sample:
+        return True
+    error = np.std(sample) * np.sqrt((1 - sampled_share) / len(sample))
+    return np.mean(sample) >= _STANDARD_ERRORS * error
 
-    Every set keeps the items that come first in the same random order, so of the items that two
-    sets share, their sketches share the lesser of the two rates.
-    """
-    rate = F.least(F.lit(1.0), sketch_size / F.col("size"))
-    is_kept = F.pmod("hash", F.lit(2**52)) < rate * 2**52
+
+def _signed_sets(members: DataFrame, gather_limit: int, seed: int) -> DataFrame:
+    """Per set, one signature for each ordering and, unless it is huge, its `items`."""
+    is_gathered = F.col("size") <= gather_limit
 
     def signature(ordering: int) -> Column:
         hashes = (F.hash(F.lit(ordering), F.lit(i), "hash") for i in range(_SIGNATURE_LENGTH))
@@ -99,20 +107,19 @@ def _sketches(members: DataFrame, sketch_size: int, seed: int) -> DataFrame:
         members.withColumn("hash", F.xxhash64(F.lit(seed), "item"))
         .groupBy("owner", "size")
         .agg(
-            F.collect_list(F.when(is_kept, F.col("item"))).alias("items"),
+            F.collect_list(F.when(is_gathered, F.col("item"))).alias("items"),
             F.array(*map(signature, range(_ORDERINGS_PER_PASS))).alias("signatures"),
         )
-        .withColumn("rate", rate)
     )
 
 
-def _in_blocks(sketches: DataFrame, block_size: int) -> DataFrame:
-    """A copy of each sketch for every `ordering`, with its `block` in that ordering."""
-    entries = sketches.select("owner", F.posexplode("signatures").alias("ordering", "signature"))
+def _in_blocks(sets: DataFrame, block_size: int) -> DataFrame:
+    """A copy of each set for every `ordering`, with its `block` in that ordering."""
+    entries = sets.select("owner", F.posexplode("signatures").alias("ordering", "signature"))
     places = with_position(entries, ["ordering", "signature", "owner"], "position").select(
         "owner", "ordering", F.ceil(F.col("position") / block_size).alias("block")
     )
-    copies = places.join(sketches.drop("signatures").hint("shuffle_merge"), "owner")
+    copies = places.join(sets.drop("signatures").hint("shuffle_merge"), "owner")
     return shuffled_for_fan_out(copies, "ordering", "block")
 
 
@@ -120,7 +127,7 @@ def _block_matcher(neighbor_count: int) -> Callable[[pa.Table], pa.Table]:
     # A closure travels with the task, so the executors need not have this package installed.
     def best_matches(block: pa.Table) -> pa.Table:
         block = block.sort_by("owner")
-        owners, sizes, rates = (block[name].to_numpy() for name in ("owner", "size", "rate"))
+        owners, sizes = (block[name].to_numpy() for name in ("owner", "size"))
         items = block["items"].combine_chunks()
         rows = items.value_parent_indices().to_numpy()
         codes = items.flatten().dictionary_encode().indices.to_numpy()
@@ -135,27 +142,27 @@ def _block_matcher(neighbor_count: int) -> Callable[[pa.Table], pa.Table]:
             holds[rows[here], columns[here]] = 1
             shared += holds @ holds.T
         np.fill_diagonal(shared, 0)
-        shared = np.minimum(shared / np.minimum.outer(rates, rates), np.minimum.outer(sizes, sizes))
         similarity = shared / (np.add.outer(sizes, sizes) - shared)
 
         remaining = similarity.copy()
         for _ in range(neighbor_count):
             remaining[np.arange(len(owners)), remaining.argmax(axis=1)] = 0
-        this, other = np.nonzero(remaining != similarity)
+        is_huge = items.value_lengths().to_numpy() < sizes
+        uncounted = np.triu(np.logical_or.outer(is_huge, is_huge), 1)
+        this, other = np.nonzero((remaining != similarity) | uncounted)
         return pa.table(
             {
                 "owner": owners[this].astype(np.int64),
                 "neighbor": owners[other].astype(np.int64),
-                "similarity": similarity[this, other],
-                "is_exact": (rates[this] == 1) & (rates[other] == 1),
+                "similarity": pa.array(similarity[this, other], mask=uncounted[this, other]),
             }
         )
 
     return best_matches
 
 
-def _recounted(matches: DataFrame, members: DataFrame) -> DataFrame:
-    """The matches, with each estimated similarity replaced by the exact one.
+def _with_huge_sets_counted(matches: DataFrame, members: DataFrame) -> DataFrame:
+    """The matches, with each similarity that the blocks left null filled in.
 
     The items of the smaller set are looked up in the larger one, so a huge set is not copied to
     its partners.
@@ -164,7 +171,7 @@ def _recounted(matches: DataFrame, members: DataFrame) -> DataFrame:
     sizes = members.select("owner", "size").distinct()
     this, other = F.struct("size", "owner"), F.struct("neighbor_size", "neighbor")
     pairs = (
-        matches.where(~F.col("is_exact"))
+        matches.where(F.col("similarity").isNull())
         .join(sizes, "owner")
         .join(_as_neighbors(sizes), "neighbor")
         .select(
@@ -179,8 +186,8 @@ def _recounted(matches: DataFrame, members: DataFrame) -> DataFrame:
         F.struct(F.col(owner).alias("owner"), F.col(neighbor).alias("neighbor"))
         for owner, neighbor in (("owner", "neighbor"), ("neighbor", "owner"))
     )
-    exact = matches.where("is_exact").drop("is_exact")
-    return exact.unionByName(counted.select(F.inline(F.array(*directions)), "similarity"))
+    known = matches.where(F.col("similarity").isNotNull())
+    return known.unionByName(counted.select(F.inline(F.array(*directions)), "similarity"))
 
 
 def _all_similarities(members: DataFrame, is_control: Column) -> DataFrame:
@@ -207,5 +214,5 @@ def _best(similarities: DataFrame, neighbor_count: int) -> DataFrame:
     return top_per_key(similarities, neighbor_count, keys=["owner"], order=order, rank="rank")
 
 
-def _total(neighbors: DataFrame) -> float:
-    return neighbors.agg(sum_or_zero("similarity")).first()[0]
+def _totals(neighbors: DataFrame) -> dict[int, float]:
+    return dict(neighbors.groupBy("owner").agg(F.sum("similarity")).collect())

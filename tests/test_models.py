@@ -144,8 +144,19 @@ def test_topics_recover_the_themes_that_customers_write_about(spark, tmp_path):
     for customer, _, terms, share in rows_of(mixes):
         total[customer] += share
         on_theme[customer] += share * terms.count(themes[customer % 5]) / len(terms.split())
-    assert total == pytest.approx(dict.fromkeys(range(50), 1))
-    assert on_theme.total() / 50 > 0.7
+    assert total == pytest.approx(dict.fromkeys([*range(50), 99], 1))
+    assert (on_theme.total() - on_theme[99]) / 50 > 0.7
+
+
+@pytest.mark.parametrize("texts", [None, ["a fine plot", "The", "dull", "7", None], [None] * 5])
+def test_every_reviewing_customer_gets_a_whole_mix_of_topics(spark, sample_dir, tmp_path, texts):
+    data_dir = sample_dir
+    if texts:
+        reviews = [made_up_shop.review(n, str(n % 25), texts[n % 5]) for n in range(50)]
+        data_dir = made_up_shop.write(tmp_path, {"movie_review": reviews, "stop_words": [("the",)]})
+    mixes = learning.review_topics(spark, data_dir).groupBy("customer_id").sum("share")
+    whole_mixes = f"WITH {REVIEWERS} SELECT customer_id, 1.0::DOUBLE FROM reviewers"
+    assert_same_rows(mixes, run_sql(whole_mixes, data_dir))
 
 
 @on_realistic_and_awkward_tables
