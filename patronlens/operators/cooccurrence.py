@@ -2,9 +2,10 @@
 
 * An ordinary basket, of bounded size, is one sorted array. Each item takes the items after it to
   the task that counts its partners, so pairs that stay below the threshold are never shuffled.
-* Giant baskets are not expanded. Being fewer than the threshold, they cannot make a pair frequent
-  alone, so they are only consulted, as one bit each, for the pairs that were found elsewhere.
-* Any other large basket loses its rare items, and its work is shared among many tasks.
+* The few largest baskets of an item, fewer than the threshold, cannot make any of its pairs
+  frequent alone. The item is not paired up in them; they are only consulted for the pairs that were
+  found elsewhere. So any number of large baskets cost linear work unless they overlap that often.
+* What is then left of a large basket is paired up in many tasks.
 """
 
 from dataclasses import dataclass
@@ -16,9 +17,11 @@ from pyspark.sql import functions as F
 from patronlens.functions.numbers import sum_or_zero
 from patronlens.operators.execution import shuffle_partitions, shuffled_for_fan_out
 from patronlens.operators.joins import Lookup
+from patronlens.operators.ranking import top_per_key
 from patronlens.workspace import materialize
 
-_BITS_PER_MASK = 63
+_MOST_CONSULTED_BASKETS = 8
+_PAIR = ("item_a", "item_b")
 
 
 @dataclass(frozen=True)
@@ -53,13 +56,13 @@ class Baskets:
         """Each `basket` with each of its `item`s, once."""
         return _exploded(self.parts)
 
-    def giants(self, min_count: int) -> list:
-        """Fewer than `min_count` baskets, each with more pairs than all baskets have items."""
-        if not self.large_count:
-            return []
-        sizes = _sizes(self.parts.where(_is_large())).where(F.col("size") ** 2 > self.total_size)
-        largest = sizes.orderBy(F.desc("size"), "basket").take(min(min_count - 1, _BITS_PER_MASK))
-        return [row.basket for row in largest]
+    def arrays(self) -> DataFrame:
+        """Each ordinary `basket` with its sorted `items`."""
+        return self.parts.where(~_is_large()).drop("lone_item")
+
+    def large_rows(self) -> DataFrame:
+        """Each large `basket` with each of its `item`s, once."""
+        return _exploded(self.parts.where(_is_large()))
 
 
 def frequent_pairs(baskets: Baskets, min_count: int) -> DataFrame:
@@ -67,23 +70,15 @@ def frequent_pairs(baskets: Baskets, min_count: int) -> DataFrame:
 
     `count_a` and `count_b` are the numbers of baskets that hold each of the two.
     """
-    giants = baskets.giants(min_count)
-    items = _frequent_items(baskets, min_count, giants)
-    partners = _with_later_items(baskets.parts.where(~_is_large()).drop("lone_item"))
-    if baskets.large_count > len(giants):
-        large = _exploded(baskets.parts.where(_is_large() & ~F.col("basket").isin(giants)))
-        pruned = materialize(items.join_onto(large, ["item"], "left_semi"))
-        partners = partners.unionByName(_with_later_chunks(pruned, baskets.array_limit))
-
-    fair_share = baskets.total_size / shuffle_partitions(partners)
+    items = _frequent_items(baskets, min_count)
+    fair_share = baskets.total_size / shuffle_partitions(items.rows)
     hot_items = [row.item for row in items.rows.where(F.col("count") > fair_share).collect()]
-    pairs = materialize(_pair_counts(partners, hot_items, min_count - len(giants)))
-    for side in "ab":
-        renamed = (F.col(name).alias(f"{name}_{side}") for name in ("item", "count", "mask"))
-        pairs = items.select(*renamed).join_onto(pairs, [f"item_{side}"])
-    shared = F.col("count") + F.bit_count(F.col("mask_a").bitwiseAND(F.col("mask_b")))
-    result = pairs.select("item_a", "item_b", shared.alias("shared"), "count_a", "count_b")
-    return result.where(F.col("shared") >= min_count)
+    if baskets.large_count:
+        pairs = _pairs_with_large_baskets(baskets, items, hot_items, min_count)
+    else:
+        partners = _with_later_items(baskets.arrays()).withColumn("needed", F.lit(min_count))
+        pairs = _with_both_items(materialize(_pair_counts(partners, hot_items)), items)
+    return pairs.select(*_PAIR, "shared", "count_a", "count_b")
 
 
 def frequent_itemsets(baskets: Baskets, min_count: int, max_size: int) -> DataFrame:
@@ -91,32 +86,82 @@ def frequent_itemsets(baskets: Baskets, min_count: int, max_size: int) -> DataFr
 
     Sets grow one item at a time, and only by items that already proved frequent with all but the
     set's last item. MLlib's FP-growth has no limit on the size, so a few long, similar baskets
-    would make it list exponentially many sets.
-
-    A basket is gathered only after it has been cut down to frequent items. With `min_count` a share
-    s of all baskets there are at most (mean basket size) / s of these, whatever the data's size.
+    would make it list exponentially many sets. A large basket is never gathered: each of its items
+    gets a row of its own, with just its frequent partners there.
     """
     pruned = _frequent_items(baskets, min_count).join_onto(baskets.rows(), ["item"], "left_semi")
-    gathered = materialize(_sorted_items(pruned, "basket").where(F.size("items") >= 3))
-    occurrences = _grown(gathered.withColumn("prefix", F.slice("items", 1, 0)))
+    baskets = Baskets.of(pruned.select("basket", "item"), baskets.array_limit)
+    pairs = frequent_pairs(baskets, min_count)
+    extensions = _by_prefix(pairs.withColumns({"prefix": F.array("item_a"), "item": pairs.item_b}))
 
-    # Pairs only prune, so it does no harm to assume that every giant holds every pair.
-    giants = baskets.giants(min_count)
-    outside_giants = occurrences.where(~F.col("basket").isin(giants))
-    extensions = _extensions(outside_giants, min_count - len(giants))
+    arrays = materialize(shuffled_for_fan_out(baskets.arrays(), "basket"))
+    promising = _narrowed(_grown(arrays.withColumn("prefix", F.slice("items", 1, 0))), extensions)
+    if baskets.large_count:
+        promising = promising.unionByName(_partners_in_large(baskets.large_rows(), extensions))
 
     levels = []
     for _ in range(3, max_size + 1):
-        promising = extensions.join_onto(occurrences, ["prefix"])
-        occurrences = _grown(promising.withColumn("items", F.array_intersect("items", "next.item")))
+        occurrences = _grown(promising)
         extensions = _extensions(occurrences, min_count)
         levels.append(extensions.rows.select("prefix", F.inline("next")))
         if not extensions.row_count:
             break
+        promising = _narrowed(occurrences, extensions)
     itemset = F.array_append("prefix", F.col("item")).alias("itemset")
     return reduce(DataFrame.union, levels).select(itemset, "shared")
 
 
+def _pairs_with_large_baskets(
+    baskets: Baskets, items: Lookup, hot_items: list, min_count: int
+) -> DataFrame:
+    """The frequent pairs, where each item has its largest baskets only `consulted`."""
+    large = Lookup.of(_sizes(baskets.large_rows())).join_onto(baskets.large_rows(), ["basket"])
+    large = items.join_onto(large, ["item"], "left_semi")
+    large = Lookup.of(large.select("item", F.struct("size", "basket").alias("place")))
+    few = min(min_count - 1, _MOST_CONSULTED_BASKETS)
+    largest = top_per_key(large.rows, few, keys=["item"], order=[F.desc("place")], rank="rank")
+    lists = largest.groupBy("item").agg(F.sort_array(F.collect_list("place")).alias("consulted"))
+    items = Lookup.of(items.rows.join(lists, "item", "left"))
+
+    is_consulted = F.coalesce(F.array_contains("consulted", F.col("place")), F.lit(False))
+    rest = items.join_onto(large.rows, ["item"]).where(~is_consulted)
+    rest = materialize(rest.select("place.basket", "item"))
+    partners = _with_later_items(baskets.arrays())
+    if not rest.isEmpty():
+        partners = partners.unionByName(_with_later_chunks(rest, baskets.array_limit))
+    needed = min_count - F.zeroifnull(F.array_size("consulted"))
+    partners = items.select("item", needed.alias("needed")).join_onto(partners, ["item"])
+    pairs = _pair_counts(partners, hot_items)
+    pairs = _with_both_items(pairs if items.broadcastable else materialize(pairs), items)
+
+    # Any basket that two items share and were not paired in is on the list that starts earlier.
+    of_a, of_b = F.col("consulted_a"), F.col("consulted_b")
+    asks_b = of_a[0] <= of_b[0]
+    most_found = F.least(*(F.zeroifnull(F.array_size(listed)) for listed in (of_a, of_b)))
+    counted = [*_PAIR, "shared", "count_a", "count_b"]
+    hopeful = materialize(
+        pairs.where(F.col("shared") + most_found >= min_count).select(
+            *counted,
+            F.when(asks_b, of_a).when(~asks_b, of_b).alias("places"),
+            F.when(asks_b, F.col("item_b")).otherwise(F.col("item_a")).alias("item"),
+        )
+    )
+    questions = hopeful.withColumn("place", F.explode("places"))
+    held = large.select("*", F.lit(True).alias("held"))
+    answers = held.join_onto(questions, ["item", "place"], "left")
+    completed = answers.groupBy(*counted).agg(F.count("held").alias("found"))
+    completed = completed.withColumn("shared", F.col("shared") + F.col("found")).select(counted)
+    complete = hopeful.where(F.col("places").isNull()).select(counted)
+    return complete.union(completed.where(F.col("shared") >= min_count))
+
+
+def _with_both_items(pairs: DataFrame, items: Lookup) -> DataFrame:
+    for side in "ab":
+        renamed = (F.col(name).alias(f"{name}_{side}") for name in items.rows.columns)
+        pairs = items.select(*renamed).join_onto(pairs, [f"item_{side}"])
+    return pairs
+
+
 def _is_large() -> Column:
     return F.col("lone_item").isNotNull()
 
@@ -134,12 +179,9 @@ def _sorted_items(rows: DataFrame, *keys: str) -> DataFrame:
     return groups.agg(F.sort_array(F.collect_list("item")).alias("items"))
 
 
-def _frequent_items(baskets: Baskets, min_count: int, giants: list | tuple = ()) -> Lookup:
-    """Each frequent `item` with its `count` of baskets and a `mask` of the giants that hold it."""
-    bits = (F.when(F.col("basket") == giant, 1 << i) for i, giant in enumerate(giants))
-    mask = F.bit_or(F.coalesce(*bits, F.lit(0)).cast("bigint"))
-    counts = baskets.rows().groupBy("item").agg(F.count("*").alias("count"), mask.alias("mask"))
-    return Lookup.of(counts.where(F.col("count") >= min_count))
+def _frequent_items(baskets: Baskets, min_count: int) -> Lookup:
+    """Each frequent `item` with its `count` of baskets."""
+    return Lookup.of(baskets.rows().groupBy("item").count().where(F.col("count") >= min_count))
 
 
 def _with_later_items(arrays: DataFrame) -> DataFrame:
@@ -159,25 +201,40 @@ def _with_later_chunks(rows: DataFrame, chunk_size: int) -> DataFrame:
     return offered.withColumn("items", F.filter("items", lambda other: other > F.col("item")))
 
 
-def _pair_counts(partners: DataFrame, hot_items: list, min_count: int) -> DataFrame:
-    """The pairs with a `count` of at least `min_count`. A hot item is counted in several tasks."""
-    is_hot, is_frequent = F.col("item_a").isin(hot_items), F.col("count") >= min_count
+def _pair_counts(partners: DataFrame, hot_items: list) -> DataFrame:
+    """The pairs that are `shared` as often as `needed`. A hot item is counted in several tasks."""
+    is_hot, is_frequent = F.col("item_a").isin(hot_items), F.col("shared") >= F.col("needed")
     salt = F.when(is_hot, F.pmod(F.hash("basket"), F.lit(shuffle_partitions(partners))))
     salted = partners.withColumnRenamed("item", "item_a").select(
-        "item_a", "items", F.hash("item_a", salt).alias("salted_key")
+        "item_a", "items", "needed", F.hash("item_a", salt).alias("salted_key")
     )
     return (
         shuffled_for_fan_out(salted, "salted_key")
         .withColumn("item_b", F.explode("items"))
-        .groupBy("salted_key", "item_a", "item_b")
-        .count()
+        .groupBy("salted_key", *_PAIR, "needed")
+        .agg(F.count("*").alias("shared"))
         .where(is_frequent | is_hot)
-        .groupBy("item_a", "item_b")
-        .agg(F.sum("count").alias("count"))
+        .groupBy(*_PAIR, "needed")
+        .agg(F.sum("shared").alias("shared"))
         .where(is_frequent)
+        .drop("needed")
     )
 
 
+def _partners_in_large(rows: DataFrame, pairs: Lookup) -> DataFrame:
+    """For each item of a large basket, as a `prefix`, the `items` there that extend it."""
+    offered = pairs.join_onto(rows.select("basket", F.array("item").alias("prefix")), ["prefix"])
+    offered = offered.select("basket", "prefix", F.explode("next.item").alias("item"))
+    held = Lookup.of(rows).join_onto(offered, ["basket", "item"], "left_semi")
+    return materialize(_sorted_items(held, "basket", "prefix"))
+
+
+def _narrowed(occurrences: DataFrame, extensions: Lookup) -> DataFrame:
+    """Keep only those of the `items` that are frequent with the `prefix`."""
+    promising = F.array_intersect("items", "next.item").alias("items")
+    return extensions.join_onto(occurrences, ["prefix"]).select("basket", "prefix", promising)
+
+
 def _grown(occurrences: DataFrame) -> DataFrame:
     """Move each of the `items` but the last onto the `prefix`, keeping the items that follow it."""
     longer = F.array_append("prefix", F.col("item")).alias("prefix")
@@ -186,11 +243,14 @@ def _grown(occurrences: DataFrame) -> DataFrame:
 
 def _extensions(occurrences: DataFrame, min_count: int) -> Lookup:
     """Per `prefix`, the `next` items with which it is `shared` by at least `min_count` baskets."""
-    return Lookup.of(
+    return _by_prefix(
         occurrences.select("prefix", F.explode("items").alias("item"))
         .groupBy("prefix", "item")
         .agg(F.count("*").alias("shared"))
         .where(F.col("shared") >= min_count)
-        .groupBy("prefix")
-        .agg(F.collect_list(F.struct("item", "shared")).alias("next"))
     )
+
+
+def _by_prefix(extended: DataFrame) -> Lookup:
+    following = F.collect_list(F.struct("item", "shared")).alias("next")
+    return Lookup.of(extended.groupBy("prefix").agg(following))

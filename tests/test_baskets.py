@@ -47,6 +47,26 @@ def test_a_giant_basket_counts_without_being_expanded(spark):
     assert_same_rows(frequent_pairs(baskets, 3), [(n, n + 1, 3, 3, 3) for n in range(0, 60_000, 2)])
 
 
+def test_any_number_of_large_baskets_count_without_being_expanded(spark):
+    # Expanding these ten baskets of 20,000 frequent items each would make two billion pairs.
+    baskets = [F.expr(text) for text in ("-1 - id div 20000", "id div 2 * 2", "id div 2 * 2 + 1")]
+    lines = spark.range(200_000).select(F.explode(F.array(*baskets)), "id")
+    summary = frequent_pairs(Baskets.of(lines), 3).groupBy(
+        F.col("item_a") % 2, F.col("item_b") - F.col("item_a"), "shared"
+    )
+    assert_same_rows(summary.count(), [(0, 1, 3, 100_000)])
+
+
+@pytest.mark.parametrize("min_count", [1, 2, 5, 12])
+def test_overlapping_large_baskets_match_brute_force_at_any_threshold(spark, min_count):
+    sets = random_sets([2, 4, 6] * 10 + [9, 9, 12, 15, 20, 20, 25, 28] * 3, 30)
+    counted = frequent_pairs(Baskets.of(as_rows(spark, sets), array_limit=8), min_count)
+    assert_same_rows(
+        counted.select("item_a", "item_b", "shared"),
+        [(*pair, n) for pair, n in subset_counts(sets, 2).items() if n >= min_count],
+    )
+
+
 def test_itemsets_stop_at_the_greatest_size_asked_for(spark):
     sets = random_sets([1, 3, 5, 7] * 15, 14) + [range(12)] * 3 + [range(25)]
     counts = subset_counts(sets, 3) + subset_counts(sets, 4)
@@ -99,7 +119,8 @@ def test_neighbors_are_found_across_many_blocks_among_copies_and_huge_sets(spark
     rng = random.Random(3)
     sets = [rng.sample(range(n % 20 * 10, n % 20 * 10 + 16), 7) for n in range(200)]
     sets += [range(5)] * 100 + [range(200), range(20, 210)]
-    found = nearest_sets(as_rows(spark, sets), 5, block_size=32, sketch_size=64)
+    found = nearest_sets(as_rows(spark, sets), 5, block_size=32, gather_limit=64)
+    assert_same_rows(found, nearest_sets(as_rows(spark, sets), 5, block_size=32))
     assert_good_neighbors(
         found.select("owner", "rank", "neighbor", "similarity"), dict(enumerate(map(set, sets)))
     )
