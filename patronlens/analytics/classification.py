@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from patronlens.functions import text
 from patronlens.functions.numbers import ratio
+from patronlens.operators.joins import prefiltered
 from patronlens.operators.word_lists import (
     INLINE_KEYWORD_LIMIT,
     keyword_weights,
@@ -66,15 +67,16 @@ def keyword_rule_accuracy(judged_reviews: DataFrame, keywords: DataFrame) -> Dat
     """How well "has this token" predicts a liked review, for "good" and each praising keyword."""
     judged = judged_reviews.where(F.col("sentiment").isin(0, 1))
     liked = F.col("sentiment") == 1
+    candidates = with_default_keyword(keywords.where(F.col("weight") > 0))
+    tokens = F.explode(F.array_distinct(_tokens_or_empty())).alias("keyword")
     hits = (
-        judged.select("sentiment", F.explode(F.array_distinct(_tokens_or_empty())).alias("keyword"))
+        prefiltered(judged.select("sentiment", tokens), candidates, ["keyword"])
         .groupBy("keyword")
         .agg(F.count_if(liked).alias("liked"), F.count_if(~liked).alias("disliked"))
     )
     totals = F.struct(F.count_if(liked).alias("liked"), F.count_if(~liked).alias("disliked"))
     outcomes = (
-        with_default_keyword(keywords.where(F.col("weight") > 0))
-        .join(hits, "keyword", "left")
+        candidates.join(hits, "keyword", "left")
         .fillna(0)
         .withColumn("total", judged.agg(totals).scalar())
     )

@@ -3,12 +3,18 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from patronlens.analytics.activity import customer_events, review_summary, reviews_per_customer
+from patronlens.analytics.activity import (
+    customer_events,
+    review_summary,
+    reviews_per_customer,
+    with_customer,
+)
 from patronlens.analytics.metric import spend_per_customer
 from patronlens.analytics.sales import sales_with
 from patronlens.functions.money import line_amount
 from patronlens.functions.numbers import as_double, ratio, sum_or_zero
 from patronlens.functions.times import month_start, since_epoch
+from patronlens.operators.joins import prefiltered
 from patronlens.operators.ranking import magnitude_block, top_per_key, value_ranks, with_bands
 from patronlens.operators.running import with_running
 from patronlens.operators.skew import salted_join
@@ -107,8 +113,9 @@ def top_customers_by_country(
         .where(F.col("amount_spent").isNotNull())
     )
     order = [F.desc("amount_spent"), "customer_id"]
-    top = top_per_key(spend, count, keys=["country"], order=order, rank="spend_rank")
-    return top.join(reviews_per_customer(classified), "customer_id", "left").select(
+    top = materialize(top_per_key(spend, count, keys=["country"], order=order, rank="spend_rank"))
+    theirs = prefiltered(with_customer(classified), top, ["customer_id"])
+    return top.join(reviews_per_customer(theirs), "customer_id", "left").select(
         "country",
         "spend_rank",
         "customer_id",

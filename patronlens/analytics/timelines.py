@@ -12,6 +12,7 @@ from patronlens.functions.numbers import as_double
 from patronlens.functions.times import whole_seconds
 from patronlens.operators.joins import prefiltered
 from patronlens.operators.timeline import with_latest_event, with_range_totals
+from patronlens.workspace import materialize
 
 _REVIEW_COLUMNS = ["review_id", "customer_id", "review_time", "positive_review"]
 
@@ -19,7 +20,8 @@ _REVIEW_COLUMNS = ["review_id", "customer_id", "review_time", "positive_review"]
 def match_returns(purchases: DataFrame) -> DataFrame:
     """Each returned line with the customer's latest sale of that product up to then, if any."""
     own_columns = ["invoice_number", "stock_code", "customer_id", "invoice_date", "quantity"]
-    returned, keys = purchases.where(is_return()).select(own_columns), ["customer_id", "stock_code"]
+    returned = materialize(purchases.where(is_return()).select(own_columns))
+    keys = ["customer_id", "stock_code"]
     returns = with_latest_event(
         returned,
         prefiltered(purchases.where(is_sale()), returned, keys),

@@ -11,12 +11,13 @@ from patronlens.analytics.classification import classify_reviews
 from patronlens.analytics.metric import MEASURES
 from patronlens.analytics.resends import review_version
 from patronlens.functions.money import MONEY
+from patronlens.functions.text import digest
 from patronlens.operators.running import with_running
 from patronlens.operators.skew import HotKeys
 from patronlens.schemas import CSV_RECORDS
 from patronlens.sources.batch_tables import AppendTable, KeyedTable
 from patronlens.sources.purchase_files import without_headers
-from patronlens.workspace import unique_name
+from patronlens.workspace import materialize, unique_name
 
 # Copies of one record are numbered in stretches of this many records of their file.
 _RECORDS_PER_BLOCK = 10_000
@@ -82,8 +83,8 @@ def upsert_reviews(reviews: DataFrame, location: str) -> None:
 
 
 def landing_table(spark: SparkSession, location: str) -> AppendTable:
-    """The table that `merge_uploads` keeps; `occurrence` numbers the copies of each record."""
-    return AppendTable(spark, location, f"{CSV_RECORDS}, occurrence bigint")
+    """The table that `merge_uploads` keeps; `occurrence` numbers the records of one `digest`."""
+    return AppendTable(spark, location, f"{CSV_RECORDS}, digest binary, occurrence bigint")
 
 
 def merge_uploads(records: DataFrame, location: str) -> None:
@@ -91,10 +92,12 @@ def merge_uploads(records: DataFrame, location: str) -> None:
 
     A record that one file holds several times is a true repeat. Its k-th copy is therefore kept
     from the first file, by name, that has a k-th copy, unless one has landed already. Each file
-    must be merged whole.
+    must be merged whole. Only digests are sorted and compared; the texts are fetched at the end.
     """
     table = landing_table(records.sparkSession, location)
-    body, same_record = without_headers(records), ["file_name", "record_text"]
+    place, same_record = ["file_name", "record_no"], ["file_name", "digest"]
+    body = without_headers(records).select(*place, digest(F.col("record_text")).alias("digest"))
+    body = materialize(body)
     stretch = F.floor(F.col("record_no") / _RECORDS_PER_BLOCK)
     numbered = with_running(
         body.withColumn("copies", F.lit(1)),
@@ -104,8 +107,7 @@ def merge_uploads(records: DataFrame, location: str) -> None:
         block=F.when(HotKeys.of(body, same_record).is_hot(), stretch),
     ).withColumnRenamed("running_copies", "occurrence")
 
-    copy = ["record_text", "occurrence"]
-    others = records.drop("file_name", "record_text").columns
-    earliest = numbered.groupBy(copy).agg(F.min(F.struct("file_name", *others)).alias("origin"))
-    unseen = earliest.join(table.read_for(body, ["record_text"]), copy, "left_anti")
-    table.append(unseen.select(*copy, "origin.*"), unique_name("uploads"))
+    copy = ["digest", "occurrence"]
+    earliest = numbered.groupBy(copy).agg(F.min(F.struct(*place)).alias("origin"))
+    unseen = earliest.join(table.read_for(body, ["digest"]), copy, "left_anti")
+    table.append(records.join(unseen.select(*copy, "origin.*"), place), unique_name("uploads"))

@@ -84,7 +84,7 @@ def exact_medians(frame: DataFrame, value: str, keys: Sequence[str]) -> DataFram
     value. The middle is where it passes 0.
     """
     count, balance = F.col("count"), F.col("running_gain")
-    counts = frame.where(F.col(value).isNotNull()).groupBy(*keys, value).count()
+    counts = materialize(frame.where(F.col(value).isNotNull()).groupBy(*keys, value).count())
     openings = counts.groupBy(*keys).agg((-F.sum(count)).alias("gain"))
     gains = counts.withColumn("gain", 2 * count).unionByName(openings, allowMissingColumns=True)
     block = magnitude_block(F.coalesce(F.col(value).cast("double"), F.lit(-sys.float_info.max)))

@@ -2,7 +2,8 @@
 
 Both operators reduce their inputs to distinct instants, lay these on one timeline per key and read
 the answer off a running aggregate. The cost is linear in the rows, and the timeline of a hot key
-is worked on hour by hour in separate tasks.
+is worked on hour by hour in separate tasks. The events are read once. The rows are read once for
+their instants, and once more to receive the answers.
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,7 +14,8 @@ from pyspark.sql import functions as F
 
 from patronlens.functions.times import period_number
 from patronlens.operators.running import with_running
-from patronlens.operators.skew import HotKeys, salted_join
+from patronlens.operators.skew import HotKeys
+from patronlens.workspace import materialize
 
 _BLOCK_LENGTH = timedelta(hours=1)
 
@@ -35,10 +37,13 @@ def with_latest_event(
     """
     happened = _instants(events, keys, event_time, F.struct(event_time, *details).alias(name))
     instants = happened.unionByName(_instants(rows, keys, row_time), allowMissingColumns=True)
-    hot_keys = HotKeys.of(instants, keys)
     is_asked = F.col(name).isNull().alias("_asked")
+    timeline = materialize(
+        instants.groupBy(*keys, "_at", is_asked).agg(F.max(name).alias(name), _row_count())
+    )
+    hot_keys = HotKeys.of(timeline, keys, "_rows")
     answers = with_running(
-        instants.groupBy(*keys, "_at", is_asked).agg(F.max(name).alias(name)),
+        timeline,
         [name],
         keys=keys,
         order=["_at", "_asked"],
@@ -48,7 +53,8 @@ def with_latest_event(
     latest = answers.select(
         *keys, F.col("_at").alias(row_time), F.col(f"running_{name}").alias(name)
     )
-    return _with_answers(rows, latest, hot_keys, row_time)
+    asked = timeline.where("_asked").withColumnRenamed("_at", row_time)
+    return _with_answers(rows, latest, asked, hot_keys, row_time)
 
 
 def with_range_totals(
@@ -73,12 +79,12 @@ def with_range_totals(
     instants = _instants(events, keys, event_time, *values).unionByName(
         asked.withColumn("_at", F.col("_at") + F.col("_edge")), allowMissingColumns=True
     )
-    hot_keys = HotKeys.of(instants, keys)
-    timeline = (
-        instants.groupBy(*keys, "_at", "_edge")
-        .agg(*(F.sum(value).alias(value) for value in values))
-        .withColumn("_happened", F.col("_edge").isNull())
-    )
+    timeline = materialize(
+        instants.groupBy(*keys, "_at", "_edge").agg(
+            *(F.sum(value).alias(value) for value in values), _row_count()
+        )
+    ).withColumn("_happened", F.col("_edge").isNull())
+    hot_keys = HotKeys.of(timeline, keys, "_rows")
     answers = with_running(
         timeline,
         values,
@@ -96,7 +102,8 @@ def with_range_totals(
             for name, (value, start, end) in totals.items()
         )
     )
-    return _with_answers(rows, sums, hot_keys, row_time)
+    asked = timeline.where(F.col("_edge") == edges[0]).withColumn(row_time, F.col("_at") - edges[0])
+    return _with_answers(rows, sums, asked, hot_keys, row_time)
 
 
 def time_block(time: Column, hot_keys: HotKeys) -> Column:
@@ -108,9 +115,15 @@ def _instants(frame: DataFrame, keys: Sequence[str], time: str, *others: Column
     return frame.dropna(subset=[*keys, time]).select(*keys, F.col(time).alias("_at"), *others)
 
 
-def _with_answers(rows: DataFrame, answers: DataFrame, hot_keys: HotKeys, time: str) -> DataFrame:
-    """Join back the answer for each instant. Only a hot key can have a hot instant."""
+def _row_count() -> Column:
+    return F.count("*").alias("_rows")
+
+
+def _with_answers(
+    rows: DataFrame, answers: DataFrame, asked: DataFrame, hot_keys: HotKeys, time: str
+) -> DataFrame:
+    """Join back the answer for each `asked` instant. Only a hot key can have a hot instant."""
     instant = [*hot_keys.keys, time]
     if hot_keys:
-        return salted_join(rows, answers, instant, "left")
+        return HotKeys.of(asked, instant, "_rows").join(rows, answers, "left")
     return rows.join(answers, instant, "left")

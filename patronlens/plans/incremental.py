@@ -67,7 +67,7 @@ def purchase_upload_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     is_latest = F.col("file_name") == records.agg(F.max("file_name")).first()[0]
     merges.merge_uploads(records.where(~is_latest), location)
     merges.merge_uploads(records.where(is_latest), location)
-    return merges.landing_table(spark, location).read().drop("occurrence")
+    return merges.landing_table(spark, location).read().drop("digest", "occurrence")
 
 
 PURCHASE_UPLOAD_MERGE_SQL = """
