@@ -5,11 +5,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from patronlens.analytics.metric import user_behavior_metric
+from patronlens.schemas import CLASSIFIED_REVIEWS
 from patronlens.sources.catalog import replace_table
 from patronlens.sources.staging import read_parquet_files, read_purchase_csv, stage_parquet
 
-_CLASSIFIED_REVIEWS = "cid string, positive_review int"
-
 
 def stage_metric(
     spark: SparkSession,
@@ -24,13 +23,14 @@ def stage_metric(
     Every row is stamped with `as_of`, by default the current time.
     """
     purchases = read_purchase_csv(spark, staged_purchases)
-    classified = spark.read.schema(_CLASSIFIED_REVIEWS).parquet(staged_reviews)
+    classified = spark.read.schema(CLASSIFIED_REVIEWS).parquet(staged_reviews)
     return stage_parquet(user_behavior_metric(purchases, classified, as_of), staging, append)
 
 
 def publish(spark: SparkSession, staging: str, table: str) -> DataFrame:
     """Make the Parquet files in `staging` the only contents of `table`, and return that table.
 
-    The table and its namespace are created if need be. A failure leaves the table as it was.
+    The table takes the files' columns. It and its namespace are created if need be, and a failure
+    leaves it as it was.
     """
     return replace_table(read_parquet_files(spark, staging), table)

@@ -19,6 +19,8 @@ from patronlens.workspace import unique_name
 
 log = logging.getLogger(__name__)
 
+REJECTED_FILES = "file_name string, bad_records bigint, first_bad_record int, first_reason string"
+
 
 def load_purchase_files(
     spark: SparkSession,
@@ -26,14 +28,19 @@ def load_purchase_files(
     table: str,
     load_name: str | None = None,
     timestamp_format: str | None = None,
+    in_parts: bool = False,
 ) -> DataFrame:
     """Append every record of each valid file at `source` to `table`, creating it if need be.
 
     A file with even one bad record is a failed load and adds nothing. These files are returned, as
     by `split_valid_files`. Repeats are kept, so loading a file twice doubles its rows unless both
-    loads have the same `load_name`.
+    loads have the same `load_name`. If uploads come `in_parts`, each is a folder of files with a
+    header of their own, and is loaded or rejected as a whole.
     """
-    purchases, rejected = split_valid_files(read_purchase_records(spark, source), timestamp_format)
+    records = read_purchase_records(spark, source)
+    if in_parts:
+        records = records.withColumn("file_name", F.regexp_extract("file_name", "^(.*)/", 1))
+    purchases, rejected = split_valid_files(records, timestamp_format)
     add_purchases(purchases, table, load_name)
     return rejected
 

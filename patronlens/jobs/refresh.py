@@ -1,18 +1,21 @@
-"""The whole flow as one job: from raw CSV files to the warehouse's metric table."""
+"""The whole flow as one job: from a delivery of raw CSV files to the warehouse's metric table."""
 
 from dataclasses import dataclass
 from datetime import datetime
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 
 from patronlens.analytics.classification import DEFAULT_KEYWORD
 from patronlens.jobs.metric_build import publish, stage_metric
-from patronlens.jobs.purchase_load import export_purchases, load_purchase_files
-from patronlens.jobs.review_load import stage_classified_reviews
+from patronlens.jobs.purchase_load import REJECTED_FILES, export_purchases, load_purchase_files
+from patronlens.jobs.review_load import classify_review_files
+from patronlens.schemas import CLASSIFIED_REVIEWS, PURCHASES
+from patronlens.sources.loads import add_load
+from patronlens.sources.purchase_table import add_purchases
+from patronlens.sources.staging import stage_parquet
 from patronlens.workspace import unique_name
 
-_LOAD_NAME = "refresh"
-
 
 @dataclass(frozen=True)
 class RefreshResult:
@@ -25,29 +28,48 @@ class RefreshResult:
 def refresh(
     spark: SparkSession,
     *,
-    purchase_files: str,
-    review_files: str,
     purchase_table: str,
     staging: str,
     metric_table: str,
+    purchase_files: str | None = None,
+    review_files: str | None = None,
+    review_table: str | None = None,
+    load_name: str | None = None,
     as_of: datetime | None = None,
     keyword: str = DEFAULT_KEYWORD,
     model: str | None = None,
     timestamp_format: str | None = None,
 ) -> RefreshResult:
-    """Load, export, classify, combine and publish.
+    """Add one delivery to the stored purchases and labels, and publish the metric of them all.
+
+    A delivery may lack either kind of files. The labels are kept in `review_table`, by default the
+    purchase table's name with `_reviews` added. Both tables may be ordinary ones that exist.
 
-    The warehouse table changes only in the last step, so a failure before it leaves that table as
-    it was. Running again doubles nothing: each run replaces the previous run's load in the purchase
-    table and stages into a new subfolder of `staging`.
+    A delivery is known by its locations, or by `load_name` if one folder serves for several.
+    Offering it again doubles nothing. Each run stages into a new subfolder of `staging`, and the
+    warehouse table changes only in the last step, so a failure leaves that table as it was.
     """
     run = f"{staging.rstrip('/')}/{unique_name('run')}"
     purchases, reviews, metric = (f"{run}/{name}" for name in ("purchases", "reviews", "metric"))
+    review_table = review_table or f"{purchase_table}_reviews"
+
+    def name_of(source: str | None) -> str:
+        return load_name or f"from_{sha256((source or '').rstrip('/').encode()).hexdigest()[:16]}"
+
+    if purchase_files:
+        rejected_files = load_purchase_files(
+            spark, purchase_files, purchase_table, name_of(purchase_files), timestamp_format
+        )
+    else:
+        rejected_files = spark.createDataFrame([], REJECTED_FILES)
+        add_purchases(spark.createDataFrame([], PURCHASES), purchase_table)
+    if review_files:
+        labels = classify_review_files(spark, review_files, keyword, model)
+        add_load(labels, review_table, CLASSIFIED_REVIEWS, name_of(review_files))
+    else:
+        add_load(spark.createDataFrame([], CLASSIFIED_REVIEWS), review_table, CLASSIFIED_REVIEWS)
 
-    rejected_files = load_purchase_files(
-        spark, purchase_files, purchase_table, _LOAD_NAME, timestamp_format
-    )
     export_purchases(spark, purchase_table, purchases)
-    stage_classified_reviews(spark, review_files, reviews, keyword, model)
+    stage_parquet(spark.table(review_table).select("cid", "positive_review"), reviews)
     stage_metric(spark, purchases, reviews, metric, as_of)
     return RefreshResult(publish(spark, metric, metric_table), rejected_files)

@@ -22,15 +22,10 @@ def ingest_review_files(
     return stage_parquet(read_review_files(spark, source), target, append)
 
 
-def stage_classified_reviews(
-    spark: SparkSession,
-    source: str,
-    staging: str,
-    keyword: str = DEFAULT_KEYWORD,
-    model: str | None = None,
-    append: bool = False,
+def classify_review_files(
+    spark: SparkSession, source: str, keyword: str = DEFAULT_KEYWORD, model: str | None = None
 ) -> DataFrame:
-    """Label the reviews at `source` by `keyword`, and stage their `cid` and `positive_review`.
+    """The `cid` and `positive_review` of the reviews at `source`, labeled by `keyword`.
 
     If `model` is the location of a saved sentiment model, that labels them instead.
     """
@@ -39,7 +34,19 @@ def stage_classified_reviews(
         classified = SentimentModel.load(model).score(reviews)
     else:
         classified = classify_reviews(reviews, mentions_keyword(keyword))
-    return stage_parquet(classified.select("cid", "positive_review"), staging, append)
+    return classified.select("cid", "positive_review")
+
+
+def stage_classified_reviews(
+    spark: SparkSession,
+    source: str,
+    staging: str,
+    keyword: str = DEFAULT_KEYWORD,
+    model: str | None = None,
+    append: bool = False,
+) -> DataFrame:
+    """Label the reviews at `source` by `keyword` or by a saved `model`, and stage the labels."""
+    return stage_parquet(classify_review_files(spark, source, keyword, model), staging, append)
 
 
 def load_deliveries(

@@ -33,7 +33,7 @@ def stream_classify_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     files = sources.stream_csv_files(spark, Dataset(spark, data_dir).location("review_csv"))
     location = new_folder(spark, "classified")
     ingest.start_review_classification(files, location).awaitTermination()
-    return ingest.read_review_labels(spark, location)
+    return ingest.review_labels_table(spark, location).read()
 
 
 STREAM_CLASSIFY_REVIEWS_SQL = f"""
@@ -47,7 +47,8 @@ def stream_purchase_load(spark: SparkSession, data_dir: str) -> DataFrame:
     records = sources.stream_csv_records(spark, Dataset(spark, data_dir).location("purchase_csv"))
     location, quarantine = new_folder(spark, "purchases"), new_folder(spark, "quarantine")
     ingest.start_purchase_load(records, location, quarantine).awaitTermination()
-    return with_price_as_double(ingest.loaded_purchases_table(spark, location).read())
+    loaded = ingest.loaded_purchases_table(spark, location).read()
+    return with_price_as_double(loaded.drop("file_name", "record_no"))
 
 
 STREAM_PURCHASE_LOAD_SQL = f"""
@@ -139,7 +140,8 @@ def stream_customer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     purchases, classified = _purchases(spark, data_dir), classify_reviews(_reviews(spark, data_dir))
     location = new_folder(spark, "sessions")
     sessions.start_customer_sessions(purchases, classified, location).awaitTermination()
-    return with_spend_as_double(sessions.sessions_table(spark, location).read())
+    stored = sessions.sessions_table(spark, location).read()
+    return with_spend_as_double(stored.drop("first_day", "last_day"))
 
 
 STREAM_CUSTOMER_SESSIONS_SQL = f"""

@@ -30,6 +30,7 @@ PURCHASE_TEXT_LIMITS = {"invoice_number": 10, "stock_code": 20, "detail": 1000,
 REVIEWS = (
     "review_id bigint, cid string, review_str string, review_time timestamp_ntz, delivery_date date"
 )
+CLASSIFIED_REVIEWS = "cid string, positive_review int"
 JUDGED_REVIEWS = "label_id bigint, review_str string, sentiment int, holdout boolean"
 STOP_WORDS = "word string"
 KEYWORDS = "keyword string, weight int"

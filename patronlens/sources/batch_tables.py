@@ -3,6 +3,8 @@
 Every batch is written to a new subfolder and counts only when Spark's `_SUCCESS` marker is in it.
 A write that is stopped therefore changes nothing, and a batch that is offered again is recognized
 by its name. No file is ever rewritten or removed. A table must have one writer at a time.
+
+Each file is sorted by the table's `sorted_by` columns, so a filter on them skips most of its pages.
 """
 
 import re
@@ -28,18 +30,35 @@ class _Commit(NamedTuple):
 
 
 class _BatchTable(ABC):
-    def __init__(self, spark: SparkSession, location: str, schema: StructType | str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: StructType | str,
+        sorted_by: Sequence[str] = (),
+    ):
         self.spark = spark
         self.location = location.rstrip("/")
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.sorted_by = list(sorted_by)
 
     @abstractmethod
     def read(self) -> DataFrame:
         """The table's rows."""
 
     def read_for(self, batch_rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The rows that share `keys` with a batch and, unless the batch is small, all others."""
-        return self.read() if self.is_new() else prefiltered(self.read(), batch_rows, keys)
+        """The rows that share `keys` with a batch and, unless the batch is small, some others.
+
+        If the table is sorted by one of the keys, only the batch's range of it is scanned.
+        """
+        rows = self.read()
+        if self.is_new():
+            return rows
+        if self.sorted_by and self.sorted_by[0] in keys:
+            leading = F.col(self.sorted_by[0])
+            bounds = batch_rows.agg(F.min(leading), F.max(leading)).first()
+            rows = rows.where(leading.between(*bounds) | leading.isNull())
+        return prefiltered(rows, batch_rows, keys)
 
     def holds(self, batch: str | int) -> bool:
         """Whether the batch has been stored."""
@@ -61,6 +80,7 @@ class _BatchTable(ABC):
 
     def _write(self, rows: DataFrame, number: int, kind: str, batch: str | int) -> None:
         folder = f"{self.location}/{number:010d}~{kind}~{unique_name('try')}~{_checked(batch)}"
+        rows = rows.sortWithinPartitions(self.sorted_by) if self.sorted_by else rows
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
 
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
@@ -88,7 +108,7 @@ class AppendTable(_BatchTable):
 
 
 class KeyedTable(_BatchTable):
-    """A table with one row per key, in which null equals null.
+    """A table with one row per key, in which null equals null. It is sorted by key by default.
 
     A batch stores only the rows that it changes, and readers lay these over the latest snapshot.
     After `changes_per_snapshot` such batches the next one writes a new snapshot, which bounds the
@@ -102,8 +122,9 @@ class KeyedTable(_BatchTable):
         schema: StructType | str,
         key: Sequence[str],
         changes_per_snapshot: int = 20,
+        sorted_by: Sequence[str] = (),
     ):
-        super().__init__(spark, location, schema)
+        super().__init__(spark, location, schema, sorted_by or key)
         self.key = list(key)
         self.changes_per_snapshot = changes_per_snapshot
 

@@ -8,8 +8,6 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.readwriter import DataFrameReader
-from pyspark.sql.streaming import DataStreamReader
 
 from patronlens.functions import csv
 from patronlens.operators.execution import split_count
@@ -28,11 +26,16 @@ class CsvFiles(NamedTuple):
     records_of_large_files: DataFrame | None
 
 
-def read_csv_files(spark: SparkSession, location: str) -> CsvFiles:
+def whole_file_limit(spark: SparkSession) -> int:
+    """The size in bytes of the largest file that one task works through alone."""
+    return int(spark.conf.get(WHOLE_FILE_LIMIT_SETTING, str(DEFAULT_WHOLE_FILE_LIMIT_BYTES)))
+
+
+def read_csv_files(spark: SparkSession, location: str | list[str]) -> CsvFiles:
     """Read each file at or below `location` in the way that suits its size."""
-    limit = int(spark.conf.get(WHOLE_FILE_LIMIT_SETTING, str(DEFAULT_WHOLE_FILE_LIMIT_BYTES)))
+    limit = whole_file_limit(spark)
     is_small = F.col("_metadata.file_size") <= limit
-    files = _whole_texts(spark.read, location)
+    files = spark.read.text(location, wholetext=True, recursiveFileLookup=True)
     small_files = _as_file_rows(files.where(is_small))
     # The size test prunes the listing, so this opens no file and mostly spares a second listing.
     if split_count(files.where(~is_small)) == 0:
@@ -40,23 +43,26 @@ def read_csv_files(spark: SparkSession, location: str) -> CsvFiles:
     lines = spark.read.text(location, lineSep="\n", recursiveFileLookup=True).where(~is_small)
     split_start = F.col("_metadata.file_block_start").alias("split_start")
     lines = lines.select(*_file_columns(), split_start, F.col("value").alias("line"))
-    return CsvFiles(small_files, records_of_lines(lines))
+    return CsvFiles(small_files, records_of_lines(lines, limit))
 
 
-def read_csv_records(spark: SparkSession, location: str) -> DataFrame:
+def read_csv_records(spark: SparkSession, location: str | list[str]) -> DataFrame:
     """Every record of the files at or below `location`, headers too; empty lines are skipped.
 
     The columns are `file_name` (the full path), `delivery_date` (the day the file was last
-    written), `record_no` (from 1 in each file) and `record_text` (without its line end).
+    written), `record_no` (from 1 in each file) and `record_text` (without its line end). That is
+    null where a quote that never closes takes in more than one task may read.
     """
     small_files, of_large_files = read_csv_files(spark, location)
     records = records_of_files(small_files)
     return records if of_large_files is None else records.unionByName(of_large_files)
 
 
-def read_whole_files(reader: DataFrameReader | DataStreamReader, location: str) -> DataFrame:
-    """One row per file, with its `file_name`, `delivery_date` and `file_text`."""
-    return _as_file_rows(_whole_texts(reader, location))
+def readable_text(records: DataFrame) -> Column:
+    """The `record_text`, for readers that cannot reject a record. A runaway one fails the job."""
+    file = F.col("file_name") if "file_name" in records.columns else F.lit("a file")
+    problem = F.concat(F.lit("A quote is never closed in "), file)
+    return F.coalesce("record_text", F.raise_error(problem))
 
 
 def records_of_files(files: DataFrame) -> DataFrame:
@@ -69,10 +75,6 @@ def records_of_files(files: DataFrame) -> DataFrame:
     )
 
 
-def _whole_texts(reader: DataFrameReader | DataStreamReader, location: str) -> DataFrame:
-    return reader.text(location, wholetext=True, recursiveFileLookup=True)
-
-
 def _as_file_rows(whole_texts: DataFrame) -> DataFrame:
     text = F.ltrim("value", F.lit(_BYTE_ORDER_MARK))
     return whole_texts.select(*_file_columns(), text.alias("file_text"))

@@ -16,19 +16,18 @@ from pyspark.sql import functions as F
 
 from patronlens.functions import csv
 from patronlens.operators.joins import Lookup
-from patronlens.sources.staging import stage_parquet
-from patronlens.workspace import new_folder
+from patronlens.workspace import materialize
 
 _SPLIT = ["file_name", "split_start"]
 _RECORD = ["file_name", "delivery_date", "record_no"]
-# A split with this many lines and no start of a record lies behind a quote that was left open.
-_RUNAWAY_LINES = 100_000
 
 
-def records_of_lines(lines: DataFrame) -> DataFrame:
+def records_of_lines(lines: DataFrame, torn_limit: int) -> DataFrame:
     """The `record_no` and `record_text` of each record, with its `file_name` and `delivery_date`.
 
     `lines` must come straight from a scan, in file order, each `line` with its `split_start`.
+    A record whose quotes close is returned whole, however long it is. A quote that never closes
+    takes the rest of its file; if that is more than `torn_limit` bytes, the record's text is null.
     """
     line = F.col("line")
     has_quote = line.contains('"')
@@ -38,37 +37,39 @@ def records_of_lines(lines: DataFrame) -> DataFrame:
             "opens": has_quote & csv.ends_inside_quotes(line),
             "stays_open": ~has_quote | csv.ends_inside_quotes(F.concat(F.lit('"'), line)),
             "has_content": ~line.isin("", "\r"),
+            "bytes": F.octet_length(line) + 1,
         }
     )
-    entries = Lookup.of(_split_entries(pieces.drop("line", "delivery_date")))
+    entries = Lookup.of(_split_entries(pieces.drop("line", "delivery_date"), torn_limit))
     numbered = entries.join_onto(_with_quoting_state(pieces), _SPLIT).withColumns(
         {
             "record_no": F.col("records_before") + _as_entered("starts"),
             "stands_alone": ~_as_entered("inside") & ~F.col("opens"),
         }
     )
-    stored = stage_parquet(
-        numbered.select(*_RECORD, "stands_alone", "portion", "split_start", "place", "line"),
-        new_folder(lines.sparkSession, "csv_lines"),
+    is_torn = F.col("record_no").eqNullSafe(F.col("torn_record"))
+    stored = materialize(
+        numbered.select(
+            *_RECORD, "stands_alone", "split_start", "place", F.when(~is_torn, line).alias("line")
+        )
     )
 
-    in_order = F.sort_array(F.collect_list(F.struct("split_start", "place", "line")))
+    placed = F.when(line.isNotNull(), F.struct("split_start", "place", "line"))
+    whole = F.array_join(F.sort_array(F.collect_list(placed))["line"], "\n")
     joined = (
         stored.where(~F.col("stands_alone"))
-        .groupBy(*_RECORD, "portion")
-        .agg(F.array_join(in_order["line"], "\n").alias("line"))
-        .drop("portion")
+        .groupBy(*_RECORD)
+        .agg(F.when(F.count(line) > 0, whole).alias("line"))
     )
-    records = stored.where("stands_alone").select(*_RECORD, "line").unionByName(joined)
+    alone = stored.where(F.col("stands_alone") & ~line.isin("", "\r")).select(*_RECORD, "line")
     text = csv.without_line_end(line).alias("record_text")
-    return records.where(~line.isin("", "\r")).select(*_RECORD, text)
+    return alone.unionByName(joined).select(*_RECORD, text)
 
 
-def _split_entries(lines: DataFrame) -> DataFrame:
+def _split_entries(lines: DataFrame, torn_limit: int) -> DataFrame:
     """For each split, whether it is `entered_open` inside quotes and the `records_before` it.
 
-    `portion` changes at every split that a runaway quote covers, so such a record comes out in
-    several malformed parts instead of gathering the rest of its file in one task.
+    `torn_record` is the number of the file's last record if that runs away behind an open quote.
     """
 
     def ends_open(case: str) -> Column:
@@ -83,22 +84,24 @@ def _split_entries(lines: DataFrame) -> DataFrame:
             ends_open("if_open").alias("stays_open"),
             F.max("starts_if_closed").alias("records_if_closed"),
             F.max("starts_if_open").alias("records_if_open"),
-            F.count("*").alias("line_count"),
+            F.sum("bytes").alias("bytes"),
         )
         .withColumns({"sequence": F.xxhash64("file_name"), "has_content": F.lit(True)})
     )
     records = _as_entered("records")
-    is_runaway = (records == 0) & (F.col("line_count") >= _RUNAWAY_LINES)
-    so_far = Window.partitionBy("file_name").orderBy("split_start")
+    file = Window.partitionBy("file_name")
+    is_left_open = F.when(F.col("entered_open"), F.col("stays_open")).otherwise(F.col("opens"))
+    swallowed = F.when(F.col("records_before") == F.col("last_record"), F.col("bytes"))
+    runs_away = F.max_by(is_left_open, "split_start").over(file) & (
+        F.sum(swallowed).over(file) > torn_limit
+    )
     return (
         _with_quoting_state(splits.repartition("file_name").sortWithinPartitions(_SPLIT))
         .withColumn("entered_open", F.col("inside_if_closed"))
-        .select(
-            *_SPLIT,
-            "entered_open",
-            (F.sum(records).over(so_far) - records).alias("records_before"),
-            F.count_if(is_runaway).over(so_far).alias("portion"),
-        )
+        .withColumn("records_before", F.sum(records).over(file.orderBy("split_start")) - records)
+        .withColumn("last_record", F.sum(records).over(file))
+        .withColumn("torn_record", F.when(runs_away, F.col("last_record")))
+        .select(*_SPLIT, "entered_open", "records_before", "torn_record")
     )
 
 

@@ -1,9 +1,24 @@
 """Paths on any file system that Spark can read."""
 
+import re
 from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
+from patronlens.workspace import unique_name
+
+
+class Archive(str):
+    """The location of CSV files that have been archived as Parquet, whatever it is called."""
+
+
+def is_archive(location: str) -> bool:
+    """Whether `location` is marked as an `Archive`, or by the ending `.parquet`.
+
+    What a folder happens to hold plays no part.
+    """
+    return isinstance(location, Archive) or location.rstrip("/").endswith(".parquet")
+
 
 def matching_paths(spark: SparkSession, pattern: str) -> Iterator[str]:
     """The files and folders that match a glob pattern, from the last by name to the first."""
@@ -15,10 +30,9 @@ def any_path_matches(spark: SparkSession, pattern: str) -> bool:
     return len(_glob(spark, pattern)) > 0
 
 
-def holds_parquet(spark: SparkSession, location: str) -> bool:
-    """Whether `location` is named like Parquet or is a folder with Parquet files in it."""
-    location = location.rstrip("/")
-    return location.endswith(".parquet") or any_path_matches(spark, f"{location}/*.parquet")
+def as_pattern(path: str) -> str:
+    """The glob pattern that matches only `path`."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
 def make_folder(spark: SparkSession, location: str) -> None:
@@ -27,6 +41,27 @@ def make_folder(spark: SparkSession, location: str) -> None:
     file_system.mkdirs(path)
 
 
+class OwnFolders:
+    """Folders that this process has made up itself, which are the only ones it may remove."""
+
+    def __init__(self):
+        self._paths_by_name: dict[str, str] = {}
+
+    def new(self, parent: str, label: str) -> str:
+        """An unused path in `parent`."""
+        name = unique_name(label)
+        self._paths_by_name[name] = f"{parent}/{name}"
+        return self._paths_by_name[name]
+
+    def remove(self, spark: SparkSession, location: str) -> bool:
+        """Remove the folder if `new` gave it out, and tell whether it did."""
+        own = self._paths_by_name.pop(location.rstrip("/").rpartition("/")[2], None)
+        if own:
+            file_system, path = _resolve(spark, own)
+            file_system.delete(path, True)
+        return own is not None
+
+
 def _glob(spark: SparkSession, pattern: str):
     file_system, path = _resolve(spark, pattern)
     return file_system.globStatus(path) or []

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from patronlens.functions import csv
 from patronlens.operators.execution import across_all_cores, with_computed_once
 from patronlens.schemas import CSV_RECORDS, PURCHASE_TEXT_LIMITS, PURCHASES
-from patronlens.sources.csv_files import read_csv_records
-from patronlens.sources.filesystem import holds_parquet
+from patronlens.sources.csv_files import read_csv_records, readable_text
+from patronlens.sources.filesystem import is_archive
 
 BAD_SHAPE = "shape"
 
@@ -17,10 +17,10 @@ BAD_SHAPE = "shape"
 def read_purchase_records(spark: SparkSession, location: str) -> DataFrame:
     """The `file_name`, `record_no` and `record_text` of every record, headers too.
 
-    `location` holds the CSV files themselves or a Parquet archive with one row per record, which
+    `location` holds the CSV files themselves or is an `Archive` with one row per record, which
     also gives each record a `record_id`.
     """
-    if holds_parquet(spark, location):
+    if is_archive(location):
         return across_all_cores(spark.read.schema(CSV_RECORDS).parquet(location))
     return read_csv_records(spark, location).drop("delivery_date")
 
@@ -39,7 +39,8 @@ def check_purchase_records(records: DataFrame, timestamp_format: str | None = No
     """
     texts = _with_texts(without_headers(records), csv.field_text)
     parsed = with_computed_once(texts, **_values(timestamp_format))
-    reason = F.when(~csv.is_well_formed(F.col("record_text"), len(PURCHASES)), BAD_SHAPE)
+    text = F.col("record_text")
+    reason = F.when(text.isNull() | ~csv.is_well_formed(text, len(PURCHASES)), BAD_SHAPE)
     for name in PURCHASES.names:
         reason = reason.when(_breaks_column_type(name), name)
     return with_computed_once(parsed, reason=reason).drop("texts")
@@ -56,7 +57,7 @@ def scan_purchase_records(records: DataFrame, timestamp_format: str | None = Non
 
     Surplus fields, headers and empty records are dropped, and text may have any length.
     """
-    body = without_headers(records).where(F.col("record_text") != "")
+    body = without_headers(records).where(readable_text(records) != "")
     texts = _with_texts(body, csv.nonempty_field_text)
     return texts.withColumns(_values(timestamp_format)).select(PURCHASES.names)
 

@@ -7,8 +7,13 @@ from patronlens.functions import csv
 from patronlens.operators.execution import shuffled_for_fan_out, split_count, with_computed_once
 from patronlens.operators.joins import Lookup
 from patronlens.schemas import CSV_FILES
-from patronlens.sources.csv_files import read_csv_files, records_of_files
-from patronlens.sources.filesystem import holds_parquet
+from patronlens.sources.csv_files import (
+    read_csv_files,
+    readable_text,
+    records_of_files,
+    whole_file_limit,
+)
+from patronlens.sources.filesystem import is_archive
 
 REVIEW_FIELDS = ("cid", "review_str")
 
@@ -16,34 +21,44 @@ REVIEW_FIELDS = ("cid", "review_str")
 def read_review_files(spark: SparkSession, location: str) -> DataFrame:
     """The `file_name`, `delivery_date`, `cid` and `review_str` of every record after a header.
 
-    `location` holds the CSV files themselves or a Parquet archive with one row per file. Values are
+    `location` holds the CSV files themselves or is an `Archive` with one row per file. Values are
     the fields' exact text. Empty and missing fields are null, as is a column that a header lacks;
     other columns and surplus fields are ignored.
     """
-    if holds_parquet(spark, location):
-        return _reviews_of_archive(spark.read.schema(CSV_FILES).parquet(location))
+    if is_archive(location):
+        return reviews_of_archive(spark.read.schema(CSV_FILES).parquet(location))
+    return reviews_in_files(spark, location)
+
+
+def reviews_in_files(spark: SparkSession, location: str | list[str]) -> DataFrame:
+    """The reviews in the CSV files at or below `location`."""
     small_files, large_records = read_csv_files(spark, location)
-    reviews = reviews_of_files(small_files)
+    reviews = _reviews(_records_with_positions(small_files))
     return reviews if large_records is None else reviews.union(_reviews_of_records(large_records))
 
 
-def reviews_of_files(files: DataFrame) -> DataFrame:
-    """The reviews in rows that each hold a whole `file_text`. This also works on a stream."""
-    return _reviews(_records_with_positions(files))
+def reviews_of_archive(archive: DataFrame) -> DataFrame:
+    """The reviews in rows that each hold a whole `file_text`.
+
+    The records of a large file are dealt over many tasks. So are all others if there are no more
+    tasks than cores, because the task with the most text would then set the pace.
+    """
 
+    def spread(files: DataFrame) -> DataFrame:
+        return shuffled_for_fan_out(_records_with_positions(files), "file_name", "record_no")
 
-def _reviews_of_archive(archive: DataFrame) -> DataFrame:
-    records = _records_with_positions(archive)
-    if split_count(archive) <= archive.sparkSession.sparkContext.defaultParallelism:
-        # With no more tasks than cores, the one that holds the largest file would set the pace.
-        records = shuffled_for_fan_out(records, "file_name", "record_no")
-    return _reviews(records)
+    spark = archive.sparkSession
+    if split_count(archive) <= spark.sparkContext.defaultParallelism:
+        return _reviews(spread(archive))
+    is_large = F.octet_length("file_text") > whole_file_limit(spark)
+    in_place = _records_with_positions(archive.where(~is_large))
+    return _reviews(in_place.union(spread(archive.where(is_large))))
 
 
 def _reviews_of_records(records: DataFrame) -> DataFrame:
     """The reviews in a table of records, where one file's records may lie in many tasks."""
     headers = records.where(F.col("record_no") == 1).select(
-        "file_name", _field_positions(F.col("record_text")).alias("positions")
+        "file_name", _field_positions(readable_text(records)).alias("positions")
     )
     return _reviews(Lookup.of(headers).join_onto(records, ["file_name"]))
 
@@ -61,7 +76,7 @@ def _field_positions(header: Column) -> Column:
 
 def _reviews(records: DataFrame) -> DataFrame:
     body = records.where(F.col("record_no") != 1)
-    return with_computed_once(body, fields=csv.split_fields(F.col("record_text"))).select(
+    return with_computed_once(body, fields=csv.split_fields(readable_text(records))).select(
         "file_name",
         "delivery_date",
         *(

@@ -2,30 +2,38 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronlens.sources.batch_tables import AppendTable
+from patronlens.streaming.reach import within_reach
 
 
 class EventLog:
     """Events with a `customer_id`, the time they `occurred_at`, and further `columns`.
 
-    Each is stored with its `day`, because Spark skips Parquet data by a date but not by a zone-less
-    time. Of the files before a batch's earliest event, only the footers are then read.
+    They are stored in order of day and customer, so a read skips the days and the ranges of
+    customers that it does not need. It may return some other events too.
     """
 
     def __init__(self, spark: SparkSession, location: str, columns: str):
         schema = f"customer_id bigint, occurred_at timestamp_ntz, {columns}, day date"
-        self._table = AppendTable(spark, location, schema)
+        self._table = AppendTable(spark, location, schema, sorted_by=["day", "customer_id"])
 
     def append(self, events: DataFrame, batch: int) -> DataFrame:
         """Log a batch's events unless that has been done, and return them as they are stored."""
-        dated = events.withColumn("day", F.col("occurred_at").cast("date"))
-        self._table.append(dated.sortWithinPartitions("day"), batch)
+        self._table.append(events.withColumn("day", F.col("occurred_at").cast("date")), batch)
         return self._table.read_batch(batch).drop("day")
 
-    def since(self, arrived: DataFrame, margin: timedelta = timedelta(0)) -> DataFrame:
-        """All events from the day that lies `margin` before the earliest of the `arrived` ones."""
-        first_day = arrived.agg((F.min("occurred_at") - margin).cast("date")).scalar()
-        return self._table.read().where(F.col("day") >= first_day).drop("day")
+    def since(self, arrived: DataFrame) -> DataFrame:
+        """The events that the customer of each `arrived` event had from its day on."""
+        return self._reached_by(arrived, F.col("occurred_at"), None)
+
+    def around(self, arrived: DataFrame, margin: timedelta) -> DataFrame:
+        """The events that the customer of each `arrived` event had within `margin` of it."""
+        time = F.col("occurred_at")
+        return self._reached_by(arrived, time - margin, time + margin)
+
+    def _reached_by(self, arrived: DataFrame, start: Column, end: Column | None) -> DataFrame:
+        is_needed = within_reach(arrived, start, end, first_day="day", last_day="day")
+        return self._table.read().where(is_needed).drop("day")

@@ -6,32 +6,35 @@ from pyspark.sql.streaming import StreamingQuery
 
 from patronlens.analytics.classification import classify_reviews
 from patronlens.functions.text import digest
-from patronlens.operators.execution import across_all_cores
 from patronlens.schemas import CSV_RECORDS, PURCHASES
 from patronlens.sources.batch_tables import AppendTable
 from patronlens.sources.purchase_files import check_purchase_records
-from patronlens.sources.review_files import reviews_of_files
-from patronlens.streaming.sinks import start, start_batches
+from patronlens.streaming.sinks import start_batches
+from patronlens.streaming.sources import records_of_batch, reviews_of_batch
 
 
-def read_review_labels(spark: SparkSession, location: str) -> DataFrame:
+def review_labels_table(spark: SparkSession, location: str) -> AppendTable:
     """The table that `start_review_classification` keeps."""
     schema = "file_name string, delivery_date date, cid string, positive_review int"
-    return spark.read.schema(schema).parquet(location)
+    return AppendTable(spark, location, schema)
 
 
 def start_review_classification(
     files: DataFrame, location: str, interval: str | None = None
 ) -> StreamingQuery:
     """Label the reviews of each arriving vendor file and append them to the table once."""
-    labels = classify_reviews(reviews_of_files(files)).drop("review_str")
-    writer = labels.writeStream.format("parquet").option("path", location)
-    return start(files.sparkSession, writer, location, interval)
+    table = review_labels_table(files.sparkSession, location)
+
+    def store(batch_files: DataFrame, batch: int) -> None:
+        table.append(classify_reviews(reviews_of_batch(batch_files)), batch)
+
+    return start_batches(files, table, store, interval)
 
 
 def loaded_purchases_table(spark: SparkSession, location: str) -> AppendTable:
-    """The typed table that `start_purchase_load` keeps."""
-    return AppendTable(spark, location, f"record_id bigint, {PURCHASES.toDDL()}")
+    """The typed table that `start_purchase_load` keeps, with the origin of each line."""
+    origin = "record_id bigint, file_name string, record_no bigint"
+    return AppendTable(spark, location, f"{origin}, {PURCHASES.toDDL()}")
 
 
 def quarantine_table(spark: SparkSession, location: str) -> AppendTable:
@@ -47,7 +50,7 @@ def start_purchase_load(
     set_aside = quarantine_table(records.sparkSession, quarantine)
 
     def store(batch_records: DataFrame, batch: int) -> None:
-        checked = check_purchase_records(across_all_cores(batch_records))
+        checked = check_purchase_records(records_of_batch(batch_records))
         set_aside.append(checked.where(F.col("reason").isNotNull()), batch)
         loaded.append(checked.where(F.col("reason").isNull()), batch)
 

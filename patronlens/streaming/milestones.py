@@ -56,8 +56,8 @@ def start_spend_milestones(
             table.upsert(_milestones_reached(arrived, milestones), batch)
             return
         starts = Lookup.of(arrived.groupBy(_CUSTOMER).agg(F.min("occurred_at").alias("start")))
-        spend = _spend_from(starts, ledger.since(arrived), balances.read())
-        stored = starts.join_onto(table.read(), _CUSTOMER)
+        spend = _spend_from(starts, ledger.since(arrived), balances.read_for(arrived, _CUSTOMER))
+        stored = starts.join_onto(table.read_for(arrived, _CUSTOMER), _CUSTOMER)
         is_settled = F.col("reached_at") < F.col("start")
         reached = _milestones_reached(spend, milestones)
         unsettled = reached.join(stored.where(is_settled), table.key, "left_anti")

@@ -54,7 +54,7 @@ def start_review_links(
         if table.is_new():
             table.upsert(_links(arrived, arrived, span), batch)
             return
-        nearby = materialize(_events_near(event_log.since(arrived, 2 * span), arrived, span))
+        nearby = materialize(_events_near(event_log.around(arrived, 2 * span), arrived, span))
         table.upsert(_links(nearby.where("is_affected"), nearby, span), batch)
 
     sales = sales_with(purchases, "customer_id").select(

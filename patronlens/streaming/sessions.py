@@ -16,17 +16,20 @@ from patronlens.functions.money import MONEY
 from patronlens.functions.numbers import sum_or_zero
 from patronlens.functions.times import period_number
 from patronlens.sources.batch_tables import KeyedTable
+from patronlens.streaming.reach import within_reach
 from patronlens.streaming.sinks import start_batches
 from patronlens.workspace import materialize
 
 
 def sessions_table(spark: SparkSession, location: str) -> KeyedTable:
-    """The table that `start_customer_sessions` keeps."""
+    """The table that `start_customer_sessions` keeps, in the order of the sessions' days."""
     schema = (
         "customer_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, "
-        f"line_count bigint, review_count bigint, amount_spent {MONEY}"
+        f"line_count bigint, review_count bigint, amount_spent {MONEY}, "
+        "first_day date, last_day date"
     )
-    return KeyedTable(spark, location, schema, ["customer_id", "session_start"])
+    key, order = ["customer_id", "session_start"], ["first_day", "last_day", "customer_id"]
+    return KeyedTable(spark, location, schema, key, sorted_by=order)
 
 
 def start_customer_sessions(
@@ -44,8 +47,7 @@ def start_customer_sessions(
             table.upsert(_merged(_fragments(events, gap), gap), batch)
             return
         fragments = materialize(_fragments(events, gap))
-        stored = table.read_for(fragments, ["customer_id"])
-        reopened = materialize(_sessions_near(stored, fragments, gap))
+        reopened = materialize(sessions_near(table.read(), fragments, gap))
         table.upsert(_merged(fragments.unionByName(reopened), gap), batch, removed=reopened)
 
     events = dated_events(purchases, classified).select(
@@ -64,13 +66,16 @@ def _fragments(events: DataFrame, gap: timedelta) -> DataFrame:
     return _totals_by(spans, period_number(time, gap))
 
 
-def _sessions_near(sessions: DataFrame, fragments: DataFrame, gap: timedelta) -> DataFrame:
+def sessions_near(sessions: DataFrame, fragments: DataFrame, gap: timedelta) -> DataFrame:
+    """The stored sessions that the fragments may extend. Other days of the table are skipped."""
+    start, end = F.col("session_start") - gap, F.col("session_end") + gap
+    is_near = within_reach(fragments, start, end, first_day="first_day", last_day="last_day")
     reach = fragments.groupBy("customer_id").agg(
-        (F.min("session_start") - gap).alias("reach_start"),
-        (F.max("session_end") + gap).alias("reach_end"),
+        F.min(start).alias("reach_start"), F.max(end).alias("reach_end")
     )
     return (
-        sessions.join(reach, "customer_id")
+        sessions.where(is_near)
+        .join(reach, "customer_id")
         .where(F.col("session_end") >= F.col("reach_start"))
         .where(F.col("session_start") <= F.col("reach_end"))
         .select(sessions.columns)
@@ -94,5 +99,7 @@ def _totals_by(spans: DataFrame, group: Column) -> DataFrame:
             F.max("session_end").alias("session_end"),
             *(sum_or_zero(n).alias(n) for n in ("line_count", "review_count", "amount_spent")),
         )
+        .withColumn("first_day", F.col("session_start").cast("date"))
+        .withColumn("last_day", F.col("session_end").cast("date"))
         .drop("group")
     )

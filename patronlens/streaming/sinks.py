@@ -32,10 +32,10 @@ def start_batches(
             store(rows, batch)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(store_once)
-    return start(stream.sparkSession, writer, table.location, interval)
+    return _start(stream.sparkSession, writer, table.location, interval)
 
 
-def start(
+def _start(
     spark: SparkSession, writer: DataStreamWriter, location: str, interval: str | None
 ) -> StreamingQuery:
     """Start a query whose checkpoint lies inside its table, so that neither outlives the other."""

@@ -1,13 +1,16 @@
 """Streams of the files that arrive in a folder."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from patronlens import schemas
-from patronlens.sources.csv_files import read_whole_files, records_of_files
-from patronlens.sources.filesystem import any_path_matches, holds_parquet
+from patronlens.operators.execution import across_all_cores
+from patronlens.sources.csv_files import read_csv_records
+from patronlens.sources.filesystem import any_path_matches, as_pattern, is_archive
+from patronlens.sources.review_files import reviews_in_files, reviews_of_archive
+
+_FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def stream_purchases(spark: SparkSession, location: str, max_files: int | None = None) -> DataFrame:
@@ -21,20 +24,43 @@ def stream_reviews(spark: SparkSession, location: str, max_files: int | None = N
 
 
 def stream_csv_files(spark: SparkSession, location: str, max_files: int | None = None) -> DataFrame:
-    """One row per CSV file, from the files themselves or from a Parquet archive of them."""
-    if holds_parquet(spark, location):
+    """The vendor's CSV files or an `Archive` of them; `reviews_of_batch` reads each batch."""
+    if is_archive(location):
         return _stream_parquet(spark, location, schemas.CSV_FILES, max_files)
-    return read_whole_files(_reader(spark, max_files), location)
+    return _stream_paths(spark, location, max_files)
 
 
 def stream_csv_records(
     spark: SparkSession, location: str, max_files: int | None = None
 ) -> DataFrame:
-    """One row per CSV record. Only a Parquet archive of records gives them a `record_id`."""
-    if holds_parquet(spark, location):
+    """Uploaded CSV files or an `Archive` of their records; `records_of_batch` reads each batch."""
+    if is_archive(location):
         return _stream_parquet(spark, location, schemas.CSV_RECORDS, max_files)
-    records = records_of_files(read_whole_files(_reader(spark, max_files), location))
-    return records.drop("delivery_date").withColumn("record_id", F.lit(None).cast("bigint"))
+    return _stream_paths(spark, location, max_files)
+
+
+def reviews_of_batch(batch: DataFrame) -> DataFrame:
+    """The reviews in a batch of `stream_csv_files`."""
+    if "path" not in batch.columns:
+        return reviews_of_archive(batch)
+    return reviews_in_files(batch.sparkSession, _patterns(batch))
+
+
+def records_of_batch(batch: DataFrame) -> DataFrame:
+    """The records in a batch of `stream_csv_records`. Only an archive gives them a `record_id`."""
+    if "path" not in batch.columns:
+        return across_all_cores(batch)
+    return read_csv_records(batch.sparkSession, _patterns(batch))
+
+
+def _stream_paths(spark: SparkSession, location: str, max_files: int | None) -> DataFrame:
+    """Only the paths are streamed, so that a batch can read a file of any size in splits."""
+    reader = _reader(spark, max_files).format("binaryFile").schema(_FILE_LISTING)
+    return reader.load(location, recursiveFileLookup=True).select("path")
+
+
+def _patterns(batch: DataFrame) -> list[str]:
+    return [as_pattern(row.path) for row in batch.collect()]
 
 
 def _stream_parquet(

@@ -9,9 +9,11 @@ from decimal import Decimal
 
 import pytest
 
-from patronlens.schemas import PURCHASES
-from patronlens.sources import csv_splits
+from patronlens.jobs.purchase_load import split_valid_files
+from patronlens.operators.execution import split_count
+from patronlens.schemas import CSV_FILES, PURCHASES
 from patronlens.sources.csv_files import WHOLE_FILE_LIMIT_SETTING, read_csv_records
+from patronlens.sources.filesystem import Archive
 from patronlens.sources.purchase_files import (
     check_purchase_records,
     read_purchase_records,
@@ -142,12 +144,55 @@ def test_splitting_changes_no_record_even_where_quoting_is_broken(spark, tmp_pat
         assert_same_rows(read_csv_records(spark, folder), whole)
 
 
-def test_a_quote_that_never_closes_does_not_gather_the_whole_file(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(csv_splits, "_RUNAWAY_LINES", 10)
-    folder = write_files(tmp_path, {"torn.csv": 'header\n1,"open\n' + "2,plain\n" * 1000})
+def test_a_field_that_covers_whole_splits_of_many_lines_stays_one_value(spark, tmp_path):
+    long_review = "a\n" * 500_000 + "end"
+    folder = write_files(tmp_path, {"long.csv": f'cid,review_str\n1,"{long_review}"\n2,short\n'})
+    splits = {WHOLE_FILE_LIMIT_SETTING: "100", "spark.sql.files.maxPartitionBytes": "250000"}
+    with session_settings(spark, splits):
+        read = read_review_files(spark, folder).select("cid", "review_str")
+        assert_same_rows(read, [("1", long_review), ("2", "short")])
+
+
+def test_a_quote_that_never_closes_is_reported_and_does_not_gather_the_file(spark, tmp_path):
+    torn = f'cid\n{record()}\n1,"open\n' + f"{record()}\n" * 100
+    folder = write_files(tmp_path, {"torn.csv": torn, "sound.csv": "cid\n" + f"{record()}\n" * 50})
+    with session_settings(spark, IN_SMALL_SPLITS):
+        records = read_csv_records(spark, folder)
+        assert max(len(row.record_text or "") for row in records.collect()) == len(record())
+        purchases, rejected = split_valid_files(records)
+        assert purchases.count() == 50
+        assert_same_rows(rejected.drop("file_name"), [(1, 3, "shape")])
+        for lenient in (scan_purchase_records(records), read_review_files(spark, folder)):
+            with pytest.raises(Exception, match="never closed in .*torn.csv"):
+                lenient.collect()
+
+
+def test_one_large_staged_file_is_read_in_several_tasks(spark, tmp_path):
+    rng = random.Random(8)
+    details = [None, "", " ", *("".join(rng.choices('a ,"\\\r\n#é', k=5)) for _ in range(300))]
+    lines = [line(n, time=datetime(2021, 3, 14, 2, 30), detail=d) for n, d in enumerate(details)]
+    purchases = frame_of(spark, lines, PURCHASES)
+    write_purchase_csv(purchases, str(tmp_path / "parts"))
+    parts = [file.read_bytes().decode().partition("\n") for file in tmp_path.glob("parts/*.csv")]
+    whole = parts[0][0] + "\n" + "".join(body for _, _, body in parts)
+    unreadable = "9,A,,six,,1,7,\n"
+    files = {"large.csv": whole + unreadable, "small.csv": "h\n" + unreadable}
+
+    with session_settings(spark, IN_SMALL_SPLITS):
+        read = read_purchase_csv(spark, write_files(tmp_path / "staged", files))
+        assert split_count(read) > 10
+        assert_same_rows(read, [*lines, *[("9", "A", None, None, None, Decimal(1), 7, None)] * 2])
+
+
+def test_the_format_is_never_guessed_from_what_a_folder_holds(spark, tmp_path):
+    folder = write_files(tmp_path / "csv", {"a.csv": "cid\n1", "stray.parquet": "PAR1"})
+    assert_same_rows(read_review_files(spark, folder).select("cid"), [("1",)])
+
+    files = [(f"{n}.csv", None, "cid\n" + f"{n}\n" * (200 if n == 0 else 1)) for n in range(40)]
+    frame_of(spark, files, CSV_FILES).repartition(40).write.parquet(str(tmp_path / "archive"))
     with session_settings(spark, IN_SMALL_SPLITS):
-        parts = [row.record_text for row in read_csv_records(spark, folder).collect()]
-    assert "".join(parts).count("2,plain") == 1000 and max(map(len, parts)) < 1500
+        read = read_review_files(spark, Archive(tmp_path / "archive")).select("cid")
+        assert_same_rows(read, [("0",)] * 199 + [(str(n),) for n in range(40)])
 
 
 def test_every_value_survives_an_export(spark, tmp_path):

@@ -14,6 +14,7 @@ from patronlens.jobs.purchase_load import (
 )
 from patronlens.jobs.review_load import load_deliveries, read_deliveries, stage_classified_reviews
 from patronlens.schemas import PURCHASES, REVIEWS
+from patronlens.sources import loads
 from patronlens.sources.catalog import create_namespace, replace_table
 from patronlens.sources.purchase_table import add_purchases, read_purchase_table
 from tests.helpers import assert_same_rows, files_below, frame_of, rows_of, write_files
@@ -36,6 +37,15 @@ def deliveries(tmp_path):
     return write_files(tmp_path / "deliveries", {"day.csv": "cid,review_str\n7,good\n7,dull\n"})
 
 
+@pytest.fixture
+def ordinary_table(spark, table):
+    """A purchase table that was made by hand, with one line and its columns in another order."""
+    create_namespace(spark, table.partition(".")[0])
+    purchases = frame_of(spark, [line(invoice="0")], PURCHASES)
+    purchases.select(sorted(PURCHASES.names)).write.saveAsTable(table)
+    return table
+
+
 def invoices_in(spark, table):
     return sorted(row.invoice_number for row in read_purchase_table(spark, table).collect())
 
@@ -61,13 +71,46 @@ def test_a_load_that_fails_midway_adds_nothing(spark, table):
     assert invoices_in(spark, table) == ["1"]
 
 
-def test_a_table_with_another_layout_is_left_alone(spark, table):
-    purchases = frame_of(spark, [line()], PURCHASES)
-    create_namespace(spark, table.partition(".")[0])
-    purchases.write.saveAsTable(table)
-    with pytest.raises(ValueError, match="partitioned by load_name"):
-        add_purchases(purchases, table)
-    assert invoices_in(spark, table) == ["1"]
+def test_an_ordinary_table_keeps_its_rows_and_gains_the_valid_files(spark, uploads, ordinary_table):
+    for load_name in (None, "january", "january"):
+        assert load_purchase_files(spark, uploads, ordinary_table, load_name).count() == 1
+    assert invoices_in(spark, ordinary_table) == ["0", "1", "1", "1", "1"]
+    assert spark.table(ordinary_table).columns == sorted(PURCHASES.names)
+    with pytest.raises(ValueError, match="other rows as january"):
+        add_purchases(frame_of(spark, [line()], PURCHASES), ordinary_table, "january")
+
+
+def test_a_failed_load_adds_nothing_to_an_ordinary_table(spark, ordinary_table):
+    lines = [line(invoice="2")] * 50 + [line(invoice="far too long")]
+    with pytest.raises(Exception, match="invoice_number is longer"):
+        add_purchases(frame_of(spark, lines, PURCHASES).repartition(8), ordinary_table)
+    assert invoices_in(spark, ordinary_table) == ["0"]
+
+
+@pytest.mark.parametrize("stops_after_insert", [False, True])
+def test_a_stopped_insert_counts_once(spark, ordinary_table, monkeypatch, stops_after_insert):
+    purchases, calls = frame_of(spark, [line()], PURCHASES), []
+    set_properties = loads.set_table_properties
+
+    def note_the_intent_and_stop(*arguments):
+        if not calls:
+            calls.append(set_properties(*arguments))
+            if stops_after_insert:
+                return
+        raise OSError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(loads, "set_table_properties", note_the_intent_and_stop)
+        add_purchases(purchases, ordinary_table, "january")
+    add_purchases(purchases, ordinary_table, "january")
+    assert invoices_in(spark, ordinary_table) == ["0", "1"]
+
+
+def test_a_table_with_other_columns_is_left_alone(spark, table):
+    replace_table(spark.range(1), table)
+    with pytest.raises(ValueError, match="does not have the columns"):
+        add_purchases(frame_of(spark, [line()], PURCHASES), table)
+    assert rows_of(spark.table(table)) == [(0,)]
 
 
 def test_a_table_name_cannot_carry_sql(spark):
@@ -122,9 +165,59 @@ def test_a_failed_publication_leaves_the_earlier_contents(spark, table, tmp_path
     spark.range(9).write.parquet(str(tmp_path / "metric"))
     with pytest.raises(Exception, match="torn.parquet"):
         publish(spark, write_files(tmp_path / "metric", {"torn.parquet": "not Parquet"}), table)
-    with pytest.raises(ValueError, match="other columns"):
-        replace_table(spark.range(9).toDF("renamed"), table)
-    assert rows_of(spark.table(table)) == [(0,)]
+    with pytest.raises(Exception, match="stopped"):
+        replace_table(spark.range(9).selectExpr("int(raise_error('stopped')) AS renamed"), table)
+    assert spark.table(table).columns == ["id"] and rows_of(spark.table(table)) == [(0,)]
+
+
+def test_publishing_changes_the_columns_and_retires_its_own_versions(spark, table, tmp_path):
+    create_namespace(spark, table.partition(".")[0], str(tmp_path))
+    replace_table(spark.range(5).selectExpr("id", "'x' AS dropped"), table)
+    replace_table(spark.range(4).selectExpr("id", "'y' AS dropped"), table)
+    changed = replace_table(spark.range(1).selectExpr("true AS added", "'0.5' AS id"), table)
+    assert changed.dtypes == [("added", "boolean"), ("id", "string")]
+    assert rows_of(changed) == [(True, "0.5")]
+    assert len(list(tmp_path.glob("*/version_*"))) == 1
+    assert len(spark.catalog.listTables(table.partition(".")[0])) == 1
+
+
+@pytest.mark.parametrize("columns", [sorted(PURCHASES.names), ["quantity"]])
+def test_publishing_removes_no_file_that_others_wrote(spark, ordinary_table, caplog, columns):
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").removeprefix("file:")
+    theirs = {file.name for file in files_below(warehouse)}
+    rows = frame_of(spark, [line(), line()], PURCHASES).select(columns)
+    assert_same_rows(replace_table(rows, ordinary_table), rows)
+    assert theirs < {file.name for file in files_below(warehouse)}
+    assert "Superseded rows" in caplog.text
+
+
+@pytest.mark.parametrize("starting_table", ["table", "ordinary_table"])
+def test_each_delivery_is_kept_once(spark, request, starting_table, tmp_path):
+    table = request.getfixturevalue(starting_table)
+
+    def refresh(month, quantity=None, text=None):
+        delivery = {}
+        if quantity:
+            files = {"a.csv": f"header\n{month},A,,{quantity},,1,7,"}
+            delivery["purchase_files"] = write_files(tmp_path / month / "purchases", files)
+        if text:
+            files = {"a.csv": f"cid,review_str\n7,{text}"}
+            delivery["review_files"] = write_files(tmp_path / month / "reviews", files)
+        targets = {"purchase_table": table, "metric_table": f"{table}_metric"}
+        result = refresh_job.refresh(spark, **delivery, **targets, staging=str(tmp_path / "staged"))
+        return result.metric.where("customer_id = 7").drop("insert_date")
+
+    refresh("december", text="good")
+    refresh("january", 10)
+    refresh("february", 200, "dull")
+    assert_same_rows(refresh("february", 200, "dull"), [(7, 210.0, 2, 1)])
+
+
+def test_an_upload_in_parts_is_rejected_as_a_whole(spark, table, tmp_path):
+    write_files(tmp_path / "sound", {f"{n}.csv": f"header\n{n},A,,1,,1,7," for n in (1, 2)})
+    write_files(tmp_path / "flawed", {"1.csv": "header\n3,A,,1,,1,7,", "2.csv": "header\ncut off"})
+    [rejected] = load_purchase_files(spark, str(tmp_path), table, in_parts=True).collect()
+    assert rejected.file_name.endswith("/flawed") and invoices_in(spark, table) == ["1", "2"]
 
 
 def test_a_refresh_publishes_last_and_can_be_rerun(spark, uploads, deliveries, table, tmp_path):

@@ -1,9 +1,22 @@
 """The properties of the physical plans on which performance at scale rests."""
 
 import re
+from datetime import datetime, timedelta
 
+import pytest
+from pyspark.sql import functions as F
+
+from patronlens.analytics import timelines
+from patronlens.analytics.classification import classify_reviews
+from patronlens.operators import timeline
 from patronlens.plans import behavior, customers, estimates, reviews, sales
-from tests.helpers import physical_plan
+from patronlens.sources.dataset import Dataset
+from patronlens.streaming.event_log import EventLog
+from patronlens.streaming.sessions import sessions_near, sessions_table
+from tests.helpers import physical_plan, session_settings
+
+CUSTOMERS, DAYS = 4_000, 100
+NEW_YEAR = "TIMESTAMP_NTZ '2021-01-01 12:00:00'"
 
 
 def columns_read(plan):
@@ -24,7 +37,10 @@ def test_the_metric_reads_five_columns_and_shuffles_only_totals(spark, sample_di
         assert "partial_sum" in above_scan.rpartition("Exchange")[2]
 
 
-def test_each_task_keeps_only_its_own_top_customers_before_the_shuffle(spark, sample_dir):
+def test_each_task_keeps_only_its_own_top_customers_before_the_shuffle(
+    spark, sample_dir, monkeypatch
+):
+    monkeypatch.setattr("patronlens.analytics.customers.materialize", lambda frame: frame)
     plan = physical_plan(customers.top_customers_by_country(spark, sample_dir))
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan)
 
@@ -34,6 +50,88 @@ def test_counting_active_customers_reads_no_text(spark, sample_dir):
     assert columns_read(plan) == {"customer_id", "quantity", "invoice_date", "cid", "review_time"}
 
 
-def test_filters_reach_the_parquet_scan(spark, sample_dir):
+def test_filters_reach_the_parquet_scan(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(timeline, "materialize", lambda frame: frame)
     plan = physical_plan(sales.return_matching(spark, sample_dir))
     assert "GreaterThan(quantity,0)" in plan
+
+
+def with_scan_counter(frame):
+    """The same rows, and a function that tells how many times they have been read."""
+    rows_read, row_count = frame.sparkSession.sparkContext.accumulator(0), frame.count()
+
+    def count(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    return frame.mapInArrow(count, frame.schema), lambda: rows_read.value / row_count
+
+
+@pytest.mark.parametrize(
+    "analysis",
+    [
+        timelines.review_last_purchase,
+        timelines.spend_around_reviews,
+        lambda purchases, _: timelines.match_returns(purchases),
+    ],
+)
+def test_joins_through_time_read_each_source_at_most_twice(spark, sample_dir, analysis):
+    data = Dataset(spark, sample_dir)
+    purchases, purchase_scans = with_scan_counter(data.purchases())
+    delivered, review_scans = with_scan_counter(data.reviews())
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "400"}):
+        result = analysis(purchases, classify_reviews(delivered))
+    assert re.search(r"xxhash64\(customer_id.*(IN|=)", physical_plan(result)), "no hot key is split"
+    result.toArrow()
+    assert 1 <= purchase_scans() <= 2 and review_scans() <= 2
+
+
+def daily_events(spark):
+    """One event for every customer on every day."""
+    return spark.range(CUSTOMERS * DAYS).select(
+        (F.col("id") % CUSTOMERS).alias("customer_id"),
+        F.expr(f"{NEW_YEAR} + make_dt_interval(id div {CUSTOMERS})").alias("occurred_at"),
+    )
+
+
+def rows_and_scanned_share(frame):
+    """The rows, and the share of the daily events that Parquet handed over to compute them."""
+    with session_settings(frame.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        frame = frame.select("*")
+        rows = frame.collect()
+    leaves = frame._jdf.queryExecution().executedPlan().collectLeaves()
+    leaves = [leaves.apply(number) for number in range(leaves.size())]
+    scans = (leaf for leaf in leaves if "parquet" in leaf.nodeName())
+    scanned = (scan.metrics().apply("numOutputRows").value() for scan in scans)
+    return rows, sum(scanned) / (CUSTOMERS * DAYS)
+
+
+def late_and_current_events(spark):
+    days = F.dayofyear("occurred_at").isin(11, DAYS)
+    return daily_events(spark).where((F.col("customer_id") == 7) & days)
+
+
+def test_a_late_event_reads_only_its_own_days_of_the_log(spark, tmp_path):
+    log = EventLog(spark, str(tmp_path), "amount int")
+    log.append(daily_events(spark).repartition(1), 0)
+    nearby = log.around(late_and_current_events(spark), timedelta(hours=2))
+    rows, share = rows_and_scanned_share(nearby)
+    assert len(rows) == 2 and 0 < share <= 0.15
+
+
+def test_a_late_event_reads_only_its_own_days_of_the_sessions(spark, tmp_path):
+    def as_sessions(events):
+        time = F.col("occurred_at")
+        return events.withColumns({"session_start": time, "session_end": time})
+
+    day = F.col("occurred_at").cast("date")
+    stored = as_sessions(daily_events(spark)).withColumns({"first_day": day, "last_day": day})
+    table = sessions_table(spark, str(tmp_path))
+    table.upsert(stored.repartition(1), 0)
+    fragments = as_sessions(late_and_current_events(spark))
+    table.upsert(stored.limit(1), 1)
+
+    rows, share = rows_and_scanned_share(sessions_near(table.read(), fragments, timedelta(hours=1)))
+    assert min(row.session_start for row in rows) == datetime(2021, 1, 11, 12)
+    assert len(rows) == 2 and 0 < share <= 0.15

@@ -8,9 +8,11 @@ from pyspark.errors import StreamingQueryException
 
 from patronlens.plans import sql_of, streams
 from patronlens.sources.batch_tables import AppendTable, KeyedTable
+from patronlens.sources.csv_files import WHOLE_FILE_LIMIT_SETTING
+from patronlens.sources.filesystem import Archive
 from patronlens.streaming import ingest, sources
 from tests import made_up_shop
-from tests.helpers import assert_matches_sql, assert_same_rows, write_files
+from tests.helpers import assert_matches_sql, assert_same_rows, session_settings, write_files
 
 PLANS = [
     streams.stream_classify_reviews,
@@ -112,7 +114,8 @@ def test_a_crash_between_quarantine_and_table_doubles_neither(spark, tmp_path, m
         patch.setattr(AppendTable, "append", crash_at_the_table)
         run()
     run()
-    assert_same_rows(ingest.loaded_purchases_table(spark, loaded).read().select("quantity"), [(2,)])
+    [kept] = ingest.loaded_purchases_table(spark, loaded).read().collect()
+    assert kept.file_name.endswith("/a.csv") and (kept.record_no, kept.quantity) == (2, 2)
     set_aside = ingest.quarantine_table(spark, quarantine).read()
     assert_same_rows(set_aside.select("record_text", "reason"), [("2,A", "shape")])
 
@@ -128,10 +131,30 @@ def test_a_running_query_picks_up_csv_files_as_they_arrive(spark, tmp_path):
             query.processAllAvailable()
     finally:
         query.stop()
-    labels = ingest.read_review_labels(spark, location)
+    labels = ingest.review_labels_table(spark, location).read()
     assert_same_rows(labels.select("cid", "positive_review"), [("1", 1), ("2", 0)])
 
 
+def test_a_large_arriving_file_is_read_in_splits_whatever_its_name(spark, tmp_path):
+    files = {"day [1] 100%.csv": "cid,review_str\n" + '1,"so\ngood"\n' * 500, "b.csv": "cid\n2"}
+    inbox, location = write_files(tmp_path / "in", files), str(tmp_path / "labels")
+    splits = {WHOLE_FILE_LIMIT_SETTING: "100", "spark.sql.files.maxPartitionBytes": "1000"}
+    with session_settings(spark, splits):
+        stream = sources.stream_csv_files(spark, inbox)
+        ingest.start_review_classification(stream, location).awaitTermination()
+    labels = ingest.review_labels_table(spark, location).read()
+    assert_same_rows(labels.groupBy("cid", "positive_review").count(), [("1", 1, 500), ("2", 0, 1)])
+
+
+def test_an_archive_can_be_streamed_while_its_folder_is_still_empty(spark, tmp_path):
+    inbox, location = write_files(tmp_path / "in", {}), str(tmp_path / "labels")
+    stream = sources.stream_csv_files(spark, Archive(inbox))
+    delivery = [("a.csv", None, "cid,review_str\n1,good")]
+    made_up_shop.write_rows(tmp_path / "in" / "first.parquet", "review_csv", delivery)
+    ingest.start_review_classification(stream, location).awaitTermination()
+    assert_same_rows(ingest.review_labels_table(spark, location).read(), [("a.csv", None, "1", 1)])
+
+
 def test_a_missing_input_is_an_error_rather_than_an_empty_stream(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         sources.stream_purchases(spark, str(tmp_path / "user_purchase.parquet"))
