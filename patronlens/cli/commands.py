@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from patronlens import schemas
 from patronlens.analytics.classification import classify_reviews
 from patronlens.jobs import merges, metric_build, purchase_load, review_load
+from patronlens.jobs.erasure import erase_inactive_customers
 from patronlens.jobs.refresh import refresh
+from patronlens.jobs.star_schema import SalesStar
 from patronlens.models.sentiment import train_sentiment_model
 from patronlens.plans import all_plans
 from patronlens.streaming import ingest, milestones, review_links, sessions, sources, totals
@@ -51,6 +53,11 @@ def _merge_totals(spark: SparkSession, purchases: str, reviews: str, **target: s
     merges.merge_customer_totals(lines, classify_reviews(_read_reviews(spark, reviews)), **target)
 
 
+def _load_star(spark: SparkSession, purchases: str, location: str, batch: str) -> None:
+    """Add a named batch of purchases, once, to the daily sales facts and their dimensions."""
+    SalesStar(spark, location).load(spark.read.schema(schemas.PURCHASES).parquet(purchases), batch)
+
+
 def _train_sentiment(spark: SparkSession, judged_reviews: str, model: str) -> None:
     """Train a sentiment model on hand judgements, save it and report its holdout accuracy."""
     train_sentiment_model(spark.read.schema(schemas.JUDGED_REVIEWS).parquet(judged_reviews), model)
@@ -88,12 +95,12 @@ COMMANDS = {
     "refresh": Command(
         refresh,
         "--purchase-files --review-files --purchase-table --staging --metric-table --as-of "
-        "--keyword --model --timestamp-format",
+        "--review-table --load-name --keyword --model --timestamp-format",
         lambda result: result.rejected_files,
     ),
     "load-purchases": Command(
         purchase_load.load_purchase_files,
-        "source table --load-name --timestamp-format",
+        "source table --load-name --timestamp-format --in-parts",
         _whole_result,
     ),
     "load-database": Command(
@@ -114,6 +121,10 @@ COMMANDS = {
         metric_build.stage_metric, "staged_purchases staged_reviews staging --as-of"
     ),
     "publish": Command(metric_build.publish, "staging table"),
+    "erase-inactive": Command(
+        erase_inactive_customers, "purchase_table review_table metric_table cutoff --as-of"
+    ),
+    "load-star": Command(_load_star, "purchases location batch"),
     "load-deliveries": Command(_load_deliveries, "reviews table --start --end"),
     "upsert-reviews": Command(_upsert_reviews, "reviews location"),
     "merge-totals": Command(_merge_totals, "purchases reviews location batch"),

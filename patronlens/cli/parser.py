@@ -8,6 +8,9 @@ from datetime import UTC, date, datetime
 from patronlens.cli.commands import COMMANDS
 from patronlens.plans import all_plans
 from patronlens.sources.database import Database
+from patronlens.sources.filesystem import Archive
+
+_ARCHIVE_PREFIX = "archive:"
 
 
 def _setting(text: str) -> tuple[str, str]:
@@ -20,8 +23,16 @@ def _instant(text: str) -> datetime:
     return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
 
 
+def _raw_files(what: str) -> dict:
+    def location(text: str) -> str:
+        is_marked = text.startswith(_ARCHIVE_PREFIX)
+        return Archive(text.removeprefix(_ARCHIVE_PREFIX)) if is_marked else text
+
+    return {"type": location, "help": f"{what}: CSV, or Parquet if written as archive:<folder>"}
+
+
 _ARGUMENTS = {
-    "source": {"help": "the file, folder or glob to read"},
+    "source": _raw_files("the file, folder or glob to read"),
     "target": {"help": "the Parquet folder to write"},
     "staging": {"help": "a folder in the staging layer"},
     "table": {"help": "a table name, such as shop.user_purchase"},
@@ -32,15 +43,21 @@ _ARGUMENTS = {
     "purchases": {"help": "a folder of purchase lines as Parquet"},
     "reviews": {"help": "a folder of delivered reviews as Parquet"},
     "judged_reviews": {"help": "a folder of reviews judged by hand, as Parquet"},
-    "purchase_files": {"help": "the folder in which purchase uploads arrive"},
-    "review_files": {"help": "the folder in which the vendor's review files arrive"},
+    "purchase_files": _raw_files("the folder in which purchase uploads arrive"),
+    "review_files": _raw_files("the folder in which the vendor's review files arrive"),
+    "purchase_table": {"help": "the table of purchase lines"},
+    "review_table": {"help": "the table of delivered reviews"},
+    "metric_table": {"help": "the warehouse table to replace"},
+    "cutoff": {"type": date.fromisoformat, "help": "the first day on which activity counts"},
     "staged_purchases": {"help": "the folder that export-purchases wrote"},
     "staged_reviews": {"help": "the folder that classify-reviews wrote"},
     "model": {"help": "a new folder for the model"},
     "plan": {"choices": all_plans(), "metavar": "plan", "help": "one of the plans below"},
     "data_dir": {"help": "the folder that holds user_purchase.parquet and the other tables"},
-    "--purchase-files": {"required": True, "help": "the purchase uploads"},
-    "--review-files": {"required": True, "help": "the vendor's review files"},
+    "--purchase-files": _raw_files("the delivery's purchase uploads"),
+    "--review-files": _raw_files("the delivery's review files"),
+    "--review-table": {"help": "the table of all labels (default: <purchase table>_reviews)"},
+    "--in-parts": {"action": "store_true", "help": "load or reject each folder as one upload"},
     "--purchase-table": {"required": True, "help": "the operational table to load"},
     "--staging": {"required": True, "help": "the folder under which each run stages its files"},
     "--metric-table": {"required": True, "help": "the warehouse table to replace"},

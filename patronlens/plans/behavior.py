@@ -1,6 +1,6 @@
 """Plans for the user behavior metric: its parts, its staging and its publication."""
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from patronlens.analytics import metric
 from patronlens.analytics.classification import classify_reviews
 from patronlens.functions import money
-from patronlens.functions.numbers import as_double
+from patronlens.functions.numbers import as_double, ratio
+from patronlens.jobs.erasure import erase_inactive_customers
 from patronlens.jobs.metric_build import publish, stage_metric
 from patronlens.jobs.refresh import refresh
 from patronlens.plans.common import RUN_INSTANT, new_table, purchases_and_reviews
@@ -18,30 +19,18 @@ from patronlens.plans.sql_parts import (
     NAMED_CUSTOMER,
     POSITIVE,
     PURCHASE_RECORDS,
+    STAMPED_METRIC,
     VENDOR_REVIEWS,
+    metric_over,
 )
+from patronlens.sources.catalog import replace_table
 from patronlens.sources.dataset import Dataset
 from patronlens.sources.staging import read_parquet_files, stage_parquet, write_purchase_csv
 from patronlens.workspace import new_folder
 
-
-def _metric_over(purchases: str, reviews: str) -> str:
-    return f"""
-spend AS (SELECT customer_id, sum({AMOUNT}) AS amount_spent FROM {purchases} GROUP BY ALL),
-stats AS (
-    SELECT cid, count(cid) AS review_count, sum({POSITIVE})::BIGINT AS review_score
-    FROM {reviews} GROUP BY cid
-),
-metric AS (SELECT * FROM spend FULL JOIN stats ON customer_id = {NAMED_CUSTOMER})"""
-
-
-_METRIC = _metric_over("user_purchase", "movie_review")
-
-_STAMPED_METRIC = f"""
-SELECT customer_id, amount_spent::DOUBLE AS amount_spent, review_count, review_score,
-       TIMESTAMP '{RUN_INSTANT:%Y-%m-%d %H:%M:%S}' AS insert_date
-FROM metric
-"""
+_METRIC = metric_over("user_purchase", "movie_review")
+_NEW_LAYOUT_DAY = date(2022, 2, 3)
+_RETENTION_CUTOFF = date(2021, 7, 1)
 
 
 def line_amount(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +96,7 @@ def user_behavior_metric(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-USER_BEHAVIOR_METRIC_SQL = f"WITH {_METRIC} {_STAMPED_METRIC}"
+USER_BEHAVIOR_METRIC_SQL = f"WITH {_METRIC} {STAMPED_METRIC}"
 
 
 def parquet_stage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,6 +139,65 @@ def warehouse_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 WAREHOUSE_PUBLISH_SQL = USER_BEHAVIOR_METRIC_SQL
 
 
+def warehouse_schema_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The warehouse table after a publication that adds, drops and retypes columns."""
+    purchases, classified = purchases_and_reviews(Dataset(spark, data_dir))
+    table, staging = new_table(spark, "user_behavior_metric"), new_folder(spark, "metric")
+    first = metric.user_behavior_metric(purchases, classified, RUN_INSTANT)
+    new_layout = stage_parquet(first, f"{staging}/first").select(
+        "customer_id",
+        "amount_spent",
+        ratio("review_score", "review_count").alias("positive_share"),
+        "review_count",
+        F.lit(_NEW_LAYOUT_DAY).alias("insert_date"),
+    )
+    publish(spark, f"{staging}/first", table)
+    stage_parquet(new_layout, f"{staging}/second")
+    return publish(spark, f"{staging}/second", table)
+
+
+WAREHOUSE_SCHEMA_CHANGE_SQL = f"""
+WITH {_METRIC}
+SELECT customer_id, amount_spent::DOUBLE AS amount_spent,
+       review_score / nullif(review_count, 0) AS positive_share, review_count,
+       DATE '{_NEW_LAYOUT_DAY}' AS insert_date
+FROM metric
+"""
+
+
+def inactive_customer_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The metric after erasing, from copies of the tables, everyone inactive since mid-year."""
+    data = Dataset(spark, data_dir)
+    contents = {
+        "purchase_table": data.purchases(),
+        "review_table": data.reviews(),
+        "metric_table": metric.user_behavior_metric(*purchases_and_reviews(data), RUN_INSTANT),
+    }
+    tables = {role: new_table(spark, role) for role in contents}
+    for role, rows in contents.items():
+        replace_table(rows, tables[role])
+    erase_inactive_customers(spark, **tables, cutoff=_RETENTION_CUTOFF, as_of=RUN_INSTANT)
+    return spark.table(tables["metric_table"])
+
+
+INACTIVE_CUSTOMER_ERASURE_SQL = f"""
+WITH erased AS (
+    SELECT id FROM (
+        SELECT customer_id AS id, invoice_date::DATE AS day FROM user_purchase
+        UNION ALL
+        SELECT {NAMED_CUSTOMER}, delivery_date FROM movie_review
+    ) GROUP BY id HAVING max(day) < '{_RETENTION_CUTOFF}'
+),
+anonymous AS (
+    SELECT quantity, unit_price, nullif(customer_id, id) AS customer_id
+    FROM user_purchase LEFT JOIN erased ON id = customer_id
+),
+kept AS (FROM movie_review ANTI JOIN erased ON id = {NAMED_CUSTOMER}),
+{metric_over("anonymous", "kept")}
+{STAMPED_METRIC}
+"""
+
+
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse table after the whole flow has run on the raw purchase and review files."""
     data = Dataset(spark, data_dir)
@@ -165,8 +213,8 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FULL_REFRESH_SQL = f"""
-WITH {PURCHASE_RECORDS}, {VENDOR_REVIEWS}, {_metric_over("accepted_records", "vendor_reviews")}
-{_STAMPED_METRIC}
+WITH {PURCHASE_RECORDS}, {VENDOR_REVIEWS}, {metric_over("accepted_records", "vendor_reviews")}
+{STAMPED_METRIC}
 """
 
 

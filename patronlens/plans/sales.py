@@ -1,11 +1,19 @@
 """Plans on invoices, revenue, products and returns."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from patronlens.analytics import sales, timelines
+from patronlens.functions.numbers import as_double
+from patronlens.jobs.star_schema import SalesStar
 from patronlens.plans.common import purchases_and_reviews
 from patronlens.plans.sql_parts import LINES, REVIEWERS
 from patronlens.sources.dataset import Dataset
+from patronlens.workspace import new_folder
+
+_LAST_QUARTER = date(2021, 10, 1)
 
 
 def invoice_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +48,42 @@ GROUP BY CUBE (country, month_start) HAVING count(*) > 0
 """
 
 
+def sales_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily sales facts with their dimensions, after a backlog and one more quarter."""
+    purchases = Dataset(spark, data_dir).purchases()
+    star = SalesStar(spark, new_folder(spark, "sales_star"))
+    is_recent = (F.col("invoice_date") >= _LAST_QUARTER).eqNullSafe(True)
+    star.load(purchases.where(~is_recent), "backlog")
+    star.load(purchases.where(is_recent), "last-quarter")
+    return star.sales().withColumn("amount", as_double("amount"))
+
+
+def _key_of(value: str) -> str:
+    rank = f"dense_rank() OVER (ORDER BY {value} IS NULL, {value}_is_new, {value})"
+    return f"if({value} IS NULL, 0, {rank})"
+
+
+SALES_STAR_SCHEMA_SQL = f"""
+WITH {LINES},
+facts AS (
+    SELECT invoice_date::DATE AS sale_date, customer_id, stock_code, country,
+           coalesce(invoice_date >= '{_LAST_QUARTER}', false) AS is_recent,
+           count(*) AS line_count, sum(quantity)::BIGINT AS units, sum(amount)::DOUBLE AS amount
+    FROM lines GROUP BY ALL
+),
+marked AS (
+    SELECT *, bool_and(is_recent) OVER (PARTITION BY customer_id) AS customer_id_is_new,
+           bool_and(is_recent) OVER (PARTITION BY stock_code) AS stock_code_is_new,
+           bool_and(is_recent) OVER (PARTITION BY country) AS country_is_new
+    FROM facts
+)
+SELECT sale_date, {_key_of("customer_id")} AS customer_key, customer_id,
+       {_key_of("stock_code")} AS product_key, stock_code,
+       {_key_of("country")} AS country_key, country, line_count, units, amount
+FROM marked
+"""
+
+
 def product_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """A product table derived from the invoice lines."""
     return sales.product_summary(Dataset(spark, data_dir).purchases())

@@ -1,5 +1,7 @@
 """Expressions and common table expressions from which the SQL beside the plans is built."""
 
+from patronlens.plans.common import RUN_INSTANT
+
 # DuckDB lower-cases the dotted capital I (304) without its combining dot.
 TOKENS = "regexp_extract_all(lower(replace(review_str, chr(304), 'i ')), '[a-z0-9_]+')"
 
@@ -117,3 +119,20 @@ vendor_reviews AS (
         FROM vendor_files
     )
 )"""
+
+STAMPED_METRIC = f"""
+SELECT customer_id, amount_spent::DOUBLE AS amount_spent, review_count, review_score,
+       TIMESTAMP '{RUN_INSTANT:%Y-%m-%d %H:%M:%S}' AS insert_date
+FROM metric
+"""
+
+
+def metric_over(purchases: str, reviews: str) -> str:
+    """The tables `spend`, `stats` and `metric` of the given purchase and review tables."""
+    return f"""
+spend AS (SELECT customer_id, sum({AMOUNT}) AS amount_spent FROM {purchases} GROUP BY ALL),
+stats AS (
+    SELECT cid, count(cid) AS review_count, sum({POSITIVE})::BIGINT AS review_score
+    FROM {reviews} GROUP BY cid
+),
+metric AS (SELECT * FROM spend FULL JOIN stats ON customer_id = {NAMED_CUSTOMER})"""
