@@ -94,16 +94,14 @@ def _in_window(column: str) -> Column:
 
 def _windows(texts: DataFrame) -> DataFrame:
     """Two rows for each window, with its `first` word from 1, its `key`, and if that is `exact`."""
-    hashes = [
-        F.transform(form, lambda word: F.xxhash64(word)).alias(f"{form}_hashes")
-        for form in ("template", "words")
-    ]
+    forms = ("template", "words")
+    hashes = (F.transform(form, lambda w: F.xxhash64(w)).alias(f"{form}_hashes") for form in forms)
     hashed = texts.select("*", F.inline(F.array(F.struct(*hashes))))
     last = F.size("words") - F.col("width") + 1
     slid = hashed.withColumn("first", F.explode(F.when(last > 0, F.sequence(F.lit(1), last))))
-    keys = F.array(F.xxhash64(_in_window("template_hashes")), F.xxhash64(_in_window("words_hashes")))
+    keys = F.array(*(F.xxhash64(_in_window(f"{form}_hashes")) for form in forms))
     keyed = slid.select("*", F.posexplode(keys).alias("form", "key"))
-    return keyed.withColumn("exact", F.col("form") == 1)
+    return keyed.withColumn("exact", F.col("form") == forms.index("words"))
 
 
 def _item_windows(items: DataFrame) -> DataFrame:

@@ -72,7 +72,8 @@ class LabelModel:
         """The chance of the label 1 for each row of `votes`."""
         voters = np.arange(len(self.parents))
         # Smoothing in proportion to the prior keeps a voter that never fired from being evidence.
-        tables = self.joint[:, self.parents, voters] + _PSEUDO_COUNT * self.prior.reshape(2, 1, 1, 1)
+        smoothing = _PSEUDO_COUNT * self.prior.reshape(2, 1, 1, 1)
+        tables = self.joint[:, self.parents, voters] + smoothing
         tables[:, 0] = tables[:, 0].sum(1, keepdims=True)
         against, in_favor = np.log(tables / tables.sum(3, keepdims=True))
         evidence = (in_favor - against)[voters, votes[:, self.parents], votes].sum(1)

@@ -110,7 +110,8 @@ def train_language_model(
         for part in (~calibrates, calibrates)
     )
     weights = _follow_the_regularized_leader(training, len(languages), ftrl, random)
-    return LanguageModel(tuple(languages.tolist()), idf, weights, _temperature(weights, calibration))
+    temperature = _temperature(weights, calibration)
+    return LanguageModel(tuple(languages.tolist()), idf, weights, temperature)
 
 
 def _gram_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -90,6 +90,7 @@ def _spanning_links(rows: pa.Table, similarity: Similarity) -> pa.Table:
 
     A search spreads from each set in turn, and compares only with sets that it has not reached.
     """
+    rows = rows.sort_by("component")
     sets, components = rows["shingles"].combine_chunks(), rows["component"].to_numpy()
     sizes = sets.value_lengths().to_numpy().astype(np.int64)
     codes = sets.flatten().dictionary_encode().indices.to_numpy().astype(np.intp)

@@ -56,7 +56,7 @@ class Units:
         high, low = words.digests(words.meaningful_before[firsts], words.meaningful_before[ends])
         owners = words.owners[firsts]
         order = np.lexsort((firsts, high, owners))
-        firsts, ends, high, low, owners = (part[order] for part in (firsts, ends, high, low, owners))
+        firsts, ends, high, low, owners = np.stack([firsts, ends, high, low, owners])[:, order]
         opens = (np.diff(owners, prepend=-1) != 0) | (np.diff(high, prepend=0) != 0)
         original_ends = ends[opens][np.cumsum(opens) - 1]
         units = structs_of(

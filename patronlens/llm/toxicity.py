@@ -80,8 +80,8 @@ def train_toxicity_model(
     if len(voters) > MOST_VOTERS:
         raise ValueError(f"With the mined ones there are more than {MOST_VOTERS} voters.")
 
-    ballots = documents.select("doc_id", _ballot(voters).alias("ballot"))
-    ballots = materialize(ballots.groupBy("doc_id", "ballot").count().join(judged, "doc_id", "left"))
+    ballots = documents.withColumn("ballot", _ballot(voters)).groupBy("doc_id", "ballot").count()
+    ballots = materialize(ballots.join(judged, "doc_id", "left"))
     label_model, posteriors = _fit_label_model(ballots, voters)
     target = F.coalesce("label", "posterior")
     weak_labels = ballots.join(F.broadcast(posteriors), "ballot").select(
