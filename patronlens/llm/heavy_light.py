@@ -3,7 +3,7 @@
 With shingles ordered from rare to common, two sets that link share one in their short prefixes, and
 two if the prefixes are one longer. A light set, one up to a boundary size, enumerates the pairs in
 its prefix; that costs the square of the prefix, but few strangers share a pair. A heavy set scans
-the inverted list of each shingle in its prefix, which costs the lengths of those lists. The
+the inverted list of each shingle in its prefix, which costs a look at every set on those lists. The
 boundary is the size at which both costs together are least.
 
 The outcome is groups of sets, not pairs: every two sets that link are together in some group.
@@ -68,7 +68,8 @@ def shared_prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
 def cheapest_boundary(prefixes: DataFrame) -> int:
     """The size up to which sets should be light, from one sum for each class of sizes."""
     length = F.size("prefix").cast("double")
-    scanned = F.aggregate("prefix.count", F.lit(0.0), lambda total, count: total + count)
+    # Overlapping shingles have much the same lists, and a set on several of them is looked at once.
+    scanned = F.array_max("prefix.count")
     extra_when_light = length * (length - 1) / 2 - (length + scanned / _ENTRIES_PER_ROW)
     classes = prefixes.groupBy(F.floor(F.log2("size") * _SIZE_CLASSES_PER_DOUBLING)).agg(
         F.max("size").alias("largest"), F.sum(extra_when_light).alias("extra")
@@ -95,22 +96,19 @@ def _signatures(prefixes: DataFrame, similarity: Similarity, boundary: int) -> D
     near_heavy = (100 * size > similarity.percent * boundary) | (
         similarity.percent * size <= 100 * largest_tiny
     )
-    singles = (
-        prefixes.where(near_heavy)
-        .select("node", "size", F.inline("prefix"))
-        .where(F.col("position") <= _prefix_length(similarity))
-        .select("shingle", "node", "size", size - F.col("position") + 1, heavy)
-    )
-    pairs = (
-        prefixes.where(~heavy)
-        .select("*", F.posexplode("prefix").alias("index", "last"))
-        .withColumn("first", F.explode(F.slice("prefix.shingle", 1, F.col("index"))))
+    is_in_short_prefix = F.col("entry.position") <= _prefix_length(similarity)
+    # Each shingle is a signature alone, which a null partner stands for, or with an earlier one.
+    alone = F.array_repeat(F.lit(None), (near_heavy & is_in_short_prefix).cast("int"))
+    earlier = F.slice("prefix", 1, F.when(heavy, 0).otherwise(F.col("index")))["shingle"]
+    is_pair = F.col("partner").isNotNull()
+    return (
+        prefixes.select("*", F.posexplode("prefix").alias("index", "entry"))
+        .withColumn("partner", F.explode(F.concat(alone, earlier)))
         .select(
-            F.xxhash64("first", "last.shingle"),
+            F.xxhash64("partner", "entry.shingle").alias("signature"),
             "node",
             "size",
-            size - F.col("last.position") + 2,
-            F.lit(True),
+            (size - F.col("entry.position") + 1 + is_pair.cast("int")).alias("reach"),
+            (heavy | is_pair).alias("probes"),
         )
     )
-    return singles.union(pairs).toDF("signature", "node", "size", "reach", "probes")
