@@ -8,15 +8,18 @@ given, extra ones included, and an empty table gives an empty one.
 """
 
 import argparse
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronlens.llm import decontamination, near_duplicates, plans, secret_scan
+from patronlens.llm import decontamination, near_duplicates, packing, plans, secret_scan
 from patronlens.llm.corpus import Corpus
 from patronlens.session import build_session
 from patronlens.workspace import new_folder, unique_name
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality model rejects, which includes every null, empty or blank text.
@@ -51,7 +54,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize and pack every row, giving one row per piece. A null text is packed as empty."""
+    """Tokenize and pack every row, giving the place of each piece. A null text counts as empty."""
     return plans.packing_manifest(docs)
 
 
@@ -64,22 +67,26 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, stages: Sequence[tuple[str, Stage]] = STAGES
+) -> DataFrame:
     """Apply the stages to the corpus's documents, storing each result in the shared folder."""
     docs, folder = Corpus(spark, sf_dir).documents(), new_folder(spark, "corpus")
-    for name, stage in STAGES:
+    for name, stage in stages:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
 
 
 def main() -> None:
-    """Run the pipeline on the folders that the command line names."""
+    """Clean the corpus that the command line names, and write its sequences with their ids."""
     parser = argparse.ArgumentParser(description="Clean a corpus and pack it for training.")
     parser.add_argument("corpus", help="the folder of documents, labels and benchmark")
-    parser.add_argument("output", help="a new folder for the packed pieces")
+    parser.add_argument("output", help="a new folder for the training sequences")
     arguments = parser.parse_args()
-    run(build_session("corpus-pipeline"), arguments.corpus).write.parquet(arguments.output)
+    cleaned = run(build_session("corpus-pipeline"), arguments.corpus, STAGES[:-1])
+    packed = packing.pack(plans.training_pieces(cleaned), plans.SEQUENCE_LENGTH)
+    packing.sequences(packed).write.parquet(arguments.output)
 
 
 if __name__ == "__main__":
