@@ -76,10 +76,11 @@ def train_quality_model(
     """Fit the field to the `documents` that `labels` calls good (`label` 1) or bad (0).
 
     It is fitted on a sample within `bound`. So that long documents do not outvote the others, each
-    gives at most `lines_per_document` evenly spaced lines to it. Without any labelled line, every
-    line is good with chance 0.5.
+    gives at most `lines_per_document` evenly spaced lines to it. Rows with a null id or label are
+    ignored, and repeated ones count once. Without any labelled line, every line is good with chance
+    0.5.
     """
-    judged = labels.where(F.col("label").isin(0, 1))
+    judged = labels.select("doc_id", "label").where(F.col("label").isin(0, 1))
     sample = labelled_sample(documents, judged, bound, balanced=False).toArrow().sort_by("key")
     none = Lines.of(pa.array([], pa.string()))
     parts = [(none.measures, none.numbers, none.counts)]

@@ -75,7 +75,8 @@ def test_lines_are_judged_apart_and_weighted_by_length(spark, corpus, model):
 
 def test_odd_rows_can_be_learned_from_and_scored(spark, odd):
     labels = [(1, 0), (2, 0), (4, 1), (4, 1), (5, None), (None, 1), (6, 1), (7, 1), (-(2**63), 0)]
-    rows = scores(odd, train_quality_model(odd, frame_of(spark, labels, LABELS)))
+    labels = frame_of(spark, labels, LABELS).withColumns({"text": F.lit(1), "weight": F.lit("")})
+    rows = scores(odd, train_quality_model(odd, labels))
     assert ids_of(rows) == ids_of(ODD_ROWS)
     for doc_id, text, score in rows:
         if not (text or "").strip():
