@@ -61,25 +61,27 @@ def term_counts(classified: DataFrame, stop_words: DataFrame) -> DataFrame:
 
 
 def phrases(reviews: DataFrame, stop_words: DataFrame, min_occurrences: int = 5) -> DataFrame:
-    """Two-word phrases free of stop words, with their `lift` over what chance would give."""
-    pairs = text.adjacent_pairs(text.token_text(F.col("review_str")))
-    words = F.split("phrase", " ")
-    frequent = (
-        _uses(reviews, pairs, "phrase")
-        .groupBy("phrase")
-        .agg(*_use_counts())
-        .where(F.col("occurrences") >= min_occurrences)
-        .withColumns({"first_token": words[0], "second_token": words[1]})
-    )
-    result = materialize(without_stop_words(frequent, stop_words, "first_token", "second_token"))
+    """Two-word phrases free of stop words, with their `lift` over what chance would give.
 
-    tokens = reviews.select(F.explode(review_tokens()).alias("token"))
-    token_uses = Lookup.of(tokens.groupBy("token").count())
+    Tokens and phrases are counted together, so each review is read and tokenized once.
+    """
+    tokenized = with_computed_once(reviews, tokens=text.token_text(F.col("review_str")))
+    singles = F.array_remove(F.split("tokens", " "), "")
+    terms = F.concat(singles, text.adjacent_pairs(F.col("tokens")))
+    counts = _uses(tokenized, terms, "term").groupBy("term").agg(*_use_counts())
+    is_phrase, words = F.col("term").contains(" "), F.split("term", " ")
+    counts = materialize(counts.where(~is_phrase | (F.col("occurrences") >= min_occurrences)))
+
+    frequent = counts.where(is_phrase).withColumns(
+        {"first_token": F.get(words, 0), "second_token": F.get(words, 1)}
+    )
+    result = without_stop_words(frequent, stop_words, "first_token", "second_token")
+    token_uses = Lookup.of(counts.where(~is_phrase).select("term", "occurrences"))
     for side in ("first", "second"):
         result = token_uses.select(
-            F.col("token").alias(f"{side}_token"), as_double("count").alias(f"{side}_uses")
+            F.col("term").alias(f"{side}_token"), as_double("occurrences").alias(f"{side}_uses")
         ).join_onto(result, [f"{side}_token"])
-    all_uses = token_uses.rows.agg(F.sum("count")).scalar()
+    all_uses = token_uses.rows.agg(F.sum("occurrences")).scalar()
     expected = F.col("first_uses") * F.col("second_uses") / all_uses
     return result.select(
         "first_token",

@@ -23,6 +23,8 @@ def recommend_products(
 
     A product scores the summed confidence of the rules that lead to it from the customer's own
     products. Where the rules offer too few, the most widely bought other products fill the list.
+    The default `min_confidence` is the one that foresaw the most later purchases; weaker rules add
+    more noise than knowledge.
     """
     history = sales_with(history, "customer_id", "stock_code")
     owned = materialize(products_bought(history))
