@@ -10,9 +10,10 @@ bounded size. So no task grows with the data, and equal vectors spread like any
 """
 
 import math
+from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
-from statistics import NormalDist
+from statistics import NormalDist, median
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,8 @@ from patronlens.workspace import materialize
 
 # Half the width of a window, in radii. About here the counts tell near from far best.
 _HALF_WIDTH = 1.5
-_FIRST_RADIUS = 0.25
+_LEAST_RADIUS = 0.05
+_REMEMBERED_RADII = 9
 _LEAST_GROWTH = 1.1
 
 
@@ -104,6 +106,7 @@ def _usable(rows: DataFrame) -> DataFrame:
 
 
 def _search_tile(rows: pa.Table, count: int, index: CollisionIndex) -> pa.Table:
+    rows = rows.sort_by("vec_id")
     asking, indexed = rows.filter(rows["asks"]), rows.filter(pc.invert(rows["asks"]))
     found = []
     if len(asking) and len(indexed):
@@ -151,10 +154,14 @@ class Shard:
         self.sorted = (np.take_along_axis(projections, order, 1) + self.shifts[:, None]).ravel()
 
     def search(self, queries: Vectors, count: int) -> Iterator[tuple[int, int, float]]:
-        """The query's id, the vector's id and the cosine of the `count` best for each query."""
+        """The query's id, the vector's id and the cosine of the `count` best for each query.
+
+        Queries tend to need like radii, so each starts from the median of those before it.
+        """
+        recent_radii = deque([_LEAST_RADIUS], maxlen=_REMEMBERED_RADII)
         for query, centers in enumerate(queries.projected(self.lines).T):
             unseen = self.vectors.ids != queries.ids[query]
-            ids, scores, radius = np.zeros(0, np.int64), np.zeros(0), _FIRST_RADIUS
+            ids, scores, radius = np.zeros(0, np.int64), np.zeros(0), median(recent_radii)
             while unseen.any():
                 collisions = self._collisions(centers, radius)
                 fresh = np.flatnonzero(unseen & (collisions >= self.threshold))
@@ -168,6 +175,7 @@ class Shard:
                 elif (needed := math.sqrt(max(2 - 2 * scores[-1], 0))) > radius:
                     radius = needed
                 else:
+                    recent_radii.append(max(needed, _LEAST_RADIUS))
                     break
             yield from ((queries.ids[query], *neighbor) for neighbor in zip(ids, scores))
 
