@@ -51,6 +51,13 @@ def token_pieces(
     encoder_type = _WordEncoder if _ignores_white_space(definition) else _TextEncoder
     ending = np.array([end_id], ID_TYPE).tobytes()
     piece_bytes = max_length * ID_TYPE.itemsize
+    # A worker keeps a broadcast value between tasks, and so the words that its encoder has learned.
+    per_worker = documents.sparkSession.sparkContext.broadcast({})
+
+    def encode(texts: pa.Array) -> list[bytes]:
+        if "encoder" not in per_worker.value:
+            per_worker.value["encoder"] = encoder_type(definition)
+        return per_worker.value["encoder"].encode(texts)
 
     def pieces_of(doc_id: int | None, ids: bytes) -> Iterator[tuple]:
         for piece, first in enumerate(range(0, len(ids), piece_bytes)):
@@ -58,10 +65,8 @@ def token_pieces(
             yield doc_id, piece, piece * max_length, len(part) // ID_TYPE.itemsize, part
 
     def run(batches: Batches) -> Batches:
-        encoder = None
         for chunk in chunks_of(batches, WORD_CHUNK_BYTES):
-            encoder = encoder or encoder_type(definition)
-            encoded = zip(chunk["doc_id"].to_pylist(), encoder.encode(chunk["text"]))
+            encoded = zip(chunk["doc_id"].to_pylist(), encode(chunk["text"]))
             rows = [row for doc_id, ids in encoded for row in pieces_of(doc_id, ids + ending)]
             columns = list(map(pa.array, zip(*rows), _PIECE_TYPES))
             yield pa.record_batch(columns, names=["doc_id", "piece", "start", "length", "ids"])
