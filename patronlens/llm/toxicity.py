@@ -30,6 +30,8 @@ MOST_VOTERS = 22
 _FEATURES = "array<struct<index bigint, value double>>"
 # The likelihood-ratio statistic that a term must reach; chance does so once in 10,000 terms.
 _LEAST_EVIDENCE = 14
+# In a large sample even common words reach that, so a term must also multiply the odds by this much.
+_LEAST_ODDS_RATIO = 3
 # The least precision of the terms in each mined lexicon.
 _MINED_LEXICONS = {"sure_terms": 0.9, "likely_terms": 0.6, "suspect_terms": 0.3}
 
@@ -160,7 +162,7 @@ def _evidence(toxic, texts, base_rate: float, log: Callable):
 
 
 def _telling_terms(sample: DataFrame) -> pa.Array:
-    """The terms that go with a high `target` beyond chance, in order."""
+    """The terms that go with a high `target`, strongly and beyond chance, in order."""
     base_rate = sample.agg(F.avg("target")).first()[0] or 0
     if not 0 < base_rate < 1:
         return pa.array([], pa.string())
@@ -178,8 +180,8 @@ def _telling_terms(sample: DataFrame) -> pa.Array:
     totals = partial.groupBy("term").agg(*(F.sum(name).alias(name) for name in ("texts", "toxic")))
     texts, toxic = F.col("texts"), F.col("toxic")
     is_evident = _evidence(toxic, texts, base_rate, F.log) >= _LEAST_EVIDENCE
-    telling = totals.where((toxic > base_rate * texts) & is_evident)
-    return telling.toArrow()["term"].combine_chunks().sort()
+    is_strong = toxic * (1 - base_rate) >= _LEAST_ODDS_RATIO * (texts - toxic) * base_rate
+    return totals.where(is_evident & is_strong).toArrow()["term"].combine_chunks().sort()
 
 
 def _fit_label_model(ballots: DataFrame, voters: Sequence[Voter]) -> tuple[LabelModel, DataFrame]:
