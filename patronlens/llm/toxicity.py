@@ -30,7 +30,7 @@ MOST_VOTERS = 22
 _FEATURES = "array<struct<index bigint, value double>>"
 # The likelihood-ratio statistic that a term must reach; chance does so once in 10,000 terms.
 _LEAST_EVIDENCE = 14
-# In a large sample even common words reach that, so a term must also multiply the odds by this much.
+# In a large sample even common words reach that, so a term must also multiply the odds by this.
 _LEAST_ODDS_RATIO = 3
 # The least precision of the terms in each mined lexicon.
 _MINED_LEXICONS = {"sure_terms": 0.9, "likely_terms": 0.6, "suspect_terms": 0.3}
