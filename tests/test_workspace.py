@@ -31,7 +31,7 @@ def test_working_data_goes_to_the_shared_folder(spark):
 
 def test_the_tables_of_plans_lie_in_the_shared_folder(spark):
     replace_table(spark.range(3), new_table(spark, "numbers"))
-    assert any(Path(spark.conf.get(SHARED_FOLDER_SETTING)).glob("*/numbers/*/*.parquet"))
+    assert any(Path(spark.conf.get(SHARED_FOLDER_SETTING)).glob("*/numbers.versions/*/*.parquet"))
 
 
 def test_a_cluster_never_falls_back_to_a_local_folder(cluster):
