@@ -22,6 +22,8 @@ from patronlens.llm.chunks import CHARACTER_CHUNK_BYTES, apply_to_texts, chunks_
 from patronlens.llm.line_features import Lines, with_neighbors
 from patronlens.llm.training import SampleBound, labelled_sample, minimize
 
+# A document is learned from in chains of this many lines, and weighs no more than one full chain.
+_CHAIN_LINES = 32
 _SPLICED_CHAIN_LINES, _STRETCH_LINES = 12, 3
 _CHUNK_BYTES = 4 * CHARACTER_CHUNK_BYTES
 
@@ -34,6 +36,15 @@ class Marginals(NamedTuple):
     log_partition: float
 
 
+class _Chains(NamedTuple):
+    """The `features` and `truths` of lines, and the `sizes` and `importance` of their chains."""
+
+    features: np.ndarray
+    truths: np.ndarray
+    sizes: np.ndarray
+    importance: np.ndarray
+
+
 @dataclass(frozen=True)
 class QualityModel:
     """`weights` score a line for being good, `transitions[a, b]` label b for following label a."""
@@ -70,42 +81,34 @@ def train_quality_model(
     labels: DataFrame,
     *,
     bound: SampleBound = SampleBound(),
-    lines_per_document: int = 32,
+    sample_lines: int = 100_000,
     l2: float = 0.1,
 ) -> QualityModel:
     """Fit the field to the `documents` that `labels` calls good (`label` 1) or bad (0).
 
-    It is fitted on a sample within `bound`. So that long documents do not outvote the others, each
-    gives at most `lines_per_document` evenly spaced lines to it. Rows with a null id or label are
-    ignored, and repeated ones count once. Without any labelled line, every line is good with chance
-    0.5.
+    It is fitted on all lines of a sample of whole documents, which stays within `bound` and within
+    `sample_lines` lines in all. Long documents are weighted down so that they do not outvote the
+    others. Rows with a null id or label are ignored, and repeated ones count once. Without any
+    labelled line, every line is good with chance 0.5.
     """
     judged = labels.select("doc_id", "label").where(F.col("label").isin(0, 1))
     sample = labelled_sample(documents, judged, bound, balanced=False).toArrow().sort_by("key")
-    none = Lines.of(pa.array([], pa.string()))
-    parts = [(none.measures, none.numbers, none.counts)]
-    for chunk in chunks_of(sample.to_batches(), _CHUNK_BYTES):
-        lines = Lines.of(chunk["text"])
-        owners = owners_of(lines.counts)
-        strides = -(-lines.counts // lines_per_document)
-        chosen = (np.arange(len(owners)) - offsets_of(lines.counts)[owners]) % strides[owners] == 0
-        truths = chunk["label"].to_numpy()[owners[chosen]].astype(np.intp)
-        parts.append((lines.measures[chosen], truths, np.bincount(owners[chosen])))
-    measures, truths, sizes = map(np.concatenate, zip(*parts))
-
-    numbers = np.arange(len(truths))
-    stretch_ranks = np.random.default_rng(0).permutation(len(truths))[numbers // _STRETCH_LINES]
-    order = np.concatenate([numbers, np.argsort(stretch_ranks, kind="stable")])
-    sizes = np.concatenate([sizes, np.bincount(numbers // _SPLICED_CHAIN_LINES)])
-    return _fit(with_neighbors(measures[order], sizes).astype(float), truths[order], sizes, l2)
+    measures, truths, counts = _measured(sample, sample_lines)
+    importance = _CHAIN_LINES / np.maximum(counts, _CHAIN_LINES)[owners_of(counts)]
+    parts = _in_order(measures, truths, counts, importance), _spliced(measures, truths, importance)
+    return _fit(_Chains(*map(np.concatenate, zip(*parts))), l2)
 
 
 def forward_backward(
-    emissions: np.ndarray, transitions: np.ndarray, sizes: np.ndarray
+    emissions: np.ndarray,
+    transitions: np.ndarray,
+    sizes: np.ndarray,
+    importance: np.ndarray | float = 1.0,
 ) -> Marginals:
     """Exact inference in consecutive chains of `sizes` lines, which all advance in step.
 
-    `emissions` holds each line's score for the label 1; that for 0 is zero.
+    `emissions` holds each line's score for the label 1; that for 0 is zero. In the sums, each chain
+    counts with its `importance`.
     """
     own = np.column_stack([np.zeros_like(emissions), emissions])
     offsets = offsets_of(sizes)
@@ -128,23 +131,66 @@ def forward_backward(
     totals = np.logaddexp.reduce(forward + backward, axis=1)
     later = np.delete(np.arange(len(own)), firsts)
     ahead = (backward + own - totals[:, None])[later]
-    pairs = np.exp(forward[later - 1, :, None] + transitions + ahead[:, None, :]).sum(0)
-    return Marginals(np.exp(forward[:, 1] + backward[:, 1] - totals), pairs, totals[lasts].sum())
+    pairs = np.exp(forward[later - 1, :, None] + transitions + ahead[:, None, :])
+    weights = np.repeat(np.broadcast_to(importance, sizes.shape), sizes)
+    return Marginals(
+        good=np.exp(forward[:, 1] + backward[:, 1] - totals),
+        pairs=np.einsum("l,lab", weights[later], pairs),
+        log_partition=(weights * totals)[lasts].sum(),
+    )
 
 
-def _fit(features: np.ndarray, truths: np.ndarray, sizes: np.ndarray, l2: float) -> QualityModel:
-    """Maximize the penalized conditional likelihood of the lines' labels."""
+def _measured(sample: pa.Table, room: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each line's measures and label, and each document's count of lines, as far as they fit."""
+    none = Lines.of(pa.array([], pa.string()))
+    parts = [(none.measures, none.numbers, none.counts)]
+    for chunk in chunks_of(sample.to_batches(), _CHUNK_BYTES):
+        lines = Lines.of(chunk["text"])
+        fits = np.zeros(len(chunk), bool)
+        for document, count in enumerate(lines.counts):
+            if count <= room:
+                fits[document], room = True, room - count
+        counts = lines.counts[fits]
+        truths = np.repeat(chunk["label"].to_numpy()[fits].astype(np.intp), counts)
+        parts.append((lines.measures[np.repeat(fits, lines.counts)], truths, counts))
+    return tuple(map(np.concatenate, zip(*parts)))
+
+
+def _in_order(
+    measures: np.ndarray, truths: np.ndarray, counts: np.ndarray, importance: np.ndarray
+) -> _Chains:
+    """All lines of every document, beside their true neighbors."""
+    places = np.arange(len(truths)) - offsets_of(counts)[owners_of(counts)]
+    firsts = np.flatnonzero(places % _CHAIN_LINES == 0)
+    sizes = np.diff(firsts, append=len(truths))
+    return _Chains(with_neighbors(measures, counts), truths, sizes, importance[firsts])
+
+
+def _spliced(measures: np.ndarray, truths: np.ndarray, importance: np.ndarray) -> _Chains:
+    """Short stretches in random order, each drawn with the chance of its lines' `importance`."""
+    stretches = np.arange(len(truths)) // _STRETCH_LINES
+    draws = np.random.default_rng(0).random(len(truths))[stretches] / importance
+    order = np.argsort(draws, kind="stable")[: np.count_nonzero(draws < 1)]
+    sizes = np.bincount(np.arange(len(order)) // _SPLICED_CHAIN_LINES)
+    features = with_neighbors(measures[order], sizes)
+    return _Chains(features, truths[order], sizes, np.ones(len(sizes)))
+
+
+def _fit(chains: _Chains, l2: float) -> QualityModel:
+    """Maximize the weighted and penalized conditional likelihood of the lines' labels."""
+    features, truths, sizes, importance = chains
+    features, weights = features.astype(float), np.repeat(importance, sizes)
     later = np.flatnonzero(np.diff(owners_of(sizes), prepend=-1) == 0)
-    true_pairs = np.bincount(2 * truths[later - 1] + truths[later], minlength=4)
-    observed = np.concatenate([truths @ features, true_pairs])
+    true_pairs = np.bincount(2 * truths[later - 1] + truths[later], weights[later], minlength=4)
+    observed = np.concatenate([(weights * truths) @ features, true_pairs])
 
     def model_of(parameters: np.ndarray) -> QualityModel:
         return QualityModel(parameters[:-4], parameters[-4:].reshape(2, 2))
 
     def objective(parameters: np.ndarray) -> tuple[float, np.ndarray]:
         model = model_of(parameters)
-        marginals = forward_backward(features @ model.weights, model.transitions, sizes)
-        expected = np.concatenate([marginals.good @ features, marginals.pairs.ravel()])
+        marginals = forward_backward(features @ model.weights, model.transitions, sizes, importance)
+        expected = np.concatenate([(weights * marginals.good) @ features, marginals.pairs.ravel()])
         loss = marginals.log_partition - parameters @ observed + l2 / 2 * parameters @ parameters
         return loss, expected - observed + l2 * parameters
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from patronlens.llm import plans
 from patronlens.llm.quality import forward_backward, train_quality_model
 from tests.helpers import frame_of, rows_of
-from tests.llm.made_up_corpus import ODD_ROWS, documents_of, ids_of
+from tests.llm.made_up_corpus import ODD_ROWS, documents_of, ids_of, prose
 
 LABELS = "doc_id bigint, label int"
 
@@ -45,6 +45,27 @@ def test_forward_backward_equals_a_sum_over_all_labelings():
     assert found.log_partition == pytest.approx(log_partition)
 
 
+def test_a_chain_of_double_importance_counts_as_two():
+    rng = np.random.default_rng(2)
+    emissions, transitions = rng.normal(size=7), rng.normal(size=(2, 2))
+    weighted = forward_backward(emissions, transitions, np.array([3, 4]), np.array([1.0, 2.0]))
+    copied = forward_backward(np.append(emissions, emissions[3:]), transitions, np.array([3, 4, 4]))
+    assert weighted.pairs == pytest.approx(copied.pairs)
+    assert weighted.log_partition == pytest.approx(copied.log_partition)
+
+
+def test_a_sampled_document_is_learned_from_whole_or_not_at_all(spark):
+    def weights(lines, **options):
+        documents = documents_of(spark, ["\n".join(lines), "BUY!! NOW!!\n" * 5, prose("short")])
+        labels = frame_of(spark, [(0, 1), (1, 0), (2, 1)], LABELS)
+        return train_quality_model(documents, labels, **options).weights
+
+    # Only the last line has digits, so without it their weight stays at zero.
+    lines = [*prose("long", 199).split("\n"), "1234 5678"]
+    assert np.count_nonzero(weights(lines)) > np.count_nonzero(weights(lines[:-1]))
+    assert weights(lines, sample_lines=100) == pytest.approx(weights([]))
+
+
 def test_held_out_judgements_are_reproduced(spark, sample_dir):
     result = plans.document_quality(spark, sample_dir)
     assert result.schema.simpleString() == (
