@@ -29,13 +29,7 @@ def linked_components(
 
     `groups` has `group`, `node` and `size`, and `sets` has each node's `shingles`.
     """
-    members = materialize(groups.withColumn("weight", F.col("size") + _SET_WEIGHT))
-    blocks = F.ceil(F.sum("weight") / block_shingles)
-    shapes = members.groupBy("group").agg(
-        F.count("*").alias("members"), F.least(blocks, F.ceil(F.count("*") / 2)).alias("blocks")
-    )
-    members = Lookup.of(shapes.where(F.col("members") > 1)).join_onto(members, ["group"])
-    members = materialize(members.withColumn("block", _one_of(F.col("blocks"))))
+    members = in_blocks(groups, block_shingles)
 
     # Each block meets its parent in a binary tree.
     block, tile = F.col("block"), F.col("tile")
@@ -56,14 +50,26 @@ def linked_components(
     return connected_components(known.rows.union(further)).select("node", "component")
 
 
-def _one_of(blocks: Column) -> Column:
-    return F.pmod(F.xxhash64("node"), blocks)
+def in_blocks(groups: DataFrame, block_shingles: int) -> DataFrame:
+    """The sets in groups of two or more, each with its `weight` and its `block` of `blocks`."""
+    members = materialize(groups.withColumn("weight", F.col("size") + _SET_WEIGHT))
+    blocks = F.ceil(F.sum("weight") / block_shingles)
+    shapes = members.groupBy("group").agg(
+        F.count("*").alias("members"), F.least(blocks, F.ceil(F.count("*") / 2)).alias("blocks")
+    )
+    members = Lookup.of(shapes.where(F.col("members") > 1)).join_onto(members, ["group"])
+    return materialize(members.withColumn("block", _one_of(F.col("blocks"))))
 
 
-def _each_of(blocks: Column) -> Column:
+def each_of(blocks: Column) -> Column:
+    """A row for each number below `blocks`."""
     return F.explode(F.sequence(F.lit(0), blocks - 1))
 
 
+def _one_of(blocks: Column) -> Column:
+    return F.pmod(F.xxhash64("node"), blocks)
+
+
 def _tiles_of_strays(members: DataFrame, block_shingles: int) -> DataFrame:
     """Tiles in which each set outside its group's main component meets every set of the group."""
     weights = members.groupBy("group", "component").agg(F.sum("weight").alias("weight"))
@@ -73,8 +79,8 @@ def _tiles_of_strays(members: DataFrame, block_shingles: int) -> DataFrame:
     )
     members = Lookup.of(shapes.where(F.col("rows") > 0)).join_onto(members, ["group"])
     strays = members.where(F.col("component") != F.col("main"))
-    strays = strays.withColumns({"row": _one_of(F.col("rows")), "block": _each_of(F.col("blocks"))})
-    tiled = members.withColumn("row", _each_of(F.col("rows"))).unionByName(strays)
+    strays = strays.withColumns({"row": _one_of(F.col("rows")), "block": each_of(F.col("blocks"))})
+    tiled = members.withColumn("row", each_of(F.col("rows"))).unionByName(strays)
     return tiled.withColumn("tile", F.col("row") * F.col("blocks") + F.col("block"))
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from patronlens.llm.corpus import ids_and_texts, text_digest
 from patronlens.llm.heavy_light import candidate_groups
+from patronlens.llm.link_counts import link_counts
 from patronlens.llm.linking import linked_components
 from patronlens.llm.shingles import Similarity, shingle_set
 from patronlens.operators.joins import Lookup
@@ -29,6 +30,7 @@ def duplicate_groups(
     documents: DataFrame,
     similarity: Similarity = Similarity(),
     *,
+    count_links: bool = False,
     boundary: int | None = None,
     block_shingles: int = 2**17,
 ) -> DataFrame:
@@ -39,6 +41,10 @@ def duplicate_groups(
     where ids repeat or are null. A text that is null or has no words links with nothing, and has a
     null `group_key`. Repeated rows each get a row.
 
+    `count_links` adds `n_links`, the exact number of other rows that a row links with directly,
+    its copies included. That takes work in the square of a group of distinct near copies, which
+    the groups alone do not.
+
     `boundary` overrides the choice between light and heavy sets, and `block_shingles` sets the size
     of a task's tile. Neither changes the result.
     """
@@ -56,13 +62,21 @@ def duplicate_groups(
     groups = candidate_groups(sets, similarity, boundary)
     components = linked_components(groups, sets, similarity, block_shingles)
 
-    labelled = Lookup.of(_labels(nodes, components)).join_onto(members, ["digest"], "left")
+    labels, optional = _labels(nodes, components), []
+    if count_links:
+        weighted = sets.join(nodes.select("node", "copies"), "node")
+        counts = link_counts(groups, weighted, similarity, block_shingles)
+        labels = labels.join(_links_by_digest(nodes, counts), "digest")
+        optional.append(F.zeroifnull("n_links").alias("n_links"))
+
+    labelled = Lookup.of(labels).join_onto(members, ["digest"], "left")
     return labelled.select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.coalesce("first_id", "doc_id").alias("component_id"),
         F.when(F.col("size") > 0, F.coalesce("group_key", "digest")).alias("group_key"),
         "text_digest",
+        *optional,
     )
 
 
@@ -128,9 +142,16 @@ def _nodes(members: DataFrame, unique: DataFrame, similarity: Similarity) -> Dat
         "digest",
         "first_id",
         "text_digest",
+        "copies",
     )
 
 
+def _links_by_digest(nodes: DataFrame, counts: DataFrame) -> DataFrame:
+    """For each node's `digest`, the `n_links` of one of its documents."""
+    links = F.col("copies") - 1 + F.zeroifnull("linked_copies")
+    return nodes.join(counts, "node", "left").select("digest", links.alias("n_links"))
+
+
 def _labels(nodes: DataFrame, components: DataFrame) -> DataFrame:
     """For each node's `digest`, the `first_id` and the `group_key` of its component."""
     placed = nodes.join(components, "node", "left")

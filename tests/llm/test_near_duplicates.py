@@ -3,6 +3,7 @@
 import random
 import re
 import string
+from collections import Counter
 from itertools import combinations
 
 import pytest
@@ -27,16 +28,24 @@ from tests.llm.made_up_corpus import (
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
-def brute_force(rows, similarity=Similarity()):
+def sets_and_links(rows, similarity):
     def shingles(text):
         parts = re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(LOWER))
         count = max(len(parts) - similarity.words + 1, bool(parts))
         return {tuple(parts[first : first + similarity.words]) for first in range(count)}
 
-    sets, labels = [shingles(row[1]) for row in rows], list(range(len(rows)))
-    for a, b in combinations(range(len(rows)), 2):
-        if sets[a] and 100 * len(sets[a] & sets[b]) >= similarity.percent * len(sets[a] | sets[b]):
-            labels = [labels[a] if label == labels[b] else label for label in labels]
+    sets = [shingles(row[1]) for row in rows]
+    return sets, [
+        (a, b)
+        for a, b in combinations(range(len(rows)), 2)
+        if sets[a] and 100 * len(sets[a] & sets[b]) >= similarity.percent * len(sets[a] | sets[b])
+    ]
+
+
+def brute_force(rows, similarity=Similarity()):
+    (sets, links), labels = sets_and_links(rows, similarity), list(range(len(rows)))
+    for a, b in links:
+        labels = [labels[a] if label == labels[b] else label for label in labels]
 
     def least_id(label):
         ids = (row[0] for row, own in zip(rows, labels) if own == label and row[0] is not None)
@@ -50,6 +59,15 @@ def grouped(documents, *arguments, **options):
     return groups.select("doc_id", "n_shingles", "component_id")
 
 
+def assert_links_are_counted(documents, rows, **options):
+    ends = Counter(end for link in sets_and_links(rows, Similarity())[1] for end in link)
+    groups = duplicate_groups(documents, count_links=True, **options)
+    assert_same_rows(
+        groups.select("doc_id", "n_shingles", "component_id", "n_links"),
+        [(*row, ends[place]) for place, row in enumerate(brute_force(rows))],
+    )
+
+
 def families():
     """Texts of many sizes that descend from each other by edits, many near the threshold."""
     rng, texts = random.Random(1), []
@@ -86,6 +104,12 @@ def test_no_link_is_lost_when_groups_are_cut_into_tiles(spark, nothing_broadcast
     )
 
 
+def test_each_link_is_counted_once_across_groups_and_tiles(spark):
+    texts = families()
+    rows = list(enumerate(texts))
+    assert_links_are_counted(documents_of(spark, texts), rows, boundary=30, block_shingles=700)
+
+
 def test_the_threshold_is_inclusive_and_only_ascii_is_folded(spark):
     base = words("base", 9)
     texts = [" ".join(base[:7]), " ".join(base[:8]), " ".join(base[2:])]
@@ -124,6 +148,11 @@ def test_odd_rows_each_get_their_component(spark):
     assert_same_rows(grouped(odd_documents(spark, rows)), brute_force(rows))
 
 
+def test_odd_rows_each_get_their_number_of_links(spark):
+    rows = [*ODD_ROWS, (0, VERY_LONG[5000:], None, None, None), (None, ORDINARY, None, None, None)]
+    assert_links_are_counted(odd_documents(spark, rows), rows)
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     twins = [(None, prose("twin") + ending, None, None, None) for ending in ("", "", " too")]
     documents = odd_documents(spark, [*ODD_ROWS, *twins, (None, ORDINARY, None, None, None)])
@@ -134,3 +163,4 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
 
 def test_no_documents_give_no_groups(no_documents):
     assert drop_near_duplicates(no_documents).isEmpty()
+    assert duplicate_groups(no_documents, count_links=True).isEmpty()
