@@ -23,17 +23,18 @@ _SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
 
 
 def remove_repeats(
-    documents: DataFrame, units: Units = Units(), *, rank: Column | str = "doc_id"
+    documents: DataFrame, units: Units = Units(), *, rank: Column | str | None = None
 ) -> DataFrame:
     """Per document: `doc_id`, the `text` that is left, the `removed` spans and `removed_chars`.
 
     Units are equal if their words are, whatever their case, punctuation and spacing. A unit stays
-    where it first occurs in the document of least `rank`; a null rank comes last. Documents that
-    tie in rank, repeated rows among them, are equally early and each keep it. `removed` holds
-    `start` and `end` in code points of the original text, in order and without overlap. Whole
-    lines go with their line break. A null text stays null and an empty one empty.
+    where it first occurs in the document of least `rank`, if one is given, and then of least
+    `doc_id`; nulls come last. Rows that tie in both, such as repeated ones, are equally early and
+    each keep it. `removed` holds `start` and `end` in code points of the original text, in order
+    and without overlap. Whole lines go with their line break. A null text stays null and an empty
+    one empty.
     """
-    rank = F.col(rank) if isinstance(rank, str) else rank
+    rank = F.col("doc_id") if rank is None else _nulls_last(rank, "doc_id")
     rows = documents.select(F.col("doc_id").cast("bigint"), "text", rank.alias("rank"))
     # Ranks may repeat or be null, so a document is known by hashes of its rank and its text.
     rows, key = rows.withColumn("text_hash", F.xxhash64("text")), ["rank_hash", "text_hash"]
@@ -55,6 +56,11 @@ def remove_repeats(
     return map_batches(marked.select("doc_id", "text", "cuts"), _cut_texts, _RESULT)
 
 
+def _nulls_last(*columns: Column | str) -> Column:
+    """One value that sorts as the columns do in turn."""
+    return F.struct(*(F.struct(F.isnull(column), column) for column in columns))
+
+
 def _cut_texts(batches: Batches) -> Batches:
     for batch in batches:
         texts = batch["text"].to_pylist()

@@ -65,6 +65,13 @@ def test_paragraphs_and_another_rank_can_be_chosen(spark):
     assert left_of(spark, texts, Units(paragraphs=True), rank=latest_first) == [f"\n{C}", texts[1]]
 
 
+def test_a_tie_in_rank_goes_to_the_least_id(spark):
+    sources = {1: None, 2: "web", None: "books", 4: "books", 3: "books"}
+    rows = [(doc_id, A, None, source, None) for doc_id, source in sources.items()]
+    result = remove_repeats(odd_documents(spark, rows), rank="source").select("doc_id", "text")
+    assert_same_rows(result, [(doc_id, A if doc_id == 3 else "") for doc_id in sources])
+
+
 def test_no_line_of_the_sample_is_left_twice(spark, sample_dir, corpus):
     originals = dict(corpus.documents().select("doc_id", "text").collect())
     rows = plans.deduplicated_lines(spark, sample_dir).collect()
