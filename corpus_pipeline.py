@@ -8,6 +8,8 @@ given, extra ones included, and an empty table gives an empty one.
 """
 
 import argparse
+import hashlib
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +18,11 @@ from pyspark.sql import functions as F
 from patronlens.llm import decontamination, near_duplicates, packing, plans, secret_scan
 from patronlens.llm.corpus import Corpus
 from patronlens.session import build_session
+from patronlens.sources.filesystem import as_pattern, matching_paths
 from patronlens.workspace import new_folder, unique_name
 
+log = logging.getLogger(__name__)
+
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
@@ -68,23 +73,47 @@ STAGES = [
 
 
 def run(
-    spark: SparkSession, sf_dir: str, stages: Sequence[tuple[str, Stage]] = STAGES
+    spark: SparkSession,
+    sf_dir: str,
+    stages: Sequence[tuple[str, Stage]] = STAGES,
+    work_folder: str | None = None,
 ) -> DataFrame:
-    """Apply the stages to the corpus's documents, storing each result in the shared folder."""
-    docs, folder = Corpus(spark, sf_dir).documents(), new_folder(spark, "corpus")
+    """Apply the stages to the corpus's documents, storing each result in `work_folder`.
+
+    By default that is a new place in the shared folder. A run that is given the folder of a stopped
+    one goes on after the last stage that was finished, so the corpus must not have changed since.
+    """
+    folder = (work_folder or new_folder(spark, "corpus")).rstrip("/")
+    docs, source = Corpus(spark, sf_dir).documents(), str(sf_dir)
     for name, stage in stages:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        # A result is named after its input, so that of another corpus or attempt is never taken.
+        label = f"{name}_{hashlib.sha256(source.encode()).hexdigest()[:16]}"
+        source = _finished_result(spark, folder, label)
+        if source is None:
+            source = unique_name(label)
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{source}")
+        docs = spark.read.parquet(as_pattern(f"{folder}/{source}"))
+        if log.isEnabledFor(logging.INFO):
+            log.info("The stage %s left %d rows in %s/%s.", name, docs.count(), folder, source)
     return docs
 
 
+def _finished_result(spark: SparkSession, folder: str, label: str) -> str | None:
+    markers = matching_paths(spark, as_pattern(f"{folder}/{label}") + "_*/_SUCCESS")
+    return next((marker.split("/")[-2] for marker in markers), None)
+
+
 def main() -> None:
     """Clean the corpus that the command line names, and write its sequences with their ids."""
     parser = argparse.ArgumentParser(description="Clean a corpus and pack it for training.")
     parser.add_argument("corpus", help="the folder of documents, labels and benchmark")
     parser.add_argument("output", help="a new folder for the training sequences")
+    parser.add_argument("--work-folder", help="keeps each stage's result; name it again to resume")
     arguments = parser.parse_args()
-    cleaned = run(build_session("corpus-pipeline"), arguments.corpus, STAGES[:-1])
+    logging.basicConfig(format="%(levelname)s %(message)s")
+    log.setLevel(logging.INFO)
+    spark = build_session("corpus-pipeline")
+    cleaned = run(spark, arguments.corpus, STAGES[:-1], arguments.work_folder)
     packed = packing.pack(plans.training_pieces(cleaned), plans.SEQUENCE_LENGTH)
     packing.sequences(packed).write.parquet(arguments.output)
 

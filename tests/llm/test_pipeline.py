@@ -1,6 +1,7 @@
 """The corpus pipeline. The junk and the credential are made up for the tests."""
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.helpers import assert_same_rows
@@ -34,6 +35,31 @@ def test_the_whole_sample_runs_through(spark, sample_dir, corpus):
     assert 0.7 < packed.where("piece = 0").count() / corpus.documents().count() < 0.85
 
 
+def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, tmp_path):
+    started = []
+
+    def keeping(name, condition):
+        def stage(_spark, docs, _folder):
+            started.append(name)
+            return docs.where(condition)
+
+        return name, stage
+
+    def run(corpus_name, last_condition):
+        stages = [keeping("early", "doc_id > 0"), keeping("late", last_condition)]
+        corpus_folder, work_folder = str(tmp_path / corpus_name), str(tmp_path / "work [1]")
+        return ids_of(corpus_pipeline.run(spark, corpus_folder, stages, work_folder).collect())
+
+    for name, size in (("one", 4), ("other", 6)):
+        documents_of(spark, ["text"] * size).write.parquet(f"{tmp_path}/{name}/documents.parquet")
+    with pytest.raises(Exception, match="stopped midway"):
+        run("one", F.assert_true(F.col("doc_id") < 3, "stopped midway").isNull())
+
+    assert run("one", "doc_id != 2") == run("one", "doc_id != 2") == [1, 3]
+    assert started == ["early", "late", "late"]
+    assert run("other", "doc_id != 2") == [1, 3, 4, 5]
+
+
 @pytest.mark.parametrize(("name", "stage"), FILTERS, ids=[name for name, _ in FILTERS])
 def test_a_stage_takes_odd_rows_and_keeps_their_columns(spark, sample_dir, odd, name, stage):
     result = stage(spark, odd, sample_dir)
