@@ -20,7 +20,7 @@ from patronlens.operators.joins import prefiltered
 from patronlens.sources.filesystem import any_path_matches, matching_paths
 from patronlens.workspace import materialize, unique_name
 
-_ROWS, _SNAPSHOT, _CHANGES = "rows", "snapshot", "changes"
+_ROWS, _SNAPSHOT, _CHANGES, _MERGED = "rows", "snapshot", "changes", "merged"
 
 
 class _Commit(NamedTuple):
@@ -68,9 +68,10 @@ class _BatchTable(ABC):
         """Whether no batch has been stored yet."""
         return not any(self._commits())
 
-    def _commits(self, batch_pattern: str = "*") -> Iterator[_Commit]:
+    def _commits(self, batch_pattern: str = "*", kind_pattern: str = "*") -> Iterator[_Commit]:
         """The finished writes, newest first. Older ones are looked at only when asked for."""
-        for folder in matching_paths(self.spark, f"{self.location}/*~{batch_pattern}"):
+        pattern = f"{self.location}/*~{kind_pattern}~*~{batch_pattern}"
+        for folder in matching_paths(self.spark, pattern):
             if any_path_matches(self.spark, f"{folder}/_SUCCESS"):
                 number, kind, _attempt, _batch = folder.rpartition("/")[2].split("~")
                 yield _Commit(int(number), kind, folder)
@@ -111,8 +112,9 @@ class KeyedTable(_BatchTable):
     """A table with one row per key, in which null equals null. It is sorted by key by default.
 
     A batch stores only the rows that it changes, and readers lay these over the latest snapshot.
-    After `changes_per_snapshot` such batches the next one writes a new snapshot, which bounds the
-    work of a read.
+    After `changes_per_merge` such batches the next one merges them, which bounds the folders of a
+    read. The snapshot is rewritten only once rereading the changes has cost about as much, so a
+    large table that gets small batches is seldom rewritten.
     """
 
     def __init__(
@@ -121,12 +123,12 @@ class KeyedTable(_BatchTable):
         location: str,
         schema: StructType | str,
         key: Sequence[str],
-        changes_per_snapshot: int = 20,
+        changes_per_merge: int = 20,
         sorted_by: Sequence[str] = (),
     ):
         super().__init__(spark, location, schema, sorted_by or key)
         self.key = list(key)
-        self.changes_per_snapshot = changes_per_snapshot
+        self.changes_per_merge = changes_per_merge
 
     def read(self) -> DataFrame:
         """The current row of every key."""
@@ -149,35 +151,52 @@ class KeyedTable(_BatchTable):
             removals = removed.select(*self.key, F.lit(False).alias("_present"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
         changes = changes.withColumn("_commit", F.lit(number).cast("bigint"))
-        if len(folders) > self.changes_per_snapshot:
-            snapshot = self._overlay(self._read(folders), materialize(changes))
-            self._write(snapshot, number, _SNAPSHOT, batch)
+        if len(folders) > self.changes_per_merge:
+            self._merge(self._changes(folders[1:]).unionByName(changes), number, batch)
         else:
             self._write(changes, number, _CHANGES, batch)
 
+    def _merge(self, changes: DataFrame, number: int, batch: str | int) -> None:
+        """Store all `changes` since the latest snapshot as one folder, or as a new snapshot."""
+        latest, changes = self._latest_snapshot(), materialize(self._newest(changes))
+        snapshot = self._scan([latest.folder], self.schema)
+        if changes.count() * (number - latest.number) < snapshot.count():
+            self._write(changes, number, _MERGED, batch)
+        else:
+            self._write(self._overlay(snapshot, changes), number, _SNAPSHOT, batch)
+
+    def _latest_snapshot(self) -> _Commit:
+        return next(self._commits(kind_pattern=_SNAPSHOT))
+
     def _since_last_snapshot(self) -> list[str]:
         """The folder of the latest snapshot, followed by those of the changes made to it."""
         folders = []
         for commit in self._commits():
             folders.insert(0, commit.folder)
+            if commit.kind == _MERGED:
+                return [self._latest_snapshot().folder, *folders]
             if commit.kind == _SNAPSHOT:
                 break
         return folders
 
     def _read(self, folders: Sequence[str]) -> DataFrame:
         snapshot = self._scan(folders[:1], self.schema)
-        if len(folders) <= 1:
-            return snapshot
+        return self._overlay(snapshot, self._changes(folders[1:])) if folders[1:] else snapshot
+
+    def _changes(self, folders: Sequence[str]) -> DataFrame:
         schema = StructType(list(self.schema)).add("_present", "boolean").add("_commit", "long")
-        return self._overlay(snapshot, self._scan(folders[1:], schema))
+        return self._scan(folders, schema)
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        newest = F.max_by(F.struct(*changes.columns), F.struct("_commit", "_present"))
+        return changes.groupBy(*self.key).agg(newest.alias("_row")).select("_row.*")
 
     def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        newest = F.max_by(F.struct(*self.schema.names, "_present"), F.struct("_commit", "_present"))
-        changed = changes.groupBy(*self.key).agg(newest.alias("_row")).select("_row.*")
+        changed = self._newest(changes).where("_present").drop("_present", "_commit")
         changed_keys = changes.select(*(F.col(name).alias(f"_{name}") for name in self.key))
         same_key = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in self.key]
         untouched = rows.join(changed_keys, same_key, "left_anti")
-        return untouched.unionByName(changed.where("_present").drop("_present"))
+        return untouched.unionByName(changed)
 
 
 def _checked(batch: str | int) -> str:

@@ -33,7 +33,7 @@ def test_an_append_counts_once_and_only_when_it_finishes(spark, tmp_path):
 
 
 def test_upserts_and_removals_hold_across_snapshots(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], changes_per_snapshot=2)
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], changes_per_merge=2)
     batches = [
         ({"a": 1, "b": 1, None: 1}, []),
         ({None: 2, "c": None}, ["a"]),
@@ -49,6 +49,26 @@ def test_upserts_and_removals_hold_across_snapshots(spark, tmp_path):
         assert_same_rows(table.read(), expected.items())
 
 
+def test_small_batches_rewrite_a_large_table_only_once_they_add_up(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], changes_per_merge=1)
+    batches = [
+        ({str(n): 0 for n in range(100)} | {None: 0}, [], 1),
+        ({"1": 1}, ["2", "3"], 1),
+        ({"1": 2, None: 2}, [], 1),
+        ({"3": 3}, ["1"], 1),
+        ({str(n): 4 for n in range(80, 120)}, [None], 2),
+        ({"2": 5}, [], 2),
+        ({}, ["3"], 2),
+    ]
+    expected = {}
+    for batch, (rows, removed, snapshots) in enumerate(batches):
+        keys = frame_of(spark, [(key,) for key in removed], "key string")
+        table.upsert(frame_of(spark, rows.items(), PAIRS), batch, removed=keys)
+        expected = {key: value for key, value in expected.items() if key not in removed} | rows
+        assert_same_rows(table.read(), expected.items())
+        assert table.holds(batch) and len(list(tmp_path.glob("*~snapshot~*"))) == snapshots
+
+
 def test_a_stopped_upsert_leaves_the_table_readable_and_can_be_repeated(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"])
     table.upsert(frame_of(spark, [("0", 5)], PAIRS), "first")
