@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from patronlens.llm.arrays import lists_of, offsets_of, owners_of, structs_of
 from patronlens.llm.chunks import CHARACTER_CHUNK_BYTES, apply_to_texts, chunks_of
 from patronlens.llm.line_features import Lines, with_neighbors
-from patronlens.llm.training import SampleBound, labelled_sample, minimize
+from patronlens.llm.training import SampleBound, labelled_sample, minimize_preconditioned
 
 # A document is learned from in chains of this many lines, and weighs no more than one full chain.
 _CHAIN_LINES = 32
@@ -177,21 +177,39 @@ def _spliced(measures: np.ndarray, truths: np.ndarray, importance: np.ndarray) -
 
 
 def _fit(chains: _Chains, l2: float) -> QualityModel:
-    """Maximize the weighted and penalized conditional likelihood of the lines' labels."""
+    """Maximize the weighted and penalized conditional likelihood of the lines' labels.
+
+    Sums over lines use `einsum`, whose rounding does not depend on the number of threads.
+    """
     features, truths, sizes, importance = chains
     features, weights = features.astype(float), np.repeat(importance, sizes)
     later = np.flatnonzero(np.diff(owners_of(sizes), prepend=-1) == 0)
-    true_pairs = np.bincount(2 * truths[later - 1] + truths[later], weights[later], minlength=4)
-    observed = np.concatenate([(weights * truths) @ features, true_pairs])
+
+    def totals(good: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+        return np.concatenate([np.einsum("l,lf", weights * good, features), pairs.ravel()])
 
     def model_of(parameters: np.ndarray) -> QualityModel:
         return QualityModel(parameters[:-4], parameters[-4:].reshape(2, 2))
 
-    def objective(parameters: np.ndarray) -> tuple[float, np.ndarray]:
+    def marginals_at(parameters: np.ndarray) -> Marginals:
         model = model_of(parameters)
-        marginals = forward_backward(features @ model.weights, model.transitions, sizes, importance)
-        expected = np.concatenate([(weights * marginals.good) @ features, marginals.pairs.ravel()])
-        loss = marginals.log_partition - parameters @ observed + l2 / 2 * parameters @ parameters
-        return loss, expected - observed + l2 * parameters
+        emissions = np.einsum("lf,f", features, model.weights)
+        return forward_backward(emissions, model.transitions, sizes, importance)
+
+    true_pairs = np.bincount(2 * truths[later - 1] + truths[later], weights[later], minlength=4)
+    observed = totals(truths, true_pairs)
 
-    return model_of(minimize(objective, np.zeros_like(observed)))
+    def objective(parameters: np.ndarray) -> tuple[float, np.ndarray]:
+        good, pairs, log_partition = marginals_at(parameters)
+        loss = log_partition - parameters @ observed + l2 / 2 * parameters @ parameters
+        return loss, totals(good, pairs) - observed + l2 * parameters
+
+    def curvature(parameters: np.ndarray) -> np.ndarray:
+        """The Hessian as it would be if the labels of the lines were independent."""
+        good, pairs, _ = marginals_at(parameters)
+        hessian = np.diag(l2 + np.concatenate([np.zeros(features.shape[1]), pairs.ravel()]))
+        variances = weights * np.abs(good * (1 - good))
+        hessian[:-4, :-4] += np.einsum("lf,lg", variances[:, None] * features, features)
+        return hessian
+
+    return model_of(minimize_preconditioned(objective, curvature, np.zeros_like(observed)))

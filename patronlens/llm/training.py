@@ -16,6 +16,7 @@ Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
 _REMEMBERED_STEPS = 12
 _SMALLEST_STEP = 1e-10
+_TIGHTENING_TOLERANCES = (1e-2, 1e-4, 1e-8, 1e-13)
 
 
 @dataclass(frozen=True)
@@ -89,6 +90,30 @@ def minimize(objective: Objective, start: np.ndarray, tolerance: float = 1e-6) -
         point, value, gradient = point + step, new_value, new_gradient
 
 
+def minimize_preconditioned(
+    objective: Objective, curvature: Callable[[np.ndarray], np.ndarray], start: np.ndarray
+) -> np.ndarray:
+    """`minimize` for a function with long, narrow valleys, in which that would stop too early.
+
+    `curvature` gives a positive definite estimate of the Hessian at a point. The search runs in
+    coordinates that make this the identity, and renews them as it closes in on the minimum.
+    """
+    point = start
+    for tolerance in _TIGHTENING_TOLERANCES:
+        basis = np.linalg.inv(np.linalg.cholesky(curvature(point))).T
+        step = minimize(_in_basis(objective, point, basis), np.zeros_like(point), tolerance)
+        point = point + basis @ step
+    return point
+
+
+def _in_basis(objective: Objective, origin: np.ndarray, basis: np.ndarray) -> Objective:
+    def transformed(coordinates: np.ndarray) -> tuple[float, np.ndarray]:
+        value, gradient = objective(origin + basis @ coordinates)
+        return value, gradient @ basis
+
+    return transformed
+
+
 def _times_inverse_hessian(vector: np.ndarray, history: deque) -> np.ndarray:
     if not history:
         return vector / max(np.linalg.norm(vector), 1)

@@ -66,6 +66,13 @@ def test_a_sampled_document_is_learned_from_whole_or_not_at_all(spark):
     assert weights(lines, sample_lines=100) == pytest.approx(weights([]))
 
 
+def test_the_fit_does_not_depend_on_the_partitioning(corpus, model):
+    documents, labels = corpus.documents(), corpus.training_labels("quality")
+    again = train_quality_model(documents.repartition(5), labels.repartition(2))
+    assert np.array_equal(again.weights, model.weights)
+    assert np.array_equal(again.transitions, model.transitions)
+
+
 def test_held_out_judgements_are_reproduced(spark, sample_dir):
     result = plans.document_quality(spark, sample_dir)
     assert result.schema.simpleString() == (

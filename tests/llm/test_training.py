@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from patronlens.llm.training import SampleBound, labelled_sample, minimize
+from patronlens.llm.training import SampleBound, labelled_sample, minimize, minimize_preconditioned
 
 
 @pytest.fixture
@@ -44,3 +44,17 @@ def test_the_optimizer_solves_least_squares():
 
     found = minimize(objective, np.zeros(8), tolerance=1e-14)
     assert found == pytest.approx(np.linalg.lstsq(matrix, targets)[0], abs=1e-5)
+
+
+def test_preconditioning_reaches_the_end_of_a_narrow_valley():
+    rng = np.random.default_rng(2)
+    matrix = rng.normal(size=(200, 30)) * np.geomspace(1, 10_000, 30) @ rng.normal(size=(30, 30))
+    targets = rng.normal(size=200)
+
+    def objective(point):
+        errors = matrix @ point - targets
+        return errors @ errors / 2, matrix.T @ errors
+
+    rough_hessian = matrix[:100].T @ matrix[:100]
+    found = minimize_preconditioned(objective, lambda _: rough_hessian, np.zeros(30))
+    assert found == pytest.approx(np.linalg.lstsq(matrix, targets)[0], abs=1e-5)
