@@ -15,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronlens.llm.arrays import count_distinct, map_characters, offsets_of, structs_of
@@ -28,6 +28,7 @@ from patronlens.llm.chunks import (
     text_chunks,
 )
 from patronlens.llm.corpus import ids_and_texts
+from patronlens.llm.model_files import read_model, write_model
 from patronlens.llm.training import SampleBound, labelled_sample
 
 UNDETERMINED = "und"
@@ -67,6 +68,16 @@ class LanguageModel:
     weights: np.ndarray
     temperature: float
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "LanguageModel":
+        """The model that `save` wrote."""
+        parts = read_model(spark, folder, "language")
+        return cls(tuple(parts.pop("languages")), **parts)
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model to a new folder."""
+        write_model(spark, folder, "language", **vars(self))
+
     def predict(self, text: Column) -> Column:
         """A struct of the likeliest `language` of the whole text, and its probability `score`.
 

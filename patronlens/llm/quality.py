@@ -14,12 +14,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronlens.llm.arrays import lists_of, offsets_of, owners_of, structs_of
 from patronlens.llm.chunks import CHARACTER_CHUNK_BYTES, apply_to_texts, chunks_of
 from patronlens.llm.line_features import Lines, with_neighbors
+from patronlens.llm.model_files import read_model, write_model
 from patronlens.llm.training import SampleBound, labelled_sample, minimize_preconditioned
 
 # A document is learned from in chains of this many lines, and weighs no more than one full chain.
@@ -52,6 +53,15 @@ class QualityModel:
     weights: np.ndarray
     transitions: np.ndarray
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "QualityModel":
+        """The model that `save` wrote."""
+        return cls(**read_model(spark, folder, "quality"))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model to a new folder."""
+        write_model(spark, folder, "quality", **vars(self))
+
     def score(self, text: Column) -> Column:
         """The quality of the whole text, from 0 to 1. It is 0 for a null, empty or blank one."""
         return apply_to_texts(self._score, text, "double", _CHUNK_BYTES)

@@ -14,14 +14,15 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronlens.llm.arrays import lists_of, structs_of
 from patronlens.llm.chunks import WORD_CHUNK_BYTES, Batches, apply_to_texts, chunks_of, map_batches
 from patronlens.llm.label_model import LabelModel
+from patronlens.llm.model_files import read_model, write_model
 from patronlens.llm.training import SampleBound, labelled_sample, minimize, sigmoid
-from patronlens.llm.voters import BENIGN, ENGLISH_VOTERS, TOXIC, Lexicon, TermIndex, Voter
+from patronlens.llm.voters import BENIGN, ENGLISH_VOTERS, TOXIC, Lexicon, TermIndex, Voter, voter_of
 from patronlens.workspace import materialize
 
 # This bounds the patterns of votes, whose counts are collected.
@@ -45,6 +46,23 @@ class ToxicityModel:
     terms: pa.Array
     weights: np.ndarray
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "ToxicityModel":
+        """The model that `save` wrote."""
+        parts = read_model(spark, folder, "toxicity")
+        return cls(
+            voters=tuple(map(voter_of, parts["voters"])),
+            label_model=LabelModel(parts["joint"], parts["parents"]),
+            terms=pa.array(parts["terms"], pa.string()),
+            weights=parts["weights"],
+        )
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model, with its given and mined voters, to a new folder."""
+        parts = {"voters": list(map(vars, self.voters)), "terms": self.terms.to_pylist()}
+        parts |= vars(self.label_model)
+        write_model(spark, folder, "toxicity", weights=self.weights, **parts)
+
     def score(self, text: Column) -> Column:
         """The chance that the whole text is toxic. A null or empty one is as a harmless one."""
         return apply_to_texts(self._score, text, "double", WORD_CHUNK_BYTES)

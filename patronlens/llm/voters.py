@@ -41,6 +41,13 @@ class Pattern:
 Voter = Lexicon | Pattern
 
 
+def voter_of(fields: dict) -> Voter:
+    """The voter that has these fields, as read from JSON."""
+    if "regex" in fields:
+        return Pattern(**fields)
+    return Lexicon(**{**fields, "terms": tuple(fields["terms"])})
+
+
 def _lexicon(name: str, terms: str, label: int = TOXIC) -> Lexicon:
     return Lexicon(name, tuple(terms.split()), label=label)
 
