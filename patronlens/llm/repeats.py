@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from patronlens.llm.chance_lines import chance_repeats
 from patronlens.llm.chunks import WORD_CHUNK_BYTES, Batches, apply_to_texts, map_batches
 from patronlens.llm.text_units import UNITS_TYPE, Units
 from patronlens.operators.skew import HotKeys, salted_join
@@ -33,6 +34,8 @@ def remove_repeats(
     each keep it. `removed` holds `start` and `end` in code points of the original text, in order
     and without overlap. Whole lines go with their line break. A null text stays null and an empty
     one empty.
+
+    A short line is spared only if chance explains how often the corpus has it.
     """
     rank = F.col("doc_id") if rank is None else _nulls_last(rank, "doc_id")
     rows = documents.select(F.col("doc_id").cast("bigint"), "text", rank.alias("rank"))
@@ -43,10 +46,13 @@ def remove_repeats(
     found = apply_to_texts(units.of, F.col("text"), UNITS_TYPE, WORD_CHUNK_BYTES)
     listed = materialize(rows.select("rank", "text_hash", found.alias("units")))
     occurrences = listed.select("rank", "text_hash", F.inline("units"))
+    short_lines = occurrences.where(F.size("words") > 0).select(*_DIGEST, "words")
+    spared = chance_repeats(short_lines, documents)
+    occurrences = occurrences.drop("words")
     earliest = occurrences.groupBy(*_DIGEST).agg(
         F.min("rank").alias("earliest"), F.count("*").alias("count")
     )
-    repeated = materialize(earliest.where(F.col("count") > 1))
+    repeated = materialize(earliest.where(F.col("count") > 1).join(spared, _DIGEST, "left_anti"))
     later = HotKeys.of(repeated, _DIGEST, "count").join(occurrences, repeated)
     later = later.where(F.col("echo") | ~F.col("rank").eqNullSafe(F.col("earliest")))
     cuts = later.groupBy(rank_hash, "text_hash").agg(

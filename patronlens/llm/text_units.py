@@ -23,7 +23,10 @@ from patronlens.llm.arrays import (
     structs_of,
 )
 
-UNITS_TYPE = "array<struct<high bigint, low bigint, start int, end int, echo boolean>>"
+UNITS_TYPE = (
+    "array<struct<high bigint, low bigint, start int, end int, echo boolean, words array<bigint>>>"
+)
+WORD_USES_TYPE = "word bigint, uses bigint"
 
 _BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4D)
 
@@ -32,28 +35,32 @@ _BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4D)
 class Units:
     """Which stretches of a text are units.
 
-    A line, or with `paragraphs` a block between blank lines, is one if it has `least_words`;
-    shorter ones recur by chance. Every repeated passage of `passage_words` is found wherever it
-    lies, by runs of two thirds that length; up to a third may stay at either end. None turns that
-    off.
+    Every line that is not blank is one, or with `paragraphs` every block between blank lines. One
+    with neither `least_words` nor `least_chars` in its words is short, and may recur by chance.
+
+    Every repeated passage of `passage_words` is found wherever it lies, by runs of two thirds that
+    length; up to a third may stay at either end. None turns that off.
     """
 
     paragraphs: bool = False
     least_words: int = 4
     passage_words: int | None = 50
+    least_chars: int = 20
 
     def of(self, texts: pa.Array) -> pa.Array:
         """Each text's units, as structs.
 
         They hold the digest's halves `high` and `low`, `start` and `end` in code points, and
-        `echo`, which tells that the same text had this unit before.
+        `echo`, which tells that the same text had this unit before. `words` has the hashes of a
+        short line's words, and is empty for any other unit.
         """
         words = _PlacedWords(texts)
         firsts, ends = self._blocks(words)
+        short_words = self._short_words(words, firsts, ends)
         if self.passage_words:
             runs = self._runs(words)
             firsts, ends = np.concatenate([firsts, runs[0]]), np.concatenate([ends, runs[1]])
-        high, low = words.digests(words.meaningful_before[firsts], words.meaningful_before[ends])
+        high, low = words.unit_digests(firsts, ends)
         owners = words.owners[firsts]
         order = np.lexsort((firsts, high, owners))
         firsts, ends, high, low, owners = np.stack([firsts, ends, high, low, owners])[:, order]
@@ -65,6 +72,7 @@ class Units:
             start=words.starts[firsts],
             end=words.ends[ends - 1],
             echo=firsts >= original_ends,
+            words=short_words.take(np.minimum(order, len(short_words) - 1)),
         )
         return lists_of(units, np.bincount(owners, minlength=len(texts)))
 
@@ -72,9 +80,18 @@ class Units:
         """The first word of each line or paragraph, and the one after its last."""
         breaks = np.diff(words.lines, prepend=0) > int(self.paragraphs)
         firsts = np.flatnonzero(breaks | (np.diff(words.owners, prepend=-1) > 0))
-        ends = firsts + np.diff(firsts, append=len(words.owners))
-        long = words.meaningful_before[ends] - words.meaningful_before[firsts] >= self.least_words
-        return firsts[long], ends[long]
+        return firsts, firsts + np.diff(firsts, append=len(words.owners))
+
+    def _short_words(self, words: "_PlacedWords", firsts: np.ndarray, ends: np.ndarray) -> pa.Array:
+        """For each block the hashes of its words if it is short, and then one more empty list."""
+        sizes = words.meaningful_before[ends] - words.meaningful_before[firsts]
+        counted = words.is_meaningful | np.repeat(sizes == 0, ends - firsts)
+        sizes = np.where(sizes == 0, ends - firsts, sizes)
+        chars_before = offsets_of(words.lengths * counted)
+        chars = chars_before[ends] - chars_before[firsts]
+        short = (sizes < self.least_words) & (chars < self.least_chars)
+        hashes = words.hashes[counted & np.repeat(short, ends - firsts)]
+        return lists_of(hashes, np.append(sizes * short, 0))
 
     def _runs(self, words: "_PlacedWords") -> tuple[np.ndarray, np.ndarray]:
         """The same for the run with the least digest within each passage."""
@@ -91,6 +108,25 @@ class Units:
         return words.meaningful[chosen], words.meaningful[chosen + length - 1] + 1
 
 
+def word_uses(texts: pa.Array) -> pa.RecordBatch:
+    """How often the texts use each `word`, which is hashed as in a unit's `words`."""
+    words = Words.of(texts)
+    forms, codes, _ = _forms(words)
+    hashes = hashes_of(forms, _BASES[0]).view(np.int64)
+    return pa.record_batch({"word": hashes, "uses": np.bincount(codes, minlength=len(forms))})
+
+
+def _forms(words: Words) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct forms, each word's number among them, and whether it has a letter or digit.
+
+    If so its form is normalized, and otherwise as it is written.
+    """
+    plain = normalized(words.vocabulary)
+    is_meaningful = pc.binary_length(plain).to_numpy() > 0
+    forms = pc.if_else(is_meaningful, plain, words.vocabulary).dictionary_encode()
+    return forms.dictionary, forms.indices.to_numpy()[words.codes], is_meaningful[words.codes]
+
+
 class _PlacedWords:
     """The words of several texts and where they lie. Those without letter or digit mean nothing."""
 
@@ -106,14 +142,23 @@ class _PlacedWords:
         self.starts = (edges[::2] - origins).astype(np.int32)
         self.ends = (edges[1::2] - origins).astype(np.int32)
 
-        forms = normalized(words.vocabulary).dictionary_encode()
-        codes = forms.indices.to_numpy()[words.codes]
-        is_meaningful = codes != pc.index(forms.dictionary, "").as_py()
-        self.meaningful = np.flatnonzero(is_meaningful)
-        self.meaningful_before = offsets_of(is_meaningful)
-        self._halves = [
-            _RollingHash(hashes_of(forms.dictionary, base)[codes[is_meaningful]], base)
-            for base in _BASES
+        forms, codes, self.is_meaningful = _forms(words)
+        self.meaningful = np.flatnonzero(self.is_meaningful)
+        self.meaningful_before = offsets_of(self.is_meaningful)
+        self.lengths = pc.utf8_length(forms).to_numpy()[codes]
+        hashes = [hashes_of(forms, base)[codes] for base in _BASES]
+        self.hashes = hashes[0].view(np.int64)
+        self._halves, self._symbol_halves = (
+            [_RollingHash(values[chosen], base) for values, base in zip(hashes, _BASES)]
+            for chosen in (self.is_meaningful, ~self.is_meaningful)
+        )
+
+    def unit_digests(self, firsts: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
+        """The digest of each stretch of words: of the meaningful ones, or else of its symbols."""
+        before, through = self.meaningful_before[firsts], self.meaningful_before[ends]
+        return [
+            np.where(before < through, digest, symbols.of(firsts - before, ends - through))
+            for digest, symbols in zip(self.digests(before, through), self._symbol_halves)
         ]
 
     def digests(self, firsts: np.ndarray, ends: np.ndarray, halves: int = 2) -> list[np.ndarray]:

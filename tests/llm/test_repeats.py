@@ -1,7 +1,9 @@
 """The removal of repeated lines and passages."""
 
+import math
 import random
 import re
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from patronlens.llm import plans
 from patronlens.llm.repeats import remove_repeats
 from patronlens.llm.text_units import Units
 from tests.helpers import assert_same_rows
-from tests.llm.made_up_corpus import ODD_ROWS, VERY_LONG, documents_of, odd_documents, phrase
+from tests.llm.made_up_corpus import ODD_ROWS, VERY_LONG, documents_of, odd_documents, phrase, prose
 
 A, B, C = (phrase(name, 6) for name in "abc")
 
@@ -29,6 +31,21 @@ def assert_offsets_explain(originals, rows):
         assert row.removed_chars == len(original) - len(row.text)
 
 
+def lines_that_fit_chance(texts):
+    lines = [tuple(line.split()) for text in texts for line in text.split("\n")]
+    uses = Counter(word for line in lines for word in line)
+    short = Counter(line for line in lines if len(line) < 4 and len("".join(line)) < 20)
+    lengths = Counter(map(len, short.elements()))
+
+    def fits(line, repeats):
+        shares = (4 * (uses[word] - repeats * line.count(word)) / uses.total() for word in line)
+        mean = lengths[len(line)] * math.prod(shares)
+        tail = math.exp(repeats - mean) * (mean / repeats) ** repeats if repeats > mean else 1
+        return tail > 0.05 / short.total()
+
+    return {" ".join(line) for line, count in short.items() if fits(line, count - 1)}
+
+
 def test_the_earliest_occurrence_stays_whatever_its_spelling(spark):
     texts = [f"🎁 é\n{A}\nok\n{B}\n{A}", f"  {A.upper()}!\r\nok\n{C}"]
     texts.append(f"{B.replace(' ', ' | ')}\n{C}")
@@ -40,16 +57,30 @@ def test_lines_are_removed_as_by_one_pass_through_the_corpus(spark):
     pool = [phrase(n, rng.randint(1, 9)) for n in range(900)]
     texts = ["\n".join(rng.choices([*pool, *[A] * 400], k=rng.randint(1, 8))) for _ in range(300)]
 
-    seen, expected = set(), []
+    seen, expected, spared = set(), [], lines_that_fit_chance(texts)
     for text in texts:
         expected.append([])
         for line in text.split("\n"):
-            if len(line.split()) < 4 or line not in seen:
+            if line in spared or line not in seen:
                 expected[-1].append(line)
             seen.add(line)
     assert [t.splitlines() for t in left_of(spark, texts, Units(passage_words=None))] == expected
 
 
+def test_short_boilerplate_goes_and_a_line_that_fits_chance_stays(spark):
+    # The footer is made up for the test.
+    footer = "All rights reserved.\nRead more\nAdvertisement\n版权所有\n* * *"
+    bodies = [f"{prose(n).replace(' ', ' the ')}\n{'The.' if n % 2 else n}\n" for n in range(40)]
+    bodies[7] += "---\n"
+    assert left_of(spark, [body + footer for body in bodies]) == [bodies[0] + footer, *bodies[1:]]
+
+
+def test_a_long_line_without_spaces_goes_at_its_first_repeat(spark):
+    # The notice is made up for the test.
+    notice = "本网站的所有内容未经书面许可不得以任何形式转载或复制。"
+    assert left_of(spark, [f"{notice}\n{A}", f"{notice}\n{B}"]) == [f"{notice}\n{A}", B]
+
+
 def test_a_passage_is_found_in_the_middle_of_a_line(spark):
     passages = [phrase(f"passage {n}", 50) for n in range(40)]
     firsts = [f"{phrase(n, 30)} {own} {phrase(-n - 1, 9)}" for n, own in enumerate(passages)]
