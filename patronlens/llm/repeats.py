@@ -2,21 +2,33 @@
 
 Only digests and offsets are grouped. A unit that millions of documents share is counted within each
 task first, and its occurrences are then dealt over many tasks.
+
+Where a cut stops near a repeated run, that run's occurrences are grown word by word and grouped
+again. So a passage goes whole, even if the run's earliest occurrence holds only a part of it.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronlens.llm.chance_lines import chance_repeats
-from patronlens.llm.chunks import WORD_CHUNK_BYTES, Batches, apply_to_texts, map_batches
-from patronlens.llm.text_units import UNITS_TYPE, Units
-from patronlens.operators.skew import HotKeys, salted_join
-from patronlens.workspace import materialize
+from patronlens.llm.chunks import WORD_CHUNK_BYTES, Batches, apply_to_texts, chunks_of, map_batches
+from patronlens.llm.text_units import SIDES, UNITS_TYPE, WORD_RANGE, Units
+from patronlens.operators.execution import with_computed_once
+from patronlens.operators.skew import HotKeys
+from patronlens.sources.filesystem import OwnFolders, as_pattern
+from patronlens.workspace import materialize, shared_folder
 
 _DIGEST = ["high", "low"]
+# Ranks may repeat or be null, so a document is known by hashes of its rank and its text.
+_DOCUMENT = ["rank_hash", "text_hash"]
+_LOOSE_ENDS = (
+    "high bigint, low bigint, first_word int, end_word int, left boolean, right boolean,"
+    " rank_hash bigint, text_hash bigint"
+)
 _RESULT = (
     "doc_id bigint, text string, removed array<struct<start int, end int>>, removed_chars bigint"
 )
@@ -39,27 +51,111 @@ def remove_repeats(
     """
     rank = F.col("doc_id") if rank is None else _nulls_last(rank, "doc_id")
     rows = documents.select(F.col("doc_id").cast("bigint"), "text", rank.alias("rank"))
-    # Ranks may repeat or be null, so a document is known by hashes of its rank and its text.
-    rows, key = rows.withColumn("text_hash", F.xxhash64("text")), ["rank_hash", "text_hash"]
-    rank_hash = F.xxhash64("rank").alias("rank_hash")
+    rows = rows.select("*", _rank_hash(), F.xxhash64("text").alias("text_hash"))
+    hot_rows = HotKeys.of(rows, _DOCUMENT)
 
     found = apply_to_texts(units.of, F.col("text"), UNITS_TYPE, WORD_CHUNK_BYTES)
-    listed = materialize(rows.select("rank", "text_hash", found.alias("units")))
-    occurrences = listed.select("rank", "text_hash", F.inline("units"))
-    short_lines = occurrences.where(F.size("words") > 0).select(*_DIGEST, "words")
-    spared = chance_repeats(short_lines, documents)
-    occurrences = occurrences.drop("words")
-    earliest = occurrences.groupBy(*_DIGEST).agg(
+    listed = with_computed_once(rows, units=found)
+    with _stored(_occurrences(listed)) as occurrences:
+        short_lines = occurrences.where(F.size("words") > 0).select(*_DIGEST, "words")
+        spared = chance_repeats(short_lines, documents)
+        repeated = materialize(_repeated(occurrences).join(spared, _DIGEST, "left_anti"))
+        hot_units = HotKeys.of(repeated, _DIGEST, "count")
+        cuts = materialize(_cuts(hot_units.join(occurrences, repeated)))
+        anchors = _anchors(occurrences, cuts, hot_units, units) if units.passage_words else None
+
+    if anchors is not None:
+        listed = hot_rows.join(rows, anchors).withColumn("units", _extensions(units))
+        grown = _occurrences(materialize(listed.select("rank", "text_hash", "units")))
+        repeated = materialize(_repeated(grown))
+        ends = _cuts(HotKeys.of(repeated, _DIGEST, "count").join(grown, repeated))
+        cuts = cuts.unionByName(ends)
+
+    spans = F.transform("cuts", lambda unit: F.array(unit["start"], unit["end"]))
+    cuts = materialize(cuts.groupBy(*_DOCUMENT).agg(F.flatten(F.collect_list(spans)).alias("cuts")))
+    marked = hot_rows.join(rows, cuts, "left")
+    return map_batches(marked.select("doc_id", "text", "cuts"), _cut_texts, _RESULT)
+
+
+def _rank_hash() -> Column:
+    return F.xxhash64("rank").alias("rank_hash")
+
+
+@contextmanager
+def _stored(frame: DataFrame) -> Iterator[DataFrame]:
+    """`frame` as a new Parquet table, whose room on disk is given back after the block."""
+    spark, folders = frame.sparkSession, OwnFolders()
+    folder = folders.new(shared_folder(spark), "units")
+    try:
+        frame.write.parquet(folder)
+        yield spark.read.schema(frame.schema).parquet(as_pattern(folder))
+    finally:
+        folders.remove(spark, folder)
+
+
+def _occurrences(listed: DataFrame) -> DataFrame:
+    """A row for each of a document's `units`, with the `word_count` up to the last of them."""
+    counted = listed.withColumn("word_count", F.array_max("units.end_word"))
+    return counted.select("rank", "text_hash", "word_count", F.inline("units"))
+
+
+def _repeated(occurrences: DataFrame) -> DataFrame:
+    """The digests that recur, with their `count` and `earliest` rank."""
+    digests = occurrences.groupBy(*_DIGEST).agg(
         F.min("rank").alias("earliest"), F.count("*").alias("count")
     )
-    repeated = materialize(earliest.where(F.col("count") > 1).join(spared, _DIGEST, "left_anti"))
-    later = HotKeys.of(repeated, _DIGEST, "count").join(occurrences, repeated)
-    later = later.where(F.col("echo") | ~F.col("rank").eqNullSafe(F.col("earliest")))
-    cuts = later.groupBy(rank_hash, "text_hash").agg(
-        F.collect_set(F.array("start", "end")).alias("cuts")
+    return digests.where(F.col("count") > 1)
+
+
+def _cuts(matches: DataFrame) -> DataFrame:
+    """Per document, the units that occurred before, in order."""
+    later = matches.where(F.col("echo") | ~F.col("rank").eqNullSafe(F.col("earliest")))
+    unit = F.struct(*WORD_RANGE, "start", "end", *_DIGEST)
+    return later.groupBy(_rank_hash(), "text_hash", "word_count").agg(
+        F.sort_array(F.collect_set(unit)).alias("cuts")
     )
-    marked = salted_join(rows.select("*", rank_hash), materialize(cuts), key, "left")
-    return map_batches(marked.select("doc_id", "text", "cuts"), _cut_texts, _RESULT)
+
+
+def _anchors(occurrences: DataFrame, cuts: DataFrame, hot: HotKeys, units: Units) -> DataFrame:
+    """Per document, the runs to grow and to which side.
+
+    Those are the runs near which a cut stops and, to compare them with, the earliest occurrence of
+    such a run with each different flank.
+    """
+
+    def loose_ends(batches: Batches) -> Batches:
+        for batch in batches:
+            found = units.loose_ends(batch["cuts"], batch["word_count"].to_numpy())
+            for name in _DOCUMENT:
+                found = found.append_column(name, batch[name].take(found["owner"]))
+            yield found.drop_columns("owner")
+
+    def one_side_each(runs: DataFrame) -> DataFrame:
+        wanted = F.array_compact(F.array(*(F.when(F.col(side), side) for side in SIDES)))
+        sided = runs.withColumn("side", F.explode(wanted))
+        return sided.withColumns({side: F.col("side") == side for side in SIDES})
+
+    loose = materialize(map_batches(cuts, loose_ends, _LOOSE_ENDS))
+    sides = loose.groupBy(*_DIGEST).agg(*(F.bool_or(side).alias(side) for side in SIDES))
+    runs = occurrences.where(F.col("end_word") - F.col("first_word") == units.run_words)
+    flank = F.when(F.col("left"), F.col("left_flank")).otherwise(F.col("right_flank"))
+    place = F.rank().over(Window.partitionBy(*_DIGEST, "side", flank).orderBy("rank"))
+    earliest = one_side_each(hot.join(runs, sides)).withColumn("place", place).where("place = 1")
+
+    anchor = F.struct(*WORD_RANGE, *SIDES).alias("anchor")
+    anchors = earliest.select(_rank_hash(), "text_hash", anchor)
+    anchors = anchors.unionByName(one_side_each(loose).select(*_DOCUMENT, anchor))
+    return materialize(anchors.groupBy(*_DOCUMENT).agg(F.collect_set("anchor").alias("anchors")))
+
+
+def _extensions(units: Units) -> Column:
+    @F.arrow_udf(UNITS_TYPE)
+    def extended(texts: pa.Array, anchors: pa.Array) -> pa.Array:
+        batches = pa.table({"text": texts, "anchors": anchors}).to_batches()
+        chunks = chunks_of(batches, WORD_CHUNK_BYTES)
+        return pa.concat_arrays([units.extensions(*chunk.columns) for chunk in chunks])
+
+    return extended("text", "anchors")
 
 
 def _nulls_last(*columns: Column | str) -> Column:

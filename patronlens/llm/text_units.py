@@ -3,6 +3,7 @@
 The units are lines, or paragraphs. A passage that is pasted into the middle of a line changes that
 line's digest, so some fixed-length runs of words are units too. They are chosen by their content
 (Schleimer, Wilkerson and Aiken, 2003), so all copies of a long enough passage choose the same ones.
+Those runs are the anchors from which a match is then extended to the passage's ends.
 """
 
 from dataclasses import dataclass
@@ -24,8 +25,11 @@ from patronlens.llm.arrays import (
 )
 
 UNITS_TYPE = (
-    "array<struct<high bigint, low bigint, start int, end int, echo boolean, words array<bigint>>>"
+    "array<struct<high bigint, low bigint, start int, end int, first_word int, end_word int,"
+    " echo boolean, words array<bigint>, left_flank bigint, right_flank bigint>>"
 )
+WORD_RANGE = ("first_word", "end_word")
+SIDES = ("left", "right")
 WORD_USES_TYPE = "word bigint, uses bigint"
 
 _BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4D)
@@ -39,7 +43,7 @@ class Units:
     with neither `least_words` nor `least_chars` in its words is short, and may recur by chance.
 
     Every repeated passage of `passage_words` is found wherever it lies, by runs of two thirds that
-    length; up to a third may stay at either end. None turns that off.
+    length, whose `extensions` cover the rest of it. None turns that off.
     """
 
     paragraphs: bool = False
@@ -47,12 +51,24 @@ class Units:
     passage_words: int | None = 50
     least_chars: int = 20
 
+    @property
+    def run_words(self) -> int:
+        """The length of a run."""
+        return -(-2 * self.passage_words // 3)
+
+    @property
+    def _reach(self) -> int:
+        """All copies of a passage choose a run at most this many words from either of its ends."""
+        return self.passage_words - self.run_words
+
     def of(self, texts: pa.Array) -> pa.Array:
         """Each text's units, as structs.
 
         They hold the digest's halves `high` and `low`, `start` and `end` in code points, and
         `echo`, which tells that the same text had this unit before. `words` has the hashes of a
-        short line's words, and is empty for any other unit.
+        short line's words, and is empty for any other unit. `first_word` and `end_word` place the
+        unit among the text's meaningful words. A run's `left_flank` and `right_flank` digest the
+        words within its reach.
         """
         words = _PlacedWords(texts)
         firsts, ends = self._blocks(words)
@@ -60,21 +76,66 @@ class Units:
         if self.passage_words:
             runs = self._runs(words)
             firsts, ends = np.concatenate([firsts, runs[0]]), np.concatenate([ends, runs[1]])
+        return self._listed(words, firsts, ends, short_words)
+
+    def loose_ends(self, cuts: pa.ListArray, word_counts: np.ndarray) -> pa.RecordBatch:
+        """The runs among each text's cut units whose match may go on to the `left` or `right`.
+
+        That is where a word within their reach is not cut yet. The units must be in order of
+        `first_word`. `owner` is the number of a run's text.
+        """
+        runs, owners = cuts.flatten(), owners_of(cuts.value_lengths().to_numpy())
+        origins = offsets_of(word_counts + 1)[owners]
+        firsts, ends = (runs.field(name).to_numpy() + origins for name in WORD_RANGE)
+        reached = np.maximum.accumulate(ends)
+        opens = firsts > np.insert(reached, 0, -1)[:-1]
+        stretch = np.cumsum(opens) - 1
+        cut_from, cut_to = firsts[opens][stretch], reached[np.roll(opens, -1)][stretch]
+        left = cut_from > np.maximum(firsts - self._reach, origins)
+        right = cut_to < np.minimum(ends + self._reach, origins + word_counts[owners])
+        fields = {name: runs.field(name) for name in ("high", "low", *WORD_RANGE)}
+        found = pa.record_batch({"owner": owners, **fields, "left": left, "right": right})
+        return found.filter((ends - firsts == self.run_words) & (left | right))
+
+    def extensions(self, texts: pa.Array, anchors: pa.ListArray) -> pa.Array:
+        """As `of`, for each text's `anchors` grown word by word to the `left` or `right`."""
+        words = _PlacedWords(texts)
+        runs, owners = anchors.flatten(), owners_of(anchors.value_lengths().to_numpy())
+        origins, limits = words.text_firsts[owners], words.text_firsts[owners + 1]
+        firsts, ends = (runs.field(name).to_numpy() + origins for name in WORD_RANGE)
+
+        left, right = (runs.field(side).to_numpy(zero_copy_only=False) for side in SIDES)
+        back, on = np.minimum(firsts - origins, self._reach), np.minimum(limits - ends, self._reach)
+        leftward = _grown(words, firsts[left], ends[left], -back[left])
+        rightward = _grown(words, firsts[right], ends[right], on[right])
+        firsts, ends = np.concatenate([leftward, rightward], axis=1)
+        firsts, ends = words.meaningful[firsts], words.meaningful[ends - 1] + 1
+        return self._listed(words, firsts, ends, pa.array([[]], pa.list_(pa.int64())))
+
+    def _listed(
+        self, words: "_PlacedWords", firsts: np.ndarray, ends: np.ndarray, short_words: pa.Array
+    ) -> pa.Array:
+        """Stretches of words as each text's units. Those beyond `short_words` get its last list."""
         high, low = words.unit_digests(firsts, ends)
         owners = words.owners[firsts]
-        order = np.lexsort((firsts, high, owners))
+        order, echo = _echoes(owners, high, firsts, ends)
         firsts, ends, high, low, owners = np.stack([firsts, ends, high, low, owners])[:, order]
-        opens = (np.diff(owners, prepend=-1) != 0) | (np.diff(high, prepend=0) != 0)
-        original_ends = ends[opens][np.cumsum(opens) - 1]
+        before, through = words.meaningful_before[firsts], words.meaningful_before[ends]
+        origins, limits = words.text_firsts[owners], words.text_firsts[owners + 1]
+        reach = (through - before == self.run_words) * self._reach if self.passage_words else 0
         units = structs_of(
             high=high,
             low=low,
             start=words.starts[firsts],
             end=words.ends[ends - 1],
-            echo=firsts >= original_ends,
+            first_word=(before - origins).astype(np.int32),
+            end_word=(through - origins).astype(np.int32),
+            echo=echo,
             words=short_words.take(np.minimum(order, len(short_words) - 1)),
+            left_flank=words.digests(np.maximum(before - reach, origins), before, halves=1)[0],
+            right_flank=words.digests(through, np.minimum(through + reach, limits), halves=1)[0],
         )
-        return lists_of(units, np.bincount(owners, minlength=len(texts)))
+        return lists_of(units, np.bincount(owners, minlength=len(words.text_firsts) - 1))
 
     def _blocks(self, words: "_PlacedWords") -> tuple[np.ndarray, np.ndarray]:
         """The first word of each line or paragraph, and the one after its last."""
@@ -95,7 +156,7 @@ class Units:
 
     def _runs(self, words: "_PlacedWords") -> tuple[np.ndarray, np.ndarray]:
         """The same for the run with the least digest within each passage."""
-        length = -(-2 * self.passage_words // 3)
+        length = self.run_words
         owners = words.owners[words.meaningful]
         firsts = np.arange(max(len(owners) - length + 1, 0))
         least = (words.digests(firsts, firsts + length, halves=1)[0] >> 32 << 32) | firsts
@@ -108,6 +169,40 @@ class Units:
         return words.meaningful[chosen], words.meaningful[chosen + length - 1] + 1
 
 
+def _grown(
+    words: "_PlacedWords", firsts: np.ndarray, ends: np.ndarray, reach: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Runs of meaningful words, grown by 1 to `reach` words; a negative one goes to the left.
+
+    A full-grown run that its own text had before is cut whole, so it needs no smaller steps, and
+    none at all if such runs cover it. That keeps a periodic text from multiplying.
+    """
+
+    def by(run: np.ndarray, steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return firsts[run] + np.minimum(steps, 0), ends[run] + np.maximum(steps, 0)
+
+    full = by(np.arange(len(reach)), reach)
+    [high] = words.digests(*full, halves=1)
+    order, echo = _echoes(words.owners[words.meaningful[firsts]], high, *full)
+    echoes, size = order[echo], len(words.meaningful) + 1
+    opened, closed = (np.bincount(edge[echoes], minlength=size) for edge in (firsts, ends))
+    uncut_before = offsets_of(np.cumsum(opened - closed) == 0)
+    counts = np.abs(reach)
+    counts[echoes] = (uncut_before[full[1]] > uncut_before[full[0]])[echoes]
+    run = owners_of(counts)
+    short_by = np.arange(len(run)) - offsets_of(counts)[run]
+    return by(run, reach[run] - np.sign(reach[run]) * short_by)
+
+
+def _echoes(
+    owners: np.ndarray, digests: np.ndarray, firsts: np.ndarray, ends: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The order of stretches by text and digest, and in that order, which their text had before."""
+    order = np.lexsort((firsts, digests, owners))
+    opens = (np.diff(owners[order], prepend=-1) != 0) | (np.diff(digests[order], prepend=0) != 0)
+    return order, firsts[order] >= ends[order][opens][np.cumsum(opens) - 1]
+
+
 def word_uses(texts: pa.Array) -> pa.RecordBatch:
     """How often the texts use each `word`, which is hashed as in a unit's `words`."""
     words = Words.of(texts)
@@ -145,6 +240,7 @@ class _PlacedWords:
         forms, codes, self.is_meaningful = _forms(words)
         self.meaningful = np.flatnonzero(self.is_meaningful)
         self.meaningful_before = offsets_of(self.is_meaningful)
+        self.text_firsts = self.meaningful_before[offsets_of(words.counts)]
         self.lengths = pc.utf8_length(forms).to_numpy()[codes]
         hashes = [hashes_of(forms, base)[codes] for base in _BASES]
         self.hashes = hashes[0].view(np.int64)

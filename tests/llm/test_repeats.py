@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from patronlens.llm import plans
@@ -87,7 +88,44 @@ def test_a_passage_is_found_in_the_middle_of_a_line(spark):
     laters = [f"left {passage} right" for passage in passages]
     left = left_of(spark, firsts + laters)
     assert left[:40] == firsts
-    assert all(re.fullmatch(r"left( +\w+){0,16} +right", text) for text in left[40:])
+    assert left[40:] == ["left  right"] * 40
+
+
+def test_a_passage_goes_whole_whichever_earlier_text_holds_its_ends(spark):
+    rng, source, own = random.Random(2), phrase("source", 1500).split(), phrase("own", 66)
+    texts = [f"one {own} two {own.upper().replace(' ', ' - ')} three"]
+    for n in range(60):
+        excerpt = source[rng.randrange(1400) :][: rng.randint(50, 100)]
+        texts.append(f"before{n} {' '.join(excerpt)} after{n}")
+
+    def repeated_words(length):
+        seen, repeated = set(), set()
+        for n, text in enumerate(texts):
+            found = list(re.finditer(r"\w+", text.lower()))
+            for window in zip(*(found[first:] for first in range(length))):
+                if (key := tuple(word[0] for word in window)) in seen:
+                    repeated |= {(n, word.start()) for word in window}
+                seen.add(key)
+        return repeated
+
+    rows = remove_repeats(documents_of(spark, texts)).collect()
+    assert_offsets_explain(dict(enumerate(texts)), rows)
+    cut = {
+        (row.doc_id, word.start())
+        for row in rows
+        for start, end in row.removed
+        for word in re.compile(r"\w+").finditer(texts[row.doc_id], start, end)
+    }
+    assert repeated_words(50) <= cut <= repeated_words(34)
+
+
+def test_a_periodic_text_has_few_extensions():
+    # The spam is made up for the test.
+    texts = pa.array(["buy it now " * 2000])
+    runs = [unit for unit in Units().of(texts)[0].as_py() if unit["end"] - unit["start"] < 200]
+    anchors = pa.array([[run | {"left": True, "right": True} for run in runs]])
+    assert len(runs) > 1900
+    assert len(Units().extensions(texts, anchors)[0]) < 1000
 
 
 def test_paragraphs_and_another_rank_can_be_chosen(spark):
