@@ -77,11 +77,13 @@ def evidence(token: Column) -> Column:
 def discovery_levels(tokens: DataFrame, false_discovery_rate: float) -> dict[str, int]:
     """For each stratum with discoveries among all rows' `token`, the least level that is one.
 
-    Only counts per level are shuffled, and there are fewer than 600 strata.
+    A token is one test however often it occurs, so that copies of one cannot hide others. Only
+    digests and counts are shuffled, and there are fewer than 600 strata.
     """
     if not 0 < false_discovery_rate < 0.5:
         raise ValueError("The false discovery rate must lie between 0 and 0.5.")
-    counts = tokens.select(F.inline(F.array(evidence(F.col("token"))))).groupBy("stratum", "level")
+    tests = tokens.select(F.xxhash64("token"), F.inline(F.array(evidence(F.col("token")))))
+    counts = tests.distinct().groupBy("stratum", "level")
     stratum = Window.partitionBy("stratum")
     share = F.sum("count").over(stratum.orderBy(F.desc("level"))) / F.sum("count").over(stratum)
     p_value = F.pow(0.5, F.col("level") / _LEVELS_PER_HALVING)

@@ -77,6 +77,16 @@ def test_random_tokens_are_added_and_long_words_are_not(spark):
     assert not any(found[len(secrets) :])
 
 
+def test_copies_of_a_harmless_token_do_not_hide_keys(spark):
+    secrets, harmless = keys("base62", 20, 6), "Base64EncoderFactory"
+    beside_one = spans_of(spark, [*secrets, harmless])[: len(secrets)]
+    assert beside_one.count([("random", 0, 20)]) >= 4
+
+    found = spans_of(spark, secrets + [f"Use {harmless}."] * 300 + ["Nothing here."] * 594)
+    assert found[: len(secrets)] == beside_one
+    assert not any(found[len(secrets) :])
+
+
 def test_a_random_token_is_not_reported_twice(spark):
     [key] = keys("hex", 64, 1)
     assert spans_of(spark, [f'token = "{key}"']) == [[("assign", 9, 73), ("hex", 9, 73)]]
