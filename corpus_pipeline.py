@@ -59,8 +59,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize and pack every row, giving the place of each piece. A null text counts as empty."""
-    return plans.packing_manifest(docs)
+    """Tokenize and pack every row, giving each piece's ids and place. A null text is empty."""
+    return plans.packed_pieces(docs)
 
 
 STAGES = [
@@ -113,8 +113,7 @@ def main() -> None:
     logging.basicConfig(format="%(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     spark = build_session("corpus-pipeline")
-    cleaned = run(spark, arguments.corpus, STAGES[:-1], arguments.work_folder)
-    packed = packing.pack(plans.training_pieces(cleaned), plans.SEQUENCE_LENGTH)
+    packed = run(spark, arguments.corpus, work_folder=arguments.work_folder)
     packing.sequences(packed).write.parquet(arguments.output)
 
 

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from patronlens.llm import packing, plans
 from tests.helpers import assert_same_rows
 from tests.llm.made_up_corpus import ODD_ROWS, documents_of, ids_of, odd_documents
 
@@ -35,6 +36,17 @@ def test_the_whole_sample_runs_through(spark, sample_dir, corpus):
     assert 0.7 < packed.where("piece = 0").count() / corpus.documents().count() < 0.85
 
 
+def test_the_last_stage_holds_the_ids_of_the_training_sequences(spark, sample_dir, odd):
+    _, last_stage = corpus_pipeline.STAGES[-1]
+    packed, pieces = last_stage(spark, odd, sample_dir), plans.training_pieces(odd)
+    assert_same_rows(packed.select(*pieces.columns), pieces)
+    assert_same_rows(packed.drop("ids"), plans.packing_manifest(odd))
+
+    sequences = dict(packing.sequences(packed).select("sequence_id", "ids").collect())
+    for row in packed.collect():
+        assert sequences[row.sequence_id][4 * row.offset :][: 4 * row.length] == row.ids
+
+
 def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, tmp_path):
     started = []
 
