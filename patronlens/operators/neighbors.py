@@ -8,7 +8,7 @@ Every set is compared with all others of its block, exactly and with all of its
 
 How many orderings are enough depends on the data, so it is measured, not fixed: the true neighbors
 of a random control group are found exactly, and orderings are added until that group shows, beyond
-its sampling error, that the search does well enough.
+its sampling error, that the search does well enough. If it never does, all sets are joined exactly.
 """
 
 import logging
@@ -50,7 +50,8 @@ def nearest_sets(
 
     `members` has two columns, a set's numeric owner and an item, and no repeats. Sets of fewer than
     `min_size` items take no part. The similarities found add up to about `quality` or more of what
-    the true nearest neighbors would give; a warning is logged if `most_passes` do not get there.
+    the true nearest neighbors would give. If `most_passes` do not get there, the true ones are
+    found by a join on the items, whose work grows with the square of an item's popularity.
 
     A set of more than `gather_limit` items is never gathered in one row, but counted against its
     block by a join. The limit changes no result.
@@ -83,8 +84,8 @@ def nearest_sets(
         surplus = [attained.get(owner, 0) - quality * best for owner, best in attainable.items()]
         if _is_surely_positive(surplus, len(control_group) / max(sizes.row_count, 1)):
             return found
-    log.warning("%d passes did not reach the quality %.2f.", most_passes, quality)
-    return found
+    log.warning("%d passes did not reach the quality %.2f; joining exactly.", most_passes, quality)
+    return materialize(_best(_all_similarities(members, F.lit(True)), neighbor_count))
 
 
 def _is_surely_positive(sample: list[float], sampled_share: float) -> bool:
@@ -190,12 +191,12 @@ def _with_huge_sets_counted(matches: DataFrame, members: DataFrame) -> DataFrame
     return known.unionByName(counted.select(F.inline(F.array(*directions)), "similarity"))
 
 
-def _all_similarities(members: DataFrame, is_control: Column) -> DataFrame:
-    """The similarity of each set of the control group to every set that overlaps it."""
+def _all_similarities(members: DataFrame, is_wanted: Column) -> DataFrame:
+    """The similarity of each wanted set to every set that overlaps it."""
     # Only a huge set is divided, so that nearly every count is finished within its task.
     portion = F.pmod(F.hash("item"), F.ceil(F.col("neighbor_size") / _ITEMS_PER_PORTION))
     others = shuffled_for_fan_out(_as_neighbors(members), "neighbor", portion)
-    overlaps = Lookup.of(members.where(is_control)).join_onto(others, ["item"])
+    overlaps = Lookup.of(members.where(is_wanted)).join_onto(others, ["item"])
     return _jaccard(overlaps.where(F.col("owner") != F.col("neighbor")))
 
 

@@ -124,3 +124,13 @@ def test_neighbors_are_found_across_many_blocks_among_copies_and_huge_sets(spark
     assert_good_neighbors(
         found.select("owner", "rank", "neighbor", "similarity"), dict(enumerate(map(set, sets)))
     )
+
+
+@pytest.mark.parametrize("joins", ["spark", "nothing_broadcast"])
+def test_neighbors_are_still_good_when_the_passes_run_out(spark, request, joins):
+    request.getfixturevalue(joins)
+    sets = random_sets([6] * 120, 60)
+    found = nearest_sets(as_rows(spark, sets), 5, most_passes=1, block_size=2)
+    assert_good_neighbors(
+        found.select("owner", "rank", "neighbor", "similarity"), dict(enumerate(map(set, sets)))
+    )
