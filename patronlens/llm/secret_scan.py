@@ -48,12 +48,17 @@ _KINDS = (*KNOWN_KINDS, _LONG_TOKEN.kind)
 
 
 def with_secrets(
-    documents: DataFrame, *, false_discovery_rate: float = 0.05, name: str = "secrets"
+    documents: DataFrame,
+    *,
+    false_discovery_rate: float = 0.05,
+    name: str = "secrets",
+    whole_matches: bool = False,
 ) -> DataFrame:
     """`documents` with the array of each one's spans in the column `name`, which is replaced.
 
     Spans are in order of start and then of kind. Those of different known kinds may overlap, and a
-    random token is left out where one of them covers it. The span of an assignment is its value.
+    random token is left out where one of them covers it. The span of an assignment is its value,
+    which is what to mask; with `whole_matches` it starts at the keyword.
     Only `text` is read. A null or empty one has no spans, and each repeated row gets its own.
     """
     long_tokens = F.regexp_extract_all(whole_text(), F.lit(_LONG_TOKEN.value), 0)
@@ -65,7 +70,8 @@ def with_secrets(
         _matches(whole_text(), _LONG_TOKEN),
         lambda match: randomness.is_discovery(match["value"], levels),
     )
-    matches = F.concat(*(_matches(whole_text(), rule) for rule in _KNOWN_SHAPES), random_tokens)
+    known = (_matches(whole_text(), rule, whole_matches) for rule in _KNOWN_SHAPES)
+    matches = F.concat(*known, random_tokens)
     return with_computed_once(documents.drop(name), **{name: let(F.sort_array(matches), _spans)})
 
 
@@ -93,29 +99,29 @@ def redacted(text: Column, spans: Column, mask: str = "[SECRET]") -> Column:
     return F.when(F.size(spans) > 0, masked).otherwise(text)
 
 
-def _matches(text: Column, rule: _Rule) -> Column:
+def _matches(text: Column, rule: _Rule, with_lead: bool = False) -> Column:
     """The rule's leftmost matches that do not overlap, less those whose value is too short.
 
     Spark does not tell where a match lies. So the text is cut into stretches that each end with a
-    match, and their lengths are added up.
+    match, and their lengths are added up. `start` is that of the value, unless `with_lead` is set.
     """
-    values = F.regexp_extract_all(text, F.lit(f"{rule.lead}({rule.value})"), 1)
+    wholes = F.regexp_extract_all(text, F.lit(rule.lead + rule.value), 0)
     stretches = F.regexp_extract_all(text, F.lit(rf"\G(?s:.*?){rule.lead}{rule.value}"), 0)
 
+    def placed(whole: Column, end: Column) -> Column:
+        value = F.regexp_replace(whole, f"^{rule.lead}", "") if rule.lead else whole
+        return F.struct(
+            (end - F.length(whole if with_lead else value)).alias("start"),
+            F.lit(_KINDS.index(rule.kind)).alias("kind"),
+            end.alias("end"),
+            value.alias("value"),
+        )
+
     def located(found: Column) -> Column:
         ends = F.slice(running_totals(F.transform(stretches, F.length)), 2, F.size(found))
-        return F.zip_with(
-            found,
-            F.when(F.size(found) > 0, ends).otherwise(F.array()),
-            lambda value, end: F.struct(
-                (end - F.length(value)).alias("start"),
-                F.lit(_KINDS.index(rule.kind)).alias("kind"),
-                end.alias("end"),
-                value.alias("value"),
-            ),
-        )
+        return F.zip_with(found, F.when(F.size(found) > 0, ends).otherwise(F.array()), placed)
 
-    return F.filter(let(values, located), lambda match: F.length(match["value"]) >= rule.min_length)
+    return F.filter(let(wholes, located), lambda match: F.length(match["value"]) >= rule.min_length)
 
 
 def _spans(matches: Column) -> Column:

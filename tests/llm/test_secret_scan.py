@@ -28,9 +28,9 @@ RULES = {
 }
 
 
-def known_spans(text):
+def known_spans(text, whole_matches=False):
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, (pattern, group, least) in RULES.items()
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -143,12 +143,30 @@ def test_the_sample_is_reported_with_counts_and_digests(spark, sample_dir, corpu
     rows = result.collect()
     assert len(rows) == len(texts) and any(row.spans for row in rows)
     for doc_id, *counts, digest, spans in rows:
-        expected = known_spans(texts[doc_id])
+        expected = known_spans(texts[doc_id], whole_matches=True)
         assert counts == [sum(span[0] == kind for span in expected) for kind in RULES]
         assert spans == ",".join("{}:{}:{}".format(*span) for span in expected)
         assert digest == hashlib.sha256(spans.encode()).hexdigest()
 
 
+def test_an_assignment_is_reported_from_its_keyword_on(spark, tmp_path):
+    rng = random.Random(3)
+    parts = ["Token", "passwd", "API_KEY", "secret=", "ſecret", "=", " : ", '"', "'", " ", "\r\n"]
+    parts += ["\0", "\u2028", "🎁", "İ", "e\u0301", "AKIA", "AKIA12345678", "0123abcd" * 2, "x"]
+    texts = ['🎁 "token": "abcdefgh"', f"{'0' * 31}apikey=AKIA{'B' * 12}", "token=1234567", None]
+    texts += ["".join(rng.choices(parts, k=60)) for _ in range(1000)]
+    documents_of(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+
+    rows = sorted(plans.secret_spans(spark, str(tmp_path)).collect())
+    firsts = ["assign:3:20", "hex:0:32,assign:31:54,access:38:54", "", ""]
+    assert [re.sub(r",random[:\d]+", "", row.spans) for row in rows[:4]] == firsts
+    for text, (_, *counts, digest, _) in zip(texts, rows, strict=True):
+        expected = known_spans(text, whole_matches=True)
+        listed = ",".join("{}:{}:{}".format(*span) for span in expected)
+        assert counts == [sum(span[0] == kind for span in expected) for kind in RULES]
+        assert digest == hashlib.sha256(listed.encode()).hexdigest()
+
+
 def test_odd_rows_have_no_secrets(odd, no_documents):
     rows = with_secrets(odd).select("doc_id", "secrets").collect()
     assert ids_of(rows) == ids_of(ODD_ROWS) and all(row.secrets == [] for row in rows)
