@@ -5,14 +5,14 @@ because terms are hashed into a fixed number of buckets.
 """
 
 import numpy as np
-from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import ElementwiseProduct, HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronlens.functions import text
 from patronlens.functions.customers import customer_named_by
+from patronlens.models.lda import fit_topics
+from patronlens.operators.execution import with_computed_once
 from patronlens.workspace import materialize
 
 _BUCKETS = 2**15
@@ -48,17 +48,17 @@ def customer_topics(
 
     excess = np.maximum(uses / (_COMMON_SHARE * documents.count()), 1)
     damper = ElementwiseProduct(scalingVec=excess**-2, inputCol="counts", outputCol="features")
-    vectors = damper.transform(hasher.transform(documents))
-    lda = LDA(k=topic_count, seed=1, maxIter=passes, subsamplingRate=1.0, learningOffset=1e-3)
-    model = lda.fit(vectors)
+    damped = damper.transform(hasher.transform(documents))
+    sparse = with_computed_once(damped, vector=F.unwrap_udt("features"))
+    vectors = materialize(sparse.select("customer_id", "vector.indices", "vector.values"))
+    model = fit_topics(vectors, _BUCKETS, topic_count, passes)
 
     used = np.array(sorted(names))
     labels = [
         " ".join(names[bucket] for bucket in used[np.argsort(-weights)[:_TERMS_PER_LABEL]])
-        for weights in model.topicsMatrix().toArray()[used].T
+        for weights in model.weights[used].T
     ]
-    mix = F.when(F.size("terms") > 0, vector_to_array("topicDistribution"))
-    return _mean_mixes(model.transform(vectors).select("customer_id", mix.alias("mix")), labels)
+    return _mean_mixes(vectors.select("customer_id", model.mix().alias("mix")), labels)
 
 
 def _bucket_names_and_uses(documents: DataFrame, hasher: HashingTF) -> tuple[dict, np.ndarray]:
