@@ -1,12 +1,19 @@
 """Product recommendations from association rules: who bought this will often also buy that."""
 
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronlens.analytics.baskets import invoice_baskets
 from patronlens.analytics.sales import products_bought, sales_with
+from patronlens.functions.numbers import sum_or_zero
 from patronlens.operators.cooccurrence import frequent_pairs
-from patronlens.operators.execution import shuffled_for_fan_out
+from patronlens.operators.execution import shuffle_partitions
 from patronlens.operators.joins import Lookup
 from patronlens.operators.ranking import top_per_key, with_position
 from patronlens.operators.skew import HotKeys
@@ -14,6 +21,8 @@ from patronlens.workspace import materialize
 
 _MIN_BASKETS_PER_RULE = 3
 _RANKS_PER_ROW = 10_000
+# An applied rule takes about 12 bytes while it is sorted.
+_APPLIED_RULES_PER_TASK = 20_000_000
 
 
 def recommend_products(
@@ -27,18 +36,32 @@ def recommend_products(
     more noise than knowledge.
     """
     history = sales_with(history, "customer_id", "stock_code")
+    numbers = _product_numbers(history)
+    history = numbers.join_onto(history, ["stock_code"]).select(
+        "invoice_number", "customer_id", "quantity", F.col("number").alias("stock_code")
+    )
+    history = history if numbers.broadcastable else materialize(history)
+
     owned = materialize(products_bought(history))
     suggested = materialize(_suggestions(owned, _rules(history, min_confidence), count))
     fillers = _popular_products_for(owned, suggested, count)
-    return _best(suggested.drop("product_rank").unionByName(fillers), count).select(
-        "customer_id", "product_rank", "stock_code"
-    )
+    best = _best(suggested.drop("product_rank").unionByName(fillers), count)
+    best = best.select("customer_id", "product_rank", F.col("stock_code").alias("number"))
+    best = best if numbers.broadcastable else materialize(best)
+    return numbers.join_onto(best, ["number"]).select("customer_id", "product_rank", "stock_code")
+
+
+def _product_numbers(history: DataFrame) -> Lookup:
+    """A `number` to stand in for each `stock_code`. It sorts alike and takes far less room."""
+    codes = with_position(history.select("stock_code").distinct(), ["stock_code"], "number")
+    return Lookup.of(codes.withColumn("number", F.col("number").cast("int")))
 
 
 def _rules(history: DataFrame, min_confidence: float) -> Lookup:
-    """The `confidence` that a basket with `stock_code` also holds `companion`.
+    """Per `stock_code`, its `companions` and the confidence that a basket with it holds each.
 
-    Every companion also leads to itself, with no confidence, which shows who already owns it.
+    Those `scores` are whole millionths, which add up the same in any order, so ties break alike in
+    every run.
     """
     directions = (
         F.struct(
@@ -51,32 +74,79 @@ def _rules(history: DataFrame, min_confidence: float) -> Lookup:
     pairs = frequent_pairs(invoice_baskets(history), _MIN_BASKETS_PER_RULE)
     rules = pairs.select(F.inline(F.array(*directions)))
     rules = rules.where(F.col("confidence") >= min_confidence)
-    to_itself = rules.select(F.col("companion").alias("stock_code"), "companion").distinct()
-    return Lookup.of(rules.unionByName(to_itself, allowMissingColumns=True))
+    rule = F.struct("companion", (F.col("confidence") * 1e6).cast("int").alias("score"))
+    lists = rules.groupBy("stock_code").agg(F.collect_list(rule).alias("rules"))
+    columns = {"companions": F.col("rules.companion"), "scores": F.col("rules.score")}
+    return Lookup.of(lists.withColumns(columns).drop("rules"))
 
 
 def _suggestions(owned: DataFrame, rules: Lookup, count: int) -> DataFrame:
     """Each customer's best-scoring products.
 
-    An ordinary customer's scores are summed and ranked in one task. If the rules are broadcast
-    they already arise there, and Spark skips the second shuffle.
+    A product's rules travel to its buyer as one row, and a task sums a few customers at a time. A
+    hot customer is dealt over all tasks by companion. Every product also leads to itself, without
+    a score, which shows that the customer owns it.
     """
-    is_hot = HotKeys.of(owned, ["customer_id"]).is_hot()
-    ordinary = shuffled_for_fan_out(owned.where(~is_hot), "customer_id")
-    together = shuffled_for_fan_out(rules.join_onto(ordinary, ["stock_code"]), "customer_id")
-    spread_out = rules.join_onto(owned.where(is_hot), ["stock_code"])
-    return _best(_scores(together), count).unionByName(_best(_scores(spread_out), count))
+    nothing = F.array().cast("array<int>")
 
+    def offers(purchases: DataFrame) -> DataFrame:
+        return rules.join_onto(purchases, ["stock_code"], "left").select(
+            "customer_id",
+            F.concat(F.coalesce("companions", nothing), F.array("stock_code")).alias("companions"),
+            F.concat(F.coalesce("scores", nothing), F.array(F.lit(None))).alias("scores"),
+        )
 
-def _scores(applied_rules: DataFrame) -> DataFrame:
-    # Whole millionths add up the same in any order, so ties break alike in every run.
-    score = F.sum((F.col("confidence") * 1e6).cast("bigint"))
-    return (
-        applied_rules.groupBy("customer_id", "companion")
-        .agg(score.alias("score"), F.bool_or(F.col("confidence").isNull()).alias("is_owned"))
-        .where(~F.col("is_owned"))
-        .select("customer_id", F.col("companion").alias("stock_code"), "score")
+    hot = HotKeys.of(owned, ["customer_id"])
+    ordinary = owned.where(~hot.is_hot())
+    if rules.broadcastable:
+        # Equal lists of rules compress well side by side, where a merge join would put them anyway.
+        ordinary = ordinary.sortWithinPartitions("stock_code")
+    offered = offers(ordinary).withColumn("part", F.lit(0))
+    if hot:
+        single = F.inline(F.arrays_zip("companions", "scores"))
+        singles = offers(owned.where(hot.is_hot())).select("customer_id", single)
+        offered = offered.union(
+            singles.select("customer_id", F.array("companions"), F.array("scores"), "companions")
+        )
+    dealt = offered.repartition(_task_count(owned, rules), "customer_id", "part").drop("part")
+    leaders = dealt.sortWithinPartitions("customer_id").mapInArrow(
+        partial(_leaders, count=count), owned.schema.toNullable().add("score", "long")
     )
+    return _best(leaders, count)
+
+
+def _task_count(owned: DataFrame, rules: Lookup) -> int:
+    """Enough tasks for each to sort its share of the applied rules in memory."""
+    sizes = rules.rows.select("stock_code", F.size("scores").alias("size"))
+    buyers = owned.groupBy("stock_code").count().join(sizes, "stock_code")
+    [applied] = buyers.agg(sum_or_zero(F.col("count") * F.col("size"))).first()
+    return max(shuffle_partitions(owned), -(-applied // _APPLIED_RULES_PER_TASK))
+
+
+def _leaders(batches: Iterator[pa.RecordBatch], count: int) -> Iterator[pa.RecordBatch]:
+    """The `count` best sums of each customer, from offers that are sorted by customer."""
+    keys, null_if_owned = ["customer_id", "stock_code"], pc.ScalarAggregateOptions(skip_nulls=False)
+    unfinished = []
+    for batch in filter(len, batches):
+        customers, companions, scores = batch.columns
+        buyers = customers.take(pc.list_parent_indices(scores))
+        columns = [buyers, companions.flatten(), scores.flatten().cast(pa.int64())]
+        applied = pa.concat_tables([*unfinished, pa.table(columns, [*keys, "score"])])
+        groups = applied.group_by(keys, use_threads=False)
+        sums = groups.aggregate([("score", "sum", null_if_owned)]).rename_columns([*keys, "score"])
+        may_go_on = pc.equal(sums["customer_id"], customers[-1])
+        unfinished = [sums.filter(may_go_on)]
+        yield from _first_per_customer(sums.filter(pc.invert(may_go_on)), count)
+    for sums in unfinished:
+        yield from _first_per_customer(sums, count)
+
+
+def _first_per_customer(sums: pa.Table, count: int) -> list[pa.RecordBatch]:
+    order = [("customer_id", "ascending"), ("score", "descending"), ("stock_code", "ascending")]
+    ranked = sums.drop_null().sort_by(order)
+    customers = ranked["customer_id"].to_numpy()
+    ahead = np.arange(len(customers)) - np.searchsorted(customers, customers)
+    return ranked.filter(ahead < count).to_batches()
 
 
 def _popular_products_for(owned: DataFrame, suggested: DataFrame, count: int) -> DataFrame:
