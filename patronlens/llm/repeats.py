@@ -23,6 +23,7 @@ from patronlens.sources.filesystem import OwnFolders, as_pattern
 from patronlens.workspace import materialize, shared_folder
 
 _DIGEST = ["high", "low"]
+_SPAN = ["start", "end"]
 # Ranks may repeat or be null, so a document is known by hashes of its rank and its text.
 _DOCUMENT = ["rank_hash", "text_hash"]
 _LOOSE_ENDS = (
@@ -64,15 +65,17 @@ def remove_repeats(
         cuts = materialize(_cuts(hot_units.join(occurrences, repeated)))
         anchors = _anchors(occurrences, cuts, hot_units, units) if units.passage_words else None
 
-    if anchors is not None:
-        listed = hot_rows.join(rows, anchors).withColumn("units", _extensions(units))
-        grown = _occurrences(materialize(listed.select("rank", "text_hash", "units")))
-        repeated = materialize(_repeated(grown))
-        ends = _cuts(HotKeys.of(repeated, _DIGEST, "count").join(grown, repeated))
-        cuts = cuts.unionByName(ends)
+    spans = cuts.select(*_DOCUMENT, F.inline("cuts")).select(*_DOCUMENT, *_SPAN)
+    if anchors is None:
+        cuts = _by_document(spans)
+    else:
+        listed = with_computed_once(hot_rows.join(rows, anchors), units=_extensions(units))
+        compared = _occurrences(listed).select("rank", "text_hash", *_DIGEST, *_SPAN, "echo")
+        with _stored(compared) as grown:
+            repeated = materialize(_repeated(grown))
+            ends = _later(HotKeys.of(repeated, _DIGEST, "count").join(grown, repeated))
+            cuts = _by_document(spans.unionByName(ends.select(_rank_hash(), "text_hash", *_SPAN)))
 
-    spans = F.transform("cuts", lambda unit: F.array(unit["start"], unit["end"]))
-    cuts = materialize(cuts.groupBy(*_DOCUMENT).agg(F.flatten(F.collect_list(spans)).alias("cuts")))
     marked = hot_rows.join(rows, cuts, "left")
     return map_batches(marked.select("doc_id", "text", "cuts"), _cut_texts, _RESULT)
 
@@ -87,7 +90,7 @@ def _stored(frame: DataFrame) -> Iterator[DataFrame]:
     spark, folders = frame.sparkSession, OwnFolders()
     folder = folders.new(shared_folder(spark), "units")
     try:
-        frame.write.parquet(folder)
+        frame.write.parquet(folder, compression="zstd")
         yield spark.read.schema(frame.schema).parquet(as_pattern(folder))
     finally:
         folders.remove(spark, folder)
@@ -107,13 +110,20 @@ def _repeated(occurrences: DataFrame) -> DataFrame:
     return digests.where(F.col("count") > 1)
 
 
+def _later(matches: DataFrame) -> DataFrame:
+    return matches.where(F.col("echo") | ~F.col("rank").eqNullSafe(F.col("earliest")))
+
+
 def _cuts(matches: DataFrame) -> DataFrame:
     """Per document, the units that occurred before, in order."""
-    later = matches.where(F.col("echo") | ~F.col("rank").eqNullSafe(F.col("earliest")))
-    unit = F.struct(*WORD_RANGE, "start", "end", *_DIGEST)
-    return later.groupBy(_rank_hash(), "text_hash", "word_count").agg(
-        F.sort_array(F.collect_set(unit)).alias("cuts")
-    )
+    unit = F.struct(*WORD_RANGE, *_SPAN, *_DIGEST)
+    documents = _later(matches).groupBy(_rank_hash(), "text_hash", "word_count")
+    return documents.agg(F.sort_array(F.collect_set(unit)).alias("cuts"))
+
+
+def _by_document(spans: DataFrame) -> DataFrame:
+    """Each document's distinct spans, as its `cuts`."""
+    return materialize(spans.groupBy(*_DOCUMENT).agg(F.collect_set(F.array(*_SPAN)).alias("cuts")))
 
 
 def _anchors(occurrences: DataFrame, cuts: DataFrame, hot: HotKeys, units: Units) -> DataFrame:

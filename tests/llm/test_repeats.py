@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from patronlens.llm import plans
 from patronlens.llm.repeats import remove_repeats
 from patronlens.llm.text_units import Units
-from tests.helpers import assert_same_rows
+from patronlens.workspace import shared_folder
+from tests.helpers import assert_same_rows, files_below
 from tests.llm.made_up_corpus import ODD_ROWS, VERY_LONG, documents_of, odd_documents, phrase, prose
 
 A, B, C = (phrase(name, 6) for name in "abc")
@@ -119,6 +120,17 @@ def test_a_passage_goes_whole_whichever_earlier_text_holds_its_ends(spark):
     assert repeated_words(50) <= cut <= repeated_words(34)
 
 
+def test_grown_runs_give_their_room_on_disk_back(spark):
+    passages = [phrase(f"passage {n}", 60) for n in range(500)]
+    flanked = [f"{phrase(n, 20)} {own} {phrase(-n - 1, 20)}" for n, own in enumerate(passages * 2)]
+    before = files_below(shared_folder(spark))
+    result = remove_repeats(documents_of(spark, flanked))
+    kept = sum(path.stat().st_size for path in files_below(shared_folder(spark)) - before)
+    assert kept < 2 * sum(map(len, flanked))
+    removed = [row.removed_chars for row in sorted(result.collect())]
+    assert removed == [0] * len(passages) + list(map(len, passages))
+
+
 def test_a_periodic_text_has_few_extensions():
     # The spam is made up for the test.
     texts = pa.array(["buy it now " * 2000])
