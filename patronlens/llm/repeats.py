@@ -1,7 +1,8 @@
 """Remove the lines and passages that a corpus repeats, keeping the earliest of each.
 
-Only digests and offsets are grouped. A unit that millions of documents share is counted within each
-task first, and its occurrences are then dealt over many tasks.
+Only digests and offsets are grouped, and a unit that does not recur is shuffled once. A unit that
+millions of documents share is counted within each task first, and its occurrences are then dealt
+over many tasks.
 
 Where a cut stops near a repeated run, that run's occurrences are grown word by word and grouped
 again. So a passage goes whole, even if the run's earliest occurrence holds only a part of it.
@@ -10,30 +11,36 @@ again. So a passage goes whole, even if the run's earliest occurrence holds only
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from patronlens.llm.arrays import lists_of, owners_of, structs_of
 from patronlens.llm.chance_lines import chance_repeats
 from patronlens.llm.chunks import WORD_CHUNK_BYTES, Batches, apply_to_texts, chunks_of, map_batches
 from patronlens.llm.text_units import SIDES, UNITS_TYPE, WORD_RANGE, Units
-from patronlens.operators.execution import with_computed_once
-from patronlens.operators.skew import HotKeys
+from patronlens.operators.execution import shuffle_partitions, with_computed_once
+from patronlens.operators.skew import HotKeys, salted_join
 from patronlens.sources.filesystem import OwnFolders, as_pattern
 from patronlens.workspace import materialize, shared_folder
 
 _DIGEST = ["high", "low"]
 _SPAN = ["start", "end"]
+_FLANKS = ["left_flank", "right_flank"]
 # Ranks may repeat or be null, so a document is known by hashes of its rank and its text.
 _DOCUMENT = ["rank_hash", "text_hash"]
 _LOOSE_ENDS = (
     "high bigint, low bigint, first_word int, end_word int, left boolean, right boolean,"
     " rank_hash bigint, text_hash bigint"
 )
+_CUTS = "rank_hash bigint, text_hash bigint, cuts array<struct<start int, end int>>"
 _RESULT = (
     "doc_id bigint, text string, removed array<struct<start int, end int>>, removed_chars bigint"
 )
 _SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
+# With several buckets of digests to a partition, only one that holds a hot digest overfills it.
+_BUCKETS_PER_PARTITION = 4
 
 
 def remove_repeats(
@@ -59,22 +66,20 @@ def remove_repeats(
     listed = with_computed_once(rows, units=found)
     with _stored(_occurrences(listed)) as occurrences:
         short_lines = occurrences.where(F.size("words") > 0).select(*_DIGEST, "words")
-        spared = chance_repeats(short_lines, documents)
-        repeated = materialize(_repeated(occurrences).join(spared, _DIGEST, "left_anti"))
-        hot_units = HotKeys.of(repeated, _DIGEST, "count")
-        cuts = materialize(_cuts(hot_units.join(occurrences, repeated)))
-        anchors = _anchors(occurrences, cuts, hot_units, units) if units.passage_words else None
-
-    spans = cuts.select(*_DOCUMENT, F.inline("cuts")).select(*_DOCUMENT, *_SPAN)
-    if anchors is None:
-        cuts = _by_document(spans)
-    else:
+        spared = materialize(chance_repeats(short_lines, documents))
+        matches = materialize(_needed_matches(occurrences.drop("words"), spared, units))
+
+    cuts = materialize(_cuts(matches))
+    spans = _without_overlaps(cuts).select(*_DOCUMENT, F.inline("cuts"))
+    if units.passage_words:
+        anchors = _anchors(matches, cuts, units)
         listed = with_computed_once(hot_rows.join(rows, anchors), units=_extensions(units))
         compared = _occurrences(listed).select("rank", "text_hash", *_DIGEST, *_SPAN, "echo")
         with _stored(compared) as grown:
-            repeated = materialize(_repeated(grown))
-            ends = _later(HotKeys.of(repeated, _DIGEST, "count").join(grown, repeated))
+            ends = _matches(grown).where(_is_later())
             cuts = _by_document(spans.unionByName(ends.select(_rank_hash(), "text_hash", *_SPAN)))
+    else:
+        cuts = _by_document(spans)
 
     marked = hot_rows.join(rows, cuts, "left")
     return map_batches(marked.select("doc_id", "text", "cuts"), _cut_texts, _RESULT)
@@ -102,31 +107,93 @@ def _occurrences(listed: DataFrame) -> DataFrame:
     return counted.select("rank", "text_hash", "word_count", F.inline("units"))
 
 
-def _repeated(occurrences: DataFrame) -> DataFrame:
-    """The digests that recur, with their `count` and `earliest` rank."""
-    digests = occurrences.groupBy(*_DIGEST).agg(
-        F.min("rank").alias("earliest"), F.count("*").alias("count")
+def _matches(
+    occurrences: DataFrame, spared: DataFrame | None = None, **aggregates: Column
+) -> DataFrame:
+    """The occurrences of the digests that recur and are not `spared`.
+
+    Each gets its digest's `count`, `earliest` rank and other `aggregates`. A window finds those in
+    one shuffle, but would give a hot digest to one task. So the buckets of digests that overfill a
+    partition are aggregated and joined instead; counting buckets shuffles next to nothing.
+    """
+    aggregates |= {"earliest": F.min("rank"), "count": F.count("*")}
+
+    def recurring(counted: DataFrame) -> DataFrame:
+        repeated = counted.where(F.col("count") > 1)
+        return repeated if spared is None else repeated.join(spared, _DIGEST, "left_anti")
+
+    bucket_count = _BUCKETS_PER_PARTITION * shuffle_partitions(occurrences)
+    bucketed = occurrences.withColumn("bucket", F.pmod("high", F.lit(bucket_count)))
+    overfull = HotKeys.of(bucketed, ["bucket"])
+    windowed = {name: value.over(Window.partitionBy(_DIGEST)) for name, value in aggregates.items()}
+    matches = recurring(bucketed.where(~overfull.is_hot()).drop("bucket").withColumns(windowed))
+    if not overfull:
+        return matches
+
+    hot = bucketed.where(overfull.is_hot()).drop("bucket")
+    digests = hot.groupBy(_DIGEST).agg(*(value.alias(name) for name, value in aggregates.items()))
+    repeated = materialize(recurring(digests))
+    return matches.unionByName(HotKeys.of(repeated, _DIGEST, "count").join(hot, repeated))
+
+
+def _needed_matches(occurrences: DataFrame, spared: DataFrame, units: Units) -> DataFrame:
+    """The units that come `later` than an equal one, and the repeated runs that `may_anchor`.
+
+    A run that has both flanks of an earlier occurrence is not the earliest with either of them.
+    """
+    first_flanks = {f"first_{flank}": F.min_by(flank, "rank") for flank in _FLANKS}
+    is_copy = F.col("rank").isNotNull() & (F.col("rank") > F.col("earliest"))
+    for flank in _FLANKS:
+        is_copy &= F.col(flank) == F.col(f"first_{flank}")
+    is_run = F.lit(False)
+    if units.passage_words:
+        is_run = F.col("end_word") - F.col("first_word") == units.run_words
+    marked = _matches(occurrences, spared, **first_flanks).select(
+        *occurrences.drop("echo").columns,
+        _is_later().alias("later"),
+        (is_run & ~is_copy).alias("may_anchor"),
     )
-    return digests.where(F.col("count") > 1)
+    return marked.where(F.col("later") | F.col("may_anchor"))
 
 
-def _later(matches: DataFrame) -> DataFrame:
-    return matches.where(F.col("echo") | ~F.col("rank").eqNullSafe(F.col("earliest")))
+def _is_later() -> Column:
+    return F.col("echo") | ~F.col("rank").eqNullSafe(F.col("earliest"))
 
 
 def _cuts(matches: DataFrame) -> DataFrame:
     """Per document, the units that occurred before, in order."""
     unit = F.struct(*WORD_RANGE, *_SPAN, *_DIGEST)
-    documents = _later(matches).groupBy(_rank_hash(), "text_hash", "word_count")
+    documents = matches.where("later").groupBy(_rank_hash(), "text_hash", "word_count")
     return documents.agg(F.sort_array(F.collect_set(unit)).alias("cuts"))
 
 
 def _by_document(spans: DataFrame) -> DataFrame:
-    """Each document's distinct spans, as its `cuts`."""
-    return materialize(spans.groupBy(*_DOCUMENT).agg(F.collect_set(F.array(*_SPAN)).alias("cuts")))
+    """What each document's spans cover, as its `cuts`."""
+    cuts = spans.groupBy(*_DOCUMENT).agg(F.collect_set(F.struct(*_SPAN)).alias("cuts"))
+    return materialize(_without_overlaps(cuts))
 
 
-def _anchors(occurrences: DataFrame, cuts: DataFrame, hot: HotKeys, units: Units) -> DataFrame:
+def _without_overlaps(cuts: DataFrame) -> DataFrame:
+    """Each document's `cuts` as bare spans, with those that overlap made one."""
+
+    def united(batches: Batches) -> Batches:
+        for batch in batches:
+            owners = owners_of(batch["cuts"].value_lengths().to_numpy())
+            starts, ends = (batch["cuts"].flatten().field(name).to_numpy() for name in _SPAN)
+            # The texts are laid end to end, further apart than any offset reaches.
+            origins = owners * 2**31
+            order = np.argsort(origins + starts)
+            starts, ends = starts[order], ends[order]
+            reached = np.maximum.accumulate(origins + ends)
+            opens = np.flatnonzero(origins + starts > np.insert(reached, 0, -1)[:-1])
+            spans = structs_of(start=starts[opens], end=np.maximum.reduceat(ends, opens))
+            sizes = np.bincount(owners[opens], minlength=len(batch))
+            yield batch.select(_DOCUMENT).append_column("cuts", lists_of(spans, sizes))
+
+    return map_batches(cuts, united, _CUTS)
+
+
+def _anchors(matches: DataFrame, cuts: DataFrame, units: Units) -> DataFrame:
     """Per document, the runs to grow and to which side.
 
     Those are the runs near which a cut stops and, to compare them with, the earliest occurrence of
@@ -147,10 +214,11 @@ def _anchors(occurrences: DataFrame, cuts: DataFrame, hot: HotKeys, units: Units
 
     loose = materialize(map_batches(cuts, loose_ends, _LOOSE_ENDS))
     sides = loose.groupBy(*_DIGEST).agg(*(F.bool_or(side).alias(side) for side in SIDES))
-    runs = occurrences.where(F.col("end_word") - F.col("first_word") == units.run_words)
+    runs = matches.where("may_anchor").select("rank", "text_hash", *_DIGEST, *WORD_RANGE, *_FLANKS)
+    sided = one_side_each(salted_join(runs, sides, _DIGEST))
     flank = F.when(F.col("left"), F.col("left_flank")).otherwise(F.col("right_flank"))
     place = F.rank().over(Window.partitionBy(*_DIGEST, "side", flank).orderBy("rank"))
-    earliest = one_side_each(hot.join(runs, sides)).withColumn("place", place).where("place = 1")
+    earliest = sided.withColumn("place", place).where("place = 1")
 
     anchor = F.struct(*WORD_RANGE, *SIDES).alias("anchor")
     anchors = earliest.select(_rank_hash(), "text_hash", anchor)
@@ -188,10 +256,10 @@ def _cut_texts(batches: Batches) -> Batches:
         )
 
 
-def _merged(text: str, cuts: Iterable[list[int]]) -> list[tuple[int, int]]:
+def _merged(text: str, cuts: Iterable[dict[str, int]]) -> list[tuple[int, int]]:
     """The cuts, joined where only white space parts them, and widened to the lines they fill."""
     spans = []
-    for start, end in sorted(cuts):
+    for start, end in sorted((cut["start"], cut["end"]) for cut in cuts):
         if spans and not text[spans[-1][1] : start].strip():
             spans[-1] = spans[-1][0], max(spans[-1][1], end)
         else:

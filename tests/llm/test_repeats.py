@@ -6,13 +6,14 @@ import re
 from collections import Counter
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from patronlens.llm import plans
 from patronlens.llm.repeats import remove_repeats
 from patronlens.llm.text_units import Units
-from patronlens.workspace import shared_folder
-from tests.helpers import assert_same_rows, files_below
+from patronlens.workspace import materialize, shared_folder
+from tests.helpers import assert_same_rows, files_below, physical_plan, session_settings
 from tests.llm.made_up_corpus import ODD_ROWS, VERY_LONG, documents_of, odd_documents, phrase, prose
 
 A, B, C = (phrase(name, 6) for name in "abc")
@@ -131,6 +132,46 @@ def test_grown_runs_give_their_room_on_disk_back(spark):
     assert removed == [0] * len(passages) + list(map(len, passages))
 
 
+@pytest.fixture
+def steps(spark, monkeypatch, nothing_broadcast):
+    """The plan and the rows of each step that is stored while 100 passages lose their copies."""
+    recorded = []
+
+    def record(frame):
+        recorded.append((physical_plan(frame), materialize(frame)))
+        return recorded[-1][1]
+
+    monkeypatch.setattr("patronlens.llm.repeats.materialize", record)
+    texts = [f"left{n} {phrase(f'passage {n % 100}', 60)} right{n}" for n in range(200)]
+    assert left_of(spark, texts) == texts[:100] + [f"left{n}  right{n}" for n in range(100, 200)]
+    return recorded
+
+
+def test_units_are_shuffled_once_and_a_passage_reaches_its_text_as_one_span(steps):
+    scans = [scan for plan, _ in steps for scan in re.findall(r"ReadSchema: (.*low:.*)", plan)]
+    assert ["first_word" in scan for scan in scans] == [True, False]
+    _, cuts = steps[-1]
+    assert [len(row.cuts) for row in cuts.collect()] == [1] * 100
+
+
+@pytest.mark.parametrize("partitions", ["1", "32"], ids=["no digest is hot", "most are hot"])
+def test_a_passage_in_odd_rows_is_cut_alike_however_hot_it_is(spark, partitions):
+    passage = phrase("passage", 60)
+    before_and_after = [
+        *[(1, f"a {passage} b", f"a {passage} b")] * 2,
+        *[(None, f"c {passage} d", "c  d")] * 2,
+        (2, f"a {passage} b", ""),
+        (3, f"e {passage} f", "e  f"),
+        (3, f"a {passage} g", " g"),
+        (4, None, None),
+        (5, "", ""),
+    ]
+    rows = [(doc_id, text, None, None, None) for doc_id, text, _ in before_and_after]
+    with session_settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+        result = remove_repeats(odd_documents(spark, rows)).select("doc_id", "text")
+        assert_same_rows(result, [(doc_id, left) for doc_id, _, left in before_and_after])
+
+
 def test_a_periodic_text_has_few_extensions():
     # The spam is made up for the test.
     texts = pa.array(["buy it now " * 2000])
