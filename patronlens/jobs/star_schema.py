sales_star_schema: join only the days that batches share

Symptom: Loading and reading the star shuffled 239 MB for 0.03 GB of purchases.
Evidence: 132 MB of that matched facts of different batches, 33 MB in the load and 100 MB in the read, although facts of different days can never match.
Fix: A keyed table can name the day in its key; only rows of days that several batches wrote to go through the joins, late lines included, and the list of days is bounded by the calendar.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 848 -> 715 s, shuffle 2.47 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.70 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 6617 -> 5145 s, shuffle 51.33 -> 32.99 GB, spill 0.12 -> 0.12 GB, read 8.39 -> 6.39 GB, longest task 24 -> 25 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 772 -> 689 s, shuffle 2.14 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.67 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -41,7 +41,7 @@ class SalesStar:
         """The totals of each day, customer, product and country that has lines."""
         columns = {"sale_date": "date"} | dict.fromkeys(DIMENSIONS, "bigint") | _MEASURES
         schema = ", ".join(f"{name} {kind}" for name, kind in columns.items())
-        return KeyedTable(self.spark, f"{self.location}/sales", schema, _GRAIN)
+        return KeyedTable(self.spark, f"{self.location}/sales", schema, _GRAIN, day="sale_date")
 
     def load(self, purchases: DataFrame, batch: str) -> None:
         """Add a batch of purchase lines, late ones included. A `batch` name counts once.
@@ -65,7 +65,10 @@ class SalesStar:
             keyed = keyed.withColumn(key, F.nvl2(value, key, F.lit(NULL_KEY))).drop(value)
         keyed = materialize(keyed)
         self.validate(keyed)
-        facts.upsert(_added_to(facts.read_for(keyed, _GRAIN), keyed), batch)
+        is_late = facts.on_stored_days(keyed)
+        late = keyed.where(is_late)
+        updated = _added_to(facts.read_for(late, _GRAIN), late)
+        facts.upsert(keyed.where(~is_late).unionByName(updated), batch)
 
     def validate(self, facts: DataFrame | None = None) -> None:
         """Raise unless each key of `facts`, by default the stored ones, has one dimension row."""

@@ -9,10 +9,10 @@ Each file is sorted by the table's `sorted_by` columns, so a filter on them skip
 
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -115,6 +115,9 @@ class KeyedTable(_BatchTable):
     After `changes_per_merge` such batches the next one merges them, which bounds the folders of a
     read. The snapshot is rewritten only once rereading the changes has cost about as much, so a
     large table that gets small batches is seldom rewritten.
+
+    If the key has a date, `day` may name it. Only the rows of days that several batches wrote to
+    can replace each other, so all others are then read without a shuffle.
     """
 
     def __init__(
@@ -125,15 +128,26 @@ class KeyedTable(_BatchTable):
         key: Sequence[str],
         changes_per_merge: int = 20,
         sorted_by: Sequence[str] = (),
+        day: str | None = None,
     ):
         super().__init__(spark, location, schema, sorted_by or key)
+        if day is not None and day not in key:
+            raise ValueError(f"The day {day} must be a part of the key.")
         self.key = list(key)
         self.changes_per_merge = changes_per_merge
+        self.day = day
 
     def read(self) -> DataFrame:
         """The current row of every key."""
         return self._read(self._since_last_snapshot())
 
+    def on_stored_days(self, batch_rows: DataFrame) -> Column:
+        """Whether an earlier batch wrote to the `day` of one of these rows. If not, it is new."""
+        if self.is_new():
+            return F.lit(False)
+        stored = self._scan(self._since_last_snapshot(), self.schema)
+        return self._on_days(self._days(stored.where(self._on_days(self._days(batch_rows)))))
+
     def upsert(self, rows: DataFrame, batch: str | int, removed: DataFrame | None = None) -> None:
         """Insert or replace `rows`, one per key, unless the batch has been stored before.
 
@@ -181,7 +195,32 @@ class KeyedTable(_BatchTable):
 
     def _read(self, folders: Sequence[str]) -> DataFrame:
         snapshot = self._scan(folders[:1], self.schema)
-        return self._overlay(snapshot, self._changes(folders[1:])) if folders[1:] else snapshot
+        if not folders[1:]:
+            return snapshot
+        changes = self._changes(folders[1:])
+        if self.day is None:
+            return self._overlay(snapshot, changes)
+        is_shared = self._on_days(self._shared_days(snapshot, changes))
+        overlaid = self._overlay(snapshot.where(is_shared), changes.where(is_shared))
+        as_written = snapshot.unionByName(changes.where("_present").drop("_present", "_commit"))
+        return as_written.where(~is_shared).unionByName(overlaid)
+
+    def _shared_days(self, snapshot: DataFrame, changes: DataFrame) -> set[int | None]:
+        """The days that more than one batch wrote to."""
+        by_day = changes.groupBy(F.unix_date(self.day))
+        changed = dict(by_day.agg(F.min("_commit") < F.max("_commit")).collect())
+        changed_again = {day for day, again in changed.items() if again}
+        return changed_again | self._days(snapshot.where(self._on_days(changed)))
+
+    def _days(self, rows: DataFrame) -> set[int | None]:
+        """The distinct days, counted from 1970. The calendar bounds them, however many the rows."""
+        return {day for [day] in rows.select(F.unix_date(self.day)).distinct().collect()}
+
+    def _on_days(self, days: Collection[int | None]) -> Column:
+        """A test for these days that reaches the scan and is never null."""
+        day = F.col(self.day)
+        is_listed = day.isin([F.date_from_unix_date(F.lit(n)) for n in days if n is not None])
+        return (day.isNull() | is_listed) if None in days else (day.isNotNull() & is_listed)
 
     def _changes(self, folders: Sequence[str]) -> DataFrame:
         schema = StructType(list(self.schema)).add("_present", "boolean").add("_commit", "long")

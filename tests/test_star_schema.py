@@ -4,10 +4,12 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from patronlens.jobs.star_schema import SalesStar
 from patronlens.schemas import PURCHASES
-from tests.helpers import assert_same_rows, frame_of
+from patronlens.sources.batch_tables import KeyedTable
+from tests.helpers import assert_same_rows, frame_of, physical_plan, session_settings
 from tests.made_up_shop import line
 
 MORNING, EVENING = datetime(2021, 6, 1, 9), datetime(2021, 6, 1, 23, 59)
@@ -39,3 +41,47 @@ def test_a_key_with_two_dimension_rows_stops_the_load(spark, tmp_path):
     with pytest.raises(ValueError, match="customer_key 1 has 2 dimension rows"):
         star.load(purchases, "second")
     assert not star.facts().holds("second")
+
+
+def test_facts_of_a_new_day_are_stored_and_read_without_a_shuffle(spark, tmp_path, monkeypatch):
+    star, upsert, plans = SalesStar(spark, str(tmp_path)), KeyedTable.upsert, []
+
+    def record(table, rows, batch):
+        plans.append(physical_plan(rows))
+        upsert(table, rows, batch)
+
+    monkeypatch.setattr(KeyedTable, "upsert", record)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        for day in (1, 2):
+            purchases = frame_of(spark, [line(7, time=datetime(2021, 6, day))] * 2, PURCHASES)
+            star.load(purchases, f"june-{day}")
+        plans.append(physical_plan(star.facts().read()))
+    assert ["Exchange" in plan for plan in plans] == [False] * 3
+    line_counts = star.facts().read().select("sale_date", "line_count")
+    assert_same_rows(line_counts, [(date(2021, 6, 1), 2), (date(2021, 6, 2), 2)])
+
+
+@pytest.mark.parametrize("changes_per_merge", [2, 20])
+def test_a_table_by_day_has_the_latest_row_of_every_key(spark, tmp_path, changes_per_merge):
+    def dated(rows, columns):
+        frame = frame_of(spark, rows, f"day int, {columns}")
+        return frame.withColumn("day", F.date_from_unix_date("day"))
+
+    schema = "day date, shop int, units int"
+    table = KeyedTable(spark, str(tmp_path), schema, ["day", "shop"], changes_per_merge, day="day")
+    beyond_year_9999 = 4_000_000
+    batches = [
+        ([(day, 1) for day in (*range(200), None, beyond_year_9999)], []),
+        ([(day, 1) for day in range(185, 215)], [(0, 1), (214, 1), (300, 1)]),
+        ([(200, 1), (201, None), (beyond_year_9999, 1)], [(202, 1)]),
+        ([], []),
+        ([(None, 1), (None, None), (201, None), (0, 1)], [(203, 1)]),
+    ]
+    latest = {}
+    for number, (written, removed) in enumerate(batches):
+        rows = dated([(*key, number) for key in written], "shop int, units int")
+        table.upsert(rows, number, dated(removed, "shop int"))
+        latest = {key: units for key, units in latest.items() if key not in removed}
+        latest |= dict.fromkeys(written, number)
+        stored = table.read().withColumn("day", F.unix_date("day"))
+        assert_same_rows(stored, [(*key, units) for key, units in latest.items()])
