@@ -15,6 +15,7 @@ from patronlens.functions.customers import customer_named_by
 from patronlens.functions.numbers import sum_or_zero
 from patronlens.operators.joins import Lookup
 from patronlens.sources import catalog
+from patronlens.sources.loads import settle_interrupted_insert
 
 log = logging.getLogger(__name__)
 
@@ -107,6 +108,7 @@ def _prepare(spark: SparkSession, purchase_table: str, review_table: str, cutoff
         kept = inactive.select(F.col("customer_id").alias("named"))
         kept = kept.join_onto(named, ["named"], "left_anti")
         for table, rows in ((review_table, kept), (purchase_table, anonymous)):
+            settle_interrupted_insert(spark, table)
             version = rows.select(spark.table(table).columns)
             plan["versions"][table] = catalog.write_version(version, table)
     return plan

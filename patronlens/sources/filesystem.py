@@ -35,6 +35,12 @@ def as_pattern(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def modification_time(spark: SparkSession, location: str) -> int:
+    """When a file was last written, in milliseconds since 1970."""
+    file_system, path = _resolve(spark, location)
+    return file_system.getFileStatus(path).getModificationTime()
+
+
 def make_folder(spark: SparkSession, location: str) -> None:
     """Create a folder and its parents unless they exist."""
     file_system, path = _resolve(spark, location)

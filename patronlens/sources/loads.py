@@ -8,6 +8,8 @@ insert, and its properties remember the names of the loads. A table must have on
 """
 
 import json
+from hashlib import sha256
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,9 +17,11 @@ from pyspark.sql import functions as F
 from patronlens.sources.catalog import (
     PartitionedTable,
     checked_name,
+    data_files,
     set_table_properties,
     table_properties,
 )
+from patronlens.sources.filesystem import modification_time
 from patronlens.workspace import materialize, unique_name
 
 LOAD_COLUMN = "load_name"
@@ -49,12 +53,34 @@ def is_kept_by_load(spark: SparkSession, table: str) -> bool:
     return LOAD_COLUMN in spark.table(table).columns
 
 
+def settle_interrupted_insert(spark: SparkSession, table: str) -> bool:
+    """Record what became of an insert whose run was stopped. False if the table fits no outcome.
+
+    The rows that the table has gained tell it, so this must precede any rewriting of its files.
+    """
+    if not (pending := table_properties(spark, table).get(_PENDING)):
+        return True
+    intent, rows = json.loads(pending), spark.table(table)
+    if file_count := intent.get("files"):
+        files = sorted(rows.inputFiles(), key=lambda file: modification_time(spark, unquote(file)))
+        if _digest(files[:file_count]) != intent["listing"]:
+            return False
+        rows = rows.where(F.input_file_name().isin(files[file_count:]))
+    if (count := rows.count()) not in (intent["before"], intent["after"]):
+        return False
+    receipt = intent["receipt"] if count == intent["after"] else {}
+    set_table_properties(spark, table, receipt | {_PENDING: ""})
+    return True
+
+
 def _insert(rows: DataFrame, table: str, load_name: str | None) -> None:
     spark = rows.sparkSession
     columns = [name.lower() for name in spark.table(table).columns]
     if sorted(columns) != sorted(rows.columns):
         raise ValueError(f"{table} does not have the columns {', '.join(rows.columns)}.")
-    _settle_interrupted_insert(spark, table)
+    if not settle_interrupted_insert(spark, table):
+        pending = table_properties(spark, table)[_PENDING]
+        raise RuntimeError(f"{table} fits no outcome of the insert in {_PENDING}: {pending}.")
     if load_name is None:
         rows.select(columns).write.insertInto(table)
         return
@@ -68,19 +94,15 @@ def _insert(rows: DataFrame, table: str, load_name: str | None) -> None:
     if receipt.keys() <= properties.keys():
         raise ValueError(f"{table} got other rows as {load_name}; load new files under a new name.")
 
-    before = spark.table(table).count()
+    # The listing stands for the rows stored so far. Only a table without one has to be counted.
+    files = data_files(spark, table)
+    before = 0 if files else spark.table(table).count()
     intent = {"before": before, "after": before + count, "receipt": receipt}
+    intent |= {"files": len(files), "listing": _digest(files)}
     set_table_properties(spark, table, {_PENDING: json.dumps(intent)})
     rows.write.insertInto(table)
     set_table_properties(spark, table, receipt | {_PENDING: ""})
 
 
-def _settle_interrupted_insert(spark: SparkSession, table: str) -> None:
-    """If a run stopped before it could record its insert, the row count tells what became of it."""
-    if not (pending := table_properties(spark, table).get(_PENDING)):
-        return
-    intent, count = json.loads(pending), spark.table(table).count()
-    if count not in (intent["before"], intent["after"]):
-        raise RuntimeError(f"{table} has {count} rows, which fits no outcome of {pending}.")
-    receipt = intent["receipt"] if count == intent["after"] else {}
-    set_table_properties(spark, table, receipt | {_PENDING: ""})
+def _digest(files: list[str]) -> str:
+    return sha256("\n".join(sorted(files)).encode()).hexdigest()

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from patronlens.jobs import refresh as refresh_job
+from patronlens.jobs.erasure import erase_inactive_customers
 from patronlens.jobs.metric_build import publish, stage_metric
 from patronlens.jobs.purchase_load import (
     export_purchases,
@@ -106,6 +107,72 @@ def test_a_stopped_insert_counts_once(spark, ordinary_table, monkeypatch, stops_
     assert invoices_in(spark, ordinary_table) == ["0", "1"]
 
 
+def test_a_load_does_not_read_the_rows_that_are_stored(spark, table, tmp_path):
+    create_namespace(spark, table.partition(".")[0], str(tmp_path))
+    frame_of(spark, [line(invoice="0")], PURCHASES).coalesce(1).write.saveAsTable(table)
+    [stored] = tmp_path.rglob("*.parquet")
+    content = stored.read_bytes()
+    # The damage is made up for the test, so that any scan of the table would fail.
+    stored.write_bytes(bytes(len(content)))
+    add_purchases(frame_of(spark, [line()], PURCHASES), table, "january")
+    stored.write_bytes(content)
+    assert invoices_in(spark, table) == ["0", "1"]
+
+
+def add_but_stop_before_the_receipt(monkeypatch, purchases, table):
+    set_properties = loads.set_table_properties
+
+    def note_only_the_intent(spark, table, properties):
+        if len(properties) > 1:
+            raise OSError("stopped")
+        set_properties(spark, table, properties)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(loads, "set_table_properties", note_only_the_intent)
+        add_purchases(purchases, table, "january")
+
+
+@pytest.mark.parametrize(
+    ("copies", "partitioning", "lists_files"),
+    [(2, [], True), (0, [], True), (2, ["country"], True), (2, [], False)],
+)
+def test_a_stopped_insert_of_null_repeated_or_no_lines_counts_once(
+    spark, table, tmp_path, monkeypatch, copies, partitioning, lists_files
+):
+    if not lists_files:
+        monkeypatch.setattr(loads, "data_files", lambda *_: [])
+    create_namespace(spark, table.partition(".")[0], str(tmp_path / "the shop"))
+    stored = frame_of(spark, [line()], PURCHASES)
+    stored.write.saveAsTable(table, partitionBy=partitioning)
+    purchases = frame_of(spark, [line(), [None] * len(PURCHASES)] * copies, PURCHASES)
+    add_but_stop_before_the_receipt(monkeypatch, purchases, table)
+    add_purchases(purchases, table, "january")
+    assert_same_rows(read_purchase_table(spark, table), stored.union(purchases))
+
+
+@pytest.mark.parametrize("overwrite", [False, True])
+def test_a_stopped_insert_is_not_guessed_at_after_another_write(
+    spark, ordinary_table, monkeypatch, overwrite
+):
+    purchases = frame_of(spark, [line()], PURCHASES)
+    add_but_stop_before_the_receipt(monkeypatch, purchases, ordinary_table)
+    others = frame_of(spark, [line(invoice="2")] * 3, PURCHASES)
+    others.select(sorted(PURCHASES.names)).write.insertInto(ordinary_table, overwrite)
+    with pytest.raises(RuntimeError, match="fits no outcome"):
+        add_purchases(purchases, ordinary_table, "january")
+
+
+def test_a_stopped_insert_counts_once_across_an_erasure(spark, ordinary_table, monkeypatch):
+    purchases = frame_of(spark, [line(7, time=datetime(2021, 6, 1))], PURCHASES)
+    add_but_stop_before_the_receipt(monkeypatch, purchases, ordinary_table)
+    tables = {role: f"{ordinary_table}_{role}" for role in ("review_table", "metric_table")}
+    replace_table(frame_of(spark, [], REVIEWS), tables["review_table"])
+    tables["purchase_table"] = ordinary_table
+    assert erase_inactive_customers(spark, **tables, cutoff=date(2021, 7, 1)).customers == 1
+    add_purchases(purchases, ordinary_table, "january")
+    assert invoices_in(spark, ordinary_table) == ["0", "1"]
+
+
 def test_a_table_with_other_columns_is_left_alone(spark, table):
     replace_table(spark.range(1), table)
     with pytest.raises(ValueError, match="does not have the columns"):
